@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 Order = Sequence[Column | str]
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
-    """The first `limit` rows of each key, with their place as `row_no`.
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, name: str = "row_no") -> DataFrame:
+    """The first `limit` rows of each key, with their place from 1 in the column `name`.
 
     Spark applies the limit in every input partition before the shuffle, so a hot key reaches its
     task with at most `limit` rows per partition.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    kept = rows.withColumn("row_no", place).where(F.col("row_no") <= limit)
-    return kept.withColumn("row_no", F.col("row_no").cast("bigint"))
+    kept = rows.withColumn(name, place).where(F.col(name) <= limit)
+    return kept.withColumn(name, F.col(name).cast("bigint"))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """One row per key, the first in `order`. Null is a key like any other."""
-    return top_per_key(rows, keys, order, 1).drop("row_no")
+    return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
 def top(rows: DataFrame, order: Order, limit: int) -> DataFrame:
