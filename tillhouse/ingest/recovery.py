@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.clock import AS_OF, DAILY_RUN_TIME, scheduled_time
 from tillhouse.functions.decimals import or_zero
 from tillhouse.functions.times import utc_date
-from tillhouse.ingest.orders import OrdersExtract, Shop
+from tillhouse.ingest.orders import SOURCE, OrdersExtract, Shop
 from tillhouse.operators.frames import literal_rows, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.picks import top
@@ -36,6 +36,9 @@ def extract_orders_catch_up(
     report = []
     for run_date in (first_date + timedelta(offset) for offset in range(days)):
         taken = extract.run(shop.as_seen_at(scheduled_time(run_date)), run_date)
+        if not taken.orders:
+            # Otherwise a source that is still on its default would move it a day with every run.
+            extract.watermarks.update(SOURCE, taken.watermark_to)
         report.append(
             {
                 "run_date": run_date,

@@ -1,6 +1,8 @@
 """The lake: the folder under which jobs keep their layers, state and results."""
 
+from collections import defaultdict
 from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,9 @@ from tillhouse.clock import wall_clock
 from tillhouse.session import shared_folder
 from tillhouse.sources.files import Folder, ScratchFolder
 
+# The catalog has one entry per name for all lakes, so jobs in one process take turns at it.
+_catalog_entries: defaultdict[str, Lock] = defaultdict(Lock)
+
 
 class Lake:
     """One folder per schema (bronze, silver, gold, ...) with one folder per table inside.
@@ -41,7 +46,8 @@ class Lake:
         )
         path = self.folder(table).path
         stamped = rows.withColumn("_run_at", F.lit(run_at or wall_clock()))
-        stamped.write.saveAsTable(table, format="parquet", mode="overwrite", path=path)
+        with _catalog_entries[table]:
+            stamped.write.saveAsTable(table, format="parquet", mode="overwrite", path=path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def set_aside(self, source: str, rows: DataFrame, load: str) -> DataFrame:
