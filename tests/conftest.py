@@ -6,6 +6,9 @@ from helpers import data_folder, write_shop
 from tillhouse.session import CHECKPOINT_DIR, build_session
 from tillhouse.sources.lake import Lake
 
+# The tests run thousands of tiny jobs, for which optimising compilation costs more than it saves.
+SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:MetaspaceSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,7 +16,8 @@ def spark(tmp_path_factory):
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": SHORT_LIVED_JVM,
     }
     session = build_session(f"local[{os.cpu_count()}]", settings)
     session.sparkContext.setLogLevel("OFF")

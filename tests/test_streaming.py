@@ -1,7 +1,9 @@
 """Streaming jobs under stops, redeliveries and other batch boundaries. The messages are made up."""
 
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from awkward_shop import AwkwardShop
 from helpers import assert_matches_sql, at, keyed, rows_of, write_shop
@@ -12,23 +14,23 @@ from tillhouse.operators.frames import literal_rows, stack
 from tillhouse.sources import kafka
 from tillhouse.sources.change_feed import CUSTOMERS
 from tillhouse.sources.landing import Landing
-from tillhouse.sources.raw import read_raw
+from tillhouse.sources.raw import raw_path, read_raw
 from tillhouse.sources.tables import KeyedTable
 from tillhouse.streaming import cdc, ingest, purchases, traffic
-from tillhouse.streaming.replay import Recording, replay
+from tillhouse.streaming.replay import ARRIVED_AT, Recording, replay
 
-EVENTS, FEED = ("web_events", "received_at"), ("change_feed", "received_at")
+EVENTS, FEED = "web_events", "change_feed"
 
 CONSUMERS = {
     "cdc_daily_revenue": (lambda lake, _: cdc.LiveDailyRevenue(lake), [FEED]),
     "cdc_category_sales": (lambda lake, shop: cdc.LiveCategorySales(lake, shop.table("stg_products")), [FEED]),
-    "stream_event_ingest": (lambda lake, _: ingest.EventIngest(lake), [("event_lines", "landed_at")]),
+    "stream_event_ingest": (lambda lake, _: ingest.EventIngest(lake), ["event_lines"]),
     "stream_funnel_by_channel": (lambda lake, _: traffic.ChannelFunnel(lake), [EVENTS]),
     "stream_trending_products": (lambda lake, _: traffic.TrendingProducts(lake), [EVENTS]),
     "stream_user_visits": (lambda lake, _: traffic.UserVisits(lake), [EVENTS]),
     "stream_delivery_monitor": (lambda lake, _: traffic.DeliveryMonitor(lake), [EVENTS]),
     "stream_abandoned_carts": (lambda lake, _: purchases.AbandonedCarts(lake), [EVENTS]),
-    "stream_purchase_matching": (lambda lake, _: purchases.PurchaseMatching(lake), [EVENTS, ("raw_orders", "ingested_at")]),
+    "stream_purchase_matching": (lambda lake, _: purchases.PurchaseMatching(lake), [EVENTS, "raw_orders"]),
 }
 
 
@@ -40,7 +42,7 @@ def awkward(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", CONSUMERS)
 def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, lake, awkward, name):
     make, feeds = CONSUMERS[name]
-    recordings = [Recording(lake.root / table, read_raw(spark, awkward, table), arrival, 2) for table, arrival in feeds]
+    recordings = [Recording(lake.root / feed, read_raw(spark, awkward, feed), ARRIVED_AT[feed], 2) for feed in feeds]
     stream = stack(*(recording.stream() for recording in recordings))
     job = make(lake, Warehouse(spark, awkward))
     process = job.process
@@ -52,9 +54,9 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, lake,
 
     job.process = stop_after_writing
     with pytest.raises(StreamingQueryException, match="stopped"):
-        for wave in range(2):
+        for _ in range(2):
             for recording in recordings:
-                recording.deliver(wave)
+                recording.deliver_next()
             job.catch_up(stream)
     restarted = make(lake, Warehouse(spark, awkward))
     restarted.catch_up(stream)
@@ -65,12 +67,35 @@ def test_a_stop_between_two_tables_of_a_batch_loses_nothing(spark, lake, awkward
     def stop(*_):
         raise OSError("stopped")
 
-    events = (read_raw(spark, awkward, "web_events"), "received_at")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(KeyedTable, "merge_sums", stop)
-        replay(traffic.ChannelFunnel(lake), events)
-    redelivered = replay(traffic.ChannelFunnel(lake), events, waves=2)
-    assert_matches_sql(redelivered.toArrow(), "stream_funnel_by_channel", awkward)
+        replay(traffic.ChannelFunnel(lake), awkward, EVENTS)
+    resumed = replay(traffic.ChannelFunnel(lake), awkward, EVENTS, waves=2)
+    assert_matches_sql(resumed.toArrow(), "stream_funnel_by_channel", awkward)
+
+
+def page_view(event_id, time, received):
+    times = {"event_time": f"2025-06-01T{time}", "received_at": f"2025-06-01T{received}"}
+    return {"event_id": event_id, "session_id": "s", "user_id": "u", "event_type": "page_view", **times}
+
+
+def test_running_a_job_again_takes_only_what_has_arrived_since(spark, shop, lake):
+    first, second = page_view("a", "10:00", "10:00"), page_view("b", "10:05", "10:06")
+    for events in ([first], [first], [first, second]):
+        hours = traffic.stream_delivery_monitor(spark, shop(web_events=events), lake_dir=lake.root.path)
+        assert [(row.messages, row.redeliveries) for row in hours.collect()] == [(len(events), 0)]
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, lake, awkward, tmp_path):
+    events, parts = pq.read_table(raw_path(awkward, EVENTS)), Path(raw_path(str(tmp_path), EVENTS))
+    parts.mkdir()
+    job = traffic.DeliveryMonitor(lake)
+    for landing in ([0, 1], [2]):
+        for part in landing:
+            pq.write_table(events.take(list(range(part, len(events), 3))), parts / f"{part}.parquet")
+        hours = replay(job, str(tmp_path), EVENTS)
+    assert_matches_sql(hours.toArrow(), "stream_delivery_monitor", awkward)
+    assert job.hours.versions() == [0, 1, 2] and not (job.folder / "replay").exists()
 
 
 def test_a_late_older_change_does_not_revive_a_deleted_row(spark, shop, lake):
@@ -89,18 +114,14 @@ def test_a_late_older_change_does_not_revive_a_deleted_row(spark, shop, lake):
 
 
 def test_a_late_event_joins_two_visits_and_is_reported_once(spark, shop, lake):
-    def event(event_id, time, received):
-        times = {"event_time": f"2025-06-01T{time}", "received_at": f"2025-06-01T{received}"}
-        return {"event_id": event_id, "session_id": "s", "user_id": "u", "event_type": "page_view", **times}
-
-    bridge = event("bridge", "10:30", "18:00")
-    data = shop(web_events=[event("a", "10:00", "10:00"), event("b", "11:00", "11:10"), bridge, bridge])
+    bridge = page_view("bridge", "10:30", "18:00")
+    data = shop(web_events=[page_view("a", "10:00", "10:00"), page_view("b", "11:00", "11:10"), bridge, bridge])
     visits = rows_of(traffic.stream_user_visits(spark, data))
     assert [(v["visit_start"], v["visit_end"], v["event_count"]) for v in visits] == [
         (at("2025-06-01T10:00"), at("2025-06-01T11:00"), 3)
     ]
     monitor = traffic.DeliveryMonitor(lake)
-    traffic.replay_clickstream(monitor, data)
+    replay(monitor, data, EVENTS)
     assert [row.event_id for row in monitor.late_events.read().collect()] == ["bridge"]
 
 

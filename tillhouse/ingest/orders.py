@@ -3,27 +3,30 @@
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.clock import AS_OF, from_micros, scheduled_time
-from tillhouse.monitoring.ledger import RunLedger
+from tillhouse.clock import AS_OF, from_micros, scheduled_time, wall_clock
+from tillhouse.monitoring.ledger import Run, RunLedger
 from tillhouse.monitoring.watermarks import Watermarks
 from tillhouse.operators.frames import as_struct
 from tillhouse.operators.joins import lookup
 from tillhouse.quality import contracts
 from tillhouse.quality.log import QualityLog
-from tillhouse.session import checkpoint
+from tillhouse.session import concurrently
+from tillhouse.sources import database
 from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw import read_raw
-from tillhouse.sources.schemas import ORDER, ORDER_ITEM, ddl
+from tillhouse.sources.schemas import CUSTOMER, ORDER, ORDER_ITEM, RAW_TABLES, ddl
 
-SOURCE = "orders"
+SOURCE, LATE_SOURCE = "orders", "late_orders"
+# Bronze keeps ingested_at, by which silver tells apart versions that were updated at the same time.
 BRONZE_COLUMNS = {
-    "orders": ORDER | {"customer_email": "string", "customer_segment": "string"},
-    "order_items": ORDER_ITEM,
+    "orders": RAW_TABLES["raw_orders"] | {"customer_email": "string", "customer_segment": "string"},
+    "order_items": RAW_TABLES["raw_order_items"],
 }
+_LOAD_TIME = "%Y%m%dT%H%M%S.%f"
 
 
 @dataclass(frozen=True)
@@ -36,8 +39,23 @@ class Shop:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Shop":
+        """The shop as its hourly loads landed it in the raw tables."""
         return cls(*(read_raw(spark, data_dir, name) for name in ("raw_orders", "raw_order_items", "raw_customers")))
 
+    @classmethod
+    def from_database(cls, spark: SparkSession, url: str, schema: str = "source_data", **properties: str) -> "Shop":
+        """The shop as it stands in its database. `properties`, such as the user, go to the JDBC connection."""
+
+        def read(table: str, key: str, columns: dict[str, str]) -> DataFrame:
+            rows = database.read_table(spark, url, f"{schema}.{table}", key, ddl(columns), properties=properties)
+            return rows.withColumn("ingested_at", F.lit(wall_clock()))
+
+        return cls(
+            orders=read("orders", "order_id", ORDER),
+            items=read("order_items", "item_id", ORDER_ITEM),
+            customers=read("customers", "customer_id", CUSTOMER),
+        )
+
     def as_seen_at(self, moment: datetime) -> "Shop":
         """The shop without the order and item rows that landed after `moment`."""
         landed = F.col("ingested_at") <= moment
@@ -72,29 +90,52 @@ class OrdersExtract:
         self.watermarks.apply(run_log.where(F.col("source_name") == SOURCE))
 
     def run(self, shop: Shop, run_date: date) -> Extracted:
+        """Copy what was updated after the watermark, then move the watermark to the newest update copied."""
         with self.ledger.run(SOURCE, run_date) as run:
             since = self.watermarks.get(SOURCE, scheduled_time(run_date))
-            changed = shop.orders.where(F.col("updated_at") > since)
-            customers = shop.customers.select(
-                "customer_id", F.col("email").alias("customer_email"), F.col("segment").alias("customer_segment")
-            )
-            orders = checkpoint(lookup(changed, customers, "customer_id").select(*BRONZE_COLUMNS["orders"]))
-            run.rows_extracted, newest = orders.agg(F.count("*"), F.unix_micros(F.max("updated_at"))).first()
-            if not run.rows_extracted:
-                return Extracted(since, since)
-
-            orders = contracts.validate(orders, contracts.ORDERS, self.quality_log, run.run_id)
-            items = lookup(shop.items, changed.select("order_id").distinct(), "order_id", "left_semi")
-            load = since.strftime("since-%Y%m%dT%H%M%S.%f")
-            run.rows_written = self.bronze.write("orders", orders, run_date, load)
-            items_written = self.bronze.write("order_items", items.select(*ORDER_ITEM), run_date, load)
-            self.watermarks.update(SOURCE, from_micros(newest))
-            return Extracted(since, from_micros(newest), run.rows_written, items_written)
+            newest, items = self._copy(shop, F.col("updated_at") > since, run, f"since-{since:{_LOAD_TIME}}")
+            if newest:
+                self.watermarks.update(SOURCE, newest)
+            return Extracted(since, newest or since, run.rows_written, items)
+
+    def sweep(self, shop: Shop, run_date: date) -> None:
+        """Copy what landed after the watermark was stored and yet lies behind it, so that `run` passes it over.
+
+        It must come before `run`, which stores the next watermark, and leaves the watermark alone.
+        """
+        with self.ledger.run(LATE_SOURCE, run_date) as run:
+            if stored := self.watermarks.find(SOURCE):
+                behind = F.col("updated_at").isNull() | (F.col("updated_at") <= stored.last_watermark)
+                late = behind & (F.col("ingested_at") > stored.last_run_at)
+                self._copy(shop, late, run, f"late-{stored.last_run_at:{_LOAD_TIME}}")
 
     def stored(self, source: str, run_date: date | None = None) -> DataFrame:
         """The bronze rows of "orders" or "order_items"."""
         return self.bronze.read(source, as_struct(ddl(BRONZE_COLUMNS[source])), run_date)
 
+    def _copy(self, shop: Shop, wanted: Column, run: Run, load: str) -> tuple[datetime | None, int]:
+        """Write the `wanted` orders and then their items; returns the newest update and the number of items.
+
+        Counts and validation read what was written, so they hold even if the shop changes meanwhile.
+        """
+        changed = shop.orders.where(wanted)
+        customers = shop.customers.selectExpr("customer_id", "email AS customer_email", "segment AS customer_segment")
+        orders = lookup(changed, customers, "customer_id").select(*BRONZE_COLUMNS["orders"])
+        orders = self.bronze.write("orders", orders, run.run_date, load)
+        count, newest = orders.agg(F.count("*"), F.unix_micros(F.max("updated_at"))).first()
+        if not count:
+            return None, 0
+
+        items = lookup(shop.items, changed.select("order_id").distinct(), "order_id", "left_semi")
+        items = items.select(*BRONZE_COLUMNS["order_items"])
+        items_written, _ = concurrently(
+            orders.sparkSession,
+            lambda: self.bronze.write("order_items", items, run.run_date, load).count(),
+            lambda: contracts.validate(orders, contracts.ORDERS, self.quality_log, run.run_id),
+        )
+        run.rows_extracted = run.rows_written = count
+        return None if newest is None else from_micros(newest), items_written
+
 
 def run_orders_extract(lake: Lake, data_dir: str, run_date: date) -> OrdersExtract:
     """Extract from the raw tables, starting at the watermark of their run log."""
@@ -108,11 +149,13 @@ def extract_orders(
     spark: SparkSession, data_dir: str, *, run_date: date = AS_OF, lake_dir: str | None = None
 ) -> DataFrame:
     """Extract the orders of known customers that changed since the watermark; return the day's bronze orders."""
-    return run_orders_extract(Lake(spark, lake_dir), data_dir, run_date).stored("orders", run_date)
+    extract = run_orders_extract(Lake(spark, lake_dir), data_dir, run_date)
+    return extract.stored("orders", run_date).drop("ingested_at")
 
 
 def extract_order_items(
     spark: SparkSession, data_dir: str, *, run_date: date = AS_OF, lake_dir: str | None = None
 ) -> DataFrame:
     """Run the orders extract and return the day's bronze items: all items of every order that changed."""
-    return run_orders_extract(Lake(spark, lake_dir), data_dir, run_date).stored("order_items", run_date)
+    extract = run_orders_extract(Lake(spark, lake_dir), data_dir, run_date)
+    return extract.stored("order_items", run_date).drop("ingested_at")

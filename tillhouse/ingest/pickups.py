@@ -31,7 +31,7 @@ def pick_up_inventory(lake: Lake, run_date: date) -> DataFrame:
             counts = inventory_csv.typed_counts(records).select(*STOCK_COUNT)
             run.rows_written, rejected_lines, _ = concurrently(
                 lake.spark,
-                lambda: bronze.write("inventory", counts, run_date),
+                lambda: bronze.write("inventory", counts, run_date).count(),
                 lambda: lake.set_aside("inventory", rejected, pickup).count(),
                 lambda: contracts.validate(records, contracts.INVENTORY, QualityLog(lake), run.run_id),
             )
@@ -42,22 +42,30 @@ def pick_up_inventory(lake: Lake, run_date: date) -> DataFrame:
     return bronze.read("inventory", as_struct(ddl(STOCK_COUNT)), run_date)
 
 
+def _load_events(lake: Lake, lines: DataFrame, run_date: date, load: str) -> list[int]:
+    """Parse the lines once; returns how many went to bronze and how many were set aside."""
+    with cached(event_json.parse_events(lines)) as parsed:
+        events = parsed.where(F.col("verdict") == event_json.GOOD).select(*WEB_EVENT)
+        return concurrently(
+            lake.spark,
+            lambda: Bronze(lake).write("events", events, run_date, load).count(),
+            lambda: lake.set_aside("events", event_json.bad_lines(parsed), load).count(),
+        )
+
+
 def pick_up_events(lake: Lake, run_date: date) -> DataFrame:
     """Load all landed event files and return the day's bronze rows.
 
     In the ledger, rows_extracted less rows_written is the number of bad lines.
     """
-    landing, bronze, pickup = Landing(lake, "events"), Bronze(lake), "events"
+    landing, pickup = Landing(lake, "events"), "events"
     with RunLedger(lake).run("events", run_date) as run:
         while load := landing.claim(pickup, event_json.FILE_PATTERN):
-            with cached(event_json.parse_events(landing.lines(pickup))) as parsed:
-                events = parsed.where(F.col("verdict") == event_json.GOOD).select(*WEB_EVENT)
-                bad_lines = lake.set_aside("events", event_json.bad_lines(parsed), load).count()
-                written = bronze.write("events", events, run_date, load)
+            written, bad_lines = _load_events(lake, landing.lines(pickup), run_date, load)
             run.rows_extracted += written + bad_lines
             run.rows_written += written
             landing.archive(pickup)
-    return bronze.read("events", as_struct(ddl(WEB_EVENT)), run_date)
+    return Bronze(lake).read("events", as_struct(ddl(WEB_EVENT)), run_date)
 
 
 def land_inventory(lake: Lake, lines: DataFrame) -> None:

@@ -26,7 +26,7 @@ def load_product_snapshot(lake: Lake, payloads: DataFrame, run_date: date) -> Da
         products = checkpoint(listings(fetched).select(*LISTING_COLUMNS))
         run.rows_written, *_ = concurrently(
             lake.spark,
-            lambda: bronze.write(SOURCE, products, run_date),
+            lambda: bronze.write(SOURCE, products, run_date).count(),
             lambda: contracts.validate(products, contracts.PRODUCTS, QualityLog(lake), run.run_id),
             lambda: lake.set_aside(SOURCE, unreadable_responses(fetched), run_date.isoformat()),
         )

@@ -1,4 +1,4 @@
-"""Getting the orders extract back on track: after missed days, and after a crash."""
+"""Getting the orders extract back on track: after missed days, late rows and a crash."""
 
 from contextlib import suppress
 from datetime import date, timedelta
@@ -16,6 +16,7 @@ from tillhouse.operators.picks import top
 from tillhouse.session import checkpoint
 from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.raw import read_raw
 
 _RUN_SCHEMA = (
     "run_date date, watermark_from timestamp, watermark_to timestamp, orders_extracted bigint, items_extracted bigint"
@@ -28,7 +29,7 @@ def extract_orders_catch_up(
     """Run the orders extract for each of `days` days in turn, each on the rows that had landed by then.
 
     `orders_missed` counts the rows that landed since the run before but were last updated at or
-    before its watermark, or never: late rows, which no run will ever take.
+    before its watermark, or never: late rows, which only `extract_late_orders` takes.
     """
     shop = Shop.from_folder(spark, data_dir)
     extract = OrdersExtract(Lake(spark, lake_dir))
@@ -53,6 +54,7 @@ def extract_orders_catch_up(
     until_run = timedelta(hours=DAILY_RUN_TIME.hour, minutes=DAILY_RUN_TIME.minute, microseconds=1)
     first_seen = utc_date(F.col("ingested_at") - F.lit(until_run)) + 1
     landed = shop.orders.where(F.col("ingested_at") > scheduled_time(first_date)).withColumn("run_date", first_seen)
+    # `runs` has one row for each of the `days`, which bounds the broadcast.
     missed = (
         lookup(landed, shop.customers.select("customer_id"), "customer_id", "left_semi")
         .join(F.broadcast(runs), "run_date")
@@ -63,6 +65,20 @@ def extract_orders_catch_up(
     return runs.join(missed, "run_date", "left").select(*runs.columns, or_zero("count").alias("orders_missed"))
 
 
+def extract_late_orders(
+    spark: SparkSession, data_dir: str, *, run_date: date = AS_OF, lake_dir: str | None = None
+) -> DataFrame:
+    """Bring late orders and their items to bronze, and return the day's bronze orders.
+
+    A row is late if it landed after the last extract but was last updated at or before that
+    extract's watermark, or never. Run this before the day's extract, which would pass such rows over.
+    """
+    extract = OrdersExtract(Lake(spark, lake_dir))
+    extract.resume_from(read_raw(spark, data_dir, "run_log"))
+    extract.sweep(Shop.from_folder(spark, data_dir), run_date)
+    return extract.stored("orders", run_date)
+
+
 class DrillOutage(OSError):
     """The failure that the restart drill brings about."""
 
@@ -70,7 +86,7 @@ class DrillOutage(OSError):
 class _BronzeWithoutItems(Bronze):
     """A bronze layer whose items folder is out of reach."""
 
-    def write(self, source: str, rows: DataFrame, run_date: date, load: str | None = None) -> int:
+    def write(self, source: str, rows: DataFrame, run_date: date, load: str | None = None) -> DataFrame:
         if source == "order_items":
             raise DrillOutage("restart drill: bronze/order_items is unavailable")
         return super().write(source, rows, run_date, load)

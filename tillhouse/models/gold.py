@@ -38,6 +38,20 @@ def sales(items: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(items, live.select("order_id", "customer_id", "order_date", "ordered_at"), "order_id")
 
 
+def product_days(sold: DataFrame) -> DataFrame:
+    """Sales rolled up per product_id and order_date, which is all that the marts need of the items.
+
+    An order has one date, so even the count of distinct `orders` adds up over a product's days.
+    """
+    return sold.groupBy("product_id", "order_date").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count("*").alias("items"),
+        F.sum("quantity").alias("units"),
+        money_sum("line_total").alias("revenue"),
+        money_sum("unit_price").alias("unit_prices"),
+    )
+
+
 def order_contribution() -> dict[str, Column]:
     """What one silver order adds to the totals of its day."""
     return {
@@ -84,28 +98,23 @@ def categories(products: DataFrame) -> DataFrame:
     return products.where(F.col("category").isNotNull()).select("product_id", "category")
 
 
-def category_performance(sold: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales per day and category, with the category's share of the day. order_count counts items."""
+def category_performance(days: DataFrame, products: DataFrame) -> DataFrame:
+    """`product_days` per day and category, with the category's share of the day. order_count counts items."""
     day_total = F.sum("revenue").over(Window.partitionBy("date"))
     return (
-        lookup(sold, categories(products), "product_id")
+        lookup(days, categories(products), "product_id")
         .groupBy(F.col("order_date").alias("date"), "category")
         .agg(
-            F.count("*").alias("order_count"),
-            F.sum("quantity").alias("units_sold"),
-            money_sum("line_total").alias("revenue"),
+            F.sum("items").alias("order_count"),
+            F.sum("units").alias("units_sold"),
+            money_sum("revenue").alias("revenue"),
         )
         .withColumn("revenue_share_pct", percent(F.col("revenue"), day_total))
     )
 
 
-def units_per_day(sold: DataFrame) -> DataFrame:
-    """Units sold per product and order date."""
-    return sold.groupBy("product_id", "order_date").agg(F.sum("quantity").alias("units"))
-
-
 def sales_rate() -> Column:
-    """Aggregate over `units_per_day`: the mean over the days on which the product sold."""
+    """Aggregate over `product_days`: the mean over the days on which the product sold."""
     return ratio(F.sum("units"), F.count("*")).alias("avg_daily_units_sold")
 
 
@@ -124,31 +133,29 @@ def with_stock_status(stock: DataFrame) -> DataFrame:
     )
 
 
-def inventory_health(inventory: DataFrame, sold: DataFrame, as_of: date) -> DataFrame:
-    """Each SKU's stock status, and how long its stock lasts at the product's recent sales rate."""
-    recent = sold.where(F.col("order_date") >= as_of - timedelta(SALES_RATE_DAYS))
-    rates = units_per_day(recent).groupBy("product_id").agg(sales_rate())
+def runs_short() -> Column:
+    """Whether a SKU's status calls for an alert."""
+    return F.col("status_flag").isin("out_of_stock", "low_stock")
+
+
+def inventory_health(inventory: DataFrame, days: DataFrame, as_of: date) -> DataFrame:
+    """Each SKU's stock status, and how long its stock lasts at the rate of its recent `product_days`."""
+    recent = days.where(F.col("order_date") >= as_of - timedelta(SALES_RATE_DAYS))
+    rates = recent.groupBy("product_id").agg(sales_rate())
     return with_stock_status(lookup(inventory, rates, "product_id", "left")).select(
         *STOCK_COUNT, "avg_daily_units_sold", "days_of_stock", "status_flag", "had_negative_quantity"
     )
 
 
-def product_totals(sold: DataFrame) -> DataFrame:
-    """All-time sales per product. The average price is per item row, not per unit."""
-    return sold.groupBy("product_id").agg(
-        F.count_distinct("order_id").alias("order_count"),
-        F.sum("quantity").alias("units_sold"),
-        money_sum("line_total").alias("total_revenue"),
-        ratio(F.sum("unit_price"), F.count("*")).alias("avg_selling_price"),
+def product_totals(days: DataFrame, products: DataFrame) -> DataFrame:
+    """All `product_days` of each product, beside its catalog entry. The average price is per item, not per unit."""
+    totals = days.groupBy("product_id").agg(
+        F.sum("orders").alias("order_count"),
+        F.sum("units").alias("units_sold"),
+        money_sum("revenue").alias("total_revenue"),
+        ratio(money_sum("unit_prices"), F.sum("items")).alias("avg_selling_price"),
     )
-
-
-def top_products(sold: DataFrame, products: DataFrame) -> DataFrame:
-    """Every product sold, ranked by revenue and by units. Ties share a rank and leave a gap."""
-    measures = {"ahead_by_revenue": F.col("total_revenue"), "ahead_by_units": F.col("units_sold")}
-    ranked = with_count_above(checkpoint(product_totals(sold)), measures)
-    return lookup(ranked, products, "product_id", "left").select(
-        (F.col("ahead_by_revenue") + 1).alias("rank"),
+    return totals.join(products, "product_id", "left").select(
         "product_id",
         F.col("title").alias("product_name"),
         "category",
@@ -157,10 +164,16 @@ def top_products(sold: DataFrame, products: DataFrame) -> DataFrame:
         "total_revenue",
         "avg_selling_price",
         F.col("price").alias("list_price"),
-        (F.col("ahead_by_units") + 1).alias("units_rank"),
     )
 
 
+def top_products(days: DataFrame, products: DataFrame) -> DataFrame:
+    """Every product sold, ranked by revenue and by units. Ties share a rank and leave a gap."""
+    totals = checkpoint(product_totals(days, products))
+    ahead = with_count_above(totals, {"by_revenue": F.col("total_revenue"), "by_units": F.col("units_sold")})
+    return ahead.selectExpr("by_revenue + 1 AS rank", *totals.columns, "by_units + 1 AS units_rank")
+
+
 def funnel_daily(events: DataFrame) -> DataFrame:
     """Sessions per starting day, and how many of them reached each step of the funnel."""
     reached = (F.bool_or(F.col("event_type") == step).alias(name) for name, step in FUNNEL_COUNTS.items())

@@ -17,11 +17,18 @@ from tillhouse.sources.tables import KeyedTable
 LAST_LOAD = NOW - timedelta(days=7)
 
 
-def revenue_deltas(order_changes: DataFrame) -> DataFrame:
-    """What order rows add to their day's totals (`_sign` +1) or take back from them (`_sign` -1)."""
+def adjusted_totals(totals: DataFrame, order_changes: DataFrame) -> DataFrame:
+    """Daily totals once order rows are added (`_sign` +1) and taken back (`_sign` -1). Emptied days drop out."""
+    contribution = gold.order_contribution()
     orders = silver.with_order_flags(order_changes.where(silver.ORDERS.is_valid()))
-    amounts = ((value * F.col("_sign")).alias(name) for name, value in gold.order_contribution().items())
-    return orders.select(F.col("order_date").alias("date"), *amounts)
+    amounts = ((value * F.col("_sign")).alias(name) for name, value in contribution.items())
+    return (
+        orders.select(F.col("order_date").alias("date"), *amounts)
+        .unionByName(totals.select("date", *contribution))
+        .groupBy("date")
+        .agg(*(F.sum(name).alias(name) for name in contribution))
+        .where("order_count > 0")
+    )
 
 
 class MergedOrders:
@@ -41,6 +48,7 @@ class MergedOrders:
         return number
 
     def read(self, upto: int | None = None) -> DataFrame:
+        """Silver orders as they stood after commit `upto`, by default the last."""
         return silver.ORDERS.clean(self.newest.read(upto))
 
 
@@ -56,14 +64,7 @@ class MergedDailyRevenue:
         """Apply the order commits that are new. Only days whose figures change are written."""
         for number in range(self.mart.next_commit(), self.orders.newest.next_commit()):
             stored = self.mart.read()
-            measures = list(gold.order_contribution())
-            totals = (
-                revenue_deltas(self.orders.newest.changes(number))
-                .unionByName(stored.select("date", *measures))
-                .groupBy("date")
-                .agg(*(F.sum(name).alias(name) for name in measures))
-                .where("order_count > 0")
-            )
+            totals = adjusted_totals(stored, self.orders.newest.changes(number))
             self.mart.replace(number, stored, gold.with_trend(totals))
 
 

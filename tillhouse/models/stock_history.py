@@ -40,7 +40,7 @@ def stock_history(counts: DataFrame, sold: DataFrame, dates: Sequence[date]) ->
 
     sold_on = F.col("order_date")
     rates = (
-        gold.units_per_day(sold)
+        gold.product_days(sold)
         .select("product_id", "units", for_dates(sold_on, sold_on + gold.SALES_RATE_DAYS))
         .groupBy("product_id", "as_of_date")
         .agg(gold.sales_rate())
@@ -57,6 +57,7 @@ def inventory_health_backfill(
     """
     warehouse = Warehouse(spark, data_dir, lake_dir)
     counts = warehouse.table("raw_inventory")
+    # There is one file a day, so the calendar bounds this list.
     dates = [only] if only else sorted(row.file_date for row in counts.select("file_date").distinct().collect())
     history = stock_history(counts, warehouse.product_sales(), dates)
 

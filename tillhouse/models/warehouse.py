@@ -3,21 +3,23 @@
 from collections.abc import Callable
 from datetime import date, datetime
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.clock import AS_OF
 from tillhouse.models import gold
 from tillhouse.models.silver import SILVER_MODELS
+from tillhouse.session import checkpoint
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw import read_raw
 from tillhouse.sources.schemas import RAW_TABLES
 
 GOLD_MODELS: dict[str, Callable[["Warehouse"], DataFrame]] = {
     "mart_daily_revenue": lambda w: gold.daily_revenue(w.table("stg_orders")),
-    "mart_category_performance": lambda w: gold.category_performance(w.sales(), w.table("stg_products")),
-    "mart_inventory_health": lambda w: gold.inventory_health(w.table("stg_inventory"), w.sales(), w.as_of),
-    "mart_top_products": lambda w: gold.top_products(w.sales(), w.table("stg_products")),
+    "mart_category_performance": lambda w: gold.category_performance(w.product_days(), w.table("stg_products")),
+    "mart_inventory_health": lambda w: gold.inventory_health(w.table("stg_inventory"), w.product_days(), w.as_of),
+    "mart_top_products": lambda w: gold.top_products(w.product_days(), w.table("stg_products")),
     "mart_funnel_daily": lambda w: gold.funnel_daily(w.table("web_events")),
 }
 
@@ -25,8 +27,8 @@ GOLD_MODELS: dict[str, Callable[["Warehouse"], DataFrame]] = {
 SALES_MARTS = ("mart_daily_revenue", "mart_category_performance", "mart_inventory_health", "mart_top_products")
 
 
-def layer_of(model: str) -> str:
-    return "silver" if model in SILVER_MODELS else "gold"
+def _qualified(model: str) -> str:
+    return f"silver.{model}" if model in SILVER_MODELS else f"gold.{model}"
 
 
 class Warehouse:
@@ -35,26 +37,45 @@ class Warehouse:
     A silver or gold table is read from the lake if it is stored there and otherwise derived from
     its inputs, so every report also runs on raw tables alone. Without `lake_dir`, whatever a job
     stores goes to a new scratch lake.
+
+    Joining items to orders is the largest shuffle of any mart. A job that derives several marts
+    sets `share_sales` to pay for it once.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, lake_dir: str | None = None, as_of: date = AS_OF):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        lake_dir: str | None = None,
+        as_of: date = AS_OF,
+        *,
+        share_sales: bool = False,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.lake_dir = lake_dir
         self.as_of = as_of
         self._rebuilt: dict[str, DataFrame] = {}
+        self._share_sales = share_sales
+        self._shared_days: DataFrame | None = None
+        self._sharing = Lock()
 
     @cached_property
     def lake(self) -> Lake:
+        """Where derived tables are stored."""
         return Lake(self.spark, self.lake_dir)
 
+    def holds(self, name: str) -> bool:
+        """Whether a silver or gold table is stored and need not be derived."""
+        return name in self._rebuilt or (bool(self.lake_dir) and self.lake.holds(_qualified(name)))
+
     def table(self, name: str) -> DataFrame:
+        """A raw, silver or gold table."""
         if name in RAW_TABLES:
             return read_raw(self.spark, self.data_dir, name)
         if name in self._rebuilt:
             return self._rebuilt[name]
-        stored = f"{layer_of(name)}.{name}"
-        return self.lake.read(stored) if self.lake_dir and self.lake.holds(stored) else self._derive(name)
+        return self.lake.read(_qualified(name)) if self.holds(name) else self._derive(name)
 
     def sales(self) -> DataFrame:
         """The silver items of orders that were not cancelled."""
@@ -64,9 +85,20 @@ class Warehouse:
         """The sales that name their product."""
         return self.sales().where("product_id IS NOT NULL")
 
+    def product_days(self) -> DataFrame:
+        """The sales per product and order date."""
+        if not self._share_sales:
+            return gold.product_days(self.sales())
+        with self._sharing:
+            if self._shared_days is None:
+                self._shared_days = checkpoint(gold.product_days(self.sales()))
+            return self._shared_days
+
     def rebuild(self, name: str, run_at: datetime | None = None) -> DataFrame:
         """Derive a silver or gold table, replace the stored one and return the stored rows."""
-        self._rebuilt[name] = self.lake.replace(f"{layer_of(name)}.{name}", self._derive(name), run_at)
+        self._rebuilt[name] = self.lake.replace(_qualified(name), self._derive(name), run_at)
+        if name in SILVER_MODELS:
+            self._shared_days = None
         return self._rebuilt[name]
 
     def _derive(self, name: str) -> DataFrame:

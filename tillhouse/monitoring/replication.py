@@ -1,0 +1,26 @@
+"""How far the change feed runs behind the shop database."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.functions.decimals import ratio
+from tillhouse.functions.times import utc_date
+from tillhouse.sources.change_feed import SNAPSHOT, TOPICS, parse_messages
+from tillhouse.sources.raw import read_raw
+
+
+def cdc_replication_lag(spark: SparkSession, data_dir: str, *, slow_seconds: int = 60) -> DataFrame:
+    """Per topic and day of arrival: messages, unreadable ones, and the time from commit to arrival.
+
+    Every delivery counts, repeats included. Snapshot rows were not committed and have no lag.
+    """
+    messages = parse_messages(read_raw(spark, data_dir, "change_feed"), *TOPICS)
+    is_change = F.col("is_change")
+    lag = F.when(is_change & (F.col("op") != SNAPSHOT), F.unix_millis("received_at") - F.col("ts_ms"))
+    return messages.groupBy("topic", utc_date("received_at").alias("date")).agg(
+        F.count("*").alias("messages"),
+        F.count_if(~is_change & F.col("payload").isNotNull()).alias("unreadable"),
+        F.count_if(lag > slow_seconds * 1000).alias("slow"),
+        ratio(F.sum(lag.cast("decimal(19,0)")), F.count(lag), scale=0).cast("bigint").alias("avg_lag_ms"),
+        F.max(lag).alias("max_lag_ms"),
+    )

@@ -13,6 +13,7 @@ from tillhouse.functions.decimals import or_zero, ratio
 from tillhouse.functions.times import HOUR, SECOND, age, elapsed, in_hours
 from tillhouse.monitoring.ledger import RunLedger, fold_runs
 from tillhouse.monitoring.watermarks import Watermarks, logged_watermarks
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import numbered
 from tillhouse.operators.picks import top
 from tillhouse.quality.log import QualityLog
@@ -22,6 +23,8 @@ from tillhouse.sources.raw import read_raw
 # Hours from which a source is amber and red: since its last run, and behind its watermark.
 RUN_AGE_BANDS = (12, 25)
 WATERMARK_LAG_BANDS = (12, 24)
+# The characters of an error that fit into an alert.
+ALERT_ERROR_WIDTH = 500
 
 
 def _runs(spark: SparkSession, data_dir: str, lake_dir: str | None) -> DataFrame:
@@ -112,3 +115,28 @@ def run_health_daily(spark: SparkSession, data_dir: str, *, lake_dir: str | None
             F.count("count").alias("runs_with_failures"),
         )
     )
+
+
+def run_alerts(
+    spark: SparkSession, data_dir: str, *, stuck_hours: int = 6, now: datetime = NOW, lake_dir: str | None = None
+) -> DataFrame:
+    """What the person on call should hear of: sources that have failed or hung since their last success.
+
+    One row per source and alert, "failing" or "stuck" (running for over `stuck_hours`), tells how
+    many runs it covers, since when, and the latest error. A later success clears the alert.
+    """
+    runs, status = _runs(spark, data_dir, lake_dir), F.col("status")
+    successes = runs.where(status == "success").groupBy("source_name").agg(F.max("started_at").alias("last_success_at"))
+    hung = (status == "running") & (age("started_at", now) > stuck_hours * HOUR)
+    troubled = runs.withColumn("alert", F.when(status == "failed", "failing").when(hung, "stuck"))
+    error = F.substring("error_message", 1, ALERT_ERROR_WIDTH)
+    return (
+        lookup(troubled.where("alert IS NOT NULL"), successes, "source_name", "left")
+        .where("last_success_at IS NULL OR started_at > last_success_at")
+        .groupBy("source_name", "alert", "last_success_at")
+        .agg(
+            F.count("*").alias("runs"),
+            F.min("started_at").alias("since"),
+            F.max_by(error, F.struct("started_at", "run_id")).alias("last_error"),
+        )
+    )

@@ -2,22 +2,22 @@
 
 import time
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.clock import NOW, from_micros, wall_clock
-from tillhouse.operators.frames import literal_rows
+from tillhouse.operators.frames import literal_rows, stack
 from tillhouse.operators.picks import first_per_key
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw import read_raw
-from tillhouse.sources.tables import KeyedTable
+from tillhouse.sources.tables import VersionedTable
 
 # A source without a watermark is read from this far back.
 DEFAULT_LOOKBACK = timedelta(days=90)
 
 _SCHEMA = "source_name string, last_run_at timestamp, last_watermark timestamp, log_id bigint"
-_UPDATE_ORDER = ("last_run_at", "log_id")
 
 
 def _updates(run_log: DataFrame) -> DataFrame:
@@ -26,9 +26,20 @@ def _updates(run_log: DataFrame) -> DataFrame:
     )
 
 
+def _last_per_source(updates: DataFrame) -> DataFrame:
+    return first_per_key(updates, ["source_name"], [F.desc("last_run_at"), F.desc("log_id")])
+
+
 def logged_watermarks(run_log: DataFrame) -> DataFrame:
     """Each source's watermark according to a run log: that of its last update, not the greatest."""
-    return first_per_key(_updates(run_log), ["source_name"], [F.desc(name) for name in _UPDATE_ORDER]).drop("log_id")
+    return _last_per_source(_updates(run_log)).drop("log_id")
+
+
+class Watermark(NamedTuple):
+    """How far a source has been read, and when that was stored."""
+
+    last_watermark: datetime
+    last_run_at: datetime
 
 
 class Watermarks:
@@ -36,28 +47,32 @@ class Watermarks:
 
     def __init__(self, lake: Lake):
         self.spark = lake.spark
-        self._table = KeyedTable(lake.folder("pipeline_meta.watermarks"), ["source_name"], _SCHEMA)
+        self._table = VersionedTable(lake.folder("pipeline_meta.watermarks"), _SCHEMA)
 
     def read(self) -> DataFrame:
+        """Per source_name: last_run_at and last_watermark."""
         return self._table.read().drop("log_id")
 
+    def find(self, source_name: str) -> Watermark | None:
+        """The source's stored watermark, if it has one."""
+        rows = self._table.read().where(F.col("source_name") == source_name)
+        found = rows.select(*map(F.unix_micros, Watermark._fields)).collect()
+        return Watermark(*map(from_micros, found[0])) if found else None
+
     def get(self, source_name: str, now: datetime) -> datetime:
         """Where the source's next extract starts. Falling back to the default stores nothing."""
-        stored = self._row_of(source_name).select(F.unix_micros("last_watermark")).first()
-        return from_micros(stored[0]) if stored else now - DEFAULT_LOOKBACK
+        stored = self.find(source_name)
+        return stored.last_watermark if stored else now - DEFAULT_LOOKBACK
 
     def update(self, source_name: str, watermark: datetime) -> None:
         """Store a source's watermark, even one that lies before the stored one."""
         row = {"source_name": source_name, "last_watermark": watermark, "last_run_at": wall_clock()}
-        new = literal_rows(self.spark, _SCHEMA, [row | {"log_id": time.time_ns()}])
-        self._table.replace(self._table.next_commit(), self._row_of(source_name), new)
+        others = self._table.read().where(F.col("source_name") != source_name)
+        self._table.write(stack(literal_rows(self.spark, _SCHEMA, [row | {"log_id": time.time_ns()}]), others))
 
     def apply(self, run_log: DataFrame) -> None:
         """Upsert the watermark updates of a run log. Applying it again changes nothing."""
-        self._table.merge_newest(self._table.next_commit(), _updates(run_log), *_UPDATE_ORDER)
-
-    def _row_of(self, source_name: str) -> DataFrame:
-        return self._table.read(where=F.col("source_name") == source_name)
+        self._table.write(_last_per_source(stack(self._table.read(), _updates(run_log))))
 
 
 def watermark_upsert(

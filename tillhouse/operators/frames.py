@@ -14,6 +14,12 @@ def as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
+    """The columns of `schema`, in its order and cast to its types."""
+    casts = (f"CAST(`{field.name}` AS {field.dataType.simpleString()}) `{field.name}`" for field in as_struct(schema))
+    return rows.selectExpr(*casts)
+
+
 def literal_rows(spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping]) -> DataFrame:
     """A handful of rows, such as declarations or a run's report, built without Python workers."""
     records = F.from_json(F.lit(json.dumps(list(rows), default=str)), ArrayType(as_struct(schema)))

@@ -77,9 +77,19 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, *columns:
 
 
 def numbered(rows: DataFrame, order: Order) -> DataFrame:
-    """All rows in `order`, led by `row_no`, which counts from 1 without gaps."""
-    counted = with_preceding(rows, [], order, sums={"row_no": F.lit(1)})
-    return counted.select((F.col("row_no") + 1).alias("row_no"), *rows.columns).orderBy("row_no")
+    """All rows in `order`, led by `row_no`, which counts from 1 without gaps. It takes one distributed sort."""
+    position = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    sliced = checkpoint(rows.orderBy(*order).withColumns(position))
+    # Places are consecutive within a slice. `shifts` has one row per partition, which bounds the broadcast.
+    rows_so_far = F.sum("rows").over(Window.orderBy("_slice"))
+    shifts = (
+        sliced.groupBy("_slice")
+        .agg(F.count("*").alias("rows"), F.max("_place").alias("last_place"))
+        .coalesce(1)
+        .select("_slice", (rows_so_far - F.col("last_place")).alias("_shift"))
+    )
+    row_no = (F.col("_place") + F.col("_shift")).alias("row_no")
+    return sliced.join(F.broadcast(shifts), "_slice").select(row_no, *rows.columns)
 
 
 def with_count_above(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:

@@ -1 +1 @@
-"""The runs that tie the jobs together: the gated daily run and the on-demand full refresh."""
+"""The runs that tie the jobs together: the gated daily run, the full refresh and the incremental run."""

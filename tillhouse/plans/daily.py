@@ -47,7 +47,7 @@ class DailyRun:
 
     def __init__(self, spark: SparkSession, data_dir: str, run_date: date, lake_dir: str | None = None):
         lake = Lake(spark, lake_dir)
-        self.warehouse = Warehouse(spark, data_dir, lake.root.path, run_date)
+        self.warehouse = Warehouse(spark, data_dir, lake.root.path, run_date, share_sales=True)
         self.run_date = run_date
         self._stage_log = Journal(lake.folder("pipeline_meta.stage_log"), _STAGE_LOG)
 

@@ -2,7 +2,6 @@
 
 from datetime import date
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.clock import AS_OF, wall_clock
 from tillhouse.models.silver import SILVER_MODELS
 from tillhouse.models.warehouse import SALES_MARTS, Warehouse
+from tillhouse.monitoring.ledger import MANUAL_SOURCE, RunLedger
 from tillhouse.operators.frames import literal_rows
 from tillhouse.plans import steps
 from tillhouse.quality.suites import GOLD_TESTS, SILVER_TESTS, SOURCE_TESTS, run_tests
@@ -17,27 +17,34 @@ from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
 
 
-def full_refresh_run(
-    spark: SparkSession, data_dir: str, *, run_date: date = AS_OF, lake_dir: str | None = None
-) -> DataFrame:
-    """Run the extracts, rebuild silver and gold, then run all declared tests; they block nothing.
-
-    One row per written table gives its rows and how many of its tests ran and failed.
-    """
-    warehouse = Warehouse(spark, data_dir, Lake(spark, lake_dir).root.path, run_date)
+def _write_all(warehouse: Warehouse) -> dict[str, dict[str, int]]:
+    """Write the layers in order; returns the stored rows by layer and table."""
     run_at = wall_clock()
     extracts = (steps.take_orders, steps.take_products, steps.take_inventory)
-    extracted = concurrently(spark, *(partial(extract, warehouse) for extract in extracts))
-    written = {
+    extracted = concurrently(warehouse.spark, *(partial(extract, warehouse) for extract in extracts))
+    return {
         "bronze": {table: rows for counts in extracted for table, rows in counts.items()},
         "silver": steps.rebuild(warehouse, SILVER_MODELS, run_at),
         "gold": steps.rebuild(warehouse, SALES_MARTS, run_at),
     }
-    tests = (
-        run_tests(warehouse, SOURCE_TESTS | SILVER_TESTS | GOLD_TESTS, str(uuid4()))
-        .groupBy("table_name")
-        .agg(F.count("*").alias("tests_run"), F.count_if(F.col("check_result") == "fail").alias("tests_failed"))
-    )
+
+
+def full_refresh_run(
+    spark: SparkSession, data_dir: str, *, run_date: date = AS_OF, lake_dir: str | None = None
+) -> DataFrame:
+    """Run the extracts, rebuild silver and gold, then run all declared tests; they block nothing.
+
+    The ledger shows the refresh as a manual trigger. One row per written table gives its rows and
+    how many of its tests ran and failed.
+    """
+    lake = Lake(spark, lake_dir)
+    warehouse = Warehouse(spark, data_dir, lake.root.path, run_date, share_sales=True)
+    with RunLedger(lake).run(MANUAL_SOURCE, run_date) as run:
+        written = _write_all(warehouse)
+        results = run_tests(warehouse, SOURCE_TESTS | SILVER_TESTS | GOLD_TESTS, run.run_id)
+
+    failed = F.count_if(F.col("check_result") == "fail")
+    tests = results.groupBy("table_name").agg(F.count("*").alias("tests_run"), failed.alias("tests_failed"))
     tables = literal_rows(
         spark,
         "layer string, table_name string, row_count bigint",

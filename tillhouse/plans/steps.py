@@ -1,4 +1,4 @@
-"""The steps that both runs are made of."""
+"""The steps that the daily run and the full refresh are made of."""
 
 from collections.abc import Iterable
 from datetime import datetime

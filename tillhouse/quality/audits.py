@@ -4,7 +4,7 @@ from datetime import datetime
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.clock import NOW
@@ -14,7 +14,7 @@ from tillhouse.models.silver import SILVER_MODELS
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
-from tillhouse.session import concurrently
+from tillhouse.session import checkpoint, concurrently
 from tillhouse.sources import event_json
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw import read_raw
@@ -31,28 +31,32 @@ LOADED_AT = {
 }
 FRESHNESS_LIMITS = {"orders": (12, 25)}
 
-# Silver table, its column, and the table in which the column's values must occur.
-FOREIGN_KEYS = (
-    ("stg_order_items", "order_id", "stg_orders"),
-    ("stg_order_items", "product_id", "stg_products"),
-    ("stg_inventory", "product_id", "stg_products"),
-    ("stg_orders", "customer_id", "raw_customers"),
-)
+# Per silver table: its columns that refer to another table, and the table in which their values must occur.
+FOREIGN_KEYS = {
+    "stg_order_items": {"order_id": "stg_orders", "product_id": "stg_products"},
+    "stg_inventory": {"product_id": "stg_products"},
+    "stg_orders": {"customer_id": "raw_customers"},
+}
 
 
 def source_freshness(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """The age of each source's newest row, rated pass, warn or error where the source has limits."""
     lag = age("max_loaded_at", now)
 
+    def rating(source: str) -> Column:
+        if source not in FRESHNESS_LIMITS:
+            return F.lit("unchecked")
+        warn_after, error_after = FRESHNESS_LIMITS[source]
+        return F.when(lag <= warn_after * HOUR, "pass").when(lag <= error_after * HOUR, "warn").otherwise("error")
+
     def measure(source: str) -> DataFrame:
         rows, column = read_raw(spark, data_dir, f"raw_{source}"), LOADED_AT[source]
         newest = utc_midnight(F.max(column)) if dict(rows.dtypes)[column] == "date" else F.max(column)
-        status = F.lit("unchecked")
-        if source in FRESHNESS_LIMITS:
-            warn_after, error_after = FRESHNESS_LIMITS[source]
-            status = F.when(lag <= warn_after * HOUR, "pass").when(lag <= error_after * HOUR, "warn").otherwise("error")
         return rows.agg(newest.alias("max_loaded_at")).select(
-            F.lit(source).alias("source_name"), "max_loaded_at", in_hours(lag).alias("age_hours"), status.alias("status")
+            F.lit(source).alias("source_name"),
+            "max_loaded_at",
+            in_hours(lag).alias("age_hours"),
+            rating(source).alias("status"),
         )
 
     return stack(*map(measure, LOADED_AT))
@@ -61,44 +65,62 @@ def source_freshness(spark: SparkSession, data_dir: str, *, now: datetime = NOW)
 def event_file_audit(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Count each event file's blank, malformed, badly timed and good lines, and quarantine the bad ones."""
     parsed = event_json.parse_events(read_raw(spark, data_dir, "event_lines").drop("landed_at"))
-    Lake(spark, lake_dir).set_aside("event_audit", event_json.bad_lines(parsed), "all")
-    verdicts = (event_json.BLANK, event_json.MALFORMED, event_json.BAD_TIME, event_json.GOOD)
-    return parsed.groupBy("file_name").agg(
-        F.count("*").alias("total_lines"),
-        *(F.count_if(F.col("verdict") == verdict).alias(f"{verdict}_lines") for verdict in verdicts),
-        F.min("event_time").alias("first_event_time"),
-        F.max("event_time").alias("last_event_time"),
+    verdict = F.col("verdict")
+    # Good and blank lines shrink to a row per file while bad ones stay, so one parse serves both outputs.
+    bad = F.when(~verdict.isin(event_json.GOOD, event_json.BLANK), F.struct("line_id", "line"))
+    tally = checkpoint(
+        parsed.groupBy("file_name", "verdict", bad.alias("bad")).agg(
+            F.count("*").alias("lines"), F.min("event_time").alias("earliest"), F.max("event_time").alias("latest")
+        )
+    )
+    bad_lines = tally.where("bad IS NOT NULL").select("file_name", "bad.*", verdict.alias("reason"))
+    Lake(spark, lake_dir).set_aside("event_audit", bad_lines, "all")
+
+    kinds = (event_json.BLANK, event_json.MALFORMED, event_json.BAD_TIME, event_json.GOOD)
+    return tally.groupBy("file_name").agg(
+        F.sum("lines").alias("total_lines"),
+        *(F.sum(F.when(verdict == kind, F.col("lines")).otherwise(0)).alias(f"{kind}_lines") for kind in kinds),
+        F.min("earliest").alias("first_event_time"),
+        F.max("latest").alias("last_event_time"),
     )
 
 
-def _account_for(warehouse: Warehouse, lake: Lake, name: str) -> DataFrame:
+def _account_for(lake: Lake, data_dir: str, name: str) -> DataFrame:
     model = SILVER_MODELS[name]
-    raw = warehouse.table(model.source)
-    invalid_rows = 0
+    raw = read_raw(lake.spark, data_dir, model.source)
+    columns = raw.drop("line_id").columns
+    per_key = {"rows": F.sum("count"), "versions": F.count("*"), "rejected": F.lit(None)}
     if model.rules:
-        rejected = model.newest(raw).withColumn("broken_rules", model.broken_rules()).where("size(broken_rules) > 0")
-        invalid_rows = lake.set_aside(name, rejected, "all").count()
-    counts = (
-        raw.groupBy(*raw.drop("line_id").columns)
+        rejection = F.struct(*columns, model.broken_rules().alias("broken_rules"))
+        invalid = ~model.is_valid().eqNullSafe(True)
+        per_key["rejected"] = F.max_by(F.when(invalid, rejection), F.struct(*model.version_columns()))
+    # All valid keys shrink to one row while invalid ones stay, so one pass serves both outputs.
+    tally = checkpoint(
+        raw.groupBy(*columns)
         .count()
         .groupBy(model.key)
-        .agg(F.sum("count").alias("rows"), F.count("*").alias("versions"))
-        .agg(or_zero(F.sum("rows")).alias("rows"), or_zero(F.sum("versions")).alias("versions"), F.count("*").alias("keys"))
+        .agg(*(value.alias(label) for label, value in per_key.items()))
+        .groupBy("rejected")
+        .agg(F.sum("rows").alias("rows"), F.sum("versions").alias("versions"), F.count("*").alias("keys"))
     )
-    return counts.select(
+    if model.rules:
+        lake.set_aside(name, tally.where("rejected IS NOT NULL").select("rejected.*"), "all")
+
+    rows, versions, keys = (or_zero(F.sum(label)) for label in ("rows", "versions", "keys"))
+    return tally.agg(
         F.lit(name).alias("table_name"),
-        F.col("rows").alias("raw_rows"),
-        (F.col("rows") - F.col("versions")).alias("repeated_rows"),
-        (F.col("versions") - F.col("keys")).alias("superseded_rows"),
-        F.lit(invalid_rows).cast("bigint").alias("invalid_rows"),
-        (F.col("keys") - invalid_rows).alias("kept_rows"),
+        rows.alias("raw_rows"),
+        (rows - versions).alias("repeated_rows"),
+        (versions - keys).alias("superseded_rows"),
+        F.count("rejected").alias("invalid_rows"),
+        (keys - F.count("rejected")).alias("kept_rows"),
     )
 
 
 def silver_row_accounting(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Explain each raw table's rows as repeated, superseded, invalid or kept; quarantine the invalid ones."""
-    warehouse = Warehouse(spark, data_dir, lake_dir)
-    return stack(*concurrently(spark, *(partial(_account_for, warehouse, warehouse.lake, name) for name in SILVER_MODELS)))
+    lake = Lake(spark, lake_dir)
+    return stack(*concurrently(spark, *(partial(_account_for, lake, data_dir, name) for name in SILVER_MODELS)))
 
 
 def broken_references(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
@@ -107,22 +129,27 @@ def broken_references(spark: SparkSession, data_dir: str, *, lake_dir: str | Non
 
     def landed_keys(parent: str, column: str) -> DataFrame:
         if parent not in SILVER_MODELS:
-            return warehouse.table(parent).select(column, F.lit(True).alias("kept"))
+            return warehouse.table(parent).select(column, F.lit(True).alias(f"{column}_kept"))
         model = SILVER_MODELS[parent]
-        return model.newest(warehouse.table(model.source)).select(column, model.is_valid().eqNullSafe(True).alias("kept"))
-
-    def dangling(child: str, column: str, parent: str) -> DataFrame:
-        links = warehouse.table(child).select(F.col(SILVER_MODELS[child].key).alias("row_key"), column)
-        resolved = lookup(links.where(F.col(column).isNotNull()), landed_keys(parent, column), column, "left")
-        return resolved.where(~F.col("kept").eqNullSafe(True)).select(
-            F.lit(child).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            "row_key",
-            F.col(column).alias("missing_value"),
-            F.when(F.col("kept").isNull(), "never_landed").otherwise("filtered").alias("reason"),
+        kept = model.is_valid().eqNullSafe(True)
+        return model.newest(warehouse.table(model.source)).select(column, kept.alias(f"{column}_kept"))
+
+    def finding(column: str) -> Column:
+        kept = F.col(f"{column}_kept")
+        reason = F.when(kept.isNull(), "never_landed").when(~kept, "filtered").alias("reason")
+        return F.struct(F.lit(column).alias("column_name"), F.col(column).alias("missing_value"), reason)
+
+    def dangling(child: str, parents: dict[str, str]) -> DataFrame:
+        links = warehouse.table(child).select(F.col(SILVER_MODELS[child].key).alias("row_key"), *parents)
+        for column, parent in parents.items():
+            links = lookup(links, landed_keys(parent, column), column, "left")
+        return (
+            links.select("row_key", F.inline(F.array(*map(finding, parents))))
+            .where("missing_value IS NOT NULL AND reason IS NOT NULL")
+            .select(F.lit(child).alias("table_name"), "column_name", "row_key", "missing_value", "reason")
         )
 
-    return stack(*(dangling(*foreign_key) for foreign_key in FOREIGN_KEYS))
+    return stack(*(dangling(child, parents) for child, parents in FOREIGN_KEYS.items()))
 
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:

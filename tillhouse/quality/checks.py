@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,18 +37,22 @@ class Check:
 
 
 def not_null(*columns: str) -> list[Check]:
+    """Each column must have a value in every row."""
     return [Check("not_null", column) for column in columns]
 
 
 def unique(*columns: str) -> list[Check]:
+    """In each column, no value may occur twice."""
     return [Check("unique", column) for column in columns]
 
 
 def accepted_values(column: str, accepted: Sequence[str]) -> list[Check]:
+    """Every value must be one of `accepted`, exactly as written."""
     return [Check("accepted_values", column, accepted=tuple(accepted))]
 
 
 def between(column: str, low: int, high: int) -> list[Check]:
+    """Every value must lie from `low` to `high`."""
     return [Check("between", column, bounds=(low, high))]
 
 
@@ -57,6 +62,7 @@ def relationships(column: str, parent: str) -> list[Check]:
 
 
 def row_count(low: int, high: int) -> list[Check]:
+    """The table must have from `low` to `high` rows."""
     return [Check("row_count", bounds=(low, high))]
 
 
@@ -66,6 +72,37 @@ _SIZE = Check("row_count")
 _DECLARATION = "check_id int, table_name string, column_name string, check_name string, bounds array<bigint>"
 
 
+class _Placed(NamedTuple):
+    """A check, the table that it is declared on, and the number under which its rows are counted."""
+
+    check_id: int
+    table: str
+    check: Check
+
+
+def _suspects(name: str, rows: DataFrame, placed: Sequence[_Placed]) -> DataFrame:
+    """The values that a table's `own` checks must look at, and those it offers as the parent of others."""
+    found = []
+    for check_id, table, check in placed:
+        for own, concerned in ((True, table), (False, check.parent)):
+            if concerned == name:
+                suspect, value = check.suspects()
+                found.append(F.when(suspect, F.struct(F.lit(check_id), value.alias("value"), F.lit(own))))
+    return rows.select(F.inline(F.array(*found))).toDF("check_id", "value", "own").where("check_id IS NOT NULL")
+
+
+def _failures(suspects: DataFrame, placed: Sequence[_Placed]) -> DataFrame:
+    """Per check_id that has any: the failing `rows` and their distinct `values`."""
+    allowed_once = F.col("check_id").isin([check_id for check_id, _, check in placed if check.name == "unique"])
+    return (
+        suspects.groupBy("check_id", "value")
+        .agg(F.count_if("own").alias("rows"), F.bool_or(~F.col("own")).alias("in_parent"))
+        .where((F.col("rows") > allowed_once.cast("int")) & ~F.col("in_parent"))
+        .groupBy("check_id")
+        .agg(F.sum("rows").alias("rows"), F.count("*").alias("values"))
+    )
+
+
 def evaluate(declared: Mapping[str, Sequence[Check]], table: Callable[[str], DataFrame]) -> DataFrame:
     """Evaluate all checks of all tables, whether or not some fail.
 
@@ -73,37 +110,19 @@ def evaluate(declared: Mapping[str, Sequence[Check]], table: Callable[[str], Dat
     total_rows and passed. Rows are counted per check and value before the one shuffle, so a value
     that fills much of a table costs no more than any other.
     """
-    checks = list(enumerate((name, check) for name, listed in declared.items() for check in (_SIZE, *listed)))
-
-    def suspects(rows: DataFrame, numbered: Sequence[tuple[int, Check]]) -> DataFrame:
-        found = []
-        for check_id, check in numbered:
-            suspect, value = check.suspects()
-            found.append(F.when(suspect, F.struct(F.lit(check_id).alias("check_id"), value.alias("value"))))
-        return rows.select(F.inline(F.array(*found))).where("check_id IS NOT NULL")
-
-    own = (suspects(table(name), [(i, check) for i, (of, check) in checks if of == name]) for name in declared)
-    parents = (suspects(table(check.parent), [(i, check)]) for i, (_, check) in checks if check.parent)
-    values = (
-        stack(*(rows.withColumn("own", F.lit(True)) for rows in own), *parents)
-        .groupBy("check_id", "value")
-        .agg(F.count("own").alias("rows"), F.bool_or(F.col("own").isNull()).alias("in_parent"))
-    )
-    allowed_once = F.col("check_id").isin([i for i, (_, check) in checks if check.name == "unique"])
-    failures = (
-        values.where((F.col("rows") > allowed_once.cast("int")) & ~F.col("in_parent"))
-        .groupBy("check_id")
-        .agg(F.sum("rows").alias("rows"), F.count("*").alias("values"))
-    )
+    pairs = ((name, check) for name, listed in declared.items() for check in (_SIZE, *listed))
+    placed = [_Placed(check_id, *pair) for check_id, pair in enumerate(pairs)]
+    read = dict.fromkeys([*declared, *(check.parent for _, _, check in placed if check.parent)])
+    failures = _failures(stack(*(_suspects(name, table(name), placed) for name in read)), placed)
 
     declarations = (
-        {"check_id": i, "table_name": name, "column_name": check.column, "check_name": check.name, "bounds": check.bounds}
-        for i, (name, check) in checks
+        dict(check_id=check_id, table_name=name, column_name=check.column, check_name=check.name, bounds=check.bounds)
+        for check_id, name, check in placed
     )
     counts_rows, rows = F.col("check_name") == "row_count", or_zero("rows")
     in_bounds = rows.between(F.get("bounds", 0), F.get("bounds", 1))
     return (
-        literal_rows(values.sparkSession, _DECLARATION, declarations)
+        literal_rows(failures.sparkSession, _DECLARATION, declarations)
         .join(failures, "check_id", "left")
         .withColumn("total_rows", F.max(F.when(counts_rows, rows)).over(Window.partitionBy("table_name")))
         .where(~counts_rows | F.col("bounds").isNotNull())

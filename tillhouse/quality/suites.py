@@ -133,7 +133,7 @@ def gold_tests(
     spark: SparkSession, data_dir: str, *, gate: Gate = Gate.WARN, lake_dir: str | None = None
 ) -> DataFrame:
     """Run the declared tests on the gold marts. With a blocking `gate`, any failure is raised."""
-    return _test_report(Warehouse(spark, data_dir, lake_dir), GOLD_TESTS, gate)
+    return _test_report(Warehouse(spark, data_dir, lake_dir, share_sales=True), GOLD_TESTS, gate)
 
 
 def revenue_expectation_suite(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.clock import AS_OF
+from tillhouse.models.gold import runs_short
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.ordered import numbered
 from tillhouse.operators.picks import top_per_key
@@ -28,10 +29,6 @@ _SHOWN = (
 _SHORTEST_FIRST = ("days_of_stock", "sku_id")
 
 
-def is_alert() -> Column:
-    return F.col("status_flag").isin("out_of_stock", "low_stock")
-
-
 def inventory_health_list(
     spark: SparkSession,
     data_dir: str,
@@ -57,5 +54,5 @@ def inventory_alerts(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, lake_dir: str | None = None
 ) -> DataFrame:
     """Every SKU that is out of stock, then every one that is low, each by days of stock."""
-    alerts = Warehouse(spark, data_dir, lake_dir, as_of).table("mart_inventory_health").where(is_alert())
+    alerts = Warehouse(spark, data_dir, lake_dir, as_of).table("mart_inventory_health").where(runs_short())
     return numbered(alerts.select(*_SHOWN), [F.col("status_flag") != "out_of_stock", *_SHORTEST_FIRST])

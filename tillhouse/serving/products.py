@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.decimals import percent
+from tillhouse.models import gold
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.picks import top
 from tillhouse.serving.parameters import bounded
@@ -16,12 +17,18 @@ def top_products_list(
 ) -> DataFrame:
     """The `limit` best-selling products (1 to 50), each with its revenue as a share of the leader's."""
     limit = bounded("limit", limit, MAX_LIMIT)
-    mart = Warehouse(spark, data_dir, lake_dir).table("mart_top_products")
-    best = top(mart, ["rank", F.asc_nulls_last("product_id")], limit)
-    leader_revenue = F.first("total_revenue").over(Window.orderBy("row_no"))
+    warehouse = Warehouse(spark, data_dir, lake_dir)
+    if warehouse.holds("mart_top_products"):
+        totals = warehouse.table("mart_top_products")
+    else:
+        totals = gold.product_totals(warehouse.product_days(), warehouse.table("stg_products"))
+    # The leaders rank among themselves as they do among all products, so the rest needs no ranking.
+    best = top(totals, [F.desc("total_revenue"), F.asc_nulls_last("product_id")], limit)
+    by_revenue = Window.orderBy(F.desc("total_revenue"))
+    leader_revenue = F.first("total_revenue").over(by_revenue)
     return best.select(
         "row_no",
-        "rank",
+        F.rank().over(by_revenue).cast("bigint").alias("rank"),
         "product_id",
         "product_name",
         F.coalesce("product_name", "product_id").alias("display_name"),

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.clock import AS_OF
 from tillhouse.functions.decimals import MONEY, money_sum, or_zero, percent, ratio
+from tillhouse.models.gold import runs_short
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.ordered import numbered
-from tillhouse.serving.inventory import is_alert
 from tillhouse.serving.parameters import window_start
 
 
@@ -76,7 +76,7 @@ def dashboard_kpis(
 ) -> DataFrame:
     """The dashboard's headline cards in one row: the month's revenue, orders and order value, and stock alerts."""
     warehouse = Warehouse(spark, data_dir, lake_dir, as_of)
-    alerts = warehouse.table("mart_inventory_health").where(is_alert()).agg(F.count("*"))
+    alerts = warehouse.table("mart_inventory_health").where(runs_short()).agg(F.count("*"))
     return _month_to_date(warehouse.table("mart_daily_revenue"), as_of).select(
         "total_revenue_mtd",
         "order_count_mtd",

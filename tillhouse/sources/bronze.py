@@ -21,14 +21,18 @@ def folder_date() -> Column:
 
 
 class Bronze:
+    """The bronze sources of a lake. Every stored row is labelled with `_source` and `_ingested_at`."""
+
     def __init__(self, lake: Lake):
         self.lake = lake
 
     def folder(self, source: str, day: date | None = None) -> Folder:
+        """The folder of a source, or of one of its days."""
         folder = self.lake.root / f"bronze/{source}"
         return folder / day.strftime(_DAY_FOLDER) if day else folder
 
     def sources(self) -> list[str]:
+        """The names of the sources that have a folder."""
         return (self.lake.root / "bronze").find("*")
 
     def days(self, source: str) -> list[date]:
@@ -36,19 +40,19 @@ class Bronze:
         folders = self.folder(source).find("year=[0-9]*/month=[0-9]*/day=[0-9]*")
         return [datetime.strptime(folder, _DAY_FOLDER).date() for folder in folders]
 
-    def write(self, source: str, rows: DataFrame, run_date: date, load: str | None = None) -> int:
-        """Store one load in the folder of its run date and return the number of rows stored.
+    def write(self, source: str, rows: DataFrame, run_date: date, load: str | None = None) -> DataFrame:
+        """Store one load in the folder of its run date and return its rows as stored.
 
         A load is named after what it was read from, so writing it again replaces it and spares
         the day's other loads. Without a name it is the whole day. No rows, no files.
         """
+        schema, target, subfolders = rows.schema, self.folder(source, run_date), []
         rows = rows.withColumn("_run_date", F.lit(run_date.isoformat()))
-        target, subfolders = self.folder(source, run_date), []
         if load:
             rows, target, subfolders = rows.withColumn("_load", F.lit(load)), target / f"_load={load}", ["_load"]
         writer = self._writer(self._labelled(source, rows, F.lit(run_date)), *subfolders)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder(source).path)
-        return self._scan(target, rows.schema).count()
+        return self._scan(target, schema)
 
     def append(self, source: str, rows: DataFrame, day: Column) -> None:
         """Add rows to the folders of their own dates. Spark splits a day that is too big for one task."""

@@ -18,6 +18,7 @@ class Folder:
 
     @property
     def name(self) -> str:
+        """The last part of the path."""
         return self.path.rpartition("/")[2]
 
     def _locate(self):
@@ -25,10 +26,17 @@ class Folder:
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
     def exists(self) -> bool:
+        """Whether a file or folder stands here."""
         system, location = self._locate()
         return system.exists(location)
 
+    def is_folder(self) -> bool:
+        """Whether a folder stands here, as opposed to a file or nothing."""
+        system, location = self._locate()
+        return system.exists(location) and system.getFileStatus(location).isDirectory()
+
     def create(self) -> None:
+        """Make the folder and any missing parents."""
         system, location = self._locate()
         system.mkdirs(location)
 

@@ -1,16 +1,21 @@
 """Kafka records in the shapes that the streaming jobs consume.
 
-Each function takes the DataFrame of Spark's Kafka source. Messages of one key share a partition,
-so their offsets give their order.
+Messages of one key share a partition, so their offsets give their order.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources import event_json
 from tillhouse.sources.schemas import WEB_EVENT
 
 
+def subscribe(spark: SparkSession, servers: str, *topics: str, **options: str) -> DataFrame:
+    """The records of `topics` as a stream, from the earliest on. It needs Spark's Kafka connector."""
+    settings = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": "earliest"}
+    return spark.readStream.load(format="kafka", **(settings | options))
+
+
 def as_event_lines(records: DataFrame) -> DataFrame:
     """Clickstream messages, unparsed, like the table event_lines."""
     return records.where(F.col("value").isNotNull()).select(

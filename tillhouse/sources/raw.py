@@ -5,11 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.sources.schemas import RAW_TABLES, ddl
 
 
+def raw_path(data_dir: str, name: str) -> str:
+    """Where a raw table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table, read with its declared schema."""
-    return spark.read.schema(ddl(RAW_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(ddl(RAW_TABLES[name])).parquet(raw_path(data_dir, name))
 
 
 def read_as_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table with the schema that its files have, for checks that must see what is missing."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(raw_path(data_dir, name))

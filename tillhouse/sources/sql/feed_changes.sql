@@ -1,18 +1,4 @@
 -- Each change of the feed once.
-WITH documents AS (
-    SELECT message_id, topic, CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS document
-    FROM change_feed
-), messages AS (
-    SELECT message_id, topic, document ->> '$.op' AS op,
-           TRY_CAST(regexp_extract(document ->> '$.source.lsn', '^-?\d+$') AS BIGINT) AS lsn,
-           TRY_CAST(document ->> '$.ts_ms' AS BIGINT) AS ts_ms,
-           document -> '$.before' AS before_image, document -> '$.after' AS after_image,
-           if(op = 'd', before_image, after_image) ->> (
-               CASE topic WHEN 'cdc.orders' THEN '$.order_id' WHEN 'cdc.order_items' THEN '$.item_id'
-                          WHEN 'cdc.customers' THEN '$.customer_id' END
-           ) AS row_key
-    FROM documents
-)
-SELECT * FROM messages
-WHERE op IN ('r', 'c', 'u', 'd') AND lsn IS NOT NULL AND row_key IS NOT NULL
+SELECT * EXCLUDE (payload, received_at, is_change) FROM feed_messages
+WHERE is_change
 QUALIFY row_number() OVER (PARTITION BY topic, row_key, lsn ORDER BY message_id DESC) = 1

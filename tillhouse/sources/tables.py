@@ -1,4 +1,4 @@
-"""Append-only and keyed tables on plain Parquet.
+"""Append-only, versioned and keyed tables on plain Parquet, which has no MERGE of its own.
 
 Every write goes to a folder of its own, which counts only once Spark has marked it `_SUCCESS`.
 A stop in mid-write therefore leaves the table as it was, and a write that is repeated under the
@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import as_struct, no_rows, stack
+from tillhouse.operators.frames import as_struct, conform, no_rows, stack
 from tillhouse.operators.joins import matching
 from tillhouse.operators.picks import first_per_key
 from tillhouse.sources.files import Folder
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class Journal:
     """An append-only table to which several jobs may write at once."""
@@ -34,8 +36,7 @@ class Journal:
         """Add rows. Naming the part makes the append safe to repeat."""
         target = self.folder / (part or uuid4().hex)
         if not (target / "_SUCCESS").exists():
-            typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-            writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer = conform(rows, self.schema).write.option(_MARK_SUCCESS, "true")
             writer.mode("overwrite").parquet(target.path)
 
     def note(self, entry: Mapping) -> None:
@@ -43,32 +44,64 @@ class Journal:
         (self.folder / "notes").put_text(f"{uuid4().hex}.json", json.dumps(entry, default=str))
 
     def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        """The rows of the named appends."""
         spark = self.folder.spark
         if not parts:
             return no_rows(spark, self.schema)
         return spark.read.schema(self.schema).parquet(*((self.folder / part).path for part in parts))
 
     def read(self) -> DataFrame:
+        """All rows, appended or noted."""
         rows, notes = self.read_parts(self.parts()), self.folder / "notes"
         if notes.exists():
             return rows.union(self.folder.spark.read.schema(self.schema).json(notes.path))
         return rows
 
 
+class VersionedTable:
+    """A small table, such as one with a row per day, that is written whole under a number each time."""
+
+    def __init__(self, folder: Folder, schema: StructType | str):
+        self._versions = Journal(folder, schema)
+
+    def versions(self) -> list[int]:
+        """The numbers of the finished versions, ascending."""
+        return sorted(map(int, self._versions.parts()))
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """The last version, or the last one whose number is at most `upto`."""
+        versions = [str(number) for number in self.versions() if upto is None or number <= upto]
+        return self._versions.read_parts(versions[-1:])
+
+    def write(self, rows: DataFrame, number: int | None = None) -> None:
+        """Store the next version. Giving its `number` makes the write safe to repeat."""
+        self._versions.append(rows, str(max(self.versions(), default=-1) + 1 if number is None else number))
+
+
 class KeyedTable:
     """A table with one row per key that takes inserts, updates and deletes in numbered commits.
 
     A commit stores only what it changes: each row that leaves with `_sign` -1 and each row that
     arrives with `_sign` +1. Its cost follows the size of the change, and the same rows tell
     dependent totals what to take back and what to add. Every `snapshot_every` commits the whole
-    table is written once more, so that readers never fold a long history.
+    table is written once more, so that readers never fold a long history. With `sorted_by` it is
+    written in that column's order, so that a filter on the column skips most of its files.
     """
 
-    def __init__(self, folder: Folder, key: Sequence[str], schema: StructType | str, snapshot_every: int = 32):
+    def __init__(
+        self,
+        folder: Folder,
+        key: Sequence[str],
+        schema: StructType | str,
+        *,
+        sorted_by: str | None = None,
+        snapshot_every: int = 32,
+    ):
         self.key = list(key)
         self.schema = as_struct(schema)
         self.columns = self.schema.fieldNames()
         self.values = [name for name in self.columns if name not in self.key]
+        self.sorted_by = sorted_by
         self.snapshot_every = snapshot_every
         signed = StructType([*self.schema]).add("_commit", "long").add("_sign", "integer")
         self._commits = Journal(folder / "commits", signed)
@@ -79,6 +112,7 @@ class KeyedTable:
         return sorted(map(int, self._commits.parts()))
 
     def next_commit(self) -> int:
+        """The number that follows the last finished commit."""
         return max(self.commits(), default=-1) + 1
 
     def changes(self, number: int) -> DataFrame:
@@ -100,13 +134,15 @@ class KeyedTable:
         rows = self._commits.read_parts([str(number) for number in commits])
         if snapshots:
             rows = rows.union(self._snapshots.read_parts([str(snapshots[0])]))
+        elif not commits:
+            return rows.drop("_commit", "_sign")
         if where is not None:
             rows = rows.where(where)
         if like is not None:
             rows = matching(rows, like)
         if len(snapshots) + len(commits) > 1:
             rows = first_per_key(rows, self.key, [F.desc("_commit"), F.desc("_sign")])
-        return rows.where(F.col("_sign") > 0).select(*self.columns)
+        return rows.where("_sign > 0").drop("_commit", "_sign")
 
     def insert(self, number: int, rows: DataFrame) -> None:
         """Add the rows whose key is new and leave known keys alone. `rows` has one row per key."""
@@ -118,7 +154,8 @@ class KeyedTable:
 
     def replace(self, number: int, old: DataFrame, new: DataFrame) -> None:
         """Swap stored rows `old` for `new`. Rows that are in both are not written."""
-        both = stack(self._typed(old).withColumn("_sign", F.lit(-1)), self._typed(new).withColumn("_sign", F.lit(1)))
+        leaving = conform(old, self.schema).withColumn("_sign", F.lit(-1))
+        both = leaving.union(conform(new, self.schema).withColumn("_sign", F.lit(1)))
         self._commit(number, both.groupBy(*self.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0"))
 
     def merge_newest(self, number: int, rows: DataFrame, *version: Column | str) -> None:
@@ -135,7 +172,7 @@ class KeyedTable:
         `fold` aggregates a key's rows into a struct of the other columns, or null to delete the
         key. It sees the stored row with `_stored` true. `where` narrows the scan of stored rows.
         """
-        incoming = self._typed(rows)
+        incoming = conform(rows, self.schema)
         stored = self.read(number - 1, like=incoming.select(*self.key), where=where)
         value_type = StructType([self.schema[name] for name in self.values])
         outcome = (
@@ -151,11 +188,9 @@ class KeyedTable:
         signed = outcome.select(*self.key, sides).where(F.col("row").isNotNull())
         self._commit(number, signed.select(*self.key, "row.*", "_sign"))
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-
     def _commit(self, number: int, signed: DataFrame) -> None:
         stamp = {"_commit": F.lit(number)}
         self._commits.append(signed.withColumns(stamp), str(number))
         if (number + 1) % self.snapshot_every == 0:
-            self._snapshots.append(self.read(number).withColumns(stamp | {"_sign": F.lit(1)}), str(number))
+            whole = self.read(number).withColumns(stamp | {"_sign": F.lit(1)})
+            self._snapshots.append(whole.orderBy(self.sorted_by) if self.sorted_by else whole, str(number))

@@ -2,26 +2,31 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.decimals import MONEY, money_sum
 from tillhouse.models import gold
-from tillhouse.models.incremental import revenue_deltas
+from tillhouse.models.incremental import adjusted_totals
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
 from tillhouse.session import checkpoint, concurrently
-from tillhouse.sources.change_feed import CUSTOMERS, DELETE, ORDER_ITEMS, ORDERS, Topic, parse_messages, unreadable_messages
+from tillhouse.sources import change_feed
+from tillhouse.sources.change_feed import CUSTOMERS, DELETE, ORDER_ITEMS, ORDERS, Topic
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.raw import read_raw
 from tillhouse.sources.schemas import ddl
+from tillhouse.sources.tables import VersionedTable
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.replay import replay
 
 UNKNOWN_SEGMENT = "unknown"
 
 
+def _line_total() -> Column:
+    return (F.col("quantity") * F.col("unit_price")).cast(MONEY)
+
+
 class Mirror(StreamJob):
     """Keeps a current copy of each topic's table. Per key, the change with the greatest log position wins.
 
@@ -35,7 +40,7 @@ class Mirror(StreamJob):
         self.tables = {t.table: self.table(t.table, [t.key], f"{ddl(t.columns)}, {position}") for t in topics}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        parsed = parse_messages(stream, *self.topics).drop("before")
+        parsed = change_feed.parse_messages(stream, *self.topics).drop("before")
         return parsed.withColumn("payload", F.when(~F.col("is_change"), F.col("payload")))
 
     def process(self, batch: DataFrame, number: int) -> None:
@@ -44,10 +49,11 @@ class Mirror(StreamJob):
             rows = changes.select(*topic.row(), "lsn", "message_id", (F.col("op") == DELETE).alias("deleted"))
             self.tables[topic.table].merge_newest(number, rows, "lsn", "message_id")
 
-        quarantine = partial(self.lake.set_aside, self.name, unreadable_messages(batch), str(number))
+        quarantine = partial(self.lake.set_aside, self.name, change_feed.unreadable_messages(batch), str(number))
         concurrently(self.spark, quarantine, *(partial(merge, topic) for topic in self.topics))
 
     def current(self, topic: Topic, like: DataFrame | None = None) -> DataFrame:
+        """The live rows of a topic's table; with `like`, only those that equal one of its rows."""
         return self.tables[topic.table].read(like=like).where("NOT deleted").select(*topic.columns, "lsn")
 
     def result(self) -> DataFrame:
@@ -59,11 +65,11 @@ class LiveDailyRevenue(Mirror):
 
     def __init__(self, lake: Lake):
         super().__init__(lake, "cdc_daily_revenue", ORDERS)
-        self.totals = self.table("daily_revenue", ["date"], gold.DAILY_TOTALS_SCHEMA)
+        self.totals = VersionedTable(self.folder / "daily_revenue", gold.DAILY_TOTALS_SCHEMA)
 
     def process(self, batch: DataFrame, number: int) -> None:
         super().process(batch, number)
-        self.totals.merge_sums(number, revenue_deltas(self.tables["orders"].changes(number)), "order_count")
+        self.totals.write(adjusted_totals(self.totals.read(number - 1), self.tables["orders"].changes(number)), number)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -103,20 +109,21 @@ class LiveCategorySales(Mirror):
         return stack(*(rows.select("order_id") for rows in touched)).distinct()
 
     def _contributions(self, touched: DataFrame) -> DataFrame:
-        orders = self.current(ORDERS, like=touched).where((F.col("total_amount") > 0) & ~F.col("status").eqNullSafe("cancelled"))
+        counts = (F.col("total_amount") > 0) & ~F.col("status").eqNullSafe("cancelled")
+        orders = self.current(ORDERS, like=touched).where(counts)
         customers = self.current(CUSTOMERS, like=orders.select("customer_id")).select("customer_id", "segment")
         orders = lookup(orders, customers, "customer_id", "left").select("order_id", "segment").fillna(UNKNOWN_SEGMENT)
         items = self.current(ORDER_ITEMS, like=touched).where("quantity > 0 AND unit_price > 0")
         per_category = (
             lookup(items, self.categories, "product_id")
             .groupBy("order_id", "category")
-            .agg(F.sum("quantity").alias("units_sold"), money_sum(F.col("quantity") * F.col("unit_price")).alias("revenue"))
+            .agg(F.sum("quantity").alias("units_sold"), money_sum(_line_total()).alias("revenue"))
         )
         return lookup(per_category, orders, "order_id").withColumn("order_count", F.lit(1))
 
 
 def _replay_feed(job: Mirror, data_dir: str) -> DataFrame:
-    return replay(job, (read_raw(job.spark, data_dir, "change_feed"), "received_at"))
+    return replay(job, data_dir, "change_feed")
 
 
 def cdc_apply_orders(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
@@ -127,7 +134,7 @@ def cdc_apply_orders(spark: SparkSession, data_dir: str, *, lake_dir: str | None
 def cdc_apply_order_items(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Stream the change feed into a current order items table, restoring the computed line total."""
     items = _replay_feed(Mirror(Lake(spark, lake_dir), "cdc_order_items", ORDER_ITEMS), data_dir)
-    line_total = (F.col("quantity") * F.col("unit_price")).cast(MONEY).alias("line_total")
+    line_total = _line_total().alias("line_total")
     return items.select("item_id", "order_id", "product_id", "quantity", "unit_price", line_total, "created_at", "lsn")
 
 

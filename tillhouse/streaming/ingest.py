@@ -29,6 +29,7 @@ class EventIngest(StreamJob):
     """
 
     SOURCE = "clickstream"
+    needs_arrival_order = True
     _STORED = WEB_EVENT | {"line_id": "bigint"}
 
     def __init__(self, lake: Lake):
@@ -99,7 +100,7 @@ class InventoryUpsert(StreamJob):
 
 def stream_event_ingest(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Consume raw clickstream messages into bronze, each event exactly once, and quarantine the bad ones."""
-    return replay(EventIngest(Lake(spark, lake_dir)), (read_raw(spark, data_dir, "event_lines"), "landed_at"))
+    return replay(EventIngest(Lake(spark, lake_dir)), data_dir, "event_lines")
 
 
 def stream_inventory_upsert(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:

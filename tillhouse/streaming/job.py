@@ -19,6 +19,9 @@ from tillhouse.sources.tables import KeyedTable
 class StreamJob(ABC):
     """A consumer whose checkpoint and tables lie together under `streams/<name>` in the lake."""
 
+    # Whether the result depends on earlier messages coming in earlier batches.
+    needs_arrival_order = False
+
     def __init__(self, lake: Lake, name: str):
         self.spark = lake.spark
         self.lake = lake
@@ -37,8 +40,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as it stands."""
 
-    def table(self, name: str, key: Sequence[str], schema: str) -> KeyedTable:
-        return KeyedTable(self.folder / name, key, schema)
+    def table(self, name: str, key: Sequence[str], schema: str, sorted_by: str | None = None) -> KeyedTable:
+        """One of the job's own keyed tables."""
+        return KeyedTable(self.folder / name, key, schema, sorted_by=sorted_by)
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Consume `stream` from the checkpoint on. `trigger` is passed to Spark, as in processingTime="1 minute"."""

@@ -9,11 +9,9 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
 from tillhouse.session import checkpoint
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.raw import read_raw
 from tillhouse.sources.schemas import ddl
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.replay import replay
-from tillhouse.streaming.traffic import replay_clickstream
 
 CART_PATIENCE = HOUR
 ORDER_TIME_TOLERANCE = HOUR
@@ -59,28 +57,35 @@ class AbandonedCarts(StreamJob):
         )
 
     def process(self, batch: DataFrame, number: int) -> None:
+        first, last = batch.agg(F.min("period"), F.max("period")).first()
+        if first is None:
+            return
+        in_reach = F.col("period").between(first - 1, last)
         is_cart = F.col("event_type") == "add_to_cart"
-        # A follow-up bears on the carts of its own period and on those of the period before.
-        reach = batch.where(~is_cart).withColumn("back", F.explode(F.array(F.lit(0), F.lit(1))))
-        instants, folds = {}, []
-        for kind, event_type in self._FOLLOW_UPS.items():
-            at = F.when(F.col("event_type") == event_type, F.col("event_time"))
-            instants |= {f"last_{kind}": F.when(F.col("back") == 0, at), f"next_{kind}": F.when(F.col("back") == 1, at)}
-            folds += [F.max(f"last_{kind}"), F.min(f"next_{kind}")]
-        follow_ups = reach.withColumns(instants | {"period": F.col("period") - F.col("back")})
-        self.slots.merge(number, follow_ups, F.struct(*folds))
+        self._merge_follow_ups(batch.where(~is_cart), number, in_reach)
 
         added = batch.where(is_cart).withColumnRenamed("event_time", "added_at")
         touched = stack(added.select(*self._SLOT), self.slots.changes(number).select(*self._SLOT))
-        old = self.carts.read(number - 1, like=touched)
+        old = self.carts.read(number - 1, like=touched, where=in_reach)
         waiting = stack(old, added).select(*self._CART, "period").distinct()
-        judged = lookup(waiting, self.slots.read(number, like=touched), self._SLOT, "left")
+        judged = lookup(waiting, self.slots.read(number, like=touched, where=in_reach), self._SLOT, "left")
         new = judged.where(~self._followed_by("purchase")).withColumn("reached_checkout", self._followed_by("checkout"))
         self.carts.replace(number, old, new)
 
     def result(self) -> DataFrame:
         return self.carts.read().drop("period")
 
+    def _merge_follow_ups(self, events: DataFrame, number: int, in_reach: Column) -> None:
+        """A follow-up bears on the carts of its own period and on those of the period before."""
+        back = F.col("back")
+        columns, folds = {"period": F.col("period") - back}, []
+        for kind, event_type in self._FOLLOW_UPS.items():
+            at = F.when(F.col("event_type") == event_type, F.col("event_time"))
+            columns |= {f"last_{kind}": F.when(back == 0, at), f"next_{kind}": F.when(back == 1, at)}
+            folds += [F.max(f"last_{kind}"), F.min(f"next_{kind}")]
+        both_periods = events.withColumn("back", F.explode(F.array(F.lit(0), F.lit(1))))
+        self.slots.merge(number, both_periods.withColumns(columns), F.struct(*folds), in_reach)
+
     @staticmethod
     def _followed_by(kind: str) -> Column:
         in_time = (F.col(f"last_{kind}") >= F.col("added_at")) | (elapsed("added_at", f"next_{kind}") <= CART_PATIENCE)
@@ -134,10 +139,9 @@ class PurchaseMatching(StreamJob):
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Report the cart additions that no purchase follows within an hour; a late purchase still clears them."""
-    return replay_clickstream(AbandonedCarts(Lake(spark, lake_dir)), data_dir)
+    return replay(AbandonedCarts(Lake(spark, lake_dir)), data_dir, "web_events")
 
 
 def stream_purchase_matching(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Match purchase events to landed orders as both arrive, and flag missing orders, times and amounts."""
-    events, orders = read_raw(spark, data_dir, "web_events"), read_raw(spark, data_dir, "raw_orders")
-    return replay(PurchaseMatching(Lake(spark, lake_dir)), (events, "received_at"), (orders, "ingested_at"))
+    return replay(PurchaseMatching(Lake(spark, lake_dir)), data_dir, "web_events", "raw_orders")

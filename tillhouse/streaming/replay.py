@@ -1,50 +1,96 @@
-"""Feeding recorded messages to a streaming job, as in a backfill."""
+"""Feeding raw tables to a streaming job, as in a backfill or a scheduled catch-up.
+
+Running a job again on the same lake resumes from its checkpoint and takes only what is new.
+"""
 
 from functools import partial
-from uuid import uuid4
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.session import concurrently
 from tillhouse.sources.files import Folder
+from tillhouse.sources.raw import raw_path, read_raw
 from tillhouse.streaming.job import StreamJob
 
 WAVES = 3
 
+# The column that tells when a row of each streamed table arrived.
+ARRIVED_AT = {
+    "web_events": "received_at",
+    "event_lines": "landed_at",
+    "change_feed": "received_at",
+    "raw_orders": "ingested_at",
+}
+
 
 class Recording:
-    """A table cut into waves by arrival time, which are then delivered to a file stream one by one."""
+    """Rows cut into waves by arrival time, which are then delivered to a file stream one by one.
+
+    Rows that arrived no later than those already recorded in `folder` are not recorded again.
+    """
 
     def __init__(self, folder: Folder, rows: DataFrame, arrived_at: str, waves: int):
-        self._inbox, self._staging = folder / "inbox", folder / f"staging/{uuid4().hex}"
+        self._inbox, self._staging = folder / "inbox", folder / "staging"
         self._schema = rows.schema
         arrival = F.unix_micros(arrived_at)
-        cuts = rows.agg(F.percentile_approx(arrival, [i / waves for i in range(1, waves + 1)])).first()[0] or []
-        wave = sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
-        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(self._staging.path)
+        if recorded := [self._inbox / name for name in self._inbox.find("*")] + self._waiting():
+            last_wave = folder.spark.read.schema(self._schema).parquet(recorded[-1].path)
+            rows = rows.where(arrival > last_wave.agg(F.max(arrival)).first()[0])
+
+        cuts = rows.agg(F.percentile_approx(arrival, [i / waves for i in range(1, waves + 1)])).first()[0]
+        if cuts:
+            take = self._staging / f"{len(self._staging.find('*')):06}"
+            place = sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(len(recorded)))
+            rows.withColumn("wave", F.format_string("%06d", place)).write.partitionBy("wave").parquet(take.path)
 
     def stream(self) -> DataFrame:
+        """The rows of the delivered waves."""
         return self._inbox.spark.readStream.schema(self._schema).parquet((self._inbox / "*").path)
 
-    def deliver(self, wave: int) -> None:
-        files = self._staging / f"wave={wave}"
-        if files.exists():
-            files.move_to(self._inbox / f"{self._staging.name}-{wave}")
+    def remaining(self) -> int:
+        """The number of waves that are still to be delivered."""
+        return len(self._waiting())
+
+    def deliver_next(self) -> None:
+        """Let the stream see the next wave, if there is one."""
+        for wave in self._waiting()[:1]:
+            wave.move_to(self._inbox / wave.name.removeprefix("wave="))
 
+    def _waiting(self) -> list[Folder]:
+        takes = (self._staging / marker.partition("/")[0] for marker in self._staging.find("*/_SUCCESS"))
+        return [take / wave for take in takes for wave in take.find("wave=*")]
 
-def replay(job: StreamJob, *feeds: tuple[DataFrame, str], waves: int = WAVES) -> DataFrame:
-    """Run `job` over tables, each given with its column of arrival times, and return its result.
 
-    The job stops after every wave and resumes from its checkpoint for the next. Several tables
-    reach it as one stream, in which each has its own columns.
+def _stream_in_place(spark: SparkSession, data_dir: str, table: str, batches: int) -> DataFrame:
+    rows = read_raw(spark, data_dir, table)
+    files = max(ceil(len(rows.inputFiles()) / batches), 1)
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files).parquet(raw_path(data_dir, table))
+
+
+def replay(job: StreamJob, data_dir: str, *tables: str, waves: int = WAVES) -> DataFrame:
+    """Run `job` over raw tables in about `waves` batches and return its result.
+
+    A table that is a folder of files is streamed where it lies. A single file, or the input of a
+    job that depends on the order of arrival, is first cut into waves, and the job resumes from its
+    checkpoint for each. Several tables reach the job as one stream, each with its own columns.
     """
-    record = (partial(Recording, job.folder / f"replay/{i}", *feed, waves) for i, feed in enumerate(feeds))
-    recordings = concurrently(job.spark, *record)
-    stream = stack(*(recording.stream() for recording in recordings))
-    for wave in range(waves):
-        for recording in recordings:
-            recording.deliver(wave)
+    spark = job.spark
+
+    def record(table: str) -> Recording:
+        return Recording(job.folder / f"replay/{table}", read_raw(spark, data_dir, table), ARRIVED_AT[table], waves)
+
+    def must_be_cut(table: str) -> bool:
+        return job.needs_arrival_order or not Folder(spark, raw_path(data_dir, table)).is_folder()
+
+    cut = list(filter(must_be_cut, tables))
+    recordings = dict(zip(cut, concurrently(spark, *(partial(record, table) for table in cut))))
+    streams = (recordings[t].stream() if t in cut else _stream_in_place(spark, data_dir, t, waves) for t in tables)
+    stream = stack(*streams)
+    for _ in range(max([1, *(recording.remaining() for recording in recordings.values())])):
+        for recording in recordings.values():
+            recording.deliver_next()
         job.catch_up(stream)
     return job.result()

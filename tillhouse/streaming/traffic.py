@@ -10,8 +10,7 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.picks import top_per_key
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.raw import read_raw
-from tillhouse.sources.tables import Journal
+from tillhouse.sources.tables import Journal, VersionedTable
 from tillhouse.streaming.deliveries import Delivery, EventCounter
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.replay import replay
@@ -35,19 +34,20 @@ class ChannelFunnel(EventCounter):
     """
 
     _STEPS = {name: step for name, step in FUNNEL_COUNTS.items() if step != "page_view"}
+    _CHANNEL = ("traffic_source", "device_type")
 
     def __init__(self, lake: Lake):
         super().__init__(lake, "funnel_by_channel")
-        channel = "traffic_source string, device_type string"
+        channel = ", ".join(f"{name} string" for name in self._CHANNEL)
         measures = ", ".join([*(f"{name} bigint" for name in self._STEPS), f"revenue {MONEY}"])
         opening = f"opening struct<event_time timestamp, event_id string, {channel}>"
         self.sessions = self.table("sessions", ["session_id"], f"session_id string, {opening}, {measures}")
         self.totals = self.table(
-            "totals", ["date", "traffic_source", "device_type"], f"date date, {channel}, sessions bigint, {measures}"
+            "totals", ["date", *self._CHANNEL], f"date date, {channel}, sessions bigint, {measures}"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        channel = (F.coalesce(f"props.{name}", F.lit(UNKNOWN)).alias(name) for name in ("traffic_source", "device_type"))
+        channel = (F.coalesce(f"props.{name}", F.lit(UNKNOWN)).alias(name) for name in self._CHANNEL)
         return stream.select(
             *_ENVELOPE,
             "session_id",
@@ -80,8 +80,10 @@ class TrendingProducts(EventCounter):
         super().__init__(lake, "trending_products")
         window, counts = "window_start timestamp, window_end timestamp", "view_count bigint, cart_count bigint"
         key = ["window_start", "window_end"]
-        self.counts = self.table("counts", [*key, "product_id"], f"{window}, product_id string, {counts}")
-        self.leaders = self.table("leaders", [*key, "row_no"], f"{window}, row_no bigint, product_id string, {counts}")
+        schema = f"{window}, product_id string, {counts}"
+        self.counts = self.table("counts", [*key, "product_id"], schema, sorted_by="window_start")
+        schema = f"{window}, row_no bigint, product_id string, {counts}"
+        self.leaders = self.table("leaders", [*key, "row_no"], schema, sorted_by="window_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         about_product = stream.where(F.col("product_id").isNotNull() & (_is("product_view") | _is("add_to_cart")))
@@ -116,7 +118,7 @@ class UserVisits(EventCounter):
     def __init__(self, lake: Lake):
         super().__init__(lake, "user_visits")
         schema = "user_id string, visit_start timestamp, visit_end timestamp, event_count bigint, purchases bigint"
-        self.visits = self.table("visits", ["user_id", "visit_start"], schema)
+        self.visits = self.table("visits", ["user_id", "visit_start"], schema, sorted_by="visit_end")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         known = stream.where(F.col("user_id").isNotNull())
@@ -164,7 +166,7 @@ class DeliveryMonitor(EventCounter):
     def __init__(self, lake: Lake):
         super().__init__(lake, "delivery_monitor")
         schema = "hour_start timestamp, messages bigint, event_count bigint, late_events bigint, max_delay_ms bigint"
-        self.hours = self.table("hours", ["hour_start"], schema)
+        self.hours = VersionedTable(self.folder / "hours", schema)
         self.late_events = Journal(
             self.folder / "late_events",
             "event_id string, session_id string, event_type string, event_time timestamp, received_at timestamp",
@@ -178,46 +180,44 @@ class DeliveryMonitor(EventCounter):
         delay = elapsed("event_time", "received_at")
         late = delay > LATE_AFTER
         tallies = stack(
+            self.hours.read(delivery.number - 1),
             delivery.messages.select("hour_start", F.lit(1).alias("messages")),
             delivery.events.select(
                 "hour_start",
                 F.lit(1).alias("event_count"),
-                late.alias("late_events"),
+                late.cast("int").alias("late_events"),
                 F.floor(delay / 1000).alias("max_delay_ms"),
             ),
         )
-        fold = F.struct(F.sum("messages"), F.sum("event_count"), F.sum("late_events"), F.max("max_delay_ms"))
+        sums = (F.sum(name).alias(name) for name in ("messages", "event_count", "late_events"))
+        hours = tallies.groupBy("hour_start").agg(*sums, F.max("max_delay_ms").alias("max_delay_ms"))
         concurrently(
             self.spark,
-            lambda: self.hours.merge(delivery.number, tallies, fold),
+            lambda: self.hours.write(hours, delivery.number),
             lambda: self.late_events.append(delivery.events.where(late), str(delivery.number)),
         )
 
     def result(self) -> DataFrame:
         redeliveries = (F.col("messages") - F.col("event_count")).alias("redeliveries")
-        return self.hours.read().select("hour_start", "messages", "event_count", redeliveries, "late_events", "max_delay_ms")
-
-
-def replay_clickstream(job: StreamJob, data_dir: str) -> DataFrame:
-    """Run a job over the recorded clickstream, in the order in which the broker received it."""
-    return replay(job, (read_raw(job.spark, data_dir, "web_events"), "received_at"))
+        hours = self.hours.read()
+        return hours.select("hour_start", "messages", "event_count", redeliveries, "late_events", "max_delay_ms")
 
 
 def stream_funnel_by_channel(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Keep the conversion funnel and its revenue current per day, traffic source and device."""
-    return replay_clickstream(ChannelFunnel(Lake(spark, lake_dir)), data_dir)
+    return replay(ChannelFunnel(Lake(spark, lake_dir)), data_dir, "web_events")
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Track the ten most viewed products in 24-hour windows that start every 6 hours."""
-    return replay_clickstream(TrendingProducts(Lake(spark, lake_dir)), data_dir)
+    return replay(TrendingProducts(Lake(spark, lake_dir)), data_dir, "web_events")
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Group each visitor's events into visits that end after 30 minutes of silence."""
-    return replay_clickstream(UserVisits(Lake(spark, lake_dir)), data_dir)
+    return replay(UserVisits(Lake(spark, lake_dir)), data_dir, "web_events")
 
 
 def stream_delivery_monitor(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Count messages, redeliveries and events that came over 10 minutes late, per hour."""
-    return replay_clickstream(DeliveryMonitor(Lake(spark, lake_dir)), data_dir)
+    return replay(DeliveryMonitor(Lake(spark, lake_dir)), data_dir, "web_events")
