@@ -21,6 +21,7 @@ CATEGORIES = [None, "toys", "Toys", "toys ", "café", "café"]
 STATUSES = [*ORDER_STATUSES, "delivered", "shipped", "Delivered", "cancelled ", "returned"]
 AMOUNTS = ["0.01", "0.05", "10.00", "10.01", "10.00", "33.33", "99.95", "2000000.00"]
 BAD_AMOUNTS = [None, "0.00", "-5.00"]
+SOURCES = ["orders", "Orders", "products", "manual_trigger", *(f"feed{n}" for n in range(25))]
 
 
 class AwkwardShop:
@@ -160,7 +161,9 @@ class AwkwardShop:
         return {
             "event_id": event_id,
             "session_id": session,
-            "user_id": self.maybe(self.pick("", "1", "10", "9") if session == "s0" else f"{session[1:]}{self.pick(0, 0, '')}"),
+            "user_id": self.maybe(
+                self.pick("", "1", "10", "9") if session == "s0" else f"{session[1:]}{self.pick(0, 0, '')}"
+            ),
             "event_type": self.pick(*FUNNEL_STEPS, "product_view", "product_view", "Page_View", "search"),
             "product_id": self.maybe(self.pick(*PRODUCTS)),
             "page_url": self.maybe(f"/p?{self.random.randrange(70)}"),
@@ -184,7 +187,8 @@ class AwkwardShop:
         properties = self.pick(*[event["props"]] * 4, {"quantity": "some", "cart_value": 1e30, "order_value": 5}, [], 3)
         fields = {name: event[name] for name in ("event_id", "session_id", "user_id", "event_type", "page_url")}
         text = json.dumps(fields | {"timestamp": stamp, "properties": properties, "extra": {"a": [1]}})
-        odd = ["", " \t", text[:-1], text + text, f"[{text}]", f"{text},{text}", text + " x", "null", "42", "{'a': 1}", "{}"]
+        odd = ["", " \t", text[:-1], text + text, f"[{text}]", f"{text},{text}", text + " x"]
+        odd += ["null", "42", "{'a': 1}", "{}"]
         return self.pick(*odd) if self.random.random() < 0.2 else self.pick(text, f"  {text}\t")
 
     def change_messages(self) -> list[dict]:
@@ -222,7 +226,7 @@ class AwkwardShop:
         return {
             "log_id": log_id,
             "run_id": self.key("r", 90),
-            "source_name": self.pick("orders", "Orders", "products", "manual_trigger", *(f"feed{n}" for n in range(25))),
+            "source_name": self.pick(*SOURCES),
             "run_date": date(2025, 6, self.pick(16, 17)),
             "entry_type": self.pick("start", "start", "complete", "fail", "watermark", "Start"),
             "logged_at": self.moment() - timedelta(milliseconds=self.pick(0, 0, 500)),
@@ -252,7 +256,8 @@ class AwkwardShop:
             return self.pick(date(2025, 5, 18), date(2025, 6, 10), date(2025, 6, 17), date(2025, 6, 18))
 
         items = [landed(self.item(self.key("i", 900))) | {"line_total": self.amount() or "3.00"} for _ in range(900)]
-        files = {"a.json": NOW - timedelta(hours=2), "_b c:d/e": NOW - timedelta(hours=2), "f.json": NOW - TINY, "g": NOW}
+        earlier = NOW - timedelta(hours=2)
+        files = {"a.json": earlier, "_b c:d/e": earlier, "f.json": NOW - TINY, "g": NOW}
         event_files = [self.pick(*files) for _ in range(300)]
         return {
             "raw_customers": [self.customer(number) for number in range(20)],
@@ -262,12 +267,16 @@ class AwkwardShop:
             ),
             "raw_order_items": self.with_copies(items, "item_id", "ingested_at"),
             "raw_inventory": [self.stock_count() | {"line_id": i, "file_date": file_date()} for i in range(200)],
-            "inventory_lines": [{"line_id": -i, "file_date": file_date(), "line": self.inventory_line()} for i in range(300)],
+            "inventory_lines": [
+                {"line_id": -i, "file_date": file_date(), "line": self.inventory_line()} for i in range(300)
+            ],
             "product_payloads": [
                 {"payload_id": i, "fetch_date": date(2025, 6, self.pick(16, 17, 18)), "payload": self.payload()}
                 for i in range(70)
             ],
-            "web_events": self.with_copies([self.event(f"e{self.random.randrange(5000)}") for _ in range(700)], "event_id"),
+            "web_events": self.with_copies(
+                [self.event(f"e{self.random.randrange(5000)}") for _ in range(700)], "event_id"
+            ),
             "event_lines": [
                 {"line_id": i, "file_name": name, "landed_at": files[name], "line": self.event_line()}
                 for i, name in enumerate(event_files)

@@ -68,7 +68,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     ours, theirs = split(actual), split(expected)
     our_keys, their_keys = (Counter(key for key, _ in rows) for rows in (ours, theirs))
     extra, missing = list(our_keys - their_keys), list(their_keys - our_keys)
-    assert not extra and not missing, f"{len(extra)} extra, e.g. {extra[:2]}; {len(missing)} missing, e.g. {missing[:2]}"
+    report = f"{len(extra)} extra, e.g. {extra[:2]}; {len(missing)} missing, e.g. {missing[:2]}"
+    assert not extra and not missing, report
     expected_floats = dict(theirs)
     for key, values in ours:
         for value, wanted in zip(values, expected_floats[key]):

@@ -57,7 +57,8 @@ def test_visitor_estimates_are_within_five_percent(spark, data, lake):
             expected = true_visitors(row["date"] - timedelta(days - 1), row["date"])
             assert row[f"visitors_{days}d"] == pytest.approx(expected, rel=0.05)
     first, last = day("2025-05-03"), day("2025-06-12")
-    assert visitors_between(lake.read(SUMMARY_TABLE), first, last) == pytest.approx(true_visitors(first, last), rel=0.05)
+    estimate = visitors_between(lake.read(SUMMARY_TABLE), first, last)
+    assert estimate == pytest.approx(true_visitors(first, last), rel=0.05)
 
 
 def test_quantiles_are_order_values_at_the_right_position(spark, data):
@@ -99,7 +100,7 @@ def test_the_revenue_fit_equals_least_squares(spark, data):
     revenue = {(row["category"], row["date"]): row["revenue"] for row in mart}
     first, last = min(row["date"] for row in mart), max(row["date"] for row in mart)
     dates = [first + timedelta(n) for n in range((last - first).days + 1)]
-    design = np.array([[n, *(date.weekday() == weekday for weekday in range(7))] for n, date in enumerate(dates)], float)
+    design = np.column_stack([np.arange(len(dates)), np.eye(7)[[date.weekday() for date in dates]]])
 
     found = {(row["category"], row["date"]): row for row in rows_of(category_revenue_anomalies(spark, data))}
     categories = {category for category, _ in revenue}
@@ -150,7 +151,11 @@ def test_the_forecast_never_sees_the_held_back_sales(spark, awkward):
     assert {row["product_id"]: row["forecast_units"] for row in rows} == pytest.approx(blind)
 
     sales = [sale for sale in stated_rows("sold_items", awkward) if sale["order_date"]]
-    periods = {"train": ("0001-01-01", "2025-06-03"), "recent": ("2025-05-21", "2025-06-03"), "actual": ("2025-06-04", "2025-06-17")}
+    periods = {
+        "train": ("0001-01-01", "2025-06-03"),
+        "recent": ("2025-05-21", "2025-06-03"),
+        "actual": ("2025-06-04", "2025-06-17"),
+    }
     for row in rows:
         own = [sale for sale in sales if sale["product_id"] == row["product_id"]]
         for name, (first, last) in periods.items():
@@ -184,7 +189,8 @@ def test_propensity_features_ignore_everything_from_the_cart_on(spark, awkward):
 def test_propensity_copes_with_a_past_without_purchases(spark, shop):
     times = {"old": "2025-06-01", "new": "2025-06-10"}
     events = [{"event_id": s, "session_id": s, "event_type": "page_view", "event_time": t} for s, t in times.items()]
-    assert keyed(propensity.purchase_propensity(spark, shop(web_events=events)), "session_id", "probability") == {"new": 0}
+    scored = propensity.purchase_propensity(spark, shop(web_events=events))
+    assert keyed(scored, "session_id", "probability") == {"new": 0}
 
 
 def purchases_around_the_cut_off(data):

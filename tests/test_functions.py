@@ -13,7 +13,7 @@ from tillhouse.functions.decimals import ratio
 from tillhouse.functions.parsing import from_text, text_struct, to_instant, with_json
 from tillhouse.functions.times import utc_date
 from tillhouse.operators.frames import literal_rows
-from tillhouse.sources.inventory_csv import split_lines
+from tillhouse.sources.inventory_csv import parse_lines, split_records
 from tillhouse.sources.schemas import STOCK_COUNT
 
 
@@ -84,6 +84,7 @@ def test_csv_fields_survive_a_round_trip(spark):
         csv.writer(out, lineterminator="\r").writerow(fields)
         return out.getvalue()
 
-    parsed, rejected = split_lines(literal_rows(spark, "line string", [{"line": as_line(r)} for r in records]))
+    lines = literal_rows(spark, "line string", [{"line": as_line(record)} for record in records])
+    parsed, rejected = split_records(parse_lines(lines))
     assert rejected.isEmpty()
     assert [[value or "" for value in row.values()] for row in rows_of(parsed)] == records

@@ -10,6 +10,7 @@ from tillhouse.clock import AS_OF, NOW
 from tillhouse.ingest.orders import OrdersExtract, Shop, extract_orders
 from tillhouse.ingest.pickups import extract_events, extract_inventory, pick_up_events, pick_up_inventory
 from tillhouse.ingest.products import extract_products
+from tillhouse.ingest.recovery import extract_late_orders
 from tillhouse.ingest.retention import expire
 from tillhouse.monitoring.ledger import RunLedger
 from tillhouse.quality.log import QualityLog
@@ -62,9 +63,29 @@ def test_the_watermark_waits_for_the_items(spark, shop, lake):
     assert ledger_rows(lake) == [("failed", 0, 0), ("success", 1, 1)]
 
 
+def test_late_orders_are_swept_once_and_leave_the_watermark_alone(spark, shop, lake):
+    entry = {"source_name": "orders", "entry_type": "watermark", "logged_at": "2025-06-17T03:00"}
+    landed_since = {"ingested_at": "2025-06-17T04:00"}
+    orders = [order("taken", "2025-06-16"), order("new", "2025-06-17T04:00")]
+    orders += [order("late", "2025-06-16") | landed_since, order("undated", None) | landed_since]
+    data = shop(
+        raw_orders=orders,
+        raw_order_items=[{"order_id": "late"}, {"order_id": "new"}],
+        raw_customers=CUSTOMERS,
+        run_log=[entry | {"log_id": 1, "new_watermark": "2025-06-16"}],
+    )
+    for _ in range(2):
+        swept = extract_late_orders(spark, data, lake_dir=lake.root.path)
+        assert sorted(row.order_id for row in swept.collect()) == ["late", "undated"]
+    assert [row.order_id for row in OrdersExtract(lake).stored("order_items").collect()] == ["late"]
+    extracted = extract_orders(spark, data, lake_dir=lake.root.path)
+    assert sorted(row.order_id for row in extracted.collect()) == ["late", "new", "undated"]
+
+
 def test_a_products_rerun_replaces_only_its_day(spark, shop, lake):
     def fetch(run_date, *payloads):
-        data = shop(product_payloads=[{"payload_id": i, "fetch_date": run_date, "payload": p} for i, p in enumerate(payloads)])
+        responses = [{"payload_id": i, "fetch_date": run_date, "payload": text} for i, text in enumerate(payloads)]
+        data = shop(product_payloads=responses)
         extract_products(spark, data, run_date=day(run_date), lake_dir=lake.root.path)
 
     fetch("2025-06-16", "[]")
@@ -90,11 +111,13 @@ def test_only_the_days_inventory_file_is_picked_up_and_only_once(spark, shop, la
 
 def test_a_plain_file_with_windows_line_ends_is_picked_up(lake):
     Landing(lake, "inventory").folder.put_text("inventory_2025-06-18.csv", "sku_id,x\r\ns,,,,4,,,SUP\r\n\r\n")
-    assert [(row.quantity_on_hand, row.supplier_code) for row in pick_up_inventory(lake, AS_OF).collect()] == [(4, "SUP")]
+    counts = pick_up_inventory(lake, AS_OF).collect()
+    assert [(row.quantity_on_hand, row.supplier_code) for row in counts] == [(4, "SUP")]
 
 
 def test_event_files_load_once_with_all_properties(spark, shop, lake):
-    data = shop(event_lines=[{"line_id": i, "file_name": "a.json", "line": line} for i, line in enumerate([GOOD_EVENT, "{"])])
+    lines = [{"line_id": i, "file_name": "a.json", "line": line} for i, line in enumerate([GOOD_EVENT, "{"])]
+    data = shop(event_lines=lines)
     for _ in range(2):
         assert extract_events(spark, data, lake_dir=lake.root.path).count() == 1
     assert ledger_rows(lake) == [("success", 2, 1), ("success", 0, 0)]

@@ -35,7 +35,8 @@ def test_the_newest_order_version_decides_without_fallback(spark, shop):
         order("tied", 3),
         order("tied", 4, landed="2025-06-03"),
     ]
-    assert keyed(builds.stg_orders(spark, shop(raw_orders=orders)), "order_id", "total_amount") == {"undated": 1, "tied": 4}
+    cleaned = builds.stg_orders(spark, shop(raw_orders=orders))
+    assert keyed(cleaned, "order_id", "total_amount") == {"undated": 1, "tied": 4}
 
 
 def test_rolling_revenue_spans_days_with_orders(spark, shop):
@@ -51,7 +52,8 @@ def test_rolling_revenue_spans_days_with_orders(spark, shop):
 def test_stock_lasts_by_the_rate_on_days_with_a_sale(spark, shop):
     orders = [order("a", 1, "2025-06-01"), order("b", 1, "2025-06-10"), order("old", 1, "2025-05-18")]
     orders.append(order("off", 1, "2025-06-11", status="cancelled"))
-    items = [item("1", "a", "p", 3, 1), item("2", "b", "p", 5, 1), item("3", "old", "p", 50, 1), item("4", "off", "p", 9, 1)]
+    items = [item("1", "a", "p", 3, 1), item("2", "b", "p", 5, 1)]
+    items += [item("3", "old", "p", 50, 1), item("4", "off", "p", 9, 1)]
     stock = {"negative": (-4, 5), "low": (4, 5), "edge": (15, 5), "no reorder point": (1, 0)}
     counts = [
         {"sku_id": sku, "product_id": "p", "quantity_on_hand": quantity, "reorder_point": point, "line_id": i}
@@ -103,6 +105,12 @@ def test_reports_read_the_marts_that_a_lake_holds(spark, shop, lake):
     assert keyed(revenue_trend(spark, shop(), lake_dir=lake.root.path), "row_no", "total_revenue") == {1: 7}
 
 
+def test_the_leaders_are_the_same_with_and_without_a_stored_mart(spark, small_shop, shop, lake):
+    builds.mart_top_products(spark, small_shop, lake_dir=lake.root.path)
+    served = rows_of(top_products_list(spark, shop(), lake_dir=lake.root.path))
+    assert len(served) == 10 and served == rows_of(top_products_list(spark, small_shop))
+
+
 def test_merging_the_same_orders_again_writes_nothing(spark, small_shop, lake):
     landed = read_raw(spark, small_shop, "raw_orders")
     orders = MergedOrders(lake)
@@ -131,9 +139,11 @@ def test_loading_the_catalog_again_changes_nothing(spark, shop, lake):
 def test_a_backfill_of_one_date_replaces_only_that_date(spark, shop, lake):
     def counts(quantity):
         dates = ("2025-06-01", "2025-06-02")
-        return [{"sku_id": "s", "quantity_on_hand": quantity, "file_date": d, "line_id": i} for i, d in enumerate(dates)]
+        count = {"sku_id": "s", "quantity_on_hand": quantity}
+        return [count | {"file_date": file_date, "line_id": i} for i, file_date in enumerate(dates)]
 
     inventory_health_backfill(spark, shop(raw_inventory=counts(5)), lake_dir=lake.root.path)
-    again = inventory_health_backfill(spark, shop(raw_inventory=counts(8)), only=day("2025-06-02"), lake_dir=lake.root.path)
+    recounted = shop(raw_inventory=counts(8))
+    again = inventory_health_backfill(spark, recounted, only=day("2025-06-02"), lake_dir=lake.root.path)
     assert keyed(again, "as_of_date", "units_on_hand") == {day("2025-06-01"): 5, day("2025-06-02"): 8}
     assert len(list(Path(lake.folder(HISTORY_TABLE).path).glob("as_of_date=*"))) == 2

@@ -7,7 +7,7 @@ from helpers import at, keyed, rows_of
 
 from tillhouse.clock import AS_OF, NOW
 from tillhouse.monitoring.ledger import RunLedger
-from tillhouse.monitoring.reports import data_freshness, recent_runs
+from tillhouse.monitoring.reports import data_freshness, recent_runs, run_alerts
 from tillhouse.monitoring.watermarks import Watermarks, watermark_upsert
 from tillhouse.sources.lake import Lake
 
@@ -54,4 +54,15 @@ def test_reports_follow_a_lakes_own_state(spark, small_shop, lake):
         RunLedger(lake).trigger(AS_OF)
     Watermarks(lake).update("orders", NOW)
     assert recent_runs(spark, small_shop, limit=2, lake_dir=lake.root.path).count() == 2
-    assert keyed(data_freshness(spark, small_shop, lake_dir=lake.root.path), "source_name", "status") == {"orders": "green"}
+    freshness = data_freshness(spark, small_shop, lake_dir=lake.root.path)
+    assert keyed(freshness, "source_name", "status") == {"orders": "green"}
+
+
+def test_an_alert_stands_until_the_source_succeeds_again(spark, small_shop, lake):
+    ledger = RunLedger(lake)
+    for error in ("first", "x" * 600):
+        ledger.fail(ledger.start("orders", AS_OF), error)
+    alerts = rows_of(run_alerts(spark, small_shop, lake_dir=lake.root.path))
+    assert [(row["alert"], row["runs"], row["last_error"]) for row in alerts] == [("failing", 2, "x" * 500)]
+    ledger.complete(ledger.start("orders", AS_OF))
+    assert run_alerts(spark, small_shop, lake_dir=lake.root.path).isEmpty()

@@ -56,12 +56,14 @@ def test_count_above_leaves_ties_out(spread_spark):
     counted = rows_of(with_count_above(rows, {"above": F.col("value"), "below": -F.col("value")}))
     assert len(counted) == len(values)
     for row in counted:
-        assert (row["above"], row["below"]) == (sum(v > row["value"] for v in values), sum(v < row["value"] for v in values))
+        assert row["above"] == sum(value > row["value"] for value in values)
+        assert row["below"] == sum(value < row["value"] for value in values)
 
 
 def test_as_of_join_takes_the_latest_version_at_or_before(spread_spark):
     versions = [("hot", 10, "x"), ("hot", 90, None), ("hot", 95, "y"), ("cold", 50, "z")]
-    probes = [(key, n % 100, f"{key}{n}") for key, count in (("hot", 300), ("cold", 60), ("new", 3)) for n in range(count)]
+    counts = {"hot": 300, "cold": 60, "new": 3}
+    probes = [(key, n % 100, f"{key}{n}") for key, count in counts.items() for n in range(count)]
     joined = as_of_join(
         frame(spread_spark, "key string, at int, id string", probes),
         frame(spread_spark, "key string, at int, label string", versions),
@@ -91,7 +93,7 @@ def test_lookup_lets_spark_split_a_hot_key(spread_spark):
         "spark.sql.shuffle.partitions": "40",
     }.items():
         session.conf.set(setting, value)
-    facts = session.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    facts = session.range(60_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
     table = session.range(2000).groupBy((F.col("id") % 1000).alias("key")).agg(F.max("id").alias("value"))
 
     def totals(joined):
@@ -146,7 +148,8 @@ def groups():
 
 
 def members_of(spark, groups):
-    return frame(spark, "group int, item int", [(number, item) for number, items in enumerate(groups) for item in items])
+    members = [(number, item) for number, items in enumerate(groups) for item in items]
+    return frame(spark, "group int, item int", members)
 
 
 @pytest.mark.parametrize("narrow", [4, 128])
@@ -156,7 +159,8 @@ def test_top_partners_are_exact_however_wide_the_groups(spark, groups, narrow):
     for item in range(60):
         partners = sorted((-count, b) for (a, b), count in shared.items() if a == item and count >= 2)[:5]
         expected |= {(item, partner, -count, place) for place, (count, partner) in enumerate(partners, start=1)}
-    found = top_partners(members_of(spark, groups), 2, 5, narrow).select("item", "partner", "shared", "row_no").collect()
+    partners = top_partners(members_of(spark, groups), 2, 5, narrow)
+    found = partners.select("item", "partner", "shared", "row_no").collect()
     assert sorted(map(tuple, found)) == sorted(expected)
 
 

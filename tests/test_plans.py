@@ -1,7 +1,7 @@
-"""The daily run's gate and resume, the full refresh, and the command line."""
+"""The daily run's gate and resume, the full refresh, the incremental run and the command line."""
 
 import pytest
-from helpers import keyed, rows_of
+from helpers import day, keyed, rows_of
 
 from tillhouse.__main__ import main
 from tillhouse.clock import AS_OF
@@ -9,6 +9,7 @@ from tillhouse.jobs import all_jobs
 from tillhouse.monitoring.ledger import RunLedger
 from tillhouse.plans import steps
 from tillhouse.plans.daily import DailyRun, StageFailed, daily_run
+from tillhouse.plans.incremental import incremental_run
 from tillhouse.plans.refresh import full_refresh_run
 from tillhouse.quality.log import QualityLog
 from tillhouse.quality.suites import Gate
@@ -53,6 +54,20 @@ def test_a_second_refresh_stores_the_same_rows(spark, small_shop, lake):
     first, second = (set(full_refresh_run(spark, small_shop, lake_dir=lake.root.path).collect()) for _ in range(2))
     assert first == second and len(first) == 12
     assert spark.table("gold.mart_top_products").select("_run_at").distinct().count() == 1
+    assert RunLedger(lake).runs().where("source_name = 'manual_trigger' AND status = 'success'").count() == 2
+
+
+def test_incremental_runs_follow_an_order_from_day_to_day(spark, shop, lake):
+    def version(order_id, total, updated):
+        times = {"created_at": "2025-06-10", "updated_at": updated, "ingested_at": updated}
+        return {"order_id": order_id, "customer_id": "c", "status": "shipped", "total_amount": total, **times}
+
+    first = [version("a", 5, "2025-06-16"), version("b", 7, "2025-06-16")]
+    second = [*first, version("a", 0, "2025-06-17T12:00"), version("c", 1, "2025-06-17T12:00")]
+    for run_date, orders, revenue in (("2025-06-17", first, 12), ("2025-06-18", second, 8), ("2025-06-18", second, 8)):
+        data = shop(raw_orders=orders, raw_customers=[{"customer_id": "c"}])
+        mart = incremental_run(spark, data, run_date=day(run_date), lake_dir=lake.root.path)
+        assert keyed(mart, "date", "total_revenue") == {day("2025-06-10"): revenue}
 
 
 def test_the_command_line_passes_typed_options(spark, small_shop, tmp_path):

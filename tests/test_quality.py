@@ -44,7 +44,11 @@ def broken(contract, rows):
         (contracts.ORDERS, {"order_id": None}, [("order_id", "not_null")]),
         (contracts.ORDERS, {"customer_id": None}, [("customer_id", "not_null")]),
         (contracts.ORDERS, {"total_amount": "-0.01"}, [("total_amount", "min_value")]),
-        (contracts.ORDERS, {"status": "returned", "created_at": "soon"}, [("created_at", "type"), ("status", "accepted_values")]),
+        (
+            contracts.ORDERS,
+            {"status": "returned", "created_at": "soon"},
+            [("created_at", "type"), ("status", "accepted_values")],
+        ),
         (contracts.PRODUCTS, {}, []),
         (contracts.PRODUCTS, {"price": "0"}, [("price", "min_value")]),
         (contracts.PRODUCTS, {"title": None}, [("title", "not_null")]),
@@ -65,11 +69,13 @@ def test_every_copy_of_a_repeated_key_is_a_violation(spark):
 def test_a_missing_column_is_a_violation(spark):
     rows = as_text(spark, CLEAN[contracts.ORDERS]).drop("order_id")
     violations = rows_of(contracts.ORDERS.violations(rows, identify=["order_id"]))
-    assert [(v["order_id"], v["column_name"], v["check_name"]) for v in violations] == [(None, "order_id", "column_present")]
+    found = [(row["order_id"], row["column_name"], row["check_name"]) for row in violations]
+    assert found == [(None, "order_id", "column_present")]
 
 
 def test_a_clean_batch_is_coerced_and_logs_nothing(spark, lake):
-    handed_on = contracts.validate(as_text(spark, CLEAN[contracts.PRODUCTS]), contracts.PRODUCTS, QualityLog(lake), "run")
+    rows = as_text(spark, CLEAN[contracts.PRODUCTS])
+    handed_on = contracts.validate(rows, contracts.PRODUCTS, QualityLog(lake), "run")
     assert handed_on.first().price == Decimal("0.01")
     assert not lake.folder("data_quality.quality_results").exists()
 

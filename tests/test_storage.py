@@ -11,7 +11,7 @@ from tillhouse.operators.frames import literal_rows
 from tillhouse.session import CHECKPOINT_DIR, checkpoint, concurrently, shared_folder
 from tillhouse.sources.files import Folder
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.tables import Journal, KeyedTable
+from tillhouse.sources.tables import Journal, KeyedTable, VersionedTable
 
 SCHEMA = "id string, amount bigint"
 
@@ -76,6 +76,24 @@ def test_readers_start_from_the_last_snapshot(table, rows):
     assert contents(table.read()) == {"a": 4}
 
 
+def test_a_sorted_snapshot_keeps_each_range_of_values_in_one_file(spread_spark, tmp_path):
+    table = KeyedTable(Folder(spread_spark, str(tmp_path)), ["id"], SCHEMA, sorted_by="amount", snapshot_every=1)
+    table.upsert(0, spread_spark.range(500).withColumn("amount", F.col("id")))
+    files = table.read().groupBy(F.input_file_name()).agg(F.max("amount") - F.min("amount") + 1, F.count("*")).collect()
+    assert len(files) > 1 and all(span == count for _, span, count in files)
+
+
+def test_a_versioned_table_shows_its_last_finished_version(lake, rows):
+    table = VersionedTable(lake.root / "table", SCHEMA)
+    assert contents(table.read()) == {}
+    table.write(rows(a=1))
+    table.write(rows(b=2), 4)
+    table.write(rows(repeated=3), 4)
+    with pytest.raises(Exception, match="stopped"):
+        table.write(rows(a=2).withColumn("amount", F.raise_error("stopped")))
+    assert (contents(table.read(3)), contents(table.read())) == ({"a": 1}, {"b": 2})
+
+
 def test_journal_takes_appends_and_notes_side_by_side(spark, lake, rows):
     journal = Journal(lake.root / "journal", SCHEMA)
     concurrently(spark, lambda: journal.append(rows(a=1)), lambda: journal.append(rows(b=2), "named"))
@@ -90,6 +108,12 @@ def test_replace_swaps_a_catalog_table_and_stamps_its_rows(spark, lake, rows):
     assert rows_of(spark.table("gold.trial")) == [{"id": "b", "amount": 2, "_run_at": at("2025-06-18T03:00")}]
 
 
+def test_a_catalog_table_whose_files_are_gone_can_be_replaced(spark, lake, rows):
+    lake.replace("gold.trial", rows(a=1))
+    spark.sql(f"ALTER TABLE gold.trial SET LOCATION '{lake.root.path}/nowhere'")
+    assert contents(lake.replace("gold.trial", rows(b=2))) == {"b": 2}
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     shared = spark.conf.get(CHECKPOINT_DIR)
     before = set(Path(shared).glob("*/rdd-*"))

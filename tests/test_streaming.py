@@ -103,7 +103,8 @@ def test_a_late_older_change_does_not_revive_a_deleted_row(spark, shop, lake):
         image = {"customer_id": key, "city": f"city {lsn}"}
         return json.dumps({"op": op, "source": {"lsn": lsn}, "before" if op == "d" else "after": image})
 
-    payloads = [change("d", 5, "gone"), change("d", 6, "back"), None, "{", change("u", 4, "gone"), change("c", 7, "back")]
+    payloads = [change("d", 5, "gone"), change("d", 6, "back"), None, "{"]
+    payloads += [change("u", 4, "gone"), change("c", 7, "back")]
     feed = [
         {"message_id": i, "topic": CUSTOMERS.name, "payload": payload, "received_at": f"2025-06-0{i + 1}"}
         for i, payload in enumerate(payloads)
@@ -145,7 +146,11 @@ def test_broker_records_take_the_shapes_of_the_raw_tables(spark, small_shop):
         [{"value": value, "topic": "shop.public.orders", "offset": i} for i, value in enumerate(values)],
     )
     records = records.withColumns({name: records[name].cast("binary") for name in ("key", "value")})
-    shapes = {"event_lines": kafka.as_event_lines, "web_events": kafka.as_web_events, "change_feed": kafka.as_change_feed}
+    shapes = {
+        "event_lines": kafka.as_event_lines,
+        "web_events": kafka.as_web_events,
+        "change_feed": kafka.as_change_feed,
+    }
     for table, convert in shapes.items():
         assert convert(records).dtypes == read_raw(spark, small_shop, table).dtypes
     assert [row.event_id for row in kafka.as_web_events(records).collect()] == ["e"]

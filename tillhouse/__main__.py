@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that `arguments` name, and show or store its result."""
     options = vars(_parser().parse_args(arguments))
     job, data_dir, master, output = (options.pop(name) for name in ("job", "data_dir", "master", "output"))
     logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(name)s: %(message)s")

@@ -15,13 +15,15 @@ DELETED_STATE, NO_STATE = "(deleted)", "(none)"
 def _state_changes(changes: DataFrame) -> DataFrame:
     """The changes whose `state` differs from that of the key's preceding change, or that have none."""
     compared = with_previous(changes, ["row_key"], ["lsn"], "state")
-    return compared.where(F.col("previous").isNull() | ~F.col("state").eqNullSafe(F.col("previous.state"))).drop("previous")
+    differs = F.col("previous").isNull() | ~F.col("state").eqNullSafe(F.col("previous.state"))
+    return compared.where(differs).drop("previous")
 
 
 def cdc_customer_history(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Store each customer's versions of city, country and segment, with the period in which each held."""
     profile = F.when(F.col("op") != DELETE, F.struct(*(after(name).alias(name) for name in TRACKED_CUSTOMER_FIELDS)))
-    changes = change_log(read_raw(spark, data_dir, "change_feed"), CUSTOMERS, state=profile, at=F.timestamp_millis("ts_ms"))
+    feed = read_raw(spark, data_dir, "change_feed")
+    changes = change_log(feed, CUSTOMERS, state=profile, at=F.timestamp_millis("ts_ms"))
     opens = F.col("state").isNotNull()
     # Deletes in a row count as one, so each remaining change ends the version before it, if any.
     bounds = with_preceding(

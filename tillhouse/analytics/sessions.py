@@ -106,7 +106,8 @@ def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         ours = F.col("model") == model
         totals.append(F.count_if(ours).alias(f"{model}_touch_purchases"))
         totals.append(money_sum(F.when(ours, F.col("value"))).alias(f"{model}_touch_revenue"))
-    return credited.groupBy(F.when(touched, touch_source).otherwise(F.col("source")).alias("traffic_source")).agg(*totals)
+    source = F.when(touched, touch_source).otherwise(F.col("source"))
+    return credited.groupBy(source.alias("traffic_source")).agg(*totals)
 
 
 def product_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,5 +13,8 @@ SELECT traffic_source, count(*) FILTER (is_first) AS first_touch_purchases,
        coalesce(sum(amount) FILTER (is_first), 0) AS first_touch_revenue,
        count(*) FILTER (NOT is_first) AS last_touch_purchases,
        coalesce(sum(amount) FILTER (NOT is_first), 0) AS last_touch_revenue
-FROM (SELECT amount, unnest([first_source, last_source]) AS traffic_source, unnest([true, false]) AS is_first FROM credited)
+FROM (
+    SELECT amount, unnest([first_source, last_source]) AS traffic_source, unnest([true, false]) AS is_first
+    FROM credited
+)
 GROUP BY traffic_source

@@ -1,9 +1,12 @@
+-- Every visitor is linked, both ways, to the smallest visitor of each of their sessions.
 WITH RECURSIVE seen AS (
-    SELECT DISTINCT session_id, user_id FROM web_events WHERE user_id IS NOT NULL
+    SELECT DISTINCT session_id, user_id, min(user_id) OVER (PARTITION BY session_id) AS smallest
+    FROM web_events
+    WHERE user_id IS NOT NULL
 ), links AS (
-    SELECT DISTINCT a.user_id, b.user_id AS other FROM seen a JOIN seen b USING (session_id)
+    SELECT DISTINCT unnest([user_id, smallest]) AS user_id, unnest([smallest, user_id]) AS other FROM seen
 ), reach(user_id, reached) AS (
-    SELECT user_id, user_id FROM seen
+    SELECT user_id, user_id FROM seen GROUP BY user_id HAVING min(smallest) = user_id
     UNION
     SELECT other, reached FROM reach JOIN links USING (user_id) WHERE reached < other
 ), identities AS (

@@ -82,5 +82,7 @@ def visitor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(roots.withColumnRenamed("node", "user_id"), "user_id", "left")
         .withColumn("identity_id", F.coalesce("root", "user_id"))
     )
-    groups = visitors.groupBy("identity_id").agg(F.count("*").alias("group_size"), F.sum("sessions").alias("group_sessions"))
+    groups = visitors.groupBy("identity_id").agg(
+        F.count("*").alias("group_size"), F.sum("sessions").alias("group_sessions")
+    )
     return lookup(visitors, groups, "identity_id").select("user_id", "identity_id", "group_size", "group_sessions")

@@ -1,5 +1,7 @@
 """Money arithmetic that rounds once, halves away from zero."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def ratio(numerator: Column, denominator: Column, scale: int = 2) -> Column:
     shift = 10 ** (scale + 1)
     divisor = F.when(denominator != 0, denominator.cast(_OPERAND))
     digits = F.call_function("div", numerator.cast(_OPERAND) * shift, divisor)
-    return (digits.cast("decimal(19,0)") / shift).cast(f"decimal(22,{scale})")
+    return (digits.cast("decimal(19,0)") * F.lit(Decimal(1) / shift)).cast(f"decimal(22,{scale})")
 
 
 def percent(part: Column, whole: Column) -> Column:

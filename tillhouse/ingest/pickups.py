@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.clock import AS_OF
-from tillhouse.monitoring.ledger import RunLedger
+from tillhouse.monitoring.ledger import Run, RunLedger
 from tillhouse.operators.frames import as_struct
 from tillhouse.quality import contracts
 from tillhouse.quality.log import QualityLog
@@ -22,24 +22,30 @@ from tillhouse.sources.schemas import STOCK_COUNT, WEB_EVENT, ddl
 logger = logging.getLogger(__name__)
 
 
+def _load_inventory(lake: Lake, lines: DataFrame, run: Run) -> None:
+    """Parse the lines once for bronze, the quarantine and the contract, and put the counts on `run`."""
+    with cached(inventory_csv.parse_lines(lines)) as parsed:
+        records, rejected = inventory_csv.split_records(parsed)
+        counts = inventory_csv.typed_counts(records).select(*STOCK_COUNT)
+        run.rows_written, rejected_lines, _ = concurrently(
+            lake.spark,
+            lambda: Bronze(lake).write("inventory", counts, run.run_date).count(),
+            lambda: lake.set_aside("inventory", rejected, run.run_date.isoformat()).count(),
+            lambda: contracts.validate(records, contracts.INVENTORY, QualityLog(lake), run.run_id),
+        )
+    run.rows_extracted = run.rows_written + rejected_lines
+
+
 def pick_up_inventory(lake: Lake, run_date: date) -> DataFrame:
     """Load the landed inventory file of `run_date`, if there is one, and return the day's bronze rows."""
-    landing, bronze, pickup = Landing(lake, "inventory"), Bronze(lake), run_date.isoformat()
+    landing, pickup = Landing(lake, "inventory"), run_date.isoformat()
     with RunLedger(lake).run("inventory", run_date) as run:
         if landing.claim(pickup, inventory_csv.file_name(run_date)):
-            records, rejected = inventory_csv.split_lines(landing.lines(pickup))
-            counts = inventory_csv.typed_counts(records).select(*STOCK_COUNT)
-            run.rows_written, rejected_lines, _ = concurrently(
-                lake.spark,
-                lambda: bronze.write("inventory", counts, run_date).count(),
-                lambda: lake.set_aside("inventory", rejected, pickup).count(),
-                lambda: contracts.validate(records, contracts.INVENTORY, QualityLog(lake), run.run_id),
-            )
-            run.rows_extracted = run.rows_written + rejected_lines
+            _load_inventory(lake, landing.lines(pickup), run)
             landing.archive(pickup)
         else:
             logger.warning("no inventory file for %s", run_date)
-    return bronze.read("inventory", as_struct(ddl(STOCK_COUNT)), run_date)
+    return Bronze(lake).read("inventory", as_struct(ddl(STOCK_COUNT)), run_date)
 
 
 def _load_events(lake: Lake, lines: DataFrame, run_date: date, load: str) -> list[int]:

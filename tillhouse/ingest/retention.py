@@ -36,7 +36,8 @@ def expire(lake: Lake, as_of: date, keep_days: int = KEEP_DAYS) -> list[Folder]:
     """
     bronze = Bronze(lake)
     first_kept = as_of - timedelta(keep_days)
-    expired = [bronze.folder(source, day) for source in bronze.sources() for day in bronze.days(source) if day < first_kept]
+    stored = ((source, day) for source in bronze.sources() for day in bronze.days(source))
+    expired = [bronze.folder(source, day) for source, day in stored if day < first_kept]
     if isinstance(lake.root, ScratchFolder):
         for folder in expired:
             lake.root.remove(folder)
@@ -59,15 +60,17 @@ def bronze_retention(
     lake = Lake(spark)
     bronze = Bronze(lake)
     tables = {source: read_raw(spark, data_dir, table) for source, (table, _) in ARCHIVED.items()}
-    days = {source: utc_date(column) for source, (_, column) in ARCHIVED.items()}
-    concurrently(spark, *(partial(bronze.append, source, rows, days[source]) for source, rows in tables.items()))
 
+    def archive(source: str) -> None:
+        bronze.append(source, tables[source], utc_date(ARCHIVED[source][1]), many_days=True)
+
+    concurrently(spark, *(partial(archive, source) for source in ARCHIVED))
     before = checkpoint(_rows_per_day(bronze, tables, "rows_before"))
     expire(lake, as_of, keep_days)
     after = _rows_per_day(bronze, tables, "rows_after")
 
     day = F.col("partition_date")
-    path = F.format_string("bronze/%s/year=%d/month=%02d/day=%02d", "source_name", F.year(day), F.month(day), F.day(day))
+    path = F.format_string("bronze/%s/%s", "source_name", F.date_format(day, "'year='yyyy'/month='MM'/day='dd"))
     return before.join(after, ["source_name", "partition_date"], "left").select(
         "source_name",
         "partition_date",

@@ -33,7 +33,8 @@ def fit_trend_and_weekdays(series: DataFrame) -> DataFrame:
         {"offset": day - F.avg(day).over(weekday), "level": F.avg(revenue).over(weekday)}
     )
     offset, level = F.col("offset"), F.col("level")
-    slope = or_zero(F.try_divide(F.sum(offset * (revenue - level)).over(category), F.sum(offset * offset).over(category)))
+    covariance, variance = F.sum(offset * (revenue - level)).over(category), F.sum(offset * offset).over(category)
+    slope = or_zero(F.try_divide(covariance, variance))
     return centred.select(*series.columns, (level + slope * offset).alias("expected_revenue"))
 
 

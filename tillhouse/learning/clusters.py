@@ -28,7 +28,8 @@ def customer_clusters(
     warehouse = Warehouse(spark, data_dir, lake_dir, as_of)
     habits = checkpoint(buying_habits(warehouse).withColumn("recency_days", F.greatest("recency_days", F.lit(0))))
     logs = [F.log1p(name) for name in FEATURES]
-    buyers, means, deviations = habits.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    moments = habits.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs)))
+    buyers, means, deviations = moments.first()
     if not buyers:
         return habits.withColumn("cluster_id", F.lit(0))
 
@@ -37,6 +38,9 @@ def customer_clusters(
     model = KMeans(k=clusters, maxIter=200, tol=1e-3, seed=1, predictionCol="cluster_id").fit(points)
 
     scaling = {"features": FEATURES, "means": means, "deviations": deviations}
-    centres = ({"cluster_id": i, "centre": centre.tolist(), **scaling} for i, centre in enumerate(model.clusterCenters()))
+    centres = (
+        {"cluster_id": number, "centre": centre.tolist(), **scaling}
+        for number, centre in enumerate(model.clusterCenters())
+    )
     warehouse.lake.replace(CENTRES_TABLE, literal_rows(spark, _CENTRES, centres))
     return model.transform(points).drop("features")

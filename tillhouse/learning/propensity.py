@@ -34,7 +34,8 @@ def session_features(events: DataFrame) -> DataFrame:
         "props.time_on_page_seconds",
     )
     event_type = F.col("event_type")
-    buying = events.where(event_type.isin(*BUYING_STEPS)).groupBy("session_id").agg(F.min("event_time").alias("buying_at"))
+    buying_steps = events.where(event_type.isin(*BUYING_STEPS))
+    buying = buying_steps.groupBy("session_id").agg(F.min("event_time").alias("buying_at"))
     browsing = F.col("buying_at").isNull() | (F.col("event_time") < F.col("buying_at"))
     on_product = browsing & (event_type == "product_view")
     seconds = F.when(F.col("time_on_page_seconds") >= 0, F.col("time_on_page_seconds"))

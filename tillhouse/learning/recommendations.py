@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.baskets import baskets, companions
+from tillhouse.analytics.baskets import companions
 from tillhouse.clock import AS_OF
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.frames import stack
@@ -26,12 +26,14 @@ def _best_sellers(bought: DataFrame, limit: int) -> DataFrame:
     """For each customer, enough of the best sellers that `limit` remain once their own purchases are out."""
     ranking = numbered(bought.groupBy("product_id").count(), [F.desc("count"), "product_id"])
     depth, start = F.col("count") + limit, F.col("start")
+    # A customer who has bought nearly everything needs a long list, so lists are made in blocks.
+    block = F.sequence(start, F.least(start + _PLACES_PER_BLOCK - 1, depth))
     places = (
         bought.groupBy("customer_id")
         .count()
         .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_BLOCK))))
         .repartition("customer_id", "start")
-        .select("customer_id", F.explode(F.sequence(start, F.least(start + _PLACES_PER_BLOCK - 1, depth))).alias("row_no"))
+        .select("customer_id", F.explode(block).alias("row_no"))
     )
     return lookup(places, ranking, "row_no").select(
         "customer_id", "product_id", (POPULARITY_WEIGHT / F.col("row_no")).alias("score")
@@ -41,14 +43,17 @@ def _best_sellers(bought: DataFrame, limit: int) -> DataFrame:
 def recommend(sold: DataFrame, limit: int) -> DataFrame:
     """Each customer's `limit` best products that they have not bought, or all if there are fewer.
 
-    A product scores, for each of the customer's purchases, the share of that purchase's orders
-    which also held it.
+    This is a nearest-neighbour model. Every product scores by its popularity and, for each of the
+    customer's purchases that it is a neighbour of, by the share of that purchase's orders which
+    also held it. The result is the exact top of all products under that score.
     """
-    bought, members = concurrently(
-        sold.sparkSession, lambda: checkpoint(sold.select("customer_id", "product_id").distinct()), lambda: baskets(sold)
-    )
+    purchases = checkpoint(sold.select("customer_id", "order_id", "product_id").distinct())
+    members = purchases.selectExpr("order_id AS group", "product_id AS item")
+    bought = checkpoint(purchases.select("customer_id", "product_id").distinct())
     neighbours, popular = concurrently(
-        sold.sparkSession, lambda: companions(members, MIN_SHARED_ORDERS, NEIGHBOURS), lambda: _best_sellers(bought, limit)
+        sold.sparkSession,
+        lambda: companions(members, MIN_SHARED_ORDERS, NEIGHBOURS),
+        lambda: _best_sellers(bought, limit),
     )
     related = lookup(bought.withColumnRenamed("product_id", "item"), neighbours, "item").select(
         "customer_id", F.col("partner").alias("product_id"), F.col("confidence").alias("score")

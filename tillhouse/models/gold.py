@@ -38,12 +38,12 @@ def sales(items: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(items, live.select("order_id", "customer_id", "order_date", "ordered_at"), "order_id")
 
 
-def product_days(sold: DataFrame) -> DataFrame:
-    """Sales rolled up per product_id and order_date, which is all that the marts need of the items.
+def sales_by(sold: DataFrame, *grain: str) -> DataFrame:
+    """Sales rolled up by product_id, or by that and order_date, which is all that the marts need of the items.
 
     An order has one date, so even the count of distinct `orders` adds up over a product's days.
     """
-    return sold.groupBy("product_id", "order_date").agg(
+    return sold.groupBy(*grain).agg(
         F.count_distinct("order_id").alias("orders"),
         F.count("*").alias("items"),
         F.sum("quantity").alias("units"),
@@ -98,11 +98,11 @@ def categories(products: DataFrame) -> DataFrame:
     return products.where(F.col("category").isNotNull()).select("product_id", "category")
 
 
-def category_performance(days: DataFrame, products: DataFrame) -> DataFrame:
-    """`product_days` per day and category, with the category's share of the day. order_count counts items."""
+def category_performance(product_days: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales per day and category, with the category's share of the day. order_count counts items."""
     day_total = F.sum("revenue").over(Window.partitionBy("date"))
     return (
-        lookup(days, categories(products), "product_id")
+        lookup(product_days, categories(products), "product_id")
         .groupBy(F.col("order_date").alias("date"), "category")
         .agg(
             F.sum("items").alias("order_count"),
@@ -114,7 +114,7 @@ def category_performance(days: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def sales_rate() -> Column:
-    """Aggregate over `product_days`: the mean over the days on which the product sold."""
+    """Aggregate over a product's sales per day: the mean units of the days on which the product sold."""
     return ratio(F.sum("units"), F.count("*")).alias("avg_daily_units_sold")
 
 
@@ -138,18 +138,18 @@ def runs_short() -> Column:
     return F.col("status_flag").isin("out_of_stock", "low_stock")
 
 
-def inventory_health(inventory: DataFrame, days: DataFrame, as_of: date) -> DataFrame:
-    """Each SKU's stock status, and how long its stock lasts at the rate of its recent `product_days`."""
-    recent = days.where(F.col("order_date") >= as_of - timedelta(SALES_RATE_DAYS))
+def inventory_health(inventory: DataFrame, product_days: DataFrame, as_of: date) -> DataFrame:
+    """Each SKU's stock status, and how long its stock lasts at the product's recent sales rate."""
+    recent = product_days.where(F.col("order_date") >= as_of - timedelta(SALES_RATE_DAYS))
     rates = recent.groupBy("product_id").agg(sales_rate())
     return with_stock_status(lookup(inventory, rates, "product_id", "left")).select(
         *STOCK_COUNT, "avg_daily_units_sold", "days_of_stock", "status_flag", "had_negative_quantity"
     )
 
 
-def product_totals(days: DataFrame, products: DataFrame) -> DataFrame:
-    """All `product_days` of each product, beside its catalog entry. The average price is per item, not per unit."""
-    totals = days.groupBy("product_id").agg(
+def product_totals(product_sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's all-time sales beside its catalog entry. The average price is per item, not per unit."""
+    totals = product_sales.groupBy("product_id").agg(
         F.sum("orders").alias("order_count"),
         F.sum("units").alias("units_sold"),
         money_sum("revenue").alias("total_revenue"),
@@ -167,9 +167,9 @@ def product_totals(days: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def top_products(days: DataFrame, products: DataFrame) -> DataFrame:
+def top_products(product_sales: DataFrame, products: DataFrame) -> DataFrame:
     """Every product sold, ranked by revenue and by units. Ties share a rank and leave a gap."""
-    totals = checkpoint(product_totals(days, products))
+    totals = checkpoint(product_totals(product_sales, products))
     ahead = with_count_above(totals, {"by_revenue": F.col("total_revenue"), "by_units": F.col("units_sold")})
     return ahead.selectExpr("by_revenue + 1 AS rank", *totals.columns, "by_units + 1 AS units_rank")
 

@@ -28,12 +28,15 @@ class SilverModel:
     shape: Callable[[DataFrame], DataFrame]
 
     def version_columns(self) -> list[Column]:
+        """The parts of a row's version, the most significant first."""
         return [F.expr(part) for part in self.version]
 
     def newest(self, raw: DataFrame) -> DataFrame:
+        """The chosen row of each key, valid or not."""
         return first_per_key(raw, [self.key], [part.desc() for part in self.version_columns()])
 
     def is_valid(self) -> Column:
+        """Whether a row meets all rules; null if one cannot be decided."""
         return F.expr(" AND ".join(self.rules) or "true")
 
     def broken_rules(self) -> Column:
@@ -42,9 +45,11 @@ class SilverModel:
         return F.array_compact(F.array(*broken).cast("array<string>"))
 
     def clean(self, newest: DataFrame) -> DataFrame:
+        """The valid ones among chosen rows, in their silver shape."""
         return self.shape(newest.where(self.is_valid()))
 
     def build(self, raw: DataFrame) -> DataFrame:
+        """The silver table of a raw one."""
         return self.clean(self.newest(raw))
 
 

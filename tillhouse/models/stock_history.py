@@ -15,37 +15,52 @@ from tillhouse.sources.schemas import STOCK_COUNT
 HISTORY_TABLE = "gold.inventory_health_history"
 
 
-def stock_history(counts: DataFrame, sold: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Each SKU's health on each of `dates`, from the counts filed and the sales made until then.
-
-    All dates are computed in one pass: a count is copied to the dates on which it stands, and a
-    day's sales to the dates whose window holds it.
-    """
-    calendar = F.lit(",".join(map(date.isoformat, dates)))
-    as_of_dates = F.array_remove(F.split(calendar, ","), "").cast("array<date>")
+def _each_date(calendar: Column, first: Column, last: Column) -> Column:
+    """Generator: an as_of_date for each date of `calendar` from `first` to `last`; null leaves the end open."""
+    within = F.filter(calendar, lambda day: day.between(first, F.coalesce(last, day)))
+    return F.explode(within).alias("as_of_date")
 
-    def for_dates(first: Column, last: Column) -> Column:
-        return F.explode(F.filter(as_of_dates, lambda day: day.between(first, last))).alias("as_of_date")
 
-    # After this step a SKU has one row per file, which bounds the window below.
+def _standing_counts(counts: DataFrame) -> DataFrame:
+    """For each SKU and file that lists it: the count that stands from that file_date until `stands_until`."""
     version = silver.INVENTORY.version_columns()
+    # After this step a SKU has one row per file, which bounds the window below.
     filed = first_per_key(counts, ["sku_id", "file_date"], [part.desc() for part in version])
     by_file = Window.partitionBy("sku_id").orderBy("file_date")
-    standing = filed.select(
+    return filed.select(
         F.max_by(F.struct(*STOCK_COUNT), F.struct(*version)).over(by_file).alias("count"),
         "file_date",
-        F.coalesce(F.lead("file_date").over(by_file) - 1, F.array_max(as_of_dates)).alias("stands_until"),
-    )
-    stock = silver.clean_counts(standing.select(for_dates(F.col("file_date"), F.col("stands_until")), "count.*"))
+        (F.lead("file_date").over(by_file) - 1).alias("stands_until"),
+    ).select("count.*", "file_date", "stands_until")
 
-    sold_on = F.col("order_date")
-    rates = (
-        gold.product_days(sold)
-        .select("product_id", "units", for_dates(sold_on, sold_on + gold.SALES_RATE_DAYS))
+
+def _sales_rates(sold: DataFrame, calendar: Column) -> DataFrame:
+    """Per product, `rates`: its sales rate by as-of date, for the dates whose window holds a sale."""
+    sold_on, window = F.col("order_date"), gold.SALES_RATE_DAYS
+    relevant = sold.where(sold_on.between(F.array_min(calendar) - window, F.array_max(calendar)))
+    # A product has one row per day here, so its days are multiplied out in place and not shuffled again.
+    return (
+        gold.sales_by(relevant, "product_id", "order_date")
+        .repartition("product_id")
+        .select("product_id", "units", _each_date(calendar, sold_on, sold_on + window))
         .groupBy("product_id", "as_of_date")
         .agg(gold.sales_rate())
+        .groupBy("product_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("as_of_date", "avg_daily_units_sold"))).alias("rates"))
     )
-    return gold.with_stock_status(lookup(stock, rates, ["product_id", "as_of_date"], "left"))
+
+
+def stock_history(counts: DataFrame, sold: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Each SKU's health on each of `dates`, from the counts filed and the sales made until then.
+
+    All dates are computed in one pass. A count is copied to the dates on which it stands only
+    after the join, so the history, which is many times its inputs, is never shuffled.
+    """
+    calendar = F.array_remove(F.split(F.lit(",".join(map(date.isoformat, dates))), ","), "").cast("array<date>")
+    rated = lookup(silver.clean_counts(_standing_counts(counts)), _sales_rates(sold, calendar), "product_id", "left")
+    dated = rated.select("*", _each_date(calendar, F.col("file_date"), F.col("stands_until")))
+    rate = F.try_element_at("rates", "as_of_date").alias("avg_daily_units_sold")
+    return gold.with_stock_status(dated.select(*STOCK_COUNT, "had_negative_quantity", rate, "as_of_date"))
 
 
 def inventory_health_backfill(
@@ -62,8 +77,7 @@ def inventory_health_backfill(
     history = stock_history(counts, warehouse.product_sales(), dates)
 
     path = warehouse.lake.folder(HISTORY_TABLE).path
-    writer = history.hint("rebalance", "as_of_date").write.partitionBy("as_of_date")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    history.write.partitionBy("as_of_date").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
     stored = spark.read.schema(history.schema).parquet(path)
     return stored.groupBy("as_of_date", "warehouse_id").agg(

@@ -19,7 +19,7 @@ GOLD_MODELS: dict[str, Callable[["Warehouse"], DataFrame]] = {
     "mart_daily_revenue": lambda w: gold.daily_revenue(w.table("stg_orders")),
     "mart_category_performance": lambda w: gold.category_performance(w.product_days(), w.table("stg_products")),
     "mart_inventory_health": lambda w: gold.inventory_health(w.table("stg_inventory"), w.product_days(), w.as_of),
-    "mart_top_products": lambda w: gold.top_products(w.product_days(), w.table("stg_products")),
+    "mart_top_products": lambda w: gold.top_products(w.sales_per_product(), w.table("stg_products")),
     "mart_funnel_daily": lambda w: gold.funnel_daily(w.table("web_events")),
 }
 
@@ -88,12 +88,16 @@ class Warehouse:
     def product_days(self) -> DataFrame:
         """The sales per product and order date."""
         if not self._share_sales:
-            return gold.product_days(self.sales())
+            return gold.sales_by(self.sales(), "product_id", "order_date")
         with self._sharing:
             if self._shared_days is None:
-                self._shared_days = checkpoint(gold.product_days(self.sales()))
+                self._shared_days = checkpoint(gold.sales_by(self.sales(), "product_id", "order_date"))
             return self._shared_days
 
+    def sales_per_product(self) -> DataFrame:
+        """The sales per product, in one row each or, where they are shared, still split by day."""
+        return self.product_days() if self._share_sales else gold.sales_by(self.sales(), "product_id")
+
     def rebuild(self, name: str, run_at: datetime | None = None) -> DataFrame:
         """Derive a silver or gold table, replace the stored one and return the stored rows."""
         self._rebuilt[name] = self.lake.replace(_qualified(name), self._derive(name), run_at)

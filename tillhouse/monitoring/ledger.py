@@ -45,6 +45,7 @@ def fold_runs(entries: DataFrame) -> DataFrame:
         return F.when(F.col("completion").isNull(), 0).otherwise(F.col(f"completion.{name}")).alias(name)
 
     ending = F.col("end.entry_type")
+    status = F.when(ending == "complete", "success").when(ending == "fail", "failed").otherwise("running")
     return (
         entries.where(F.col("entry_type").isin("start", "complete", "fail"))
         .groupBy("run_id")
@@ -61,7 +62,7 @@ def fold_runs(entries: DataFrame) -> DataFrame:
             "start.run_date",
             F.col("start.logged_at").alias("started_at"),
             F.col("end.logged_at").alias("finished_at"),
-            F.when(ending == "complete", "success").when(ending == "fail", "failed").otherwise("running").alias("status"),
+            status.alias("status"),
             count("rows_extracted"),
             count("rows_written"),
             "error_message",
@@ -76,14 +77,17 @@ class RunLedger:
         self._entries = Journal(lake.folder("pipeline_meta.run_entries"), ddl(RUN_LOG_ENTRY))
 
     def start(self, source_name: str, run_date: date) -> Run:
+        """Log a new run as running."""
         run = Run(str(uuid4()), source_name, run_date)
         self._log(run, "start")
         return run
 
     def complete(self, run: Run) -> None:
+        """Log a run as a success, with its row counts."""
         self._log(run, "complete", rows_extracted=run.rows_extracted, rows_written=run.rows_written)
 
     def fail(self, run: Run, error: BaseException | str) -> None:
+        """Log a run as failed, with the beginning of its error."""
         self._log(run, "fail", error_message=str(error)[:ERROR_WIDTH])
 
     def trigger(self, run_date: date) -> Run:
@@ -106,6 +110,7 @@ class RunLedger:
         self._entries.append(entries)
 
     def runs(self) -> DataFrame:
+        """One row per run, as `fold_runs` gives it."""
         return fold_runs(self._entries.read())
 
     def _log(self, run: Run, entry_type: str, **details: object) -> None:

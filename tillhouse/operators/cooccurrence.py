@@ -75,7 +75,8 @@ def shared_groups(members: DataFrame, min_groups: int, scope: Sequence[str] = ()
 
 def top_partners(members: DataFrame, min_groups: int, limit: int, narrow: int = NARROW) -> DataFrame:
     """Each item's `limit` partners with the most shared groups, ties by partner: item, partner, shared, row_no."""
-    pairs = shared_groups(members, min_groups, narrow=narrow).groupBy("first", "second").agg(F.count("*").alias("shared"))
+    occurrences = shared_groups(members, min_groups, narrow=narrow)
+    pairs = occurrences.groupBy("first", "second").agg(F.count("*").alias("shared"))
     either_way = F.explode(F.create_map("first", "second", "second", "first")).alias("item", "partner")
     frequent = pairs.where(F.col("shared") >= min_groups).select(either_way, "shared")
     return top_per_key(frequent, ["item"], [F.desc("shared"), "partner"], limit)
@@ -99,5 +100,6 @@ def frequent_sets(members: DataFrame, min_groups: int, max_size: int, narrow: in
         if size == max_size or frequent.isEmpty():
             break
         stem = [*stem, f"stem_{size}"]
-        members = lookup(occurrences, frequent, columns, "left_semi").select("group", *columns).toDF("group", *stem, "item")
+        in_frequent_sets = lookup(occurrences, frequent, columns, "left_semi")
+        members = in_frequent_sets.select("group", *columns).toDF("group", *stem, "item")
     return stack(*levels)

@@ -50,7 +50,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     `jump`. So several steps can run without a global sum, and `jump` is corrected between them.
     """
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = lookup(edges, totals, "source").select("source", "target", (F.col("weight") / F.col("total")).alias("share"))
+    shares = lookup(edges, totals, "source").selectExpr("source", "target", "weight / total AS share")
     # A link of no weight to itself keeps every node, and its last score, in each step's result.
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("share"))
     links = checkpoint(stack(shares, loops).withColumnRenamed("source", "node"))

@@ -15,7 +15,15 @@ from tillhouse.models.silver import SILVER_MODELS
 from tillhouse.models.warehouse import SALES_MARTS, Warehouse
 from tillhouse.monitoring.ledger import ERROR_WIDTH
 from tillhouse.plans import steps
-from tillhouse.quality.suites import GOLD_TESTS, SILVER_TESTS, ChecksFailed, Gate, pass_gate, run_expectations, run_tests
+from tillhouse.quality.suites import (
+    GOLD_TESTS,
+    SILVER_TESTS,
+    ChecksFailed,
+    Gate,
+    pass_gate,
+    run_expectations,
+    run_tests,
+)
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Journal

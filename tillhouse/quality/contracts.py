@@ -32,6 +32,7 @@ class Field:
     above: int | None = None
 
     def coerced(self, found_type: str) -> Column:
+        """The column, which came as `found_type`, in its declared type; null where a value cannot take it."""
         value = F.col(self.name)
         return from_text(value, self.data_type) if found_type == "string" else value.try_cast(self.data_type)
 
@@ -89,7 +90,8 @@ class Contract:
         for name in (field.name for field in self.fields if field.name not in found):
             violation = _violation(name, "column_present", F.lit(name)).alias("violation")
             parts.append(rows.sparkSession.range(1).select(violation))
-        return stack(rows.limit(0).select(*named), *parts).where("violation IS NOT NULL").select(*identify, "violation.*")
+        listed = stack(rows.limit(0).select(*named), *parts)
+        return listed.where("violation IS NOT NULL").select(*identify, "violation.*")
 
 
 ORDERS = Contract(

@@ -16,6 +16,8 @@ _SCHEMA = ddl(QUALITY_RESULT | {"failing_rows": "bigint", "total_rows": "bigint"
 
 
 class QualityLog:
+    """A lake's quality log. Entries are never changed, and several jobs may append at once."""
+
     def __init__(self, lake: Lake):
         self.spark = lake.spark
         self._journal = Journal(lake.folder("data_quality.quality_results"), _SCHEMA)
@@ -32,4 +34,5 @@ class QualityLog:
         return self._journal.read_parts([part])
 
     def read(self) -> DataFrame:
+        """All entries."""
         return self._journal.read()

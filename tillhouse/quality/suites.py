@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.models.gold import STOCK_STATUSES
 from tillhouse.models.warehouse import Warehouse
-from tillhouse.quality.checks import Check, accepted_values, between, evaluate, not_null, relationships, row_count, unique
+from tillhouse.quality.checks import (
+    Check,
+    accepted_values,
+    between,
+    evaluate,
+    not_null,
+    relationships,
+    row_count,
+    unique,
+)
 from tillhouse.quality.log import QualityLog
 from tillhouse.sources.schemas import ORDER_STATUSES
 

@@ -10,7 +10,7 @@ from tillhouse.functions.decimals import or_zero
 from tillhouse.quality import contracts
 from tillhouse.quality.log import QualityLog
 from tillhouse.session import checkpoint, concurrently
-from tillhouse.sources.inventory_csv import split_lines
+from tillhouse.sources.inventory_csv import parse_lines, split_records
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.product_json import listings
 from tillhouse.sources.raw import read_as_landed, read_raw
@@ -18,11 +18,12 @@ from tillhouse.sources.raw import read_as_landed, read_raw
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = [field.name for field in contracts.PRODUCTS.fields]
-    return checkpoint(listings(read_raw(spark, data_dir, "product_payloads")).select("fetch_date", "payload_id", *checked))
+    listed = listings(read_raw(spark, data_dir, "product_payloads"))
+    return checkpoint(listed.select("fetch_date", "payload_id", *checked))
 
 
 def _inventory_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    records, _ = split_lines(read_raw(spark, data_dir, "inventory_lines"))
+    records, _ = split_records(parse_lines(read_raw(spark, data_dir, "inventory_lines")))
     return records
 
 

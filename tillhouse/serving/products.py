@@ -21,7 +21,7 @@ def top_products_list(
     if warehouse.holds("mart_top_products"):
         totals = warehouse.table("mart_top_products")
     else:
-        totals = gold.product_totals(warehouse.product_days(), warehouse.table("stg_products"))
+        totals = gold.product_totals(warehouse.sales_per_product(), warehouse.table("stg_products"))
     # The leaders rank among themselves as they do among all products, so the rest needs no ranking.
     best = top(totals, [F.desc("total_revenue"), F.asc_nulls_last("product_id")], limit)
     by_revenue = Window.orderBy(F.desc("total_revenue"))

@@ -54,10 +54,16 @@ class Bronze:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder(source).path)
         return self._scan(target, schema)
 
-    def append(self, source: str, rows: DataFrame, day: Column) -> None:
-        """Add rows to the folders of their own dates. Spark splits a day that is too big for one task."""
-        spread = self._labelled(source, rows, day).hint("rebalance", *_DAY_PARTS)
-        self._writer(spread).mode("append").parquet(self.folder(source).path)
+    def append(self, source: str, rows: DataFrame, day: Column, *, many_days: bool = False) -> None:
+        """Add rows to the folders of their own dates.
+
+        With `many_days` they are first gathered by day, as every task would otherwise write a small
+        file for every day. Spark splits a day that is too big for one task.
+        """
+        labelled = self._labelled(source, rows, day)
+        if many_days:
+            labelled = labelled.hint("rebalance", *_DAY_PARTS)
+        self._writer(labelled).mode("append").parquet(self.folder(source).path)
 
     def read(self, source: str, schema: StructType, run_date: date | None = None) -> DataFrame:
         """The columns of `schema` with the bronze labels, for one run date or for all days."""

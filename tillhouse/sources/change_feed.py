@@ -33,9 +33,8 @@ class Topic:
 ORDERS = Topic("cdc.orders", "orders", "order_id", ORDER)
 CUSTOMERS = Topic("cdc.customers", "customers", "customer_id", CUSTOMER)
 # The database computes line_total itself and leaves it out of the feed.
-ORDER_ITEMS = Topic(
-    "cdc.order_items", "order_items", "item_id", {name: kind for name, kind in ORDER_ITEM.items() if name != "line_total"}
-)
+_CAPTURED_ITEM = {name: kind for name, kind in ORDER_ITEM.items() if name != "line_total"}
+ORDER_ITEMS = Topic("cdc.order_items", "order_items", "item_id", _CAPTURED_ITEM)
 TOPICS = (ORDERS, ORDER_ITEMS, CUSTOMERS)
 
 
@@ -67,7 +66,8 @@ def parse_messages(messages: DataFrame, *topics: Topic) -> DataFrame:
     )
     # The generator keeps later filters from parsing the images a second time.
     change = F.struct("op", "lsn", "ts_ms", "before", "after", image[key_field].alias("row_key"))
-    return parsed.select(*messages.columns, F.inline(F.array(change))).withColumn("is_change", readable.eqNullSafe(True))
+    changes = parsed.select(*messages.columns, F.inline(F.array(change)))
+    return changes.withColumn("is_change", readable.eqNullSafe(True))
 
 
 def unreadable_messages(parsed: DataFrame) -> DataFrame:

@@ -35,6 +35,11 @@ class Folder:
         system, location = self._locate()
         return system.exists(location) and system.getFileStatus(location).isDirectory()
 
+    def file_count(self) -> int:
+        """The number of files in this folder and below."""
+        system, location = self._locate()
+        return system.getContentSummary(location).getFileCount()
+
     def create(self) -> None:
         """Make the folder and any missing parents."""
         system, location = self._locate()

@@ -13,30 +13,36 @@ _OPTIONS = {"quote": '"', "escape": '"', "columnNameOfCorruptRecord": "corrupt"}
 
 
 def file_name(file_date: date) -> str:
+    """The name of a date's file."""
     return FILE_PATTERN.replace("*", file_date.isoformat())
 
 
 def file_name_of(file_date: Column) -> Column:
+    """The name of the file of each date in a column."""
     return F.format_string(FILE_PATTERN.replace("*", "%s"), file_date.cast("string"))
 
 
 def file_date_of(path: Column) -> Column:
+    """The date in a file's path."""
     return from_text(F.regexp_extract(path, r".*/inventory_([\d-]+)\.csv", 1), "date")
 
 
-def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the column `line` into records, whose fields are still text, and rejected lines.
-
-    Blank lines and headers are skipped wherever they stand. A line is rejected unless it has
-    exactly the eight declared fields. Other columns of `lines` stay with both parts.
-    """
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the `fields` of the column `line`, as text. Blank lines and headers are skipped wherever they stand."""
     line = F.regexp_replace("line", r"\r\z", "")
     schema = F.lit(text_struct(*STOCK_COUNT, "corrupt"))
-    parsed = with_parsed(lines.where(~is_blank(line)), "fields", F.from_csv(line, schema, _OPTIONS))
-    parsed = parsed.where(~F.col("fields.sku_id").eqNullSafe("sku_id"))
-    complete = F.col("fields.corrupt").isNull()
-    records = parsed.where(complete).select(*lines.drop("line").columns, *(f"fields.{name}" for name in STOCK_COUNT))
-    rejected = parsed.where(~complete).select(*lines.columns, F.lit("wrong_field_count").alias("reason"))
+    parsed = with_parsed(lines.where(~is_blank(F.col("line"))), "fields", F.from_csv(line, schema, _OPTIONS))
+    return parsed.where(~F.col("fields.sku_id").eqNullSafe("sku_id"))
+
+
+def split_records(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split parsed lines into records and rejected lines: those without exactly the eight declared fields.
+
+    The other columns of the lines stay with both parts.
+    """
+    complete, others = F.col("fields.corrupt").isNull(), parsed.drop("line", "fields").columns
+    records = parsed.where(complete).select(*others, *(f"fields.{name}" for name in STOCK_COUNT))
+    rejected = parsed.where(~complete).select(*others, "line", F.lit("wrong_field_count").alias("reason"))
     return records, rejected
 
 

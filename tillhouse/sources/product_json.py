@@ -11,7 +11,16 @@ from tillhouse.functions.parsing import from_text, strip, text_struct, with_json
 
 DEFAULT_CATEGORY = "general"
 
-LISTING_COLUMNS = ["product_id", "title", "category", "price", "description", "image_url", "rating_rate", "rating_count"]
+LISTING_COLUMNS = [
+    "product_id",
+    "title",
+    "category",
+    "price",
+    "description",
+    "image_url",
+    "rating_rate",
+    "rating_count",
+]
 _LISTING = text_struct("id", "title", "price", "category", "description", "image", "thumbnail", "rating", "stock")
 
 

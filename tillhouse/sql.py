@@ -28,4 +28,5 @@ def statement(name: str) -> str:
 
 
 def is_stated(name: str) -> bool:
+    """Whether there is a statement of that name."""
     return name in _sources()

@@ -21,7 +21,7 @@ _WEEK_FOLDER = "week"
 
 @dataclass(frozen=True)
 class Delivery:
-    """One micro-batch: all its `messages`, and the `events` among them that are new."""
+    """One micro-batch: all its `messages`, and the `events` among them that count once and are new."""
 
     number: int
     messages: DataFrame
@@ -42,6 +42,7 @@ class SeenEvents:
         self.folder = folder
 
     def before(self, number: int, weeks: list[date]) -> DataFrame:
+        """The ids that batches before `number` brought for `weeks`."""
         stored = set(self.folder.find(f"{_WEEK_FOLDER}=*")) & {f"{_WEEK_FOLDER}={week}" for week in weeks}
         if not stored:
             return no_rows(self.folder.spark, _SEEN)
@@ -65,13 +66,17 @@ class EventCounter(StreamJob):
     def count(self, delivery: Delivery) -> None:
         """Apply one delivery to the stored tables."""
 
+    def counted_once(self, batch: DataFrame) -> DataFrame:
+        """The messages whose repeats would do harm, by default all. Only their ids are remembered."""
+        return batch
+
     def process(self, batch: DataFrame, number: int) -> None:
         day = utc_date("event_time")
         first_day, last_day, weeks = batch.agg(F.min(day), F.max(day), F.collect_set(_week())).first()
         if not weeks:
             return
         seen = SeenEvents(self.folder / "seen")
-        events = first_per_key(batch, ["event_id"], ["received_at"])
+        events = first_per_key(self.counted_once(batch), ["event_id"], ["received_at"])
         events = checkpoint(events.join(seen.before(number, weeks), "event_id", "left_anti"))
         delivery = Delivery(number, batch, events, first_day, last_day)
         concurrently(self.spark, lambda: seen.add(number, events), lambda: self.count(delivery))

@@ -10,7 +10,7 @@ from tillhouse.models import silver
 from tillhouse.operators.frames import as_struct
 from tillhouse.operators.joins import matching
 from tillhouse.operators.picks import first_per_key
-from tillhouse.session import concurrently
+from tillhouse.session import cached, concurrently
 from tillhouse.sources import event_json, inventory_csv
 from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.lake import Lake
@@ -84,12 +84,13 @@ class InventoryUpsert(StreamJob):
         # Text files have no line numbers, but the lines of one block are read in order.
         part = F.substring_index("file_path", "/", -1)
         position = F.struct(F.lit(True), part, "block_start", F.monotonically_increasing_id())
-        records, rejected = inventory_csv.split_lines(batch.withColumn("position", position))
-        concurrently(
-            self.spark,
-            lambda: self._merge(number + 1, inventory_csv.typed_counts(records)),
-            lambda: self.lake.set_aside(self.name, rejected.drop("position"), str(number)),
-        )
+        with cached(inventory_csv.parse_lines(batch.withColumn("position", position))) as parsed:
+            records, rejected = inventory_csv.split_records(parsed)
+            concurrently(
+                self.spark,
+                lambda: self._merge(number + 1, inventory_csv.typed_counts(records)),
+                lambda: self.lake.set_aside(self.name, rejected.drop("position"), str(number)),
+            )
 
     def result(self) -> DataFrame:
         return self.stock.read().drop("position")
@@ -107,9 +108,10 @@ def stream_inventory_upsert(spark: SparkSession, data_dir: str, *, lake_dir: str
     """Land the inventory files one after another and upsert their counts into silver inventory as they come."""
     lake = Lake(spark, lake_dir)
     job, landing = InventoryUpsert(lake), Landing(lake, "inventory_stream")
+    lines = read_raw(spark, data_dir, "inventory_lines")
     files, _ = concurrently(
         spark,
-        lambda: landing.stage(read_raw(spark, data_dir, "inventory_lines"), inventory_csv.file_name_of(F.col("file_date"))),
+        lambda: landing.stage(lines, inventory_csv.file_name_of(F.col("file_date"))),
         lambda: job.load(read_raw(spark, data_dir, "raw_inventory")),
     )
     for wave in batched(files, max(len(files) // WAVES, 1)):

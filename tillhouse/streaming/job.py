@@ -21,6 +21,8 @@ class StreamJob(ABC):
 
     # Whether the result depends on earlier messages coming in earlier batches.
     needs_arrival_order = False
+    # The fields of the stream that `prepare` uses, such as "props.quantity"; None for all of them.
+    reads: tuple[str, ...] | None = None
 
     def __init__(self, lake: Lake, name: str):
         self.spark = lake.spark

@@ -36,6 +36,7 @@ class AbandonedCarts(StreamJob):
         "added_at": "timestamp",
         "quantity": "int",
     }
+    reads = ("event_id", "session_id", "user_id", "product_id", "event_type", "event_time", "props.quantity")
 
     def __init__(self, lake: Lake):
         super().__init__(lake, "abandoned_carts")
@@ -45,16 +46,7 @@ class AbandonedCarts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         relevant = stream.where(F.col("event_type").isin("add_to_cart", *self._FOLLOW_UPS.values()))
-        return relevant.select(
-            "event_id",
-            "session_id",
-            "user_id",
-            "product_id",
-            "event_type",
-            "event_time",
-            "props.quantity",
-            period("event_time", CART_PATIENCE).alias("period"),
-        )
+        return relevant.select(*self.reads, period("event_time", CART_PATIENCE).alias("period"))
 
     def process(self, batch: DataFrame, number: int) -> None:
         first, last = batch.agg(F.min("period"), F.max("period")).first()
@@ -106,13 +98,14 @@ class PurchaseMatching(StreamJob):
         "order_id": "string",
         "order_value": "decimal(12,2)",
     }
-    _ORDER = "status string, total_amount decimal(12,2)"
+    _ORDER = {"status": "string", "total_amount": "decimal(12,2)"}
+    _ORDER_TIMES = {"created_at": "timestamp", "updated_at": "timestamp", "ingested_at": "timestamp"}
+    reads = (*_PURCHASE, "event_type", "props.order_id", "props.order_value", *_ORDER, *_ORDER_TIMES)
 
     def __init__(self, lake: Lake):
         super().__init__(lake, "purchase_matching")
-        times = "created_at timestamp, updated_at timestamp, ingested_at timestamp"
-        self.orders = self.table("orders", ["order_id"], f"order_id string, {self._ORDER}, {times}")
-        self.matches = self.table("matches", ["event_id"], f"{ddl(self._PURCHASE)}, {self._ORDER}, outcome string")
+        self.orders = self.table("orders", ["order_id"], ddl({"order_id": "string"} | self._ORDER | self._ORDER_TIMES))
+        self.matches = self.table("matches", ["event_id"], ddl(self._PURCHASE | self._ORDER | {"outcome": "string"}))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         relevant = stream.where(F.col("event_id").isNull() | (F.col("event_type") == "purchase_complete"))

@@ -3,16 +3,18 @@
 Running a job again on the same lake resumes from its checkpoint and takes only what is new.
 """
 
+from collections.abc import Collection
 from functools import partial
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import as_struct, stack
 from tillhouse.session import concurrently
 from tillhouse.sources.files import Folder
-from tillhouse.sources.raw import raw_path, read_raw
+from tillhouse.sources.raw import raw_path
+from tillhouse.sources.schemas import RAW_TABLES, ddl
 from tillhouse.streaming.job import StreamJob
 
 WAVES = 3
@@ -64,10 +66,30 @@ class Recording:
         return [take / wave for take in takes for wave in take.find("wave=*")]
 
 
+def _narrowed(schema: StructType, paths: Collection[str], prefix: str = "") -> StructType:
+    """The part of `schema` that dotted `paths` name."""
+    kept = StructType()
+    for field in schema:
+        path = prefix + field.name
+        if path in paths:
+            kept.add(field)
+        elif isinstance(field.dataType, StructType) and (inner := _narrowed(field.dataType, paths, f"{path}.")):
+            kept.add(field.name, inner)
+    return kept
+
+
+def _record(job: StreamJob, data_dir: str, table: str, waves: int) -> Recording:
+    schema = as_struct(ddl(RAW_TABLES[table]))
+    if job.reads:
+        schema = _narrowed(schema, {*job.reads, ARRIVED_AT[table]})
+    rows = job.spark.read.schema(schema).parquet(raw_path(data_dir, table))
+    return Recording(job.folder / f"replay/{table}", rows, ARRIVED_AT[table], waves)
+
+
 def _stream_in_place(spark: SparkSession, data_dir: str, table: str, batches: int) -> DataFrame:
-    rows = read_raw(spark, data_dir, table)
-    files = max(ceil(len(rows.inputFiles()) / batches), 1)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files).parquet(raw_path(data_dir, table))
+    folder = Folder(spark, raw_path(data_dir, table))
+    reader = spark.readStream.schema(ddl(RAW_TABLES[table]))
+    return reader.option("maxFilesPerTrigger", max(folder.file_count() // batches, 1)).parquet(folder.path)
 
 
 def replay(job: StreamJob, data_dir: str, *tables: str, waves: int = WAVES) -> DataFrame:
@@ -79,14 +101,11 @@ def replay(job: StreamJob, data_dir: str, *tables: str, waves: int = WAVES) -> D
     """
     spark = job.spark
 
-    def record(table: str) -> Recording:
-        return Recording(job.folder / f"replay/{table}", read_raw(spark, data_dir, table), ARRIVED_AT[table], waves)
-
     def must_be_cut(table: str) -> bool:
         return job.needs_arrival_order or not Folder(spark, raw_path(data_dir, table)).is_folder()
 
     cut = list(filter(must_be_cut, tables))
-    recordings = dict(zip(cut, concurrently(spark, *(partial(record, table) for table in cut))))
+    recordings = dict(zip(cut, concurrently(spark, *(partial(_record, job, data_dir, table, waves) for table in cut))))
     streams = (recordings[t].stream() if t in cut else _stream_in_place(spark, data_dir, t, waves) for t in tables)
     stream = stack(*streams)
     for _ in range(max([1, *(recording.remaining() for recording in recordings.values())])):

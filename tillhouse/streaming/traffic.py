@@ -12,7 +12,6 @@ from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Journal, VersionedTable
 from tillhouse.streaming.deliveries import Delivery, EventCounter
-from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.replay import replay
 
 UNKNOWN = "unknown"
@@ -35,6 +34,7 @@ class ChannelFunnel(EventCounter):
 
     _STEPS = {name: step for name, step in FUNNEL_COUNTS.items() if step != "page_view"}
     _CHANNEL = ("traffic_source", "device_type")
+    reads = (*_ENVELOPE, "session_id", "event_type", "props.traffic_source", "props.device_type", "props.order_value")
 
     def __init__(self, lake: Lake):
         super().__init__(lake, "funnel_by_channel")
@@ -56,9 +56,13 @@ class ChannelFunnel(EventCounter):
             F.when(_is("purchase_complete"), F.col("props.order_value")).alias("revenue"),
         )
 
+    def counted_once(self, batch: DataFrame) -> DataFrame:
+        """A repeat changes neither a session's opening nor its steps. Only revenue would double."""
+        return batch.where("revenue IS NOT NULL")
+
     def count(self, delivery: Delivery) -> None:
         fold = F.struct(F.min("opening"), *map(F.max, self._STEPS), money_sum("revenue"))
-        self.sessions.merge(delivery.number, delivery.events, fold)
+        self.sessions.merge(delivery.number, stack(delivery.events, delivery.messages.drop("revenue")), fold)
         sign = F.col("_sign")
         deltas = self.sessions.changes(delivery.number).select(
             utc_date("opening.event_time").alias("date"),
@@ -76,6 +80,8 @@ class ChannelFunnel(EventCounter):
 class TrendingProducts(EventCounter):
     """The most viewed products in sliding windows. Only the windows that a batch touches are ranked again."""
 
+    reads = (*_ENVELOPE, "product_id", "event_type")
+
     def __init__(self, lake: Lake):
         super().__init__(lake, "trending_products")
         window, counts = "window_start timestamp, window_end timestamp", "view_count bigint, cart_count bigint"
@@ -115,6 +121,8 @@ class TrendingProducts(EventCounter):
 class UserVisits(EventCounter):
     """Each visitor's events, grouped into visits that end after a silence. A late event may join two."""
 
+    reads = (*_ENVELOPE, "user_id", "event_type")
+
     def __init__(self, lake: Lake):
         super().__init__(lake, "user_visits")
         schema = "user_id string, visit_start timestamp, visit_end timestamp, event_count bigint, purchases bigint"
@@ -163,6 +171,8 @@ class UserVisits(EventCounter):
 class DeliveryMonitor(EventCounter):
     """Volume, redeliveries and lateness per hour of event time. Late events also go to a side table."""
 
+    reads = (*_ENVELOPE, "session_id", "event_type")
+
     def __init__(self, lake: Lake):
         super().__init__(lake, "delivery_monitor")
         schema = "hour_start timestamp, messages bigint, event_count bigint, late_events bigint, max_delay_ms bigint"
@@ -174,7 +184,7 @@ class DeliveryMonitor(EventCounter):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hour_start = F.timestamp_micros(period("event_time", HOUR) * HOUR)
-        return stream.select(*_ENVELOPE, "session_id", "event_type", hour_start.alias("hour_start"))
+        return stream.select(*self.reads, hour_start.alias("hour_start"))
 
     def count(self, delivery: Delivery) -> None:
         delay = elapsed("event_time", "received_at")
