@@ -3,9 +3,11 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from inspect import signature
 from pathlib import Path
 
 import duckdb
@@ -80,6 +82,19 @@ def assert_matches_sql(actual: pa.Table, name: str, data_dir: str) -> None:
     assert_same_rows(actual, run_sql(sql.statement(name), data_dir))
 
 
+def run_ahead(request, run: Callable) -> Iterator[dict[tuple, Future]]:
+    """The body of a fixture that starts `run` for every selected test case that uses the fixture.
+
+    The cases run side by side, as on small data a job mostly waits for its own planning. The
+    futures are keyed by the case's values for the parameters of `run`.
+    """
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    cases = [tuple(item.callspec.params[name] for name in signature(run).parameters) for item in users]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def _typed(value: object, data_type: pa.DataType) -> object:
     if isinstance(value, Mapping):
         return {field.name: _typed(value.get(field.name), field.type) for field in data_type}

@@ -11,7 +11,7 @@ from tillhouse.ingest.orders import OrdersExtract, Shop, extract_orders
 from tillhouse.ingest.pickups import extract_events, extract_inventory, pick_up_events, pick_up_inventory
 from tillhouse.ingest.products import extract_products
 from tillhouse.ingest.recovery import extract_late_orders
-from tillhouse.ingest.retention import expire
+from tillhouse.ingest.retention import bronze_retention, expire
 from tillhouse.monitoring.ledger import RunLedger
 from tillhouse.quality.log import QualityLog
 from tillhouse.sources.bronze import Bronze
@@ -152,7 +152,9 @@ def test_retention_removes_old_days_and_rewrites_none(spark):
     assert {path: path.stat().st_mtime_ns for path in files(lake, "bronze/**/*.parquet")} == kept
 
 
-def test_retention_only_reports_in_a_lake_that_it_did_not_create(lake):
+def test_retention_only_reports_in_a_lake_that_it_did_not_create(spark, shop, lake):
     fill_three_days(lake)
     assert [folder.name for folder in expire(lake, AS_OF)] == ["day=19"]
+    report = bronze_retention(spark, shop(), lake_dir=lake.root.path).where("expired")
+    assert keyed(report, "partition_path", "rows_after") == {"bronze/orders/year=2025/month=03/day=19": 1}
     assert len(Bronze(lake).days("orders")) == 3

@@ -1,5 +1,7 @@
 """The daily run's gate and resume, the full refresh, the incremental run and the command line."""
 
+from pathlib import Path
+
 import pytest
 from helpers import day, keyed, rows_of
 
@@ -76,5 +78,15 @@ def test_the_command_line_passes_typed_options(spark, small_shop, tmp_path):
     assert str(min(row.date for row in spark.read.parquet(output).collect())) >= "2025-06-10"
 
 
+def test_the_command_line_exits_with_the_verdict_of_blocking_tests(spark, shop):
+    with pytest.raises(SystemExit, match=r"source_tests: 1 failing: not_null\(inventory.sku_id\)"):
+        main(["source_tests", shop(raw_inventory=[{"line_id": 1}]), "--gate", "block"])
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_every_job_says_what_it_does():
     assert [name for name, job in all_jobs().items() if not job.__doc__] == []

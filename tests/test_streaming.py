@@ -6,17 +6,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from awkward_shop import AwkwardShop
-from helpers import assert_matches_sql, at, keyed, rows_of, write_shop
+from helpers import assert_matches_sql, at, keyed, rows_of, run_ahead, write_shop
 from pyspark.errors import StreamingQueryException
 
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.frames import literal_rows, stack
 from tillhouse.sources import kafka
 from tillhouse.sources.change_feed import CUSTOMERS
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.raw import raw_path, read_raw
 from tillhouse.sources.tables import KeyedTable
-from tillhouse.streaming import cdc, ingest, purchases, traffic
+from tillhouse.streaming import cdc, ingest, purchases, replication, traffic
 from tillhouse.streaming.replay import ARRIVED_AT, Recording, replay
 
 EVENTS, FEED = "web_events", "change_feed"
@@ -24,6 +25,7 @@ EVENTS, FEED = "web_events", "change_feed"
 CONSUMERS = {
     "cdc_daily_revenue": (lambda lake, _: cdc.LiveDailyRevenue(lake), [FEED]),
     "cdc_category_sales": (lambda lake, shop: cdc.LiveCategorySales(lake, shop.table("stg_products")), [FEED]),
+    "cdc_replication_lag": (lambda lake, _: replication.ReplicationLag(lake), [FEED]),
     "stream_event_ingest": (lambda lake, _: ingest.EventIngest(lake), ["event_lines"]),
     "stream_funnel_by_channel": (lambda lake, _: traffic.ChannelFunnel(lake), [EVENTS]),
     "stream_trending_products": (lambda lake, _: traffic.TrendingProducts(lake), [EVENTS]),
@@ -39,17 +41,18 @@ def awkward(spark, tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("awkward"), **AwkwardShop(seed=2).tables())
 
 
-@pytest.mark.parametrize("name", CONSUMERS)
-def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, lake, awkward, name):
-    make, feeds = CONSUMERS[name]
-    recordings = [Recording(lake.root / feed, read_raw(spark, awkward, feed), ARRIVED_AT[feed], 2) for feed in feeds]
+def stop_and_restart(spark, data, name):
+    """Stop a consumer once it has written its last wave but before Spark knows, and let a new one finish."""
+    lake, (make, feeds) = Lake(spark), CONSUMERS[name]
+    recordings = [Recording(lake.root / feed, read_raw(spark, data, feed), ARRIVED_AT[feed], 2) for feed in feeds]
+    assert [recording.remaining() for recording in recordings] == [2] * len(feeds)
     stream = stack(*(recording.stream() for recording in recordings))
-    job = make(lake, Warehouse(spark, awkward))
+    job = make(lake, Warehouse(spark, data))
     process = job.process
 
     def stop_after_writing(batch, number):
         process(batch, number)
-        if number == 1:
+        if not recordings[0].remaining():
             raise OSError("stopped")
 
     job.process = stop_after_writing
@@ -58,9 +61,19 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, lake,
             for recording in recordings:
                 recording.deliver_next()
             job.catch_up(stream)
-    restarted = make(lake, Warehouse(spark, awkward))
+    restarted = make(lake, Warehouse(spark, data))
     restarted.catch_up(stream)
-    assert_matches_sql(restarted.result().toArrow(), name, awkward)
+    return restarted.result().toArrow()
+
+
+@pytest.fixture(scope="module")
+def restarts(request, spark, awkward):
+    yield from run_ahead(request, lambda name: stop_and_restart(spark, awkward, name))
+
+
+@pytest.mark.parametrize("name", CONSUMERS)
+def test_a_batch_that_was_written_but_not_acknowledged_counts_once(restarts, awkward, name):
+    assert_matches_sql(restarts[(name,)].result(), name, awkward)
 
 
 def test_a_stop_between_two_tables_of_a_batch_loses_nothing(spark, lake, awkward, monkeypatch):
@@ -80,8 +93,9 @@ def page_view(event_id, time, received):
 
 
 def test_running_a_job_again_takes_only_what_has_arrived_since(spark, shop, lake):
-    first, second = page_view("a", "10:00", "10:00"), page_view("b", "10:05", "10:06")
-    for events in ([first], [first], [first, second]):
+    # So many arrive at once that the middle wave stays empty.
+    earlier = [*(page_view(name, "10:00", "10:00") for name in "abcd"), page_view("e", "10:01", "10:01")]
+    for events in (earlier, earlier, [*earlier, page_view("f", "10:05", "10:06")]):
         hours = traffic.stream_delivery_monitor(spark, shop(web_events=events), lake_dir=lake.root.path)
         assert [(row.messages, row.redeliveries) for row in hours.collect()] == [(len(events), 0)]
 

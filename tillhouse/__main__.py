@@ -7,16 +7,23 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from typing import get_args
 
+from tillhouse.clock import wall_clock
 from tillhouse.jobs import Job, all_jobs
+from tillhouse.plans.daily import StageFailed
+from tillhouse.quality.suites import ChecksFailed
 from tillhouse.session import build_session
 
 
+def _day(text: str) -> date:
+    return wall_clock().date() if text == "today" else date.fromisoformat(text)
+
+
 def _instant(text: str) -> datetime:
-    parsed = datetime.fromisoformat(text)
+    parsed = wall_clock() if text == "now" else datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
-_READERS = {date: date.fromisoformat, datetime: _instant}
+_READERS = {date: _day, datetime: _instant}
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
@@ -46,7 +53,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, data_dir, master, output = (options.pop(name) for name in ("job", "data_dir", "master", "output"))
     logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(name)s: %(message)s")
-    result = all_jobs()[job](build_session(master), data_dir, **options)
+    try:
+        result = all_jobs()[job](build_session(master), data_dir, **options)
+    except (StageFailed, ChecksFailed) as verdict:
+        raise SystemExit(f"{job}: {verdict}") from verdict
     if output:
         result.write.parquet(output)
     else:

@@ -67,11 +67,12 @@ def product_demand_overview(
 ) -> DataFrame:
     """Each product's recent browsing interest beside its sales and stock, to find what is wanted but out."""
     warehouse = Warehouse(spark, data_dir, lake_dir)
-    first_day = F.lit(as_of - timedelta(days))
+    first_day = as_of - timedelta(days)
     event_type = F.col("event_type")
     interest = (
         warehouse.table("web_events")
-        .where((F.col("event_time") >= utc_midnight(first_day)) & event_type.isin("product_view", "add_to_cart"))
+        .where(F.col("event_time") >= utc_midnight(F.lit(first_day)))
+        .where(event_type.isin("product_view", "add_to_cart"))
         .select("product_id", "session_id", "event_type")
         .distinct()
         .groupBy("product_id")
@@ -81,8 +82,7 @@ def product_demand_overview(
         )
     )
     sales = (
-        warehouse.sales()
-        .where(F.col("order_date") >= first_day)
+        warehouse.sales(since=first_day)
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("units_sold"), money_sum("line_total").alias("revenue"))
     )

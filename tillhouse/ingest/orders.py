@@ -1,6 +1,6 @@
 """The incremental extract of orders and their items."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from tillhouse.clock import AS_OF, from_micros, scheduled_time, wall_clock
 from tillhouse.monitoring.ledger import Run, RunLedger
 from tillhouse.monitoring.watermarks import Watermarks
 from tillhouse.operators.frames import as_struct
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, matching, sieve
 from tillhouse.quality import contracts
 from tillhouse.quality.log import QualityLog
 from tillhouse.session import concurrently
@@ -31,35 +31,43 @@ _LOAD_TIME = "%Y%m%dT%H%M%S.%f"
 
 @dataclass(frozen=True)
 class Shop:
-    """The three tables of the shop database that the extract reads, from files or over JDBC."""
+    """The three tables of the shop database that the extract reads, from files or over JDBC.
+
+    They hold every row that had landed by `read_at`.
+    """
 
     orders: DataFrame
     items: DataFrame
     customers: DataFrame
+    read_at: datetime = field(default_factory=wall_clock)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Shop":
         """The shop as its hourly loads landed it in the raw tables."""
-        return cls(*(read_raw(spark, data_dir, name) for name in ("raw_orders", "raw_order_items", "raw_customers")))
+        read_at = wall_clock()
+        tables = [read_raw(spark, data_dir, name) for name in ("raw_orders", "raw_order_items", "raw_customers")]
+        return cls(*tables, read_at)
 
     @classmethod
     def from_database(cls, spark: SparkSession, url: str, schema: str = "source_data", **properties: str) -> "Shop":
         """The shop as it stands in its database. `properties`, such as the user, go to the JDBC connection."""
+        read_at = wall_clock()
 
         def read(table: str, key: str, columns: dict[str, str]) -> DataFrame:
             rows = database.read_table(spark, url, f"{schema}.{table}", key, ddl(columns), properties=properties)
-            return rows.withColumn("ingested_at", F.lit(wall_clock()))
+            return rows.withColumn("ingested_at", F.lit(read_at))
 
         return cls(
             orders=read("orders", "order_id", ORDER),
             items=read("order_items", "item_id", ORDER_ITEM),
             customers=read("customers", "customer_id", CUSTOMER),
+            read_at=read_at,
         )
 
     def as_seen_at(self, moment: datetime) -> "Shop":
         """The shop without the order and item rows that landed after `moment`."""
         landed = F.col("ingested_at") <= moment
-        return replace(self, orders=self.orders.where(landed), items=self.items.where(landed))
+        return replace(self, orders=self.orders.where(landed), items=self.items.where(landed), read_at=moment)
 
 
 @dataclass(frozen=True)
@@ -95,11 +103,11 @@ class OrdersExtract:
             since = self.watermarks.get(SOURCE, scheduled_time(run_date))
             newest, items = self._copy(shop, F.col("updated_at") > since, run, f"since-{since:{_LOAD_TIME}}")
             if newest:
-                self.watermarks.update(SOURCE, newest)
+                self.watermarks.update(SOURCE, newest, shop.read_at)
             return Extracted(since, newest or since, run.rows_written, items)
 
     def sweep(self, shop: Shop, run_date: date) -> None:
-        """Copy what landed after the watermark was stored and yet lies behind it, so that `run` passes it over.
+        """Copy what landed after the last run and yet lies behind its watermark, so that `run` passes it over.
 
         It must come before `run`, which stores the next watermark, and leaves the watermark alone.
         """
@@ -119,15 +127,15 @@ class OrdersExtract:
         Counts and validation read what was written, so they hold even if the shop changes meanwhile.
         """
         changed = shop.orders.where(wanted)
-        customers = shop.customers.selectExpr("customer_id", "email AS customer_email", "segment AS customer_segment")
+        customers = sieve(shop.customers, changed.select("customer_id"))
+        customers = customers.selectExpr("customer_id", "email AS customer_email", "segment AS customer_segment")
         orders = lookup(changed, customers, "customer_id").select(*BRONZE_COLUMNS["orders"])
         orders = self.bronze.write("orders", orders, run.run_date, load)
         count, newest = orders.agg(F.count("*"), F.unix_micros(F.max("updated_at"))).first()
         if not count:
             return None, 0
 
-        items = lookup(shop.items, changed.select("order_id").distinct(), "order_id", "left_semi")
-        items = items.select(*BRONZE_COLUMNS["order_items"])
+        items = matching(shop.items, changed.select("order_id").dropna()).select(*BRONZE_COLUMNS["order_items"])
         items_written, _ = concurrently(
             orders.sparkSession,
             lambda: self.bronze.write("order_items", items, run.run_date, load).count(),

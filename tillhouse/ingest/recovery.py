@@ -39,7 +39,7 @@ def extract_orders_catch_up(
         taken = extract.run(shop.as_seen_at(scheduled_time(run_date)), run_date)
         if not taken.orders:
             # Otherwise a source that is still on its default would move it a day with every run.
-            extract.watermarks.update(SOURCE, taken.watermark_to)
+            extract.watermarks.update(SOURCE, taken.watermark_to, scheduled_time(run_date))
         report.append(
             {
                 "run_date": run_date,

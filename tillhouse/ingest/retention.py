@@ -1,11 +1,11 @@
 """How long bronze keeps a day."""
 
-from collections.abc import Mapping
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.clock import AS_OF
 from tillhouse.functions.decimals import or_zero
@@ -44,30 +44,35 @@ def expire(lake: Lake, as_of: date, keep_days: int = KEEP_DAYS) -> list[Folder]:
     return expired
 
 
-def _rows_per_day(bronze: Bronze, tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+def _archive(bronze: Bronze, data_dir: str, source: str) -> None:
+    table, dated_by = ARCHIVED[source]
+    bronze.append(source, read_raw(bronze.lake.spark, data_dir, table), utc_date(dated_by), many_days=True)
+
+
+def _rows_per_day(bronze: Bronze, name: str) -> DataFrame:
     def count(source: str) -> DataFrame:
-        stored = bronze.read(source, tables[source].schema)
+        stored = bronze.read(source, StructType())
         per_day = stored.groupBy(folder_date().alias("partition_date")).agg(F.count("*").alias(name))
         return per_day.withColumn("source_name", F.lit(source))
 
-    return stack(*map(count, tables))
+    return stack(*map(count, sorted({*ARCHIVED, *bronze.sources()})))
 
 
 def bronze_retention(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, keep_days: int = KEEP_DAYS
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, keep_days: int = KEEP_DAYS, lake_dir: str | None = None
 ) -> DataFrame:
-    """File the raw history into a bronze layer of its own, expire old days and count what is left per day."""
-    lake = Lake(spark)
-    bronze = Bronze(lake)
-    tables = {source: read_raw(spark, data_dir, table) for source, (table, _) in ARCHIVED.items()}
+    """File the raw history into a bronze layer of its own, expire old days and count what is left per day.
 
-    def archive(source: str) -> None:
-        bronze.append(source, tables[source], utc_date(ARCHIVED[source][1]), many_days=True)
-
-    concurrently(spark, *(partial(archive, source) for source in ARCHIVED))
-    before = checkpoint(_rows_per_day(bronze, tables, "rows_before"))
+    With `lake_dir`, it reports on that lake's bronze layer instead and removes nothing: the paths
+    marked `expired` are for the lake's owner to clear.
+    """
+    lake = Lake(spark, lake_dir)
+    bronze = Bronze(lake)
+    if not lake_dir:
+        concurrently(spark, *(partial(_archive, bronze, data_dir, source) for source in ARCHIVED))
+    before = checkpoint(_rows_per_day(bronze, "rows_before"))
     expire(lake, as_of, keep_days)
-    after = _rows_per_day(bronze, tables, "rows_after")
+    after = _rows_per_day(bronze, "rows_after")
 
     day = F.col("partition_date")
     path = F.format_string("bronze/%s/%s", "source_name", F.date_format(day, "'year='yyyy'/month='MM'/day='dd"))

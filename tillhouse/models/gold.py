@@ -1,13 +1,13 @@
 """Gold: the marts, as functions of the silver tables."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.decimals import MONEY, money_sum, or_zero, percent, ratio
 from tillhouse.functions.times import utc_date
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, sieve
 from tillhouse.operators.ordered import with_count_above
 from tillhouse.session import checkpoint
 from tillhouse.sources.schemas import STOCK_COUNT
@@ -32,9 +32,15 @@ FUNNEL_COUNTS = {
 }
 
 
-def sales(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The items of orders that were not cancelled, with customer_id, order_date and ordered_at."""
+def sales(items: DataFrame, orders: DataFrame, since: date | None = None) -> DataFrame:
+    """The items of orders that were not cancelled, with customer_id, order_date and ordered_at.
+
+    With `since`, only orders from that date on count, and older items are dropped before the join.
+    """
     live = orders.where(~F.col("is_cancelled")).withColumnRenamed("created_at", "ordered_at")
+    if since:
+        live = live.where(F.col("order_date") >= since)
+        items = sieve(items, live.select("order_id"))
     return lookup(items, live.select("order_id", "customer_id", "order_date", "ordered_at"), "order_id")
 
 
@@ -138,10 +144,9 @@ def runs_short() -> Column:
     return F.col("status_flag").isin("out_of_stock", "low_stock")
 
 
-def inventory_health(inventory: DataFrame, product_days: DataFrame, as_of: date) -> DataFrame:
+def inventory_health(inventory: DataFrame, recent_product_days: DataFrame) -> DataFrame:
     """Each SKU's stock status, and how long its stock lasts at the product's recent sales rate."""
-    recent = product_days.where(F.col("order_date") >= as_of - timedelta(SALES_RATE_DAYS))
-    rates = recent.groupBy("product_id").agg(sales_rate())
+    rates = recent_product_days.groupBy("product_id").agg(sales_rate())
     return with_stock_status(lookup(inventory, rates, "product_id", "left")).select(
         *STOCK_COUNT, "avg_daily_units_sold", "days_of_stock", "status_flag", "had_negative_quantity"
     )

@@ -1,7 +1,7 @@
 """Raw, silver and gold tables by name."""
 
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import cached_property
 from threading import Lock
 
@@ -18,7 +18,9 @@ from tillhouse.sources.schemas import RAW_TABLES
 GOLD_MODELS: dict[str, Callable[["Warehouse"], DataFrame]] = {
     "mart_daily_revenue": lambda w: gold.daily_revenue(w.table("stg_orders")),
     "mart_category_performance": lambda w: gold.category_performance(w.product_days(), w.table("stg_products")),
-    "mart_inventory_health": lambda w: gold.inventory_health(w.table("stg_inventory"), w.product_days(), w.as_of),
+    "mart_inventory_health": lambda w: gold.inventory_health(
+        w.table("stg_inventory"), w.product_days(since=w.as_of - timedelta(gold.SALES_RATE_DAYS))
+    ),
     "mart_top_products": lambda w: gold.top_products(w.sales_per_product(), w.table("stg_products")),
     "mart_funnel_daily": lambda w: gold.funnel_daily(w.table("web_events")),
 }
@@ -77,22 +79,23 @@ class Warehouse:
             return self._rebuilt[name]
         return self.lake.read(_qualified(name)) if self.holds(name) else self._derive(name)
 
-    def sales(self) -> DataFrame:
-        """The silver items of orders that were not cancelled."""
-        return gold.sales(self.table("stg_order_items"), self.table("stg_orders"))
+    def sales(self, since: date | None = None) -> DataFrame:
+        """The silver items of orders that were not cancelled: all, or those ordered from `since` on."""
+        return gold.sales(self.table("stg_order_items"), self.table("stg_orders"), since)
 
     def product_sales(self) -> DataFrame:
         """The sales that name their product."""
         return self.sales().where("product_id IS NOT NULL")
 
-    def product_days(self) -> DataFrame:
-        """The sales per product and order date."""
+    def product_days(self, since: date | None = None) -> DataFrame:
+        """The sales per product and order date: all, or those from `since` on."""
         if not self._share_sales:
-            return gold.sales_by(self.sales(), "product_id", "order_date")
+            return gold.sales_by(self.sales(since), "product_id", "order_date")
         with self._sharing:
             if self._shared_days is None:
                 self._shared_days = checkpoint(gold.sales_by(self.sales(), "product_id", "order_date"))
-            return self._shared_days
+            days = self._shared_days
+        return days.where(days["order_date"] >= since) if since else days
 
     def sales_per_product(self) -> DataFrame:
         """The sales per product, in one row each or, where they are shared, still split by day."""

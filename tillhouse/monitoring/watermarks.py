@@ -36,7 +36,7 @@ def logged_watermarks(run_log: DataFrame) -> DataFrame:
 
 
 class Watermark(NamedTuple):
-    """How far a source has been read, and when that was stored."""
+    """How far a source has been read, and when."""
 
     last_watermark: datetime
     last_run_at: datetime
@@ -64,9 +64,9 @@ class Watermarks:
         stored = self.find(source_name)
         return stored.last_watermark if stored else now - DEFAULT_LOOKBACK
 
-    def update(self, source_name: str, watermark: datetime) -> None:
-        """Store a source's watermark, even one that lies before the stored one."""
-        row = {"source_name": source_name, "last_watermark": watermark, "last_run_at": wall_clock()}
+    def update(self, source_name: str, watermark: datetime, run_at: datetime | None = None) -> None:
+        """Store the watermark of a run at `run_at`, by default now, even if it lies before the stored one."""
+        row = {"source_name": source_name, "last_watermark": watermark, "last_run_at": run_at or wall_clock()}
         others = self._table.read().where(F.col("source_name") != source_name)
         self._table.write(stack(literal_rows(self.spark, _SCHEMA, [row | {"log_id": time.time_ns()}]), others))
 

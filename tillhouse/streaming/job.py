@@ -1,8 +1,9 @@
 """What all streaming jobs share.
 
-A watermark would drop late rows, and these jobs must lose none. So their state lives in stored
-tables instead of on the executors. Each micro-batch writes one commit per table under its own
-number; after a stop Spark repeats the unfinished batch, and commits that exist are skipped.
+A watermark on event time would drop late rows, and these jobs must lose none. So what a late row
+may change lives in stored tables, not on the executors. Each micro-batch writes one commit per
+table under its own number; after a stop Spark repeats the unfinished batch, and commits that
+exist are skipped.
 """
 
 from abc import ABC, abstractmethod
@@ -23,6 +24,8 @@ class StreamJob(ABC):
     needs_arrival_order = False
     # The fields of the stream that `prepare` uses, such as "props.quantity"; None for all of them.
     reads: tuple[str, ...] | None = None
+    # With "update", `prepare` may aggregate, and a batch then holds the groups that changed.
+    output_mode = "append"
 
     def __init__(self, lake: Lake, name: str):
         self.spark = lake.spark
@@ -32,7 +35,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Parse and narrow the stream, row by row."""
+        """Parse and narrow the stream."""
 
     @abstractmethod
     def process(self, batch: DataFrame, number: int) -> None:
@@ -53,7 +56,7 @@ class StreamJob(ABC):
             with cached(batch):
                 self.process(batch, number)
 
-        writer = self.prepare(stream).writeStream.foreachBatch(on_batch)
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
         return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -38,14 +38,16 @@ class Recording:
         self._inbox, self._staging = folder / "inbox", folder / "staging"
         self._schema = rows.schema
         arrival = F.unix_micros(arrived_at)
+        first_wave = 0
         if recorded := [self._inbox / name for name in self._inbox.find("*")] + self._waiting():
             last_wave = folder.spark.read.schema(self._schema).parquet(recorded[-1].path)
             rows = rows.where(arrival > last_wave.agg(F.max(arrival)).first()[0])
+            first_wave = int(recorded[-1].name.removeprefix("wave=")) + 1
 
         cuts = rows.agg(F.percentile_approx(arrival, [i / waves for i in range(1, waves + 1)])).first()[0]
         if cuts:
             take = self._staging / f"{len(self._staging.find('*')):06}"
-            place = sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(len(recorded)))
+            place = sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(first_wave))
             rows.withColumn("wave", F.format_string("%06d", place)).write.partitionBy("wave").parquet(take.path)
 
     def stream(self) -> DataFrame:
