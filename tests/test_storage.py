@@ -1,5 +1,6 @@
 """Stored tables, the lake and the shared folder."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -108,6 +109,12 @@ def test_replace_swaps_a_catalog_table_and_stamps_its_rows(spark, lake, rows):
     assert rows_of(spark.table("gold.trial")) == [{"id": "b", "amount": 2, "_run_at": at("2025-06-18T03:00")}]
 
 
+def test_a_lake_may_be_named_by_a_relative_path(spark, rows, tmp_path):
+    lake = Lake(spark, os.path.relpath(tmp_path / "our lake"))
+    assert contents(lake.replace("relative.trial", rows(a=1))) == {"a": 1}
+    assert (tmp_path / "our lake/relative/trial/_SUCCESS").exists()
+
+
 def test_a_catalog_table_whose_files_are_gone_can_be_replaced(spark, lake, rows):
     lake.replace("gold.trial", rows(a=1))
     spark.sql(f"ALTER TABLE gold.trial SET LOCATION '{lake.root.path}/nowhere'")

@@ -25,6 +25,11 @@ class Folder:
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    def full_path(self) -> str:
+        """The absolute path, with its file system."""
+        system, location = self._locate()
+        return system.makeQualified(location).toString()
+
     def exists(self) -> bool:
         """Whether a file or folder stands here."""
         system, location = self._locate()

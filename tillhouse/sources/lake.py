@@ -39,12 +39,12 @@ class Lake:
 
     def replace(self, table: str, rows: DataFrame, run_at: datetime | None = None) -> DataFrame:
         """Replace a catalog table in full, stamping rows with `_run_at`, and return the stored rows."""
-        schema = table.partition(".")[0]
+        # The catalog would look for a relative path inside its own warehouse folder.
+        path = self.folder(table).full_path()
         self.spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:schema) LOCATION :location",
-            {"schema": schema, "location": (self.root / schema).path},
+            {"schema": table.partition(".")[0], "location": path.rpartition("/")[0]},
         )
-        path = self.folder(table).path
         stamped = rows.withColumn("_run_at", F.lit(run_at or wall_clock()))
         with _catalog_entries[table]:
             stamped.write.saveAsTable(table, format="parquet", mode="overwrite", path=path)
