@@ -76,6 +76,28 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(restarts, awk
     assert_matches_sql(restarts[(name,)].result(), name, awkward)
 
 
+@pytest.fixture(scope="module")
+def from_folders(request, spark, awkward, tmp_path_factory):
+    """Each consumer's result when its tables are folders whose files mix early and late rows."""
+    data = str(tmp_path_factory.mktemp("folders"))
+    for table in ARRIVED_AT:
+        rows, folder = pq.read_table(raw_path(awkward, table)), Path(raw_path(data, table))
+        folder.mkdir()
+        for part in range(2):
+            pq.write_table(rows.take(list(range(part, len(rows), 2))), folder / f"{part}.parquet")
+
+    def run(name):
+        make, feeds = CONSUMERS[name]
+        return replay(make(Lake(spark), Warehouse(spark, awkward)), data, *feeds, waves=2).toArrow()
+
+    yield from run_ahead(request, run)
+
+
+@pytest.mark.parametrize("name", CONSUMERS)
+def test_the_result_does_not_depend_on_how_rows_are_spread_over_files(from_folders, awkward, name):
+    assert_matches_sql(from_folders[(name,)].result(), name, awkward)
+
+
 def test_a_stop_between_two_tables_of_a_batch_loses_nothing(spark, lake, awkward, monkeypatch):
     def stop(*_):
         raise OSError("stopped")

@@ -57,8 +57,10 @@ class Shop:
             rows = database.read_table(spark, url, f"{schema}.{table}", key, ddl(columns), properties=properties)
             return rows.withColumn("ingested_at", F.lit(read_at))
 
+        # Key ranges are read at different times. A later update in one must not push the watermark past another's.
+        settled = F.col("updated_at").isNull() | (F.col("updated_at") <= read_at)
         return cls(
-            orders=read("orders", "order_id", ORDER),
+            orders=read("orders", "order_id", ORDER).where(settled),
             items=read("order_items", "item_id", ORDER_ITEM),
             customers=read("customers", "customer_id", CUSTOMER),
             read_at=read_at,
@@ -110,6 +112,7 @@ class OrdersExtract:
         """Copy what landed after the last run and yet lies behind its watermark, so that `run` passes it over.
 
         It must come before `run`, which stores the next watermark, and leaves the watermark alone.
+        A database keeps no landing times, so from one it copies everything behind the watermark.
         """
         with self.ledger.run(LATE_SOURCE, run_date) as run:
             if stored := self.watermarks.find(SOURCE):

@@ -19,7 +19,8 @@ def incremental_run(
 
     Only the day's rows are shuffled and written, where `daily_run` does so for the whole history.
     Like the extract it covers the orders of known customers. In a new lake, silver starts from
-    the rows that had landed when the last watermark was stored. Returns the daily revenue mart.
+    the rows that had landed when the last watermark was stored. A run that stopped must be repeated
+    for its own date, which is always safe. Returns the daily revenue mart.
     """
     lake, shop = Lake(spark, lake_dir), Shop.from_folder(spark, data_dir)
     extract, orders = OrdersExtract(lake), MergedOrders(lake)

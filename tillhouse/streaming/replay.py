@@ -6,7 +6,7 @@ Running a job again on the same lake resumes from its checkpoint and takes only
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,18 +37,7 @@ class Recording:
     def __init__(self, folder: Folder, rows: DataFrame, arrived_at: str, waves: int):
         self._inbox, self._staging = folder / "inbox", folder / "staging"
         self._schema = rows.schema
-        arrival = F.unix_micros(arrived_at)
-        first_wave = 0
-        if recorded := [self._inbox / name for name in self._inbox.find("*")] + self._waiting():
-            last_wave = folder.spark.read.schema(self._schema).parquet(recorded[-1].path)
-            rows = rows.where(arrival > last_wave.agg(F.max(arrival)).first()[0])
-            first_wave = int(recorded[-1].name.removeprefix("wave=")) + 1
-
-        cuts = rows.agg(F.percentile_approx(arrival, [i / waves for i in range(1, waves + 1)])).first()[0]
-        if cuts:
-            take = self._staging / f"{len(self._staging.find('*')):06}"
-            place = sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(first_wave))
-            rows.withColumn("wave", F.format_string("%06d", place)).write.partitionBy("wave").parquet(take.path)
+        self._record(rows, F.unix_micros(arrived_at), waves)
 
     def stream(self) -> DataFrame:
         """The rows of the delivered waves."""
@@ -63,6 +52,20 @@ class Recording:
         for wave in self._waiting()[:1]:
             wave.move_to(self._inbox / wave.name.removeprefix("wave="))
 
+    def _record(self, rows: DataFrame, arrival: Column, waves: int) -> None:
+        """Stage the new rows in one write, a take, which counts only once it has finished."""
+        first_wave = 0
+        if recorded := [self._inbox / name for name in self._inbox.find("*")] + self._waiting():
+            last_wave = rows.sparkSession.read.schema(self._schema).parquet(recorded[-1].path)
+            rows = rows.where(arrival > last_wave.agg(F.max(arrival)).first()[0])
+            first_wave = int(recorded[-1].name.removeprefix("wave=")) + 1
+
+        cuts = rows.agg(F.percentile_approx(arrival, [i / waves for i in range(1, waves + 1)])).first()[0]
+        if cuts:
+            take = self._staging / f"{len(self._staging.find('*')):06}"
+            wave = sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(first_wave))
+            rows.withColumn("wave", F.format_string("%06d", wave)).write.partitionBy("wave").parquet(take.path)
+
     def _waiting(self) -> list[Folder]:
         takes = (self._staging / marker.partition("/")[0] for marker in self._staging.find("*/_SUCCESS"))
         return [take / wave for take in takes for wave in take.find("wave=*")]
