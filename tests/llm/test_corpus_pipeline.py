@@ -19,7 +19,7 @@ DISTINCT_ODD_ROWS = ODD_ROWS[4:8]
 
 def kept_by(stage, spark):
     docs = documents(spark, ROWS).withColumn("tags.v1", F.create_map(F.lit("a"), F.lit(1)))
-    result = stage(spark, docs, data_folder("sf0.001"))
+    result = stage(spark, docs, data_folder("sf0.01"))
     rows = result.collect()
     assert result.dtypes == docs.dtypes and all(row[name] == "mine" for row in rows for name in CLASHING)
     return in_order((row.doc_id, row.text) for row in rows)

@@ -7,6 +7,7 @@ is fitted to these vectors by dual coordinate descent (Hsieh et al., 2008).
 
 import math
 from dataclasses import dataclass
+from itertools import takewhile
 from zlib import crc32
 
 import numpy as np
@@ -20,6 +21,7 @@ from tillhouse.session import cached
 
 MAX_TRAINING_ROWS = 10_000
 _FEATURE_BITS = 20
+_LONGEST_RUN = 16
 _MIXER = np.uint32(0x9E3779B1)
 # A margin of 1, the edge of the hinge, becomes a score of 0.95.
 _SHARPNESS = math.log(19)
@@ -64,12 +66,16 @@ def train_quality_model(
         counts = counts.where(F.col("in_good") + F.col("in_bad") >= min_texts).toArrow()
         table = examples.toArrow()
 
-    feature, in_good, in_bad = (column.to_numpy() for column in counts.columns)
-    ratios = np.zeros(2**_FEATURE_BITS, np.float32)
-    ratios[feature] = np.log((in_good + 1) / (in_good + 1).sum()) - np.log((in_bad + 1) / (in_bad + 1).sum())
     by_id = np.argsort(table["doc_id"].to_numpy())
     rows = [table["features"][row].values.to_numpy() for row in by_id]
     signs = np.where(table["good"].to_numpy()[by_id], 1.0, -1.0)
+
+    def log_share(texts_with: str, sign: int) -> np.ndarray:
+        # Both classes are smoothed by the same share, so the smaller one does not claim the rare n-grams.
+        return np.log(counts[texts_with].to_numpy() / max(np.sum(signs == sign), 1) + 2 / max(len(signs), 1))
+
+    ratios = np.zeros(2**_FEATURE_BITS, np.float32)
+    ratios[counts["feature"].to_numpy()] = log_share("in_good", 1) - log_share("in_bad", -1)
     return QualityModel(ratios, *_dual_coordinate_descent(rows, signs, ratios, cost))
 
 
@@ -86,12 +92,15 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
 def ngram_features(text: bytes) -> np.ndarray:
     """The distinct hashed 1- and 2-grams of a UTF-8 text's words, and 1- to 3-grams of their shapes.
 
-    The shape of a word also tells whether it repeats the word before, which no vocabulary could learn.
+    A shape also tells whether its word repeats the one before, and n equal words in a row are an
+    n-gram of their own, whichever word it is. No vocabulary could learn that.
     """
     words = np.fromiter(map(crc32, text.lower().split()), np.uint32)
     shapes = ~np.fromiter(map(crc32, short_shapes(text).split()), np.uint32)
-    shapes[1:] += words[1:] == words[:-1]
-    grams = []
+    repeats = words[1:] == words[:-1]
+    shapes[1:] += repeats
+    flags = repeats.tobytes()
+    grams = [np.fromiter(takewhile(lambda n: b"\1" * n in flags, range(1, _LONGEST_RUN)), np.uint32) * _MIXER]
     for tokens, longest in ((words, 2), (shapes, 3)):
         grams.append(tokens * _MIXER)
         for skip in range(1, longest):
