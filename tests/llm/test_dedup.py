@@ -91,7 +91,8 @@ def test_near_duplicates_equal_those_of_all_pairs(spread_spark, tmp_path):
 @pytest.mark.parametrize("radius, segment_bits, block_rows", [(4, 2, 8), (3, 8, 1024), (0, 4, 8)])
 def test_tiles_lose_no_link_in_dense_clusters(spark, radius, segment_bits, block_rows):
     chance, prints = random.Random(7), set()
-    for centre, members, bits in [(0, 200, range(44, 64)), *((chance.getrandbits(64), 6, range(64)) for _ in range(80))]:
+    loose_clusters = [(chance.getrandbits(64), 6, range(64)) for _ in range(80)]
+    for centre, members, bits in [(0, 200, range(44, 64)), *loose_clusters]:
         prints |= {centre ^ sum(1 << bit for bit in chance.sample(bits, chance.randint(0, 5))) for _ in range(members)}
     prints = np.array(list(prints), np.uint64).view(np.int64).tolist()
     session = spark.newSession()

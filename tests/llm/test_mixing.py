@@ -37,7 +37,8 @@ def test_every_source_comes_within_half_a_document_of_its_target(spread_spark, t
     sizes = {name: sum(len(text) // 4 for _, text, source in rows if source == name) for name in weights}
     targets = reshared(weights, {name: 2 * size for name, size in sizes.items()}, 1.5 * sum(sizes.values()))
 
-    report, taken = source_mix(spread_spark, write_tables(tmp_path, documents=documents_table(rows))).collect(), Counter()
+    report = source_mix(spread_spark, write_tables(tmp_path, documents=documents_table(rows))).collect()
+    taken = Counter()
     assert sorted(row.doc_id for row in report) == list(range(900))
     for row in report:
         _, text, source = rows[row.doc_id]

@@ -19,8 +19,8 @@ PLAIN_RULES = [
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]+", 0, 24),
 ]
-FRAGMENTS = ["token", "PassWord", "api_key", "APIKEY", "secret", "to\u212aen", "=", " = ", ":", '"', "'", " ", "\n", "😀é"]
-FRAGMENTS += ["AKIA", "akia", "MADEUP00", "0123456789ab", "abc", "x/y"]
+FRAGMENTS = ["token", "PassWord", "api_key", "APIKEY", "secret", "to\u212aen", "=", " = ", ":", '"', "'"]
+FRAGMENTS += [" ", "\n", "😀é", "AKIA", "akia", "MADEUP00", "0123456789ab", "abc", "x/y"]
 
 
 def plain_report(doc_id, text):
@@ -38,7 +38,8 @@ def plain_report(doc_id, text):
 def test_the_report_equals_a_plain_search(spread_spark, tmp_path):
     chance = random.Random(1)
     rows = [(n, "".join(chance.choices(FRAGMENTS, k=40))) for n in range(400)] + ODD_ROWS
-    rows += [(None, "token=token: abcdefgh"), (None, "token=abcdef"), (500, "😀" * 200_000 + " secret: 'abcdef' " * 20_000)]
+    rows += [(None, "token=token: abcdefgh"), (None, "token=abcdef")]
+    rows += [(500, "😀" * 200_000 + " secret: 'abcdef' " * 20_000)]
     rows += [(501, "AKIA" + "A" * 15), (502, "AKIA" + "A" * 16), (503, "f" * 23), (504, "f" * 24), (504, "f" * 24)]
     expected = in_order(plain_report(*row) for row in rows)
     assert all(sum(row[column] > 0 for row in expected) > 2 for column in (1, 2, 3))

@@ -41,7 +41,8 @@ def test_nested_rules_decide_as_if_each_were_tried(spread_spark):
     pages = [(n, f"http://{host(4).upper()}{path(4)}{chance.choice(['', '?q=/x', '#/x'])}") for n in range(500)]
     pages += [(n, f"https://{host(4)}{path(4)}") for n in range(500)] + [(7, "http://a.b/x")] * 500
     pages += [(n, "ftp://w.deep/" + "p" * n) for n in (0, 59, 60, 61, 129, 100_000)]
-    pages += [(None, url) for url in (None, "", "a.b/x", "://", "x://a.b", "x://a.b:80/x", "x://a.b./x", "?u=x://a.b/x")]
+    pages += [(None, url) for url in (None, "", "a.b/x", "://", "x://a.b", "x://a.b:80/x")]
+    pages += [(8, "x://a.b./x"), (9, "?u=x://a.b/x")]
     assert judged(spread_spark, pages, rules) == in_order(by_every_rule(*page, rules) for page in pages)
 
 

@@ -8,13 +8,14 @@ import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import count, pairwise, repeat
+from itertools import compress, count, pairwise, product, repeat
 
 import numpy as np
 
 from tillhouse.llm.optimise import adam
 from tillhouse.llm.shapes import long_shapes
 
+_IMPOSSIBLE = -1e4
 _REACH = 2
 _WINDOW = range(-_REACH, _REACH + 1)
 _RUN = re.compile(rb"(.)\1+")
@@ -38,14 +39,18 @@ class Lattice:
     """The words of some texts, laid out so that word t of all texts that are long enough lies side by side."""
 
     def __init__(self, texts: Sequence[bytes], cues: Mapping[bytes, str]):
-        numbers = defaultdict(count().__next__)
-        margin = np.full(_REACH, numbers[b"", ""])
-        rows = [margin]
+        shape_ids, cue_names = defaultdict(count(1).__next__, {b"": 0}), ["", *sorted(set(cues.values()))]
+        cue_ids = {word: cue_names.index(name) for word, name in cues.items()}
+        rows = [margin := np.zeros(_REACH, np.int64)]
         for text in texts:
-            described = zip(long_shapes(text).split(), map(cues.get, text.lower().split(), repeat("")))
-            rows += [np.fromiter(map(numbers.__getitem__, described), np.int64), margin]
+            shapes = np.fromiter(map(shape_ids.__getitem__, long_shapes(text).split()), np.int64)
+            hints = np.fromiter(map(cue_ids.get, text.lower().split(), repeat(0)), np.int64)
+            rows += [shapes * len(cue_names) + hints, margin]
         # Words of the same shape and cue are one type. `stream` holds each word's type, with margins between texts.
-        self.types, self.stream = [_attributes(*described) for described in numbers], np.concatenate(rows)
+        codes = np.concatenate(rows)
+        in_use = np.bincount(codes) > 0
+        self.types = [_attributes(*described) for described in compress(product(shape_ids, cue_names), in_use)]
+        self.stream = (np.cumsum(in_use) - 1)[codes]
         self.lengths = np.array([len(row) for row in rows[1::2]], np.int64)
         self.starts = np.cumsum(self.lengths + _REACH) - self.lengths
 
@@ -56,7 +61,7 @@ class Lattice:
         # Column c is the word at `stream[places[c]]`. A link joins the columns of one step to those of the next.
         self.places = longest_first[np.arange(len(step)) - bounds[step]] + step
         steps = list(pairwise(bounds.tolist()))
-        self.links = [(slice(first, first + end - start), slice(start, end)) for (first, _), (start, end) in pairwise(steps)]
+        self.links = [(slice(at, at + end - start), slice(start, end)) for (at, _), (start, end) in pairwise(steps)]
 
     def types_at(self, offset: int) -> np.ndarray:
         """Per column, the type of the word `offset` places on."""
@@ -78,7 +83,8 @@ class Lattice:
 class ChainModel:
     """`emissions` by window offset, attribute and label, and `transitions` by earlier and later label.
 
-    Attribute 0 stands for all that training has not seen, and weighs nothing.
+    Attribute 0 stands for all that training has not seen, and weighs nothing. A text can begin
+    only with a label that may follow label 0.
     """
 
     cues: Mapping[bytes, str]
@@ -96,6 +102,7 @@ class ChainModel:
         scores = np.zeros((len(lattice.places), len(self.transitions)), np.float32)
         for table, offset in zip(by_type, _WINDOW):
             scores += table.take(lattice.types_at(offset), axis=0)
+        scores[: np.count_nonzero(lattice.lengths), self.transitions[0] == _IMPOSSIBLE] = _IMPOSSIBLE
         return np.ascontiguousarray(scores.T)
 
     def decode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
@@ -115,33 +122,39 @@ class ChainModel:
 def fit_chain(
     texts: Sequence[bytes],
     labels: Sequence[np.ndarray],
-    n_labels: int,
+    may_follow: np.ndarray,
     cues: Mapping[bytes, str],
-    penalty: float = 0.3,
-    steps: int = 80,
+    penalty: float = 0.1,
+    steps: int = 60,
 ) -> ChainModel:
-    """Maximise the likelihood of each text's `labels`, less `penalty` times half the squared weights."""
+    """Maximise the likelihood of each text's `labels`, less `penalty` times half the squared weights.
+
+    `may_follow` tells, by earlier and later label, which transitions are possible at all.
+    """
     lattice = Lattice(texts, cues)
     attributes = dict(zip(sorted({name for names in lattice.types for name in names}), count(1)))
-    emissions = np.zeros((len(_WINDOW), len(attributes) + 1, n_labels), np.float32)
-    model = ChainModel(cues, attributes, emissions, np.zeros((n_labels, n_labels), np.float32))
+    emissions = np.zeros((len(_WINDOW), len(attributes) + 1, len(may_follow)), np.float32)
+    model = ChainModel(cues, attributes, emissions, np.where(may_follow, 0, _IMPOSSIBLE).astype(np.float32))
 
-    truth = np.eye(n_labels)[:, lattice.by_column(labels)]
+    truth = np.eye(len(may_follow))[:, lattice.by_column(labels)]
     true_pairs = sum(truth[:, earlier] @ truth[:, later].T for earlier, later in lattice.links)
     has_attribute = np.zeros((len(attributes) + 1, len(lattice.types)))
     has_attribute[model.attribute_ids(lattice).T, np.arange(len(lattice.types))] = 1
     windows = [lattice.types_at(offset) for offset in _WINDOW]
+    # Of its neighbours a word sees only the coarse views; by the fine ones a small table would be learned by heart.
+    coarse = np.array([False, *(name.startswith(("runs=", "cue=")) for name in attributes)])
+    visible = np.array([coarse | (offset == 0) for offset in _WINDOW])[:, :, None]
 
     def gradients() -> list[np.ndarray]:
         expected, expected_pairs = _marginals(lattice, model.label_scores(lattice), model.transitions)
         excess = expected - truth
         by_type = np.array([[np.bincount(types, row, len(lattice.types)) for row in excess] for types in windows])
         return [
-            has_attribute @ by_type.transpose(0, 2, 1) + penalty * model.emissions,
-            expected_pairs - true_pairs + penalty * model.transitions,
+            visible * (has_attribute @ by_type.transpose(0, 2, 1) + penalty * model.emissions),
+            may_follow * (expected_pairs - true_pairs + penalty * model.transitions),
         ]
 
-    adam([model.emissions, model.transitions], gradients, steps, rate=0.2)
+    adam([model.emissions, model.transitions], gradients, steps, rate=0.5)
     return model
 
 

@@ -6,7 +6,7 @@ trial against brute force finds the fewest that reach the recall asked for.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -111,8 +111,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int, tile_row
     visits = routed.select("vec_id", "embedding", F.explode("visits").alias("partition"))
     visitors = dict(visits.groupBy("partition").count().collect())
 
-    def blocks(counts: list[int]) -> Column:
-        return F.get(F.lit([max(1, math.ceil(count / tile_rows)) for count in counts]), "partition")
+    def blocks(rows: Iterable[int]) -> Column:
+        return F.get(F.lit([max(1, math.ceil(count / tile_rows)) for count in rows]), "partition")
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         side = side.withColumn(own, F.pmod(F.hash("vec_id"), counts[own]))
@@ -121,7 +121,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int, tile_row
     def rank_tile(asking: pa.Table, stored: pa.Table) -> pa.Table:
         return _nearest(asking, stored, k, length)
 
-    counts = {"query_block": blocks([visitors.get(n, 0) for n in range(len(sizes))]), "row_block": blocks(sizes.tolist())}
+    counts = {"query_block": blocks(visitors.get(n, 0) for n in range(len(sizes))), "row_block": blocks(sizes)}
     asking = tiled(visits, "query_block", "row_block").groupBy("partition", *counts)
     stored = tiled(index.rows, "row_block", "query_block").groupBy("partition", *counts)
     found = _best(asking.cogroup(stored).applyInArrow(rank_tile, _HITS), k)

@@ -28,7 +28,9 @@ CUE_WORDS = {
     "birth": "born birth birthday dob",
     "identity": "ssn security",
 }
-_CUES = {(word + end).encode(): cue for cue, words in CUE_WORDS.items() for word in words.split() for end in ("", *".,:")}
+_CUES = {
+    (word + end).encode(): cue for cue, words in CUE_WORDS.items() for word in words.split() for end in ("", *".,:")
+}
 
 Span = tuple[str, int, int]
 
@@ -81,12 +83,16 @@ FORMATS = (
     Format("card", "0123456789", r"[0-9](?:[\x20-]?[0-9])++", _is_card),
     Format("phone", "+", r"\+[0-9][\x20().0-9-]+[0-9]", lambda text: 9 <= len(_digits(text)) <= 15),
 )
-_CHECKS = {one.kind: one.check for one in FORMATS}
+# What a tagged span must pass. An address has a house number, and a name has no digit.
+_CHECKS = {one.kind: one.check for one in FORMATS} | {
+    "address": re.compile(r"(?<![0-9])[0-9]{1,6}(?![0-9])").search,
+    "name": re.compile("[^0-9]+").fullmatch,
+}
 
 
 @dataclass(frozen=True)
 class Tagger:
-    """A chain model whose label 0 means no personal data, 2k + 1 the first word of `kinds[k]` and 2k + 2 a later one."""
+    """A chain model whose label 0 means nothing personal, 2k + 1 the first word of `kinds[k]`, 2k + 2 a later one."""
 
     kinds: Sequence[str]
     chain: ChainModel
@@ -137,7 +143,8 @@ def train_tagger(examples: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Tagg
     distinct = examples.select(whole_text().alias("text"), "spans").distinct()
     rows = distinct.orderBy(F.xxhash64("text"), "text", "spans").limit(max_rows).collect()
     marked = [(text, [span for span in spans or [] if span and None not in tuple(span)]) for text, spans in rows]
-    kinds = [*_CHECKS, *sorted({span.kind for _, spans in marked for span in spans} - set(_CHECKS))]
+    taught = sorted({span.kind for _, spans in marked for span in spans})
+    kinds = list(dict.fromkeys([*(one.kind for one in FORMATS), *taught]))
 
     def word_labels(text: str, spans: Iterable[Span]) -> np.ndarray:
         words = [word.span() for word in _WORD.finditer(text)]
@@ -149,7 +156,9 @@ def train_tagger(examples: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Tagg
         return labels
 
     texts, labels = [text.encode() for text, _ in marked], [word_labels(*row) for row in marked]
-    return Tagger(kinds, fit_chain(texts, labels, 2 * len(kinds) + 1, _CUES))
+    earlier, later = np.indices([2 * len(kinds) + 1] * 2)
+    may_follow = (later == 0) | (later % 2 == 1) | (later == earlier) | (later == earlier + 1)
+    return Tagger(kinds, fit_chain(texts, labels, may_follow, _CUES))
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -165,7 +174,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 
 def masked_text(tagger: Tagger, column: str = "text") -> Column:
-    """The text with each span replaced by its kind, as in `[EMAIL]`. Overlapping spans get one mask; null stays null."""
+    """The text with each span replaced by its kind, as in `[EMAIL]`. Overlaps get one mask; null stays null."""
 
     def mask(batch: Iterator[bytes]) -> Iterator[str]:
         texts = list(batch)

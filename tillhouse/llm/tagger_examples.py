@@ -12,34 +12,37 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.llm.personal_data import SPANS
 from tillhouse.operators.frames import literal_rows
 
-# In these frames # is a digit, ~ a word in small letters, ^ a word with a capital, {a|b} a choice and <kind ...> a span.
+# In these frames # is a digit, ~ a word in small letters, ^ a word with a capital, ? any punctuation mark,
+# {a|b} a choice and «kind ...» a span.
 _PERSONAL = (
-    "{|write to |email: |contact }<email {~|~.~|~.##|~_~|~##|^.^}@{~|~#|~.~|~#.~|~-~}.{com|org|net|de|co.uk}>",
-    "{|host |from }<ip {#|##|###}.{#|##|###}.{#|##|###}.{#|##|###}>",
-    "{|card |paid with }<card {#### #### #### ####|####-####-####-####|################|#### ###### #####}>",
-    "{|call |phone: }<phone {+# (###) ###-####|+## ## #### ####|+###########|+#-###-###-####}>",
-    "{|call |call me at |Tel. |Phone: }<phone {(###) ###-####|###-###-####|###.###.####}>",
-    "{call|Tel.|Phone:|mobile|Fax:|phone is|telephone} <phone {##########|#### #######|### ### ####|## ## ## ## ##}>",
-    "{Mr.|Mrs.|Ms|Mx.|Dr.|Prof.|Herr|Frau|Madame|Monsieur|Señora} <name {^|^ ^|^ ^-^}>",
-    "{my name is|Name:|named|Dear|Sincerely,|Regards,|signed by|contact} <name ^ ^>",
-    "{|lives at |Address: |ship to }<address {#|##|###|####} {^|^ ^} {Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Way}>",
-    "{|SSN |SSN: |social security number }<national_id ###-##-####>",
-    "{born|born on|DOB:|date of birth:|birthday is} <birth_date {####-##-##|##/##/####|##.##.####|#/#/####}>",
+    "{|write to |email: |contact }«email {~|~.~|~.##|~_~|~##|^.^}@{~|~#|~.~|~#.~|~-~}.{com|org|net|de|co.uk}»",
+    "{|host |from }«ip {#|##|###}.{#|##|###}.{#|##|###}.{#|##|###}»",
+    "{|card |paid with }«card {#### #### #### ####|####-####-####-####|################|#### ###### #####}»",
+    "{|call |phone: }«phone {+# (###) ###-####|+## ## #### ####|+###########|+#-###-###-####}»",
+    "{|call |call me at |Tel. |Phone: }«phone {(###) ###-####|###-###-####|###.###.####}»",
+    "{call|Tel.|Phone:|mobile|Fax:|phone is|telephone} «phone {##########|#### #######|### ### ####|## ## ## ## ##}»",
+    "{Mr.|Mrs.|Ms|Mx.|Dr.|Prof.|Herr|Frau|Madame|Monsieur|Señora} «name {^|^ ^|^ ^-^}»",
+    "{my name is|Name:|named|Dear|Sincerely,|Regards,|signed by|contact} «name ^ ^»",
+    "{|lives at |Address: |ship to }«address {#|##|###|####} {^|^ ^} {Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Way}»",
+    "{|SSN |SSN: |social security number }«national_id ###-##-####»",
+    "{born|born on|DOB:|date of birth:|birthday is} «birth_date {####-##-##|##/##/####|##.##.####|#/#/####}»",
 )
 _HARMLESS = (
     "{version|Version|release|v.|page|chapter|~|^} {#|#.#|#.#.#|#.##.#|##|###}",
-    "{on|since|until|~} {####-##-##|##/##/####|##.##.####|####|##:##|####-####|## ^ ####}",
-    "{order|ISBN|ref|no.|~} {######|##########|###-#-##-######-#|##-####|~-####}",
+    "{~|^|#.#} {on|on|is|since|Date:|~} {####-##-##|##/##/####|##.##.####|#/#/####}",
+    "{order|ISBN|in|no.|~} {####|##:##|####-####|## ^ ####|######|##########|###-#-##-######-#|##-####|~-####}",
     "{$##.##|##%|#,###|#,###,###.##|### ~|## ^ ^|# ^|(####)|# # # #|## ## ##|### ### ###}",
     "{the ^ ^|^ ^ ^ ^ ^|ABC ^ ^ ^|^ of ^|ABC DEF GH IJKL|AB CD-EF #.#|^ ^, ^ #.#}",
     "{dear|name|call|contact|phone|st|way|drive|road|born|security|signed|dr|St.|Dear|St} ~",
-    "{~. St ~|^ St St St|the ^ Way|^ ^ Road|ST ST|~ st. ^}",
+    "{~. St ~|^ St St St|~ st st st st st st|the ^ Way|^ ^ Road|ST ST|~ st. ^}",
     '{~ = "#~##~#~###~"|~: ~_~|ABCD#EF##GHI#JKL|https://~.~.org/~/###|www.~.com|@~|~.~|~(~, #)}',
-    "{~*** ~&&& ^%%% ~$$$|ABC!! DE!! FGH,!!|~ - ~ / ^|^ * ^ * ^}",
+    "{~*** ~&&& ^%%% ~$$$|ABC!! DE!! FGH,!!|~??? ^?? ~?}",
+    "{^|^.|^,} " * 11 + "^",
+    "^ " * 11 + "^",
 )
 
 
-def starter_examples(spark: SparkSession, rows: int = 1500, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, rows: int = 2000, seed: int = 0) -> DataFrame:
     """`rows` labelled sentences (text, spans), the same for the same `seed`."""
     chance = random.Random(seed)
     return literal_rows(spark, f"text string, spans {SPANS}", (_sentence(chance) for _ in range(rows)))
@@ -47,17 +50,19 @@ def starter_examples(spark: SparkSession, rows: int = 1500, seed: int = 0) -> Da
 
 def _sentence(chance: random.Random) -> dict:
     def prose() -> list[str]:
-        return chance.choices(["~", "~,", "~. ^", "^", "^."], [12, 1, 2, 1, 0.5], k=chance.randint(0, 4))
+        weights = {"~": 8, "~,": 1, "~. ^": 2, "^": 2, "^. ^": 2, "?": 2, "^?": 1}
+        return chance.choices(list(weights), list(weights.values()), k=chance.randint(0, 4))
 
     def filled(mark: re.Match) -> str:
-        word = "".join(chance.choices(string.ascii_lowercase, k=chance.choice([1, 2, 2, 3, 3, 4, 5, 6, 7, 8, 9, 11, 14])))
-        return {"#": chance.choice(string.digits), "~": word, "^": chance.choice(string.ascii_uppercase) + word}[mark[0]]
+        word = "".join(chance.choices(string.ascii_lowercase, k=min(chance.randint(1, 14), chance.randint(1, 14))))
+        first = chance.choice({"#": string.digits, "?": string.punctuation}.get(mark[0], string.ascii_uppercase))
+        return {"~": word, "^": first + word}.get(mark[0], first)
 
-    first, second = (chance.choice(frames) + "{||||.|,}" for frames in chance.sample([_PERSONAL, _HARMLESS], 2))
-    frame = " ".join([*prose(), first, "~", *prose(), second, *prose()])
+    one, other = (chance.choice(frames) + "{||||.|,}" for frames in chance.sample([_PERSONAL, _HARMLESS], 2))
+    frame = " ".join([*prose(), one, "~", *prose(), other, *chance.choice([[], ["~", *prose()], ["?", *prose()]])])
     frame = re.sub(r"\{(.*?)\}", lambda options: chance.choice(options[1].split("|")), frame)
     text, spans = "", []
-    for plain, kind, value in re.findall(r"([^<]*)(?:<(\w+) (.*?)>)?", re.sub("[#~^]", filled, frame)):
+    for plain, kind, value in re.findall(r"([^«]*)(?:«(\w+) (.*?)»)?", re.sub("[#~^?]", filled, frame)):
         text += plain + value
         if kind:
             spans.append({"kind": kind, "start": len(text) - len(value), "end": len(text)})
