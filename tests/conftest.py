@@ -3,7 +3,6 @@ import os
 import pytest
 from helpers import data_folder, write_shop
 
-from tillhouse.operators.joins import SIEVE_FROM_BYTES
 from tillhouse.session import CHECKPOINT_DIR, build_session
 from tillhouse.sources.lake import Lake
 
@@ -32,7 +31,6 @@ def spread_spark(spark):
     session.conf.set("spark.sql.shuffle.partitions", "5")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(SIEVE_FROM_BYTES, "0")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     return session
 

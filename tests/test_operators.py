@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.cooccurrence import frequent_sets, shared_groups, top_partners
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.graph import connected_components, page_rank
-from tillhouse.operators.joins import lookup, matching, sieve
+from tillhouse.operators.joins import lookup, matching
 from tillhouse.operators.ordered import as_of_join, numbered, with_count_above, with_preceding
 from tillhouse.operators.picks import first_per_key
 
@@ -105,14 +105,7 @@ def test_lookup_lets_spark_split_a_hot_key(spread_spark):
     assert sorted(split.collect()) == sorted(plain.collect())
 
 
-def test_a_sieve_keeps_every_match_and_few_other_rows(spread_spark):
-    rows = spread_spark.range(400_000)
-    wanted = spread_spark.range(0, 400_000, 4).selectExpr("CAST(id AS int) AS id")
-    matches, strangers = sieve(rows, wanted).selectExpr("count_if(id % 4 = 0)", "count_if(id % 4 != 0)").first()
-    assert matches == 100_000 and strangers < 300
-
-
-def test_matching_is_exact_with_and_without_the_sieve(spark, spread_spark):
+def test_matching_is_exact_with_and_without_a_broadcast(spark, spread_spark):
     stored = [(key, part) for key in ("a", "b", None) for part in (1, 2, None)] * 2
     wanted = [("a", 1), ("a", 1), (None, 2), ("b", None), (None, None), ("c", 1)]
     for session in (spark, spread_spark):

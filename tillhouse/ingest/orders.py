@@ -10,7 +10,7 @@ from tillhouse.clock import AS_OF, from_micros, scheduled_time, wall_clock
 from tillhouse.monitoring.ledger import Run, RunLedger
 from tillhouse.monitoring.watermarks import Watermarks
 from tillhouse.operators.frames import as_struct
-from tillhouse.operators.joins import lookup, matching, sieve
+from tillhouse.operators.joins import lookup, matching
 from tillhouse.quality import contracts
 from tillhouse.quality.log import QualityLog
 from tillhouse.session import concurrently
@@ -130,8 +130,7 @@ class OrdersExtract:
         Counts and validation read what was written, so they hold even if the shop changes meanwhile.
         """
         changed = shop.orders.where(wanted)
-        customers = sieve(shop.customers, changed.select("customer_id"))
-        customers = customers.selectExpr("customer_id", "email AS customer_email", "segment AS customer_segment")
+        customers = shop.customers.selectExpr("customer_id", "email AS customer_email", "segment AS customer_segment")
         orders = lookup(changed, customers, "customer_id").select(*BRONZE_COLUMNS["orders"])
         orders = self.bronze.write("orders", orders, run.run_date, load)
         count, newest = orders.agg(F.count("*"), F.unix_micros(F.max("updated_at"))).first()

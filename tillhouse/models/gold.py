@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.decimals import MONEY, money_sum, or_zero, percent, ratio
 from tillhouse.functions.times import utc_date
-from tillhouse.operators.joins import lookup, sieve
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import with_count_above
 from tillhouse.session import checkpoint
 from tillhouse.sources.schemas import STOCK_COUNT
@@ -35,12 +35,11 @@ FUNNEL_COUNTS = {
 def sales(items: DataFrame, orders: DataFrame, since: date | None = None) -> DataFrame:
     """The items of orders that were not cancelled, with customer_id, order_date and ordered_at.
 
-    With `since`, only orders from that date on count, and older items are dropped before the join.
+    With `since`, only orders from that date on count.
     """
     live = orders.where(~F.col("is_cancelled")).withColumnRenamed("created_at", "ordered_at")
     if since:
         live = live.where(F.col("order_date") >= since)
-        items = sieve(items, live.select("order_id"))
     return lookup(items, live.select("order_id", "customer_id", "order_date", "ordered_at"), "order_id")
 
 

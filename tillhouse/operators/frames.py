@@ -20,11 +20,6 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     return rows.selectExpr(*casts)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark expects `rows` to have, without reading them; for a scan, that of its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def literal_rows(spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping]) -> DataFrame:
     """A handful of rows, such as declarations or a run's report, built without Python workers."""
     records = F.from_json(F.lit(json.dumps(list(rows), default=str)), ArrayType(as_struct(schema)))

@@ -2,16 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import conform, estimated_bytes
-
-# The session setting that says from which size a table is worth sieving, and its default.
-SIEVE_FROM_BYTES, _SIEVE_DEFAULT = "spark.tillhouse.sieveFromBytes", 256 * 2**20
-# The 64-bit words of a sieve. They bound its broadcast, however many keys it holds.
-_SIEVE_WORDS = 2**22
-
 
 def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `facts`, however skewed, to a `table` that has few rows per key.
@@ -28,33 +21,14 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.drop("_route")
 
 
-def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop, while scanning, most `rows` that equal no row of `wanted` in its columns. No match is ever dropped.
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `rows` that equal some row of `wanted` in all of its columns, null matching null.
 
-    Spark learns that a day's or a batch's keys are few only after it has shuffled the whole table
-    that they are joined to. Put before such a join, this Bloom filter leaves little to shuffle. It
-    lets about 1 stranger in 100 pass at ten million keys, and gradually more beyond that.
+    Where `wanted` is stored or cached, Spark knows its size, and a small one filters `rows` without a shuffle.
     """
-    if estimated_bytes(rows) < int(rows.sparkSession.conf.get(SIEVE_FROM_BYTES, str(_SIEVE_DEFAULT))):
-        return rows
-    digest = F.xxhash64(*wanted.columns)
-
-    def bit(offset: int) -> Column:
-        place = F.pmod(F.shiftright(digest, offset), F.lit(64)).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-
-    word, bits = F.pmod(digest, F.lit(_SIEVE_WORDS)), bit(32).bitwiseOR(bit(40))
-    keys = conform(wanted, rows.select(*wanted.columns).schema)
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), may_match, "left_semi")
-
-
-def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The `rows` that equal some row of `wanted` in all of its columns, null matching null."""
     distinct = wanted.distinct().toDF(*(f"_wanted_{name}" for name in wanted.columns))
     equal = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in wanted.columns]
-    return sieve(rows, wanted).join(distinct, equal, "left_semi")
+    return rows.join(distinct, equal, "left_semi")
 
 
 def side_by_side(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import from_text
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup, sieve
+from tillhouse.operators.joins import lookup
 from tillhouse.quality.log import QualityLog
 from tillhouse.session import cached
 from tillhouse.sources.schemas import ORDER_STATUSES
@@ -87,7 +87,7 @@ class Contract:
             key = [*batch, name]
             repeated = rows.groupBy(*key).count().where("count > 1").drop("count")
             violation = _violation(name, "unique", F.col(name)).alias("violation")
-            parts.append(lookup(sieve(rows, repeated), repeated, key, "left_semi").select(*named, violation))
+            parts.append(lookup(rows, repeated, key, "left_semi").select(*named, violation))
         for name in (field.name for field in self.fields if field.name not in found):
             violation = _violation(name, "column_present", F.lit(name)).alias("violation")
             parts.append(rows.sparkSession.range(1).select(violation))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_date, utc_midnight
 from tillhouse.operators.frames import no_rows
-from tillhouse.operators.joins import sieve
 from tillhouse.operators.picks import first_per_key
 from tillhouse.session import checkpoint, concurrently
 from tillhouse.sources.files import Folder
@@ -78,7 +77,7 @@ class EventCounter(StreamJob):
             return
         seen = SeenEvents(self.folder / "seen")
         counted = self.counted_once(batch)
-        known = sieve(seen.before(number, weeks), counted.select("event_id"))
+        known = seen.before(number, weeks)
         events = checkpoint(first_per_key(counted, ["event_id"], ["received_at"]).join(known, "event_id", "left_anti"))
         delivery = Delivery(number, batch, events, first_day, last_day)
         concurrently(self.spark, lambda: seen.add(number, events), lambda: self.count(delivery))
