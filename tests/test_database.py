@@ -1,7 +1,6 @@
 """Reading the shop database in key ranges. Spark stands in for the database, whose address is made up."""
 
 import random
-from functools import reduce
 from uuid import UUID
 
 import pytest
@@ -25,13 +24,19 @@ def test_every_key_lies_in_exactly_one_range_of_about_even_size(spark, count):
     assert [sum(sizes) for sizes in zip(*met)] == pytest.approx([len(keys) / count] * count, rel=0.25)
 
 
-def test_the_extract_takes_the_same_rows_from_the_database_as_from_files(spark, small_shop, monkeypatch):
+def test_the_database_sends_only_the_rows_that_the_extract_takes_from_files(spark, small_shop, monkeypatch):
+    sent = {}
+
     def jdbc(_reader, _url, table, predicates, properties):
         assert properties == {"user": "reader"}
         rows = read_raw(spark, small_shop, table.replace("source_data.", "raw_")).drop("ingested_at")
-        return reduce(lambda upper, lower: upper.union(lower), map(rows.where, predicates))
+        conditions = " OR ".join(f"({predicate})" for predicate in predicates)
+        sent[table] = rows.where(conditions.replace("source_data.orders", "orders_in_database"))
+        return sent[table]
 
+    read_raw(spark, small_shop, "raw_orders").createOrReplaceTempView("orders_in_database")
     monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
     shops = (Shop.from_database(spark, "jdbc:example://shop", user="reader"), Shop.from_folder(spark, small_shop))
     from_database, from_files = (OrdersExtract(Lake(spark)).run(shop, AS_OF) for shop in shops)
     assert from_database == from_files and from_files.orders and from_files.items
+    assert sent["source_data.order_items"].count() == from_files.items

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -194,15 +195,27 @@ def test_propensity_copes_with_a_past_without_purchases(spark, shop):
 
 
 def purchases_around_the_cut_off(data):
-    before, after = defaultdict(set), defaultdict(set)
+    before, after, baskets = defaultdict(set), defaultdict(set), defaultdict(set)
     for sale in stated_rows("sold_items", data):
         if sale["customer_id"] and sale["product_id"] and sale["order_date"]:
             (before if sale["order_date"] < day("2025-05-19") else after)[sale["customer_id"]].add(sale["product_id"])
-    return before, after
+            if sale["order_date"] < day("2025-05-19"):
+                baskets[sale["order_id"]].add(sale["product_id"])
+    return before, after, baskets.values()
 
 
-def test_every_customer_gets_ten_new_products_or_all_that_are_left(spark, data):
-    before, after = purchases_around_the_cut_off(data)
+def confidences(baskets):
+    orders = Counter(product for basket in baskets for product in basket)
+    partners = defaultdict(dict)
+    for (product, partner), shared in Counter(pair for basket in baskets for pair in permutations(basket, 2)).items():
+        if shared >= 2:
+            partners[product][partner] = shared / orders[product]
+    return partners
+
+
+def test_every_customer_gets_the_ten_best_of_all_new_products_or_all_that_are_left(spark, data):
+    before, after, baskets = purchases_around_the_cut_off(data)
+    partners = confidences(baskets)
     buyers = Counter(product for products in before.values() for product in products)
     offers = defaultdict(list)
     for row in sorted(rows_of(product_recommendations(spark, data)), key=lambda row: row["row_no"]):
@@ -213,7 +226,8 @@ def test_every_customer_gets_ten_new_products_or_all_that_are_left(spark, data):
     for customer, owned in before.items():
         candidates = [product for product in best_sellers if product not in owned]
         offered, scores = ([row[name] for row in offers[customer]] for name in ("product_id", "score"))
-        assert len(set(offered) & set(candidates)) == len(offered) == min(10, len(candidates))
+        best = dict(sorted((pair for product in owned for pair in partners[product].items()), key=lambda pair: pair[1]))
+        assert offered == sorted(candidates, key=lambda product: -best.get(product, 0))[:10]
         assert scores == sorted(scores, reverse=True)
         hits += len(after[customer] & set(offered))
         best_seller_hits += len(after[customer] & set(candidates[:10]))

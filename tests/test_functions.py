@@ -48,7 +48,10 @@ def test_dates_are_utc_in_any_session_zone(spread_spark):
 def test_an_instant_needs_a_zone_and_a_real_date(spark):
     expected = {
         "2025-06-17T10:00:00.25-0130": at("2025-06-17T11:30:00.25"),
+        "2025-06-17T10:00Z": at("2025-06-17T10:00"),
+        "2025-06-17T10:00+02:00": at("2025-06-17T08:00"),
         "2025-06-17T10:00:00": None,
+        "2025-06-17T10:00:61Z": None,
         "2025-02-30T10:00:00Z": None,
         "2025-06-17T10:00:00Z\n": None,
         "now": None,

@@ -11,7 +11,7 @@ from tillhouse.ingest.orders import OrdersExtract, Shop, extract_orders
 from tillhouse.ingest.pickups import extract_events, extract_inventory, pick_up_events, pick_up_inventory
 from tillhouse.ingest.products import extract_products
 from tillhouse.ingest.recovery import extract_late_orders
-from tillhouse.ingest.retention import bronze_retention, expire
+from tillhouse.ingest.retention import bronze_retention, expire_days
 from tillhouse.monitoring.ledger import RunLedger
 from tillhouse.quality.log import QualityLog
 from tillhouse.sources.bronze import Bronze
@@ -50,13 +50,28 @@ def test_a_second_orders_run_adds_only_what_is_new(spark, shop, lake):
     assert not files(lake, "bronze/order_items/**/*.parquet")
 
 
-def test_the_watermark_waits_for_the_items(spark, shop, lake):
+def test_only_copies_within_one_load_break_uniqueness(spark, shop, lake):
+    orders = [order("edited", "2025-06-15"), order("edited", "2025-06-16"), *[order("copied", "2025-06-16")] * 2]
+    extract_orders(spark, shop(raw_orders=orders, raw_customers=CUSTOMERS), lake_dir=lake.root.path)
+    assert [(row.check_name, row.details) for row in QualityLog(lake).read().collect()] == [("unique", "copied")] * 2
+
+
+def test_a_back_dated_extract_has_its_late_rows_swept(spark, shop, lake):
+    orders = [order("taken", "2025-06-10")]
+    first = shop(raw_orders=orders, raw_customers=CUSTOMERS)
+    extract_orders(spark, first, run_date=day("2025-06-11"), lake_dir=lake.root.path)
+    orders.append(order("late", "2025-06-09") | {"ingested_at": "2025-06-12"})
+    swept = extract_late_orders(spark, shop(raw_orders=orders, raw_customers=CUSTOMERS), lake_dir=lake.root.path)
+    assert [row.order_id for row in swept.collect()] == ["late"]
+
+
+def test_the_watermark_waits_for_the_items_and_a_retry_on_the_next_day_doubles_nothing(spark, shop, lake):
     data = shop(raw_orders=[order("a", "2025-06-16")], raw_customers=CUSTOMERS, raw_order_items=[{"order_id": "a"}])
     source = Shop.from_folder(spark, data)
     failing = Shop(source.orders, source.items.withColumn("item_id", F.raise_error("disk gone")), source.customers)
     extract = OrdersExtract(lake)
     with pytest.raises(Exception, match="disk gone"):
-        extract.run(failing, AS_OF)
+        extract.run(failing, day("2025-06-17"))
     assert extract.watermarks.read().isEmpty()
     extract.run(source, AS_OF)
     assert (extract.stored("orders").count(), extract.stored("order_items").count()) == (1, 1)
@@ -124,7 +139,15 @@ def test_event_files_load_once_with_all_properties(spark, shop, lake):
     assert spark.read.parquet(Bronze(lake).folder("events").path).first().props.browser == "Lumo"
 
 
-def test_a_stop_before_archiving_doubles_no_event(lake, monkeypatch):
+def test_a_known_file_name_with_new_content_is_loaded_and_known_content_is_not_staged(spark, shop, lake):
+    for event_id, expected in (("e", ["e"]), ("f", ["e", "f"]), ("f", ["e", "f"])):
+        lines = [{"line_id": 1, "file_name": "a.json", "line": GOOD_EVENT.replace('"e"', f'"{event_id}"')}]
+        loaded = extract_events(spark, shop(event_lines=lines), lake_dir=lake.root.path)
+        assert sorted(row.event_id for row in loaded.collect()) == expected
+    assert len(files(lake, "landing/events/**/*.txt")) == 2
+
+
+def test_a_stop_before_archiving_doubles_no_event_even_if_retried_the_next_day(spark, lake, monkeypatch):
     landing = Landing(lake, "events")
     landing.folder.put_text("a.json", GOOD_EVENT)
 
@@ -133,10 +156,12 @@ def test_a_stop_before_archiving_doubles_no_event(lake, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Landing, "archive", stop)
-        pick_up_events(lake, AS_OF)
+        pick_up_events(lake, day("2025-06-17"))
     assert not landing.processed.exists()
     landing.folder.put_text("b.json", GOOD_EVENT.replace('"e"', '"f"'))
-    assert sorted(row.event_id for row in pick_up_events(lake, AS_OF).collect()) == ["e", "f"]
+    pick_up_events(lake, AS_OF)
+    stored = spark.read.parquet(Bronze(lake).folder("events").path)
+    assert keyed(stored, "event_id", "_run_date") == {"e": "2025-06-17", "f": "2025-06-18"}
 
 
 def fill_three_days(lake):
@@ -146,15 +171,15 @@ def fill_three_days(lake):
 def test_retention_removes_old_days_and_rewrites_none(spark):
     lake = Lake(spark)
     fill_three_days(lake)
-    kept = {path: path.stat().st_mtime_ns for path in files(lake, "bronze/orders/*/*/day=2?/*.parquet")}
-    assert [folder.name for folder in expire(lake, AS_OF)] == ["day=19"]
-    assert expire(lake, AS_OF) == []
+    kept = {path: path.stat().st_mtime_ns for path in files(lake, "bronze/orders/*/*/day=2?/*/*.parquet")}
+    assert len(kept) == 2 and expire_days(lake, AS_OF) == expire_days(lake, AS_OF) == []
     assert {path: path.stat().st_mtime_ns for path in files(lake, "bronze/**/*.parquet")} == kept
 
 
-def test_retention_only_reports_in_a_lake_that_it_did_not_create(spark, shop, lake):
+def test_a_named_lake_expires_days_on_request_and_keeps_their_files(spark, shop, lake):
     fill_three_days(lake)
-    assert [folder.name for folder in expire(lake, AS_OF)] == ["day=19"]
-    report = bronze_retention(spark, shop(), lake_dir=lake.root.path).where("expired")
-    assert keyed(report, "partition_path", "rows_after") == {"bronze/orders/year=2025/month=03/day=19": 1}
-    assert len(Bronze(lake).days("orders")) == 3
+    for expire, left in ((False, 1), (True, 0)):
+        report = bronze_retention(spark, shop(), lake_dir=lake.root.path, expire=expire).where("expired")
+        assert keyed(report, "partition_path", "rows_after") == {"bronze/orders/year=2025/month=03/day=19": left}
+    assert [folder.name for folder in expire_days(lake, AS_OF)] == ["day=19"]
+    assert len(Bronze(lake).days("orders")) == 2 and len(files(lake, "bronze/orders/*/*/day=*")) == 3

@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 from helpers import day, keyed, rows_of
+from shop_rows import item, order
 
 from tillhouse.models import builds
 from tillhouse.models.catalog import product_catalog_load
-from tillhouse.models.incremental import MergedDailyRevenue, MergedOrders
+from tillhouse.models.incremental import MergedDailyRevenue
+from tillhouse.models.merged import MergedSilver
 from tillhouse.models.stock_history import HISTORY_TABLE, inventory_health_backfill
 from tillhouse.serving.inventory import inventory_health_list
 from tillhouse.serving.products import top_products_list
@@ -16,16 +18,6 @@ from tillhouse.serving.revenue import category_last_days, revenue_last_days, rev
 from tillhouse.sources.raw import read_raw
 
 
-def order(order_id, total, created="2025-06-01", updated="2025-06-01", landed="2025-06-01", status="delivered"):
-    times = {"created_at": created, "updated_at": updated, "ingested_at": landed}
-    return {"order_id": order_id, "customer_id": "c", "status": status, "total_amount": total, **times}
-
-
-def item(item_id, order_id, product_id, quantity, price):
-    sale = {"product_id": product_id, "quantity": quantity, "unit_price": price, "line_total": quantity * price}
-    return {"item_id": item_id, "order_id": order_id, "ingested_at": "2025-06-01", **sale}
-
-
 def test_the_newest_order_version_decides_without_fallback(spark, shop):
     orders = [
         order("spoilt", 10),
@@ -113,7 +105,7 @@ def test_the_leaders_are_the_same_with_and_without_a_stored_mart(spark, small_sh
 
 def test_merging_the_same_orders_again_writes_nothing(spark, small_shop, lake):
     landed = read_raw(spark, small_shop, "raw_orders")
-    orders = MergedOrders(lake)
+    orders = MergedSilver(lake, "stg_orders")
     revenue = MergedDailyRevenue(lake, orders)
     orders.merge(landed)
     repeated = orders.merge(landed)

@@ -7,21 +7,27 @@ from helpers import day, keyed, rows_of
 
 from tillhouse.__main__ import main
 from tillhouse.clock import AS_OF
-from tillhouse.jobs import all_jobs
+from tillhouse.jobs import all_commands
+from tillhouse.models.warehouse import SilverBlocked, Warehouse
 from tillhouse.monitoring.ledger import RunLedger
+from tillhouse.monitoring.reports import run_alerts
 from tillhouse.plans import steps
 from tillhouse.plans.daily import DailyRun, StageFailed, daily_run
 from tillhouse.plans.incremental import incremental_run
 from tillhouse.plans.refresh import full_refresh_run
 from tillhouse.quality.log import QualityLog
 from tillhouse.quality.suites import Gate
+from tillhouse.serving.revenue import revenue_trend
 
 
 def test_a_blocked_run_leaves_gold_alone_and_resumes(spark, shop, lake):
     data = shop(raw_orders=[{"order_id": "a", "status": "lost", "total_amount": 1}])
-    with pytest.raises(StageFailed, match=r"silver_tests failed.*accepted_values\(stg_orders.status\)"):
-        daily_run(spark, data, override=False, lake_dir=lake.root.path)
+    with pytest.raises(SystemExit, match=r"silver_tests failed.*accepted_values\(stg_orders.status\)"):
+        main(["daily_run", data, "--lake-dir", lake.root.path])
     assert lake.holds("silver.stg_orders") and not (lake.root / "gold").exists()
+    assert "silver_tests failed" in run_alerts(spark, data, lake_dir=lake.root.path).first().last_error
+    with pytest.raises(SilverBlocked):
+        revenue_trend(spark, data, lake_dir=lake.root.path)
 
     stages = daily_run(spark, data, gate=Gate.WARN, lake_dir=lake.root.path)
     assert keyed(stages.where("attempt = 2"), "stage", "status") == {
@@ -31,7 +37,9 @@ def test_a_blocked_run_leaves_gold_alone_and_resumes(spark, shop, lake):
         "revenue_expectation_suite": "warned",
     }
     assert lake.read("gold.mart_daily_revenue").first().total_revenue == 1
-    assert RunLedger(lake).runs().count() == 3
+    assert RunLedger(lake).runs().where("source_name != 'daily_run'").count() == 3
+    assert run_alerts(spark, data, lake_dir=lake.root.path).isEmpty()
+    assert Warehouse(spark, data, lake.root.path).table("stg_orders").count() == 1
     assert QualityLog(lake).read().count() == 18 + 18 + 11 + 7
 
 
@@ -85,8 +93,8 @@ def test_the_command_line_exits_with_the_verdict_of_blocking_tests(spark, shop):
 
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
+    assert [name for name in all_commands() if f"`{name}`" not in readme] == []
 
 
 def test_every_job_says_what_it_does():
-    assert [name for name, job in all_jobs().items() if not job.__doc__] == []
+    assert [name for name, job in all_commands().items() if not job.__doc__] == []

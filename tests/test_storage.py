@@ -12,7 +12,7 @@ from tillhouse.operators.frames import literal_rows
 from tillhouse.session import CHECKPOINT_DIR, checkpoint, concurrently, shared_folder
 from tillhouse.sources.files import Folder
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.tables import Journal, KeyedTable, VersionedTable
+from tillhouse.sources.tables import Journal, KeyedTable, NewestRows, VersionedTable
 
 SCHEMA = "id string, amount bigint"
 
@@ -24,7 +24,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(lake):
-    return KeyedTable(lake.root / "table", ["id"], SCHEMA, snapshot_every=3)
+    return KeyedTable(lake.root / "table", ["id"], SCHEMA)
 
 
 def contents(frame):
@@ -36,6 +36,7 @@ def test_keyed_table_inserts_updates_and_deletes(table, rows):
     table.insert(0, rows(a=1, b=2))
     table.insert(1, rows(a=9, c=3))
     table.upsert(2, rows(b=5, c=3))
+    table.compact(force=True)
     table.merge_sums(3, rows(a=-1, b=1, d=4), "amount")
     assert contents(table.read()) == {"b": 6, "c": 3, "d": 4}
     assert contents(table.read(1)) == {"a": 1, "b": 2, "c": 3}
@@ -70,16 +71,24 @@ def test_a_stop_in_mid_commit_leaves_the_old_table(table, rows):
     assert contents(table.read()) == {"a": 3}
 
 
-def test_readers_start_from_the_last_snapshot(table, rows):
-    for number in range(4):
-        table.merge_sums(number, rows(a=1), "amount")
-    assert {"/".join(Path(file).parts[-3:-1]) for file in table.read().inputFiles()} == {"snapshots/2", "commits/3"}
-    assert contents(table.read()) == {"a": 4}
+def test_readers_start_from_a_snapshot_that_is_written_once_the_commits_outweigh_the_last(spark, lake, rows):
+    def parts_read():
+        return {"/".join(Path(file).parts[-3:-1]) for file in table.read().inputFiles()}
+
+    table = NewestRows(lake.root / "table", ["id"], SCHEMA, [F.desc("amount")])
+    table.append(0, spark.range(20_000).withColumn("amount", F.xxhash64("id")))
+    for number in range(1, 16):
+        table.append(number, rows(a=number % 10))
+        table.compact()
+    assert parts_read() == {"snapshots/7", *(f"commits/{number}" for number in range(8, 16))}
+    assert contents(table.read(keys=rows(a=0))) == {"a": 9}
+    assert sorted(map(tuple, table.changes(8).collect())) == [("a", 7, -1), ("a", 8, 1)] and table.changes(10).isEmpty()
 
 
 def test_a_sorted_snapshot_keeps_each_range_of_values_in_one_file(spread_spark, tmp_path):
-    table = KeyedTable(Folder(spread_spark, str(tmp_path)), ["id"], SCHEMA, sorted_by="amount", snapshot_every=1)
+    table = KeyedTable(Folder(spread_spark, str(tmp_path)), ["id"], SCHEMA, sorted_by="amount")
     table.upsert(0, spread_spark.range(500).withColumn("amount", F.col("id")))
+    table.compact(force=True)
     files = table.read().groupBy(F.input_file_name()).agg(F.max("amount") - F.min("amount") + 1, F.count("*")).collect()
     assert len(files) > 1 and all(span == count for _, span, count in files)
 
@@ -109,10 +118,17 @@ def test_replace_swaps_a_catalog_table_and_stamps_its_rows(spark, lake, rows):
     assert rows_of(spark.table("gold.trial")) == [{"id": "b", "amount": 2, "_run_at": at("2025-06-18T03:00")}]
 
 
+def test_a_failed_replace_leaves_the_old_rows(spark, lake, rows):
+    lake.replace("gold.trial", rows(a=1))
+    with pytest.raises(Exception, match="stopped"):
+        lake.replace("gold.trial", rows(b=2).withColumn("amount", F.raise_error("stopped").cast("bigint")))
+    assert contents(lake.read("gold.trial")) == contents(spark.table("gold.trial")) == {"a": 1}
+
+
 def test_a_lake_may_be_named_by_a_relative_path(spark, rows, tmp_path):
     lake = Lake(spark, os.path.relpath(tmp_path / "our lake"))
     assert contents(lake.replace("relative.trial", rows(a=1))) == {"a": 1}
-    assert (tmp_path / "our lake/relative/trial/_SUCCESS").exists()
+    assert list(tmp_path.glob("our lake/relative/trial/*/_SUCCESS")) and spark.table("relative.trial").count() == 1
 
 
 def test_a_catalog_table_whose_files_are_gone_can_be_replaced(spark, lake, rows):

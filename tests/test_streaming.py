@@ -8,6 +8,7 @@ import pytest
 from awkward_shop import AwkwardShop
 from helpers import assert_matches_sql, at, keyed, rows_of, run_ahead, write_shop
 from pyspark.errors import StreamingQueryException
+from shop_rows import feed
 
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.frames import literal_rows, stack
@@ -44,7 +45,7 @@ def awkward(spark, tmp_path_factory):
 def stop_and_restart(spark, data, name):
     """Stop a consumer once it has written its last wave but before Spark knows, and let a new one finish."""
     lake, (make, feeds) = Lake(spark), CONSUMERS[name]
-    recordings = [Recording(lake.root / feed, read_raw(spark, data, feed), ARRIVED_AT[feed], 2) for feed in feeds]
+    recordings = [Recording(lake.root / one, read_raw(spark, data, one), ARRIVED_AT[one], 2) for one in feeds]
     assert [recording.remaining() for recording in recordings] == [2] * len(feeds)
     stream = stack(*(recording.stream() for recording in recordings))
     job = make(lake, Warehouse(spark, data))
@@ -122,6 +123,55 @@ def test_running_a_job_again_takes_only_what_has_arrived_since(spark, shop, lake
         assert [(row.messages, row.redeliveries) for row in hours.collect()] == [(len(events), 0)]
 
 
+@pytest.fixture(params=["one file", "folder"])
+def growing(request, shop, tmp_path):
+    """Adds rows to a raw table, by rewriting its one file or as a further file, and returns the data folder."""
+    so_far = []
+
+    def add(table, rows):
+        so_far.extend(rows)
+        if request.param == "one file":
+            return shop(**{table: so_far})
+        (folder := Path(raw_path(str(tmp_path), table))).mkdir(exist_ok=True)
+        pq.write_table(pq.read_table(raw_path(shop(**{table: rows}), table)), folder / f"{len(so_far)}.parquet")
+        return str(tmp_path)
+
+    return add
+
+
+def test_a_resumed_ingest_takes_lines_that_landed_at_the_same_time_or_earlier(spark, lake, growing):
+    def line(line_id, event_id, landed_on):
+        message = json.dumps({"event_id": event_id, "timestamp": "2025-06-01T10:00:00Z"})
+        return {"line_id": line_id, "file_name": "a", "landed_at": f"2025-06-0{landed_on}", "line": message}
+
+    later = [line(3, "same time", 5), line(4, "earlier", 1), line(5, "known", 6), line(6, "overtaken", 1)]
+    for lines in ([line(1, "known", 5), line(2, "overtaken", 5)], later):
+        events = replay(ingest.EventIngest(lake), growing("event_lines", lines), "event_lines", waves=1)
+    assert keyed(events, "event_id", "line_id") == {"known": 1, "same time": 3, "earlier": 4, "overtaken": 6}
+    assert spark.read.parquet(lake.folder("bronze.clickstream").path).where("event_id = 'known'").count() == 1
+
+
+def test_a_resumed_feed_takes_messages_that_are_days_behind(spark, lake, growing):
+    first, same_time, behind = feed("orders", *(("c", lsn, None, {"order_id": str(lsn)}) for lsn in (1, 2, 3)))
+    for messages in ([first], [same_time, behind | {"received_at": "2025-05-20"}]):
+        data = growing(FEED, messages)
+        orders = cdc.cdc_apply_orders(spark, data, lake_dir=lake.root.path)
+        hours = replication.cdc_replication_lag(spark, data, lake_dir=lake.root.path)
+    assert keyed(orders, "order_id", "lsn") == {"1": 1, "2": 2, "3": 3}
+    assert keyed(hours, "hour_start", "messages") == {at("2025-06-01"): 2, at("2025-05-20"): 1}
+
+
+def test_category_sales_follow_a_moved_item_and_a_changed_catalog(spark, shop, lake):
+    sold = {"item_id": "i", "order_id": "a", "product_id": "1", "quantity": 1, "unit_price": "5"}
+    placed = (("c", lsn, None, {"order_id": name, "total_amount": "5"}) for lsn, name in enumerate("ab"))
+    first = feed("orders", *placed) + feed("order_items", ("c", 2, None, sold))
+    moved = first + feed("order_items", ("u", 3, sold, sold | {"order_id": "b"}))
+    for messages, category in ((first, "lamps"), (moved, "lamps"), (moved, "lights")):
+        data = shop(change_feed=messages, raw_products=[{"product_id": "1", "price": 5, "category": category}])
+        sales = cdc.cdc_category_sales(spark, data, lake_dir=lake.root.path)
+        assert keyed(sales, "category", "revenue") == {category: 5}
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, lake, awkward, tmp_path):
     events, parts = pq.read_table(raw_path(awkward, EVENTS)), Path(raw_path(str(tmp_path), EVENTS))
     parts.mkdir()
@@ -141,11 +191,11 @@ def test_a_late_older_change_does_not_revive_a_deleted_row(spark, shop, lake):
 
     payloads = [change("d", 5, "gone"), change("d", 6, "back"), None, "{"]
     payloads += [change("u", 4, "gone"), change("c", 7, "back")]
-    feed = [
+    messages = [
         {"message_id": i, "topic": CUSTOMERS.name, "payload": payload, "received_at": f"2025-06-0{i + 1}"}
         for i, payload in enumerate(payloads)
     ]
-    customers = cdc.cdc_apply_customers(spark, shop(change_feed=feed), lake_dir=lake.root.path)
+    customers = cdc.cdc_apply_customers(spark, shop(change_feed=messages), lake_dir=lake.root.path)
     assert keyed(customers, "customer_id", "city") == {"back": "city 7"}
     assert [row.payload for row in lake.quarantined("cdc_customers").collect()] == ["{"]
 
@@ -159,7 +209,7 @@ def test_a_late_event_joins_two_visits_and_is_reported_once(spark, shop, lake):
     ]
     monitor = traffic.DeliveryMonitor(lake)
     replay(monitor, data, EVENTS)
-    assert [row.event_id for row in monitor.late_events.read().collect()] == ["bridge"]
+    assert keyed(monitor.late_events.read(), "event_id", "user_id") == {"bridge": "u"}
 
 
 def test_an_inventory_file_delivered_twice_or_late_changes_nothing(spark, lake):
@@ -184,10 +234,12 @@ def test_broker_records_take_the_shapes_of_the_raw_tables(spark, small_shop):
     records = records.withColumns({name: records[name].cast("binary") for name in ("key", "value")})
     shapes = {
         "event_lines": kafka.as_event_lines,
-        "web_events": kafka.as_web_events,
+        "web_events": lambda rows: kafka.as_web_events(rows)[0],
         "change_feed": kafka.as_change_feed,
     }
     for table, convert in shapes.items():
         assert convert(records).dtypes == read_raw(spark, small_shop, table).dtypes
-    assert [row.event_id for row in kafka.as_web_events(records).collect()] == ["e"]
+    events, rejected = kafka.as_web_events(records)
+    assert [row.event_id for row in events.collect()] == ["e"]
+    assert keyed(rejected, "line", "reason") == {"{": "malformed"}
     assert {row.topic for row in kafka.as_change_feed(records).collect()} == {"cdc.orders"}

@@ -1,4 +1,4 @@
-"""Run any job from the command line: python -m tillhouse JOB DATA_DIR [options]."""
+"""Run any job from the command line: python -m tillhouse JOB FOLDER... [options]."""
 
 import argparse
 import inspect
@@ -8,7 +8,8 @@ from datetime import UTC, date, datetime
 from typing import get_args
 
 from tillhouse.clock import wall_clock
-from tillhouse.jobs import Job, all_jobs
+from tillhouse.jobs import FOLDERS, Job, all_commands, folders_of
+from tillhouse.models.warehouse import SilverBlocked
 from tillhouse.plans.daily import StageFailed
 from tillhouse.quality.suites import ChecksFailed
 from tillhouse.session import build_session
@@ -24,6 +25,8 @@ def _instant(text: str) -> datetime:
 
 
 _READERS = {date: _day, datetime: _instant}
+# From the command line, a blocking gate blocks unless --override is given.
+_OWN_DEFAULTS = {"override": False}
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
@@ -32,16 +35,18 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
             kind = (get_args(option.annotation) or (option.annotation,))[0]
             reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _READERS.get(kind, kind)}
             flag = "--" + option.name.replace("_", "-")
-            parser.add_argument(flag, default=option.default, help="default: %(default)s", **reading)
+            default = _OWN_DEFAULTS.get(option.name, option.default)
+            parser.add_argument(flag, default=default, help="default: %(default)s", **reading)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Retail analytics jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_commands().items():
         about = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="folder of the raw tables")
+        for folder in folders_of(job):
+            command.add_argument(folder, help=FOLDERS[folder])
         command.add_argument("--master", help="Spark master, such as local[*]; by default spark-submit decides")
         command.add_argument("--output", help="new folder for the result as Parquet; by default it is shown")
         _add_options(command, job)
@@ -51,11 +56,11 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that `arguments` name, and show or store its result."""
     options = vars(_parser().parse_args(arguments))
-    job, data_dir, master, output = (options.pop(name) for name in ("job", "data_dir", "master", "output"))
+    job, master, output = (options.pop(name) for name in ("job", "master", "output"))
     logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(name)s: %(message)s")
     try:
-        result = all_jobs()[job](build_session(master), data_dir, **options)
-    except (StageFailed, ChecksFailed) as verdict:
+        result = all_commands()[job](build_session(master), **options)
+    except (StageFailed, ChecksFailed, SilverBlocked) as verdict:
         raise SystemExit(f"{job}: {verdict}") from verdict
     if output:
         result.write.parquet(output)

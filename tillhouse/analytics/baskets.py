@@ -14,11 +14,10 @@ def baskets(sold: DataFrame) -> DataFrame:
     return checkpoint(sold.select(F.col("order_id").alias("group"), F.col("product_id").alias("item")).distinct())
 
 
-def companions(members: DataFrame, min_orders: int, limit: int) -> DataFrame:
-    """Each product's most frequent partners; `confidence` is the share of its baskets that hold the partner."""
+def with_confidence(partners: DataFrame, members: DataFrame) -> DataFrame:
+    """Add to an item's `partners` the share of its baskets that hold the partner."""
     orders = members.groupBy("item").agg(F.count("*").alias("orders"))
-    partners = lookup(top_partners(members, min_orders, limit), orders, "item")
-    return partners.withColumn("confidence", F.col("shared") / F.col("orders"))
+    return lookup(partners, orders, "item").withColumn("confidence", F.col("shared") / F.col("orders"))
 
 
 def bought_together(
@@ -28,7 +27,8 @@ def bought_together(
     members = baskets(Warehouse(spark, data_dir, lake_dir).product_sales())
     all_orders = members.agg(F.count_distinct("group")).scalar()
     partner_orders = members.groupBy(F.col("item").alias("partner")).agg(F.count("*").alias("partner_orders"))
-    return lookup(companions(members, min_orders, limit), partner_orders, "partner").select(
+    companions = with_confidence(top_partners(members, min_orders, limit), members)
+    return lookup(companions, partner_orders, "partner").select(
         F.col("item").alias("product_id"),
         "row_no",
         F.col("partner").alias("other_product_id"),

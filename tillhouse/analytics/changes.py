@@ -8,6 +8,7 @@ from tillhouse.sources.change_feed import CUSTOMERS, DELETE, INSERT, ORDERS, TOP
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw import read_raw
 
+HISTORY_TABLE = "silver.customer_history"
 TRACKED_CUSTOMER_FIELDS = ("city", "country", "segment")
 DELETED_STATE, NO_STATE = "(deleted)", "(none)"
 
@@ -40,7 +41,7 @@ def cdc_customer_history(spark: SparkSession, data_dir: str, *, lake_dir: str |
         "row_key", F.col("opened").alias("version_no"), F.col("at").alias("valid_to"), F.lit(False).alias("is_current")
     )
     history = versions.join(ends, ["row_key", "version_no"], "left").fillna({"is_current": True})
-    return Lake(spark, lake_dir).replace("silver.customer_history", history.withColumnRenamed("row_key", "customer_id"))
+    return Lake(spark, lake_dir).replace(HISTORY_TABLE, history.withColumnRenamed("row_key", "customer_id"))
 
 
 def cdc_order_status_flow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tillhouse.functions.decimals import MONEY, money_sum, or_zero, percent
 from tillhouse.functions.times import utc_midnight
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import as_of_join, with_preceding
+from tillhouse.operators.ordered import version_lookup, with_preceding
 from tillhouse.operators.picks import first_per_key
 from tillhouse.session import checkpoint
 
@@ -45,12 +45,12 @@ def price_at_sale(spark: SparkSession, data_dir: str, *, lake_dir: str | None =
     """
     warehouse = Warehouse(spark, data_dir, lake_dir)
     sold = warehouse.product_sales().where("ordered_at IS NOT NULL")
-    sold = sold.select("product_id", F.col("ordered_at").alias("at"), "item_id", "order_date", "quantity", "line_total")
+    sold = sold.select("product_id", F.col("ordered_at").alias("at"), "order_date", "quantity", "line_total")
     dated = warehouse.table("raw_products").where("updated_at IS NOT NULL").withColumnRenamed("updated_at", "at")
     versions = first_per_key(dated, ["product_id", "at"], [F.desc("ingested_at")]).select("product_id", "at", "price")
     priced = F.col("version.price") > 0
     return (
-        as_of_join(sold, versions, ["product_id"], "at", tie_break="item_id")
+        version_lookup(sold, versions, ["product_id"], "at")
         .groupBy("product_id", F.trunc("order_date", "month").alias("order_month"))
         .agg(
             F.count("*").alias("item_count"),

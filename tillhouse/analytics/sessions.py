@@ -18,6 +18,13 @@ ATTRIBUTION_WINDOW = 168 * HOUR
 UNKNOWN_SOURCE = "unknown"
 
 
+def _by_step(events: DataFrame) -> DataFrame:
+    """Narrow events, read once and filed by their type in the shared folder, so that a pass reads only its own."""
+    path = Lake(events.sparkSession).folder("steps").path
+    events.write.partitionBy("event_type").parquet(path)
+    return events.sparkSession.read.schema(events.schema).parquet(path)
+
+
 def _funnel_depths(events: DataFrame) -> DataFrame:
     """The number of funnel steps that each session took in order, for sessions that took the first.
 
@@ -55,12 +62,14 @@ def session_summary(spark: SparkSession, data_dir: str, *, lake_dir: str | None
             F.bool_or(F.col("event_type") == "purchase_complete").alias("purchased"),
         )
     )
+    in_funnel = events.where(F.col("event_type").isin(*FUNNEL_STEPS))
+    steps = _by_step(in_funnel.select("session_id", "event_type", "event_time", "product_id"))
     viewed = (
-        events.where(F.col("event_type") == "product_view")
+        steps.where(F.col("event_type") == "product_view")
         .groupBy("session_id")
         .agg(F.count_distinct("product_id").alias("products_viewed"))
     )
-    summary = sessions.join(viewed, "session_id", "left").join(_funnel_depths(events), "session_id", "left")
+    summary = sessions.join(viewed, "session_id", "left").join(_funnel_depths(steps), "session_id", "left")
     summary = summary.select(
         *sessions.drop("purchased").columns,
         or_zero("products_viewed").alias("products_viewed"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DATE = r"\d{4}-\d{2}-\d{2}"
-_TIME = r"\d{2}:\d{2}:\d{2}(\.\d+)?"
+_TIME = r"\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
 _ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
 _WHITE_SPACE = " \t\n\r\f\v"
 _STRICT_JSON = {
@@ -28,9 +28,15 @@ def is_blank(text: Column) -> Column:
     return strip(text) == ""
 
 
+def _zoned_instant(text: Column) -> Column:
+    """Spark reads a zone only after seconds, so a time without them is tried again with zero seconds."""
+    with_seconds = F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substr(text, F.lit(17)))
+    return F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
+
+
 def to_instant(text: Column) -> Column:
     """An ISO-8601 date and time that names its zone, as Z or an offset."""
-    return F.when(_matches(text, f"{_DATE}T{_TIME}{_ZONE}"), text.try_cast("timestamp"))
+    return F.when(_matches(text, f"{_DATE}T{_TIME}{_ZONE}"), _zoned_instant(text))
 
 
 def _to_timestamp(text: Column) -> Column:
@@ -39,7 +45,7 @@ def _to_timestamp(text: Column) -> Column:
         .when(_matches(text, f"{_DATE}[T ]{_TIME}"), F.concat(text, F.lit("Z")))
         .when(_matches(text, _DATE), F.concat(text, F.lit("T00:00:00Z")))
     )
-    return zoned.try_cast("timestamp")
+    return _zoned_instant(zoned)
 
 
 def from_text(text: Column, data_type: str) -> Column:

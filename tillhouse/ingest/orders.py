@@ -1,5 +1,6 @@
 """The incremental extract of orders and their items."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.clock import AS_OF, from_micros, scheduled_time, wall_clock
 from tillhouse.monitoring.ledger import Run, RunLedger
-from tillhouse.monitoring.watermarks import Watermarks
+from tillhouse.monitoring.watermarks import DEFAULT_LOOKBACK, Watermarks
 from tillhouse.operators.frames import as_struct
 from tillhouse.operators.joins import lookup, matching
 from tillhouse.quality import contracts
 from tillhouse.quality.log import QualityLog
-from tillhouse.session import concurrently
+from tillhouse.session import checkpoint, concurrently
 from tillhouse.sources import database
 from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.lake import Lake
@@ -33,13 +34,15 @@ _LOAD_TIME = "%Y%m%dT%H%M%S.%f"
 class Shop:
     """The three tables of the shop database that the extract reads, from files or over JDBC.
 
-    They hold every row that had landed by `read_at`.
+    They hold every row that had landed by `read_at`. A database can also tell, for a watermark,
+    which rows of each table are `related` to the orders updated after it, and send only those.
     """
 
     orders: DataFrame
     items: DataFrame
     customers: DataFrame
     read_at: datetime = field(default_factory=wall_clock)
+    related: Callable[[datetime], dict[str, DataFrame]] = lambda watermark: {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Shop":
@@ -53,17 +56,30 @@ class Shop:
         """The shop as it stands in its database. `properties`, such as the user, go to the JDBC connection."""
         read_at = wall_clock()
 
-        def read(table: str, key: str, columns: dict[str, str]) -> DataFrame:
-            rows = database.read_table(spark, url, f"{schema}.{table}", key, ddl(columns), properties=properties)
+        def read(table: str, key: str, columns: dict[str, str], where: str | None = None) -> DataFrame:
+            name = f"{schema}.{table}"
+            rows = database.read_table(spark, url, name, key, ddl(columns), where=where, properties=properties)
             return rows.withColumn("ingested_at", F.lit(read_at))
 
+        def related(watermark: datetime) -> dict[str, DataFrame]:
+            changed = f"FROM {schema}.orders WHERE updated_at > '{watermark.isoformat()}'"
+            return {
+                "orders": orders.where(F.col("updated_at") > watermark),
+                "items": read("order_items", "item_id", ORDER_ITEM, f"order_id IN (SELECT order_id {changed})"),
+                "customers": read(
+                    "customers", "customer_id", CUSTOMER, f"customer_id IN (SELECT customer_id {changed})"
+                ),
+            }
+
         # Key ranges are read at different times. A later update in one must not push the watermark past another's.
         settled = F.col("updated_at").isNull() | (F.col("updated_at") <= read_at)
+        orders = read("orders", "order_id", ORDER).where(settled)
         return cls(
-            orders=read("orders", "order_id", ORDER).where(settled),
+            orders=orders,
             items=read("order_items", "item_id", ORDER_ITEM),
             customers=read("customers", "customer_id", CUSTOMER),
             read_at=read_at,
+            related=related,
         )
 
     def as_seen_at(self, moment: datetime) -> "Shop":
@@ -71,6 +87,16 @@ class Shop:
         landed = F.col("ingested_at") <= moment
         return replace(self, orders=self.orders.where(landed), items=self.items.where(landed), read_at=moment)
 
+    def past(self, watermark: datetime) -> "Shop":
+        """Only what runs from `watermark` on can take, read once, for when several such runs follow each other."""
+        orders = checkpoint(self.orders.where(F.col("updated_at") > watermark))
+        items, customers = concurrently(
+            orders.sparkSession,
+            lambda: checkpoint(matching(self.items, orders.select("order_id"))),
+            lambda: checkpoint(matching(self.customers, orders.select("customer_id"))),
+        )
+        return Shop(orders, items, customers, self.read_at)
+
 
 @dataclass(frozen=True)
 class Extracted:
@@ -86,7 +112,8 @@ class OrdersExtract:
     """Copies the orders that changed since the watermark, and all their items, to bronze.
 
     The watermark moves only after both writes, and a load is named after the watermark it started
-    from. A run that stops in between is therefore repeated in full and replaces its own rows.
+    from. A run that stops in between is therefore repeated in full and replaces its own rows,
+    under the date of its first attempt.
     """
 
     def __init__(self, lake: Lake, bronze: Bronze | None = None):
@@ -102,14 +129,22 @@ class OrdersExtract:
     def run(self, shop: Shop, run_date: date) -> Extracted:
         """Copy what was updated after the watermark, then move the watermark to the newest update copied."""
         with self.ledger.run(SOURCE, run_date) as run:
-            since = self.watermarks.get(SOURCE, scheduled_time(run_date))
-            newest, items = self._copy(shop, F.col("updated_at") > since, run, f"since-{since:{_LOAD_TIME}}")
+            stored = self.watermarks.find(SOURCE)
+            load = f"since-{stored.last_watermark:{_LOAD_TIME}}" if stored else "first"
+            day = self.bronze.day_of("orders", load) or run_date
+            since = stored.last_watermark if stored else scheduled_time(day) - DEFAULT_LOOKBACK
+            shop = replace(shop, **shop.related(since))
+            (newest, items), landed_by = concurrently(
+                shop.orders.sparkSession,
+                lambda: self._copy(shop, F.col("updated_at") > since, run, day, load),
+                lambda: _greatest(shop.orders, "ingested_at"),
+            )
             if newest:
-                self.watermarks.update(SOURCE, newest, shop.read_at)
+                self.watermarks.update(SOURCE, newest, shop.read_at, landed_by)
             return Extracted(since, newest or since, run.rows_written, items)
 
     def sweep(self, shop: Shop, run_date: date) -> None:
-        """Copy what landed after the last run and yet lies behind its watermark, so that `run` passes it over.
+        """Copy what landed after the last run's rows and yet lies behind its watermark, where `run` passes it over.
 
         It must come before `run`, which stores the next watermark, and leaves the watermark alone.
         A database keeps no landing times, so from one it copies everything behind the watermark.
@@ -117,14 +152,15 @@ class OrdersExtract:
         with self.ledger.run(LATE_SOURCE, run_date) as run:
             if stored := self.watermarks.find(SOURCE):
                 behind = F.col("updated_at").isNull() | (F.col("updated_at") <= stored.last_watermark)
-                late = behind & (F.col("ingested_at") > stored.last_run_at)
-                self._copy(shop, late, run, f"late-{stored.last_run_at:{_LOAD_TIME}}")
+                late = behind & (F.col("ingested_at") > stored.landed_by)
+                load = f"late-{stored.landed_by:{_LOAD_TIME}}"
+                self._copy(shop, late, run, self.bronze.day_of("orders", load) or run_date, load)
 
     def stored(self, source: str, run_date: date | None = None) -> DataFrame:
-        """The bronze rows of "orders" or "order_items"."""
-        return self.bronze.read(source, as_struct(ddl(BRONZE_COLUMNS[source])), run_date)
+        """The rows that extracts brought to the bronze source "orders" or "order_items"."""
+        return self.bronze.read(source, as_struct(ddl(BRONZE_COLUMNS[source])), run_date).where("_run_date IS NOT NULL")
 
-    def _copy(self, shop: Shop, wanted: Column, run: Run, load: str) -> tuple[datetime | None, int]:
+    def _copy(self, shop: Shop, wanted: Column, run: Run, day: date, load: str) -> tuple[datetime | None, int]:
         """Write the `wanted` orders and then their items; returns the newest update and the number of items.
 
         Counts and validation read what was written, so they hold even if the shop changes meanwhile.
@@ -132,7 +168,7 @@ class OrdersExtract:
         changed = shop.orders.where(wanted)
         customers = shop.customers.selectExpr("customer_id", "email AS customer_email", "segment AS customer_segment")
         orders = lookup(changed, customers, "customer_id").select(*BRONZE_COLUMNS["orders"])
-        orders = self.bronze.write("orders", orders, run.run_date, load)
+        orders = self.bronze.write("orders", orders, day, load)
         count, newest = orders.agg(F.count("*"), F.unix_micros(F.max("updated_at"))).first()
         if not count:
             return None, 0
@@ -140,13 +176,18 @@ class OrdersExtract:
         items = matching(shop.items, changed.select("order_id").dropna()).select(*BRONZE_COLUMNS["order_items"])
         items_written, _ = concurrently(
             orders.sparkSession,
-            lambda: self.bronze.write("order_items", items, run.run_date, load).count(),
-            lambda: contracts.validate(orders, contracts.ORDERS, self.quality_log, run.run_id),
+            lambda: self.bronze.write("order_items", items, day, load).count(),
+            lambda: contracts.validate(orders, contracts.ORDERS, self.quality_log, run.run_id, batch=["ingested_at"]),
         )
         run.rows_extracted = run.rows_written = count
         return None if newest is None else from_micros(newest), items_written
 
 
+def _greatest(rows: DataFrame, time: str) -> datetime | None:
+    micros = rows.agg(F.unix_micros(F.max(time))).first()[0]
+    return None if micros is None else from_micros(micros)
+
+
 def run_orders_extract(lake: Lake, data_dir: str, run_date: date) -> OrdersExtract:
     """Extract from the raw tables, starting at the watermark of their run log."""
     extract = OrdersExtract(lake)

@@ -24,27 +24,31 @@ logger = logging.getLogger(__name__)
 
 def _load_inventory(lake: Lake, lines: DataFrame, run: Run) -> None:
     """Parse the lines once for bronze, the quarantine and the contract, and put the counts on `run`."""
-    with cached(inventory_csv.parse_lines(lines)) as parsed:
+    with cached(inventory_csv.parse_lines(lines.withColumn("position", inventory_csv.line_position()))) as parsed:
         records, rejected = inventory_csv.split_records(parsed)
-        counts = inventory_csv.typed_counts(records).select(*STOCK_COUNT)
+        counts = inventory_csv.typed_counts(records).select(*STOCK_COUNT, "position")
+        counts = counts.withColumn("file_date", F.lit(run.run_date))
         run.rows_written, rejected_lines, _ = concurrently(
             lake.spark,
             lambda: Bronze(lake).write("inventory", counts, run.run_date).count(),
-            lambda: lake.set_aside("inventory", rejected, run.run_date.isoformat()).count(),
+            lambda: lake.set_aside("inventory", rejected.drop("position"), run.run_date.isoformat()).count(),
             lambda: contracts.validate(records, contracts.INVENTORY, QualityLog(lake), run.run_id),
         )
     run.rows_extracted = run.rows_written + rejected_lines
 
 
-def pick_up_inventory(lake: Lake, run_date: date) -> DataFrame:
-    """Load the landed inventory file of `run_date`, if there is one, and return the day's bronze rows."""
-    landing, pickup = Landing(lake, "inventory"), run_date.isoformat()
+def pick_up_inventory(lake: Lake, run_date: date, landing_dir: str | None = None) -> DataFrame:
+    """Load the landed inventory file of `run_date`, if there is one, and return the day's bronze rows.
+
+    A corrected file for the same date takes the place of the earlier one.
+    """
+    landing = Landing(lake, "inventory", landing_dir)
     with RunLedger(lake).run("inventory", run_date) as run:
-        if landing.claim(pickup, inventory_csv.file_name(run_date)):
-            _load_inventory(lake, landing.lines(pickup), run)
-            landing.archive(pickup)
-        else:
+        if not landing.waiting(inventory_csv.file_name(run_date)):
             logger.warning("no inventory file for %s", run_date)
+        while claim := landing.claim(run_date.isoformat(), inventory_csv.file_name(run_date), run_date):
+            _load_inventory(lake, landing.lines(claim), run)
+            landing.archive(claim)
     return Bronze(lake).read("inventory", as_struct(ddl(STOCK_COUNT)), run_date)
 
 
@@ -59,18 +63,18 @@ def _load_events(lake: Lake, lines: DataFrame, run_date: date, load: str) -> lis
         )
 
 
-def pick_up_events(lake: Lake, run_date: date) -> DataFrame:
-    """Load all landed event files and return the day's bronze rows.
+def pick_up_events(lake: Lake, run_date: date, landing_dir: str | None = None) -> DataFrame:
+    """Load all landed event files and return the day's bronze rows. A stopped load is finished under its own date.
 
     In the ledger, rows_extracted less rows_written is the number of bad lines.
     """
-    landing, pickup = Landing(lake, "events"), "events"
+    landing = Landing(lake, "events", landing_dir)
     with RunLedger(lake).run("events", run_date) as run:
-        while load := landing.claim(pickup, event_json.FILE_PATTERN):
-            written, bad_lines = _load_events(lake, landing.lines(pickup), run_date, load)
+        while claim := landing.claim("events", event_json.FILE_PATTERN, run_date):
+            written, bad_lines = _load_events(lake, landing.lines(claim), claim.run_date, claim.load)
             run.rows_extracted += written + bad_lines
             run.rows_written += written
-            landing.archive(pickup)
+            landing.archive(claim)
     return Bronze(lake).read("events", as_struct(ddl(WEB_EVENT)), run_date)
 
 
@@ -85,6 +89,12 @@ def _event_file_name(name: Column) -> Column:
     return F.when(name.rlike(r"\A[A-Za-z0-9][\w.-]*\.json\z"), name).otherwise(F.concat(F.md5(name), F.lit(".json")))
 
 
+def land_events(lake: Lake, lines: DataFrame) -> None:
+    """Turn a table of event lines into the files that the web servers would have sent."""
+    landing = Landing(lake, "events")
+    landing.deliver(landing.stage(lines, _event_file_name(F.col("file_name"))))
+
+
 def extract_inventory(
     spark: SparkSession, data_dir: str, *, run_date: date = AS_OF, lake_dir: str | None = None
 ) -> DataFrame:
@@ -99,6 +109,5 @@ def extract_events(
 ) -> DataFrame:
     """Land the event files and load their good lines into bronze; bad lines are counted and set aside."""
     lake = Lake(spark, lake_dir)
-    landing = Landing(lake, "events")
-    landing.deliver(landing.stage(read_raw(spark, data_dir, "event_lines"), _event_file_name(F.col("file_name"))))
+    land_events(lake, read_raw(spark, data_dir, "event_lines"))
     return pick_up_events(lake, run_date).select(*event_json.flat_event(), "_source", "_run_date")

@@ -23,7 +23,7 @@ def load_product_snapshot(lake: Lake, payloads: DataFrame, run_date: date) -> Da
     bronze = Bronze(lake)
     with RunLedger(lake).run(SOURCE, run_date) as run:
         fetched = payloads.where(F.col("fetch_date") == run_date)
-        products = checkpoint(listings(fetched).select(*LISTING_COLUMNS))
+        products = checkpoint(listings(fetched))
         run.rows_written, *_ = concurrently(
             lake.spark,
             lambda: bronze.write(SOURCE, products, run_date).count(),
@@ -31,7 +31,7 @@ def load_product_snapshot(lake: Lake, payloads: DataFrame, run_date: date) -> Da
             lambda: lake.set_aside(SOURCE, unreadable_responses(fetched), run_date.isoformat()),
         )
         run.rows_extracted = run.rows_written
-    return bronze.read(SOURCE, products.schema, run_date)
+    return bronze.read(SOURCE, products.select(*LISTING_COLUMNS).schema, run_date)
 
 
 def extract_products(

@@ -34,9 +34,11 @@ def extract_orders_catch_up(
     shop = Shop.from_folder(spark, data_dir)
     extract = OrdersExtract(Lake(spark, lake_dir))
     first_date = last_date - timedelta(days - 1)
-    report = []
+    report, remaining = [], shop
     for run_date in (first_date + timedelta(offset) for offset in range(days)):
-        taken = extract.run(shop.as_seen_at(scheduled_time(run_date)), run_date)
+        taken = extract.run(remaining.as_seen_at(scheduled_time(run_date)), run_date)
+        if run_date == first_date:
+            remaining = shop.past(taken.watermark_to)
         if not taken.orders:
             # Otherwise a source that is still on its default would move it a day with every run.
             extract.watermarks.update(SOURCE, taken.watermark_to, scheduled_time(run_date))

@@ -1,7 +1,6 @@
 """How long bronze keeps a day."""
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,70 +8,61 @@ from pyspark.sql.types import StructType
 
 from tillhouse.clock import AS_OF
 from tillhouse.functions.decimals import or_zero
-from tillhouse.functions.times import utc_date
-from tillhouse.operators.frames import stack
-from tillhouse.session import checkpoint, concurrently
+from tillhouse.ingest.intake import landed, take_in
+from tillhouse.operators.frames import no_rows, stack
+from tillhouse.session import checkpoint
 from tillhouse.sources.bronze import Bronze, folder_date
-from tillhouse.sources.files import Folder, ScratchFolder
+from tillhouse.sources.files import Folder
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.raw import read_raw
 
 KEEP_DAYS = 90
 
-# Each bronze source, the raw table that it holds, and the column that dates its rows.
-ARCHIVED = {
-    "orders": ("raw_orders", "ingested_at"),
-    "order_items": ("raw_order_items", "ingested_at"),
-    "products": ("raw_products", "ingested_at"),
-    "events": ("web_events", "received_at"),
-}
 
+def expire_days(lake: Lake, as_of: date, keep_days: int = KEEP_DAYS) -> list[Folder]:
+    """Expire the days before the retention period, in the bronze sources that this library created.
 
-def expire(lake: Lake, as_of: date, keep_days: int = KEEP_DAYS) -> list[Folder]:
-    """Find the bronze day folders from before the retention period. Other days are not touched.
-
-    They are removed only from a lake that this process created. In any other lake nothing is
-    deleted, and the returned folders are for the storage's own lifecycle rule.
+    No job reads them from then on. Their folders are removed only from a lake that this process
+    made; those of any other lake are returned, for its owner or the storage's lifecycle rule.
     """
     bronze = Bronze(lake)
-    first_kept = as_of - timedelta(keep_days)
-    stored = ((source, day) for source in bronze.sources() for day in bronze.days(source))
-    expired = [bronze.folder(source, day) for source, day in stored if day < first_kept]
-    if isinstance(lake.root, ScratchFolder):
-        for folder in expired:
-            lake.root.remove(folder)
-    return expired
-
+    for source in bronze.sources():
+        bronze.expire(source, as_of - timedelta(keep_days))
+    return lake.discard(folder for source in bronze.sources() for folder in bronze.retired(source))
 
-def _archive(bronze: Bronze, data_dir: str, source: str) -> None:
-    table, dated_by = ARCHIVED[source]
-    bronze.append(source, read_raw(bronze.lake.spark, data_dir, table), utc_date(dated_by), many_days=True)
 
+def rows_per_day(bronze: Bronze, name: str) -> DataFrame:
+    """Per source_name and partition_date, the number of stored rows in the column `name`."""
 
-def _rows_per_day(bronze: Bronze, name: str) -> DataFrame:
     def count(source: str) -> DataFrame:
         stored = bronze.read(source, StructType())
         per_day = stored.groupBy(folder_date().alias("partition_date")).agg(F.count("*").alias(name))
         return per_day.withColumn("source_name", F.lit(source))
 
-    return stack(*map(count, sorted({*ARCHIVED, *bronze.sources()})))
+    nothing = no_rows(bronze.lake.spark, f"source_name string, partition_date date, {name} bigint")
+    return stack(nothing, *map(count, bronze.sources()))
 
 
 def bronze_retention(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, keep_days: int = KEEP_DAYS, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    keep_days: int = KEEP_DAYS,
+    lake_dir: str | None = None,
+    expire: bool = False,
 ) -> DataFrame:
     """File the raw history into a bronze layer of its own, expire old days and count what is left per day.
 
-    With `lake_dir`, it reports on that lake's bronze layer instead and removes nothing: the paths
-    marked `expired` are for the lake's owner to clear.
+    With `lake_dir`, it reports on that lake's bronze layer instead, whose old days expire only if `expire` is set.
     """
     lake = Lake(spark, lake_dir)
     bronze = Bronze(lake)
     if not lake_dir:
-        concurrently(spark, *(partial(_archive, bronze, data_dir, source) for source in ARCHIVED))
-    before = checkpoint(_rows_per_day(bronze, "rows_before"))
-    expire(lake, as_of, keep_days)
-    after = _rows_per_day(bronze, "rows_after")
+        take_in(lake, landed(spark, data_dir, "orders", "order_items", "products", "events"), as_of)
+    before = checkpoint(rows_per_day(bronze, "rows_before"))
+    if expire or not lake_dir:
+        expire_days(lake, as_of, keep_days)
+    after = rows_per_day(bronze, "rows_after")
 
     day = F.col("partition_date")
     path = F.format_string("bronze/%s/%s", "source_name", F.date_format(day, "'year='yyyy'/month='MM'/day='dd"))

@@ -1,4 +1,8 @@
-"""Every job of the library by name. A job is a public function of (spark, data_dir, *, options)."""
+"""Every job and command of the library by name.
+
+A command is a public function of a session and some folders, with options by keyword. A job is a
+command whose only folder is `data_dir`.
+"""
 
 import importlib
 import inspect
@@ -11,21 +15,33 @@ from pyspark.sql import DataFrame
 Job = Callable[..., DataFrame]
 
 AREAS = ("plans", "ingest", "models", "quality", "serving", "monitoring", "streaming", "analytics", "learning")
+FOLDERS = {
+    "data_dir": "folder of the raw tables",
+    "landing_dir": "folder in which files land",
+    "lake_dir": "folder of the lake",
+}
 
 
-def _is_job(function: Callable) -> bool:
+def folders_of(function: Callable) -> list[str]:
+    """The folders that a command takes after its session; none if the function is no command."""
     positional = [p.name for p in inspect.signature(function).parameters.values() if p.kind != p.KEYWORD_ONLY]
-    return positional == ["spark", "data_dir"] and not function.__name__.startswith("_")
+    is_command = positional[:1] == ["spark"] and set(positional[1:]) <= set(FOLDERS)
+    return positional[1:] if is_command and not function.__name__.startswith("_") else []
 
 
 @cache
-def all_jobs() -> dict[str, Job]:
-    """The jobs of all `AREAS`, in that order."""
-    jobs = {}
+def all_commands() -> dict[str, Job]:
+    """The commands of all `AREAS`, in that order."""
+    commands = {}
     for area in AREAS:
         package = importlib.import_module(f"tillhouse.{area}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, member in vars(importlib.import_module(found.name)).items():
-                if inspect.isfunction(member) and member.__module__ == found.name and _is_job(member):
-                    jobs[name] = member
-    return jobs
+                if inspect.isfunction(member) and member.__module__ == found.name and folders_of(member):
+                    commands[name] = member
+    return commands
+
+
+def all_jobs() -> dict[str, Job]:
+    """The commands that need only the raw tables."""
+    return {name: command for name, command in all_commands().items() if folders_of(command) == ["data_dir"]}

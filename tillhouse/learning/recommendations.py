@@ -5,66 +5,59 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.baskets import companions
+from tillhouse.analytics.baskets import with_confidence
 from tillhouse.clock import AS_OF
 from tillhouse.models.warehouse import Warehouse
+from tillhouse.operators.cooccurrence import all_partners
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import numbered
+from tillhouse.operators.ordered import numbered, with_preceding
 from tillhouse.operators.picks import top_per_key
-from tillhouse.session import checkpoint, concurrently
+from tillhouse.session import checkpoint
 
-# The model: each product's nearest neighbours among those that shared two orders with it or more.
-NEIGHBOURS = 20
 MIN_SHARED_ORDERS = 2
-# What the best seller of all adds to a score. It only breaks ties and fills short lists.
-POPULARITY_WEIGHT = 0.001
-_PLACES_PER_BLOCK = 1000
+# Ranked lists are joined in blocks of so many places, so nobody reads much further than they need.
+_PLACES_PER_BLOCK = 16
 
 
-def _best_sellers(bought: DataFrame, limit: int) -> DataFrame:
-    """For each customer, enough of the best sellers that `limit` remain once their own purchases are out."""
-    ranking = numbered(bought.groupBy("product_id").count(), [F.desc("count"), "product_id"])
-    depth, start = F.col("count") + limit, F.col("start")
-    # A customer who has bought nearly everything needs a long list, so lists are made in blocks.
-    block = F.sequence(start, F.least(start + _PLACES_PER_BLOCK - 1, depth))
-    places = (
-        bought.groupBy("customer_id")
-        .count()
-        .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_BLOCK))))
-        .repartition("customer_id", "start")
-        .select("customer_id", F.explode(block).alias("row_no"))
-    )
-    return lookup(places, ranking, "row_no").select(
-        "customer_id", "product_id", (POPULARITY_WEIGHT / F.col("row_no")).alias("score")
-    )
+def _heads(readers: DataFrame, lists: DataFrame, keys: list[str]) -> DataFrame:
+    """For each of `readers`, the entries of its list that have fewer than its `depth` entries `ahead` of them."""
+    blocks = F.sequence(F.lit(0), F.floor((F.col("depth") - 1) / _PLACES_PER_BLOCK))
+    entries = lists.withColumn("block", F.floor(F.col("ahead") / _PLACES_PER_BLOCK))
+    heads = lookup(readers.withColumn("block", F.explode(blocks)), entries, [*keys, "block"]).where("ahead < depth")
+    return heads.select("customer_id", "product_id", "score", "popularity")
 
 
 def recommend(sold: DataFrame, limit: int) -> DataFrame:
     """Each customer's `limit` best products that they have not bought, or all if there are fewer.
 
-    This is a nearest-neighbour model. Every product scores by its popularity and, for each of the
-    customer's purchases that it is a neighbour of, by the share of that purchase's orders which
-    also held it. The result is the exact top of all products under that score.
+    A product's score is its best confidence over the customer's purchases: the share of a purchase's
+    orders that also held it, where they shared `MIN_SHARED_ORDERS`, and otherwise 0. Ties go to the
+    product with more buyers. No partner is cut off: one that stands behind `limit` plus the number of
+    the customer's purchases in a list has `limit` better ones before it, so reading further changes nothing.
     """
     purchases = checkpoint(sold.select("customer_id", "order_id", "product_id").distinct())
     members = purchases.selectExpr("order_id AS group", "product_id AS item")
     bought = checkpoint(purchases.select("customer_id", "product_id").distinct())
-    neighbours, popular = concurrently(
-        sold.sparkSession,
-        lambda: companions(members, MIN_SHARED_ORDERS, NEIGHBOURS),
-        lambda: _best_sellers(bought, limit),
-    )
-    related = lookup(bought.withColumnRenamed("product_id", "item"), neighbours, "item").select(
-        "customer_id", F.col("partner").alias("product_id"), F.col("confidence").alias("score")
-    )
+    customers = bought.groupBy("customer_id").agg((F.count("*") + limit).alias("depth"))
+    ranking = numbered(bought.groupBy("product_id").count(), [F.desc("count"), "product_id"])
+    ranking = ranking.selectExpr("product_id", "row_no AS popularity")
+
+    partners = with_confidence(all_partners(members, MIN_SHARED_ORDERS), members)
+    partners = lookup(partners.selectExpr("item", "partner product_id", "confidence score"), ranking, "product_id")
+    best_first = [F.desc("score"), "popularity"]
+    partners = with_preceding(partners, ["item"], best_first, sums={"ahead": F.lit(1)})
+    owned = lookup(bought.withColumnRenamed("product_id", "item"), customers, "customer_id")
+    owned = lookup(owned, partners.groupBy("item").count(), "item").withColumn("depth", F.least("depth", "count"))
+
+    popular = _heads(customers, ranking.selectExpr("*", "popularity - 1 AS ahead", "0d AS score"), [])
     candidates = (
-        stack(related, popular, bought.withColumn("owned", F.lit(True)))
+        stack(_heads(owned, partners, ["item"]), popular, bought.withColumn("owned", F.lit(True)))
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("score").alias("score"), F.count("owned").alias("owned"))
+        .agg(F.max("score").alias("score"), F.max("popularity").alias("popularity"), F.count("owned").alias("owned"))
         .where("owned = 0")
     )
-    offers = top_per_key(candidates, ["customer_id"], [F.desc("score"), "product_id"], limit)
+    offers = top_per_key(candidates, ["customer_id"], best_first, limit)
     return offers.select("customer_id", "row_no", "product_id", "score")
 
 

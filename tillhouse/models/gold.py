@@ -138,9 +138,9 @@ def with_stock_status(stock: DataFrame) -> DataFrame:
     )
 
 
-def runs_short() -> Column:
+def runs_short(status: str = "status_flag") -> Column:
     """Whether a SKU's status calls for an alert."""
-    return F.col("status_flag").isin("out_of_stock", "low_stock")
+    return F.col(status).isin("out_of_stock", "low_stock")
 
 
 def inventory_health(inventory: DataFrame, recent_product_days: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.clock import NOW
 from tillhouse.models import gold, silver
+from tillhouse.models.merged import MergedSilver
 from tillhouse.operators.frames import no_rows
 from tillhouse.operators.joins import side_by_side
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw import read_raw
-from tillhouse.sources.schemas import RAW_TABLES, ddl
 from tillhouse.sources.tables import KeyedTable
 
 LAST_LOAD = NOW - timedelta(days=7)
@@ -31,41 +31,21 @@ def adjusted_totals(totals: DataFrame, order_changes: DataFrame) -> DataFrame:
     )
 
 
-class MergedOrders:
-    """Silver orders, kept as the newest raw row of every order.
-
-    Invalid newest rows are stored too and hidden on reading; without them a late older version
-    would bring a removed order back.
-    """
-
-    def __init__(self, lake: Lake):
-        self.newest = KeyedTable(lake.folder("silver.orders_merged"), ["order_id"], ddl(RAW_TABLES["raw_orders"]))
-
-    def merge(self, landed: DataFrame) -> int:
-        """Apply landed order rows and return the number of the commit."""
-        number = self.newest.next_commit()
-        self.newest.merge_newest(number, landed, *silver.ORDERS.version_columns())
-        return number
-
-    def read(self, upto: int | None = None) -> DataFrame:
-        """Silver orders as they stood after commit `upto`, by default the last."""
-        return silver.ORDERS.clean(self.newest.read(upto))
-
-
 class MergedDailyRevenue:
-    """The daily revenue mart, following `MergedOrders` commit by commit."""
+    """The daily revenue mart, following merged silver orders commit by commit."""
 
-    def __init__(self, lake: Lake, orders: MergedOrders):
-        self.orders = orders
+    def __init__(self, lake: Lake, orders: MergedSilver):
+        self.lake, self.orders = lake, orders
         schema = gold.with_trend(no_rows(lake.spark, gold.DAILY_TOTALS_SCHEMA)).schema
         self.mart = KeyedTable(lake.folder("gold.daily_revenue_merged"), ["date"], schema)
 
-    def refresh(self) -> None:
-        """Apply the order commits that are new. Only days whose figures change are written."""
+    def refresh(self) -> DataFrame:
+        """Apply the order commits that are new to the days that they change, and publish the mart for the reports."""
         for number in range(self.mart.next_commit(), self.orders.newest.next_commit()):
             stored = self.mart.read()
             totals = adjusted_totals(stored, self.orders.newest.changes(number))
             self.mart.replace(number, stored, gold.with_trend(totals))
+        return self.lake.replace("gold.mart_daily_revenue", self.mart.read())
 
 
 def _split_at(orders: DataFrame, last_load: datetime) -> tuple[DataFrame, DataFrame]:
@@ -82,7 +62,7 @@ def stg_orders_merge(
 ) -> DataFrame:
     """Store silver orders as of `last_load`, merge the rows that landed since, and report each order's change."""
     earlier, later = _split_at(read_raw(spark, data_dir, "raw_orders"), last_load)
-    orders = MergedOrders(Lake(spark, lake_dir))
+    orders = MergedSilver(Lake(spark, lake_dir), "stg_orders")
     before = orders.merge(earlier)
     orders.merge(later)
     change = (
@@ -105,7 +85,7 @@ def daily_revenue_restatement(
     """
     earlier, later = _split_at(read_raw(spark, data_dir, "raw_orders"), last_load)
     lake = Lake(spark, lake_dir)
-    orders = MergedOrders(lake)
+    orders = MergedSilver(lake, "stg_orders")
     revenue = MergedDailyRevenue(lake, orders)
     published = orders.merge(earlier)
     revenue.refresh()

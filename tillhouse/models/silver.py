@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.decimals import or_zero
 from tillhouse.functions.times import utc_date
 from tillhouse.operators.picks import first_per_key
-from tillhouse.sources.schemas import ORDER, ORDER_ITEM, PRODUCT, STOCK_COUNT
+from tillhouse.sources.schemas import ORDER, ORDER_ITEM, PRODUCT, STOCK_COUNT, WEB_EVENT
 
 
 @dataclass(frozen=True)
@@ -18,7 +18,7 @@ class SilverModel:
 
     Of the rows of a `key`, the one with the greatest `version` is chosen (SQL expressions, null
     being least). Only then must it meet the `rules`: a key whose newest row is invalid drops out
-    and does not fall back to an older row.
+    and does not fall back to an older row. With `keeps_first`, the least version is chosen, null being last.
     """
 
     source: str
@@ -26,14 +26,19 @@ class SilverModel:
     version: tuple[str, ...]
     rules: tuple[str, ...]
     shape: Callable[[DataFrame], DataFrame]
+    keeps_first: bool = False
 
     def version_columns(self) -> list[Column]:
         """The parts of a row's version, the most significant first."""
         return [F.expr(part) for part in self.version]
 
+    def order(self) -> list[Column]:
+        """The order in which a key's chosen row comes first."""
+        return [part.asc_nulls_last() if self.keeps_first else part.desc() for part in self.version_columns()]
+
     def newest(self, raw: DataFrame) -> DataFrame:
         """The chosen row of each key, valid or not."""
-        return first_per_key(raw, [self.key], [part.desc() for part in self.version_columns()])
+        return first_per_key(raw, [self.key], self.order())
 
     def is_valid(self) -> Column:
         """Whether a row meets all rules; null if one cannot be decided."""
@@ -122,7 +127,16 @@ INVENTORY = SilverModel(
     rules=(),
     shape=_shape_inventory,
 )
+EVENTS = SilverModel(
+    source="events",
+    key="event_id",
+    version=("event_time", "session_id", "event_type"),
+    rules=(),
+    shape=lambda events: events.select(*WEB_EVENT),
+    keeps_first=True,
+)
 
+# The models that are built from a raw table.
 SILVER_MODELS = {
     "stg_orders": ORDERS,
     "stg_order_items": ORDER_ITEMS,

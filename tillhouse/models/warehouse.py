@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.clock import AS_OF
 from tillhouse.models import gold
+from tillhouse.models.merged import FEEDS, MergedSilver
 from tillhouse.models.silver import SILVER_MODELS
 from tillhouse.session import checkpoint
 from tillhouse.sources.lake import Lake
@@ -22,23 +23,31 @@ GOLD_MODELS: dict[str, Callable[["Warehouse"], DataFrame]] = {
         w.table("stg_inventory"), w.product_days(since=w.as_of - timedelta(gold.SALES_RATE_DAYS))
     ),
     "mart_top_products": lambda w: gold.top_products(w.sales_per_product(), w.table("stg_products")),
-    "mart_funnel_daily": lambda w: gold.funnel_daily(w.table("web_events")),
+    "mart_funnel_daily": lambda w: gold.funnel_daily(w.table("stg_events" if w.holds("stg_events") else "web_events")),
 }
 
 # The marts over the silver tables, which the scheduled runs rebuild.
 SALES_MARTS = ("mart_daily_revenue", "mart_category_performance", "mart_inventory_health", "mart_top_products")
+# The marts whose rows depend on the as-of date.
+_DATED = ("mart_inventory_health",)
+_SILVER_GATE = "pipeline_meta.silver_gate"
+
+
+class SilverBlocked(Exception):
+    """The lake's silver tables have not passed their tests, so nothing may be derived from them."""
 
 
 def _qualified(model: str) -> str:
-    return f"silver.{model}" if model in SILVER_MODELS else f"gold.{model}"
+    return f"silver.{model}" if model in FEEDS else f"gold.{model}"
 
 
 class Warehouse:
-    """The tables of one shop: raw ones in `data_dir`, derived ones in the lake at `lake_dir`.
+    """The tables of one shop: raw ones in `data_dir`, if any, derived ones in the lake at `lake_dir`.
 
     A silver or gold table is read from the lake if it is stored there and otherwise derived from
     its inputs, so every report also runs on raw tables alone. Without `lake_dir`, whatever a job
-    stores goes to a new scratch lake.
+    stores goes to a new scratch lake. A mart that was stored for another `as_of` counts as absent.
+    Silver that a daily run holds back is refused, except to jobs that come `to_inspect` it.
 
     Joining items to orders is the largest shuffle of any mart. A job that derives several marts
     sets `share_sales` to pay for it once.
@@ -47,11 +56,12 @@ class Warehouse:
     def __init__(
         self,
         spark: SparkSession,
-        data_dir: str,
+        data_dir: str | None,
         lake_dir: str | None = None,
         as_of: date = AS_OF,
         *,
         share_sales: bool = False,
+        to_inspect: bool = False,
     ):
         self.spark = spark
         self.data_dir = data_dir
@@ -59,6 +69,7 @@ class Warehouse:
         self.as_of = as_of
         self._rebuilt: dict[str, DataFrame] = {}
         self._share_sales = share_sales
+        self._to_inspect = to_inspect
         self._shared_days: DataFrame | None = None
         self._sharing = Lock()
 
@@ -69,7 +80,7 @@ class Warehouse:
 
     def holds(self, name: str) -> bool:
         """Whether a silver or gold table is stored and need not be derived."""
-        return name in self._rebuilt or (bool(self.lake_dir) and self.lake.holds(_qualified(name)))
+        return name in self._rebuilt or bool(self._record(name))
 
     def table(self, name: str) -> DataFrame:
         """A raw, silver or gold table."""
@@ -77,7 +88,17 @@ class Warehouse:
             return read_raw(self.spark, self.data_dir, name)
         if name in self._rebuilt:
             return self._rebuilt[name]
-        return self.lake.read(_qualified(name)) if self.holds(name) else self._derive(name)
+        if name in SILVER_MODELS and self.lake_dir and not self._to_inspect:
+            if run_date := self.lake.register(_SILVER_GATE).get().get("held_by"):
+                raise SilverBlocked(f"silver has not passed its tests; resume the daily run of {run_date}")
+        record = self._record(name)
+        if record.get("merged"):
+            return MergedSilver(self.lake, name).read()
+        return self.lake.read(_qualified(name)) if record else self._derive(name)
+
+    def hold_silver(self, held: bool) -> None:
+        """Keep silver from all other jobs while it awaits its tests, or release it."""
+        self.lake.register(_SILVER_GATE).put({"held_by": self.as_of if held else None})
 
     def sales(self, since: date | None = None) -> DataFrame:
         """The silver items of orders that were not cancelled: all, or those ordered from `since` on."""
@@ -103,11 +124,15 @@ class Warehouse:
 
     def rebuild(self, name: str, run_at: datetime | None = None) -> DataFrame:
         """Derive a silver or gold table, replace the stored one and return the stored rows."""
-        self._rebuilt[name] = self.lake.replace(_qualified(name), self._derive(name), run_at)
+        self._rebuilt[name] = self.lake.replace(_qualified(name), self._derive(name), run_at, as_of=self.as_of)
         if name in SILVER_MODELS:
             self._shared_days = None
         return self._rebuilt[name]
 
+    def _record(self, name: str) -> dict:
+        record = self.lake.register(_qualified(name)).get() if self.lake_dir else {}
+        return {} if name in _DATED and record.get("as_of") != str(self.as_of) else record
+
     def _derive(self, name: str) -> DataFrame:
         if name in SILVER_MODELS:
             model = SILVER_MODELS[name]

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.clock import wall_clock
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw import read_raw
 from tillhouse.sources.schemas import RUN_LOG_ENTRY, ddl
@@ -113,6 +114,14 @@ class RunLedger:
         """One row per run, as `fold_runs` gives it."""
         return fold_runs(self._entries.read())
 
+    def unsettled_dates(self) -> set[date]:
+        """The dates of the runs that failed or have not ended, with no later success of their source."""
+        runs, succeeded = self.runs(), F.col("status") == "success"
+        successes = runs.where(succeeded).groupBy("source_name").agg(F.max("started_at").alias("settled_at"))
+        unsettled = lookup(runs.where(~succeeded), successes, "source_name", "left")
+        dates = unsettled.where("settled_at IS NULL OR started_at > settled_at").select("run_date").distinct()
+        return {run_date for (run_date,) in dates.collect()}
+
     def _log(self, run: Run, entry_type: str, **details: object) -> None:
         entry = {"run_id": run.run_id, "source_name": run.source_name, "run_date": run.run_date, **details}
         self._entries.note(entry | {"entry_type": entry_type, "logged_at": wall_clock(), "log_id": time.time_ns()})

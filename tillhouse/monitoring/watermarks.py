@@ -17,7 +17,7 @@ from tillhouse.sources.tables import VersionedTable
 # A source without a watermark is read from this far back.
 DEFAULT_LOOKBACK = timedelta(days=90)
 
-_SCHEMA = "source_name string, last_run_at timestamp, last_watermark timestamp, log_id bigint"
+_SCHEMA = "source_name string, last_run_at timestamp, last_watermark timestamp, log_id bigint, landed_by timestamp"
 
 
 def _updates(run_log: DataFrame) -> DataFrame:
@@ -36,10 +36,11 @@ def logged_watermarks(run_log: DataFrame) -> DataFrame:
 
 
 class Watermark(NamedTuple):
-    """How far a source has been read, and when."""
+    """How far a source has been read, when, and by when the rows that were read had landed."""
 
     last_watermark: datetime
     last_run_at: datetime
+    landed_by: datetime
 
 
 class Watermarks:
@@ -51,11 +52,12 @@ class Watermarks:
 
     def read(self) -> DataFrame:
         """Per source_name: last_run_at and last_watermark."""
-        return self._table.read().drop("log_id")
+        return self._table.read().drop("log_id", "landed_by")
 
     def find(self, source_name: str) -> Watermark | None:
         """The source's stored watermark, if it has one."""
         rows = self._table.read().where(F.col("source_name") == source_name)
+        rows = rows.withColumn("landed_by", F.coalesce("landed_by", "last_run_at"))
         found = rows.select(*map(F.unix_micros, Watermark._fields)).collect()
         return Watermark(*map(from_micros, found[0])) if found else None
 
@@ -64,11 +66,14 @@ class Watermarks:
         stored = self.find(source_name)
         return stored.last_watermark if stored else now - DEFAULT_LOOKBACK
 
-    def update(self, source_name: str, watermark: datetime, run_at: datetime | None = None) -> None:
+    def update(
+        self, source_name: str, watermark: datetime, run_at: datetime | None = None, landed_by: datetime | None = None
+    ) -> None:
         """Store the watermark of a run at `run_at`, by default now, even if it lies before the stored one."""
         row = {"source_name": source_name, "last_watermark": watermark, "last_run_at": run_at or wall_clock()}
+        row |= {"landed_by": landed_by, "log_id": time.time_ns()}
         others = self._table.read().where(F.col("source_name") != source_name)
-        self._table.write(stack(literal_rows(self.spark, _SCHEMA, [row | {"log_id": time.time_ns()}]), others))
+        self._table.write(stack(literal_rows(self.spark, _SCHEMA, [row]), others))
 
     def apply(self, run_log: DataFrame) -> None:
         """Upsert the watermark updates of a run log. Applying it again changes nothing."""

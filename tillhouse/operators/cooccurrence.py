@@ -73,13 +73,17 @@ def shared_groups(members: DataFrame, min_groups: int, scope: Sequence[str] = ()
     return stack(found, probed.select(*group, *ordered))
 
 
-def top_partners(members: DataFrame, min_groups: int, limit: int, narrow: int = NARROW) -> DataFrame:
-    """Each item's `limit` partners with the most shared groups, ties by partner: item, partner, shared, row_no."""
+def all_partners(members: DataFrame, min_groups: int, narrow: int = NARROW) -> DataFrame:
+    """Each item with every `partner` that it has `shared` at least `min_groups` groups with."""
     occurrences = shared_groups(members, min_groups, narrow=narrow)
     pairs = occurrences.groupBy("first", "second").agg(F.count("*").alias("shared"))
     either_way = F.explode(F.create_map("first", "second", "second", "first")).alias("item", "partner")
-    frequent = pairs.where(F.col("shared") >= min_groups).select(either_way, "shared")
-    return top_per_key(frequent, ["item"], [F.desc("shared"), "partner"], limit)
+    return pairs.where(F.col("shared") >= min_groups).select(either_way, "shared")
+
+
+def top_partners(members: DataFrame, min_groups: int, limit: int, narrow: int = NARROW) -> DataFrame:
+    """Each item's `limit` partners with the most shared groups, ties by partner: item, partner, shared, row_no."""
+    return top_per_key(all_partners(members, min_groups, narrow), ["item"], [F.desc("shared"), "partner"], limit)
 
 
 def frequent_sets(members: DataFrame, min_groups: int, max_size: int, narrow: int = NARROW) -> DataFrame:

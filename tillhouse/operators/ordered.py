@@ -108,6 +108,32 @@ def with_count_above(rows: DataFrame, measures: Mapping[str, Column]) -> DataFra
     return rows
 
 
+def version_lookup(probes: DataFrame, versions: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+    """The result of `as_of_join` for many probes and few versions, without sorting the probes. `at` is a timestamp.
+
+    Each version becomes the interval up to the next, and is joined on its key and on each stretch of
+    time that it touches. Stretches begin with the months in which any version does, so the calendar bounds them.
+    """
+    intervals = with_previous(versions, keys, [F.desc(at)], at)
+    months = intervals.select(F.unix_micros(F.date_trunc("month", at))).distinct().collect()
+    starts = F.lit([month for (month,) in months]).cast("array<bigint>")
+
+    def stretch(time: Column) -> Column:
+        return F.size(F.filter(starts, lambda start: time.isNull() | (start <= F.unix_micros(time))))
+
+    until = F.col(f"previous.{at}")
+    spread = intervals.select(
+        *(F.col(key).alias(f"_{key}") for key in keys),
+        F.explode(F.sequence(stretch(F.col(at)), stretch(until))).alias("_stretch"),
+        F.struct(*(name for name in versions.columns if name not in keys)).alias("version"),
+        until.alias("_until"),
+    )
+    holds = (F.col(f"version.{at}") <= F.col(at)) & (F.col("_until").isNull() | (F.col(at) < F.col("_until")))
+    same = [*(F.col(key) == F.col(f"_{key}") for key in keys), F.col("_own_stretch") == F.col("_stretch")]
+    placed = probes.withColumn("_own_stretch", stretch(F.col(at)))
+    return placed.join(spread, [*same, holds], "left").select(*probes.columns, "version")
+
+
 def as_of_join(probes: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, tie_break: str) -> DataFrame:
     """Add `version` to each probe: the latest row of its key whose `at` is at or before the probe's.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.clock import AS_OF, wall_clock
 from tillhouse.models.silver import SILVER_MODELS
 from tillhouse.models.warehouse import SALES_MARTS, Warehouse
-from tillhouse.monitoring.ledger import ERROR_WIDTH
+from tillhouse.monitoring.ledger import ERROR_WIDTH, RunLedger
 from tillhouse.plans import steps
 from tillhouse.quality.suites import (
     GOLD_TESTS,
@@ -30,6 +30,7 @@ from tillhouse.sources.tables import Journal
 
 logger = logging.getLogger(__name__)
 
+SOURCE = "daily_run"
 _STAGE_LOG = "run_date date, attempt int, stage string, status string, row_count bigint, error_message string"
 
 
@@ -55,7 +56,7 @@ class DailyRun:
 
     def __init__(self, spark: SparkSession, data_dir: str, run_date: date, lake_dir: str | None = None):
         lake = Lake(spark, lake_dir)
-        self.warehouse = Warehouse(spark, data_dir, lake.root.path, run_date, share_sales=True)
+        self.warehouse = Warehouse(spark, data_dir, lake.root.path, run_date, share_sales=True, to_inspect=True)
         self.run_date = run_date
         self._stage_log = Journal(lake.folder("pipeline_meta.stage_log"), _STAGE_LOG)
 
@@ -64,7 +65,14 @@ class DailyRun:
         return self._stage_log.read().where(F.col("run_date") == self.run_date).drop("run_date")
 
     def attempt(self, gate: Gate = Gate.BLOCK) -> None:
-        """Run the stages that have not succeeded yet; raises `StageFailed` for the first that fails."""
+        """Run the stages that have not succeeded yet; raises `StageFailed` for the first that fails.
+
+        The attempt is a run in the ledger, so its failure raises an alert until a later one succeeds.
+        """
+        with RunLedger(self.warehouse.lake).run(SOURCE, self.run_date):
+            self._run_open_stages(gate)
+
+    def _run_open_stages(self, gate: Gate) -> None:
         history = self.stages().collect()
         number = max((row.attempt for row in history), default=0) + 1
         done = {row.stage for row in history if row.status in ("success", "warned")}
@@ -98,14 +106,23 @@ class DailyRun:
             failing = pass_gate(entries, policy)
             return Outcome("warned" if failing else "success", failing)
 
+        def build_silver() -> Outcome:
+            warehouse.hold_silver(True)
+            return built(tuple(SILVER_MODELS))
+
+        def test_silver() -> Outcome:
+            outcome = tested(run_tests(warehouse, SILVER_TESTS, run_id), gate)
+            warehouse.hold_silver(False)
+            return outcome
+
         return [
             {
                 "extract_orders": lambda: Outcome("success", steps.take_orders(warehouse)["orders"]),
                 "extract_products": lambda: Outcome("success", steps.take_products(warehouse)["products"]),
                 "extract_inventory": lambda: Outcome("success", steps.take_inventory(warehouse)["inventory"]),
             },
-            {"silver": lambda: built(tuple(SILVER_MODELS))},
-            {"silver_tests": lambda: tested(run_tests(warehouse, SILVER_TESTS, run_id), gate)},
+            {"silver": build_silver},
+            {"silver_tests": test_silver},
             {"gold": lambda: built(SALES_MARTS)},
             {"gold_tests": lambda: tested(run_tests(warehouse, GOLD_TESTS, run_id), gate)},
             {"revenue_expectation_suite": lambda: tested(run_expectations(warehouse, run_id), Gate.WARN)},

@@ -5,33 +5,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.clock import AS_OF
-from tillhouse.ingest.orders import SOURCE, OrdersExtract, Shop
-from tillhouse.models.incremental import MergedDailyRevenue, MergedOrders
-from tillhouse.operators.joins import lookup
+from tillhouse.ingest.intake import landed, take_in
+from tillhouse.models.incremental import MergedDailyRevenue
+from tillhouse.models.merged import MergedSilver
+from tillhouse.monitoring.ledger import RunLedger
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.raw import read_raw
 
 
 def incremental_run(
     spark: SparkSession, data_dir: str, *, run_date: date = AS_OF, lake_dir: str | None = None
 ) -> DataFrame:
-    """Extract late and changed orders, merge them from bronze into silver and adjust daily revenue.
+    """Bring newly landed orders to bronze, merge every unmerged load into silver and adjust daily revenue.
 
-    Only the day's rows are shuffled and written, where `daily_run` does so for the whole history.
-    Like the extract it covers the orders of known customers. In a new lake, silver starts from
-    the rows that had landed when the last watermark was stored. A run that stopped must be repeated
-    for its own date, which is always safe. Returns the daily revenue mart.
+    The mart equals a rebuild, and the revenue reports read it, but only new rows are shuffled and
+    written. After a stop, any later run finishes the work. Returns the daily revenue mart.
     """
-    lake, shop = Lake(spark, lake_dir), Shop.from_folder(spark, data_dir)
-    extract, orders = OrdersExtract(lake), MergedOrders(lake)
-    extract.resume_from(read_raw(spark, data_dir, "run_log"))
-    if not orders.newest.commits() and (stored := extract.watermarks.find(SOURCE)):
-        history = shop.as_seen_at(stored.last_run_at).orders
-        orders.merge(lookup(history, shop.customers.select("customer_id"), "customer_id", "left_semi"))
-
-    extract.sweep(shop, run_date)
-    extract.run(shop, run_date)
-    orders.merge(extract.stored("orders", run_date))
-    revenue = MergedDailyRevenue(lake, orders)
-    revenue.refresh()
-    return revenue.mart.read()
+    lake = Lake(spark, lake_dir)
+    orders = MergedSilver(lake, "stg_orders")
+    with RunLedger(lake).run("incremental_run", run_date):
+        take_in(lake, landed(spark, data_dir, "orders"), run_date)
+        orders.catch_up()
+        return MergedDailyRevenue(lake, orders).refresh()

@@ -41,6 +41,7 @@ def full_refresh_run(
     warehouse = Warehouse(spark, data_dir, lake.root.path, run_date, share_sales=True)
     with RunLedger(lake).run(MANUAL_SOURCE, run_date) as run:
         written = _write_all(warehouse)
+        warehouse.hold_silver(False)
         results = run_tests(warehouse, SOURCE_TESTS | SILVER_TESTS | GOLD_TESTS, run.run_id)
 
     failed = F.count_if(F.col("check_result") == "fail")

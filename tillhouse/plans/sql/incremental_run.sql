@@ -1,24 +1 @@
--- With a stored watermark, the earlier, the late and the changed rows together are all rows.
-WITH newest AS (
-    SELECT * FROM raw_orders
-    WHERE customer_id IN (SELECT customer_id FROM raw_customers)
-      AND ('orders' IN (SELECT source_name FROM logged_watermarks) OR updated_at > TIMESTAMPTZ '2025-03-20 03:00:00+00')
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS FIRST, ingested_at DESC) = 1
-), days AS (
-    SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS date, count(*) AS order_count,
-           sum(total_amount) AS total_revenue, count(*) FILTER (status = 'cancelled') AS cancelled_orders,
-           count(*) FILTER (status = 'delivered') AS completed_orders,
-           coalesce(sum(total_amount) FILTER (status = 'delivered'), 0) AS completed_revenue
-    FROM newest
-    WHERE total_amount > 0
-    GROUP BY date
-)
-SELECT date, order_count, total_revenue,
-       CAST(round(total_revenue * 100 / order_count) / 100 AS DECIMAL(22, 2)) AS avg_order_value,
-       cancelled_orders, completed_orders, completed_revenue,
-       CAST(round(sum(total_revenue) OVER week * 100 / count(*) OVER week) / 100 AS DECIMAL(22, 2)) AS revenue_7day_avg,
-       lag(total_revenue) OVER (ORDER BY date NULLS LAST) AS prev_day_revenue,
-       CAST(round((total_revenue - prev_day_revenue) * 1000000 / (prev_day_revenue * 100)) / 100 AS DECIMAL(22, 2))
-           AS revenue_growth_pct
-FROM days
-WINDOW week AS (ORDER BY date NULLS LAST ROWS 6 PRECEDING)
+SELECT * FROM mart_daily_revenue

@@ -125,7 +125,7 @@ def silver_row_accounting(spark: SparkSession, data_dir: str, *, lake_dir: str |
 
 def broken_references(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """List silver rows whose order, product or customer is missing: `filtered` by cleaning or `never_landed`."""
-    warehouse = Warehouse(spark, data_dir, lake_dir)
+    warehouse = Warehouse(spark, data_dir, lake_dir, to_inspect=True)
 
     def landed_keys(parent: str, column: str) -> DataFrame:
         if parent not in SILVER_MODELS:
@@ -154,7 +154,7 @@ def broken_references(spark: SparkSession, data_dir: str, *, lake_dir: str | Non
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Find orders that have no items, or whose subtotal, tax or total is off by a cent or more."""
-    warehouse = Warehouse(spark, data_dir, lake_dir)
+    warehouse = Warehouse(spark, data_dir, lake_dir, to_inspect=True)
     items = (
         warehouse.table("stg_order_items")
         .groupBy("order_id")

@@ -135,7 +135,7 @@ def silver_tests(
     spark: SparkSession, data_dir: str, *, gate: Gate = Gate.WARN, lake_dir: str | None = None
 ) -> DataFrame:
     """Run the declared tests on the silver tables. With a blocking `gate`, any failure is raised."""
-    return _test_report(Warehouse(spark, data_dir, lake_dir), SILVER_TESTS, gate)
+    return _test_report(Warehouse(spark, data_dir, lake_dir, to_inspect=True), SILVER_TESTS, gate)
 
 
 def gold_tests(

@@ -54,5 +54,10 @@ def inventory_alerts(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, lake_dir: str | None = None
 ) -> DataFrame:
     """Every SKU that is out of stock, then every one that is low, each by days of stock."""
-    alerts = Warehouse(spark, data_dir, lake_dir, as_of).table("mart_inventory_health").where(runs_short())
-    return numbered(alerts.select(*_SHOWN), [F.col("status_flag") != "out_of_stock", *_SHORTEST_FIRST])
+    return ranked_alerts(Warehouse(spark, data_dir, lake_dir, as_of).table("mart_inventory_health"))
+
+
+def ranked_alerts(health: DataFrame) -> DataFrame:
+    """The alerts in an inventory health mart, numbered from the most urgent."""
+    alerts = health.where(runs_short()).select(*_SHOWN)
+    return numbered(alerts, [F.col("status_flag") != "out_of_stock", *_SHORTEST_FIRST])

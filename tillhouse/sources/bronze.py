@@ -1,6 +1,9 @@
-"""The bronze layer: input as it came, in Parquet under `<source>/year=YYYY/month=MM/day=DD`."""
+"""The bronze layer: input as it came, in Parquet under `<source>/year=YYYY/month=MM/day=DD/_load=<name>`."""
 
+from collections import defaultdict
+from collections.abc import Collection
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -8,11 +11,13 @@ from pyspark.sql.types import StructType
 
 from tillhouse.clock import wall_clock
 from tillhouse.operators.frames import no_rows
-from tillhouse.sources.files import Folder
+from tillhouse.sources.files import Folder, Register
 from tillhouse.sources.lake import Lake
 
 _DAY_FOLDER = "year=%Y/month=%m/day=%d"
 _DAY_PARTS = {"year": "yyyy", "month": "MM", "day": "dd"}
+_ANY_DAY = "year=[0-9]*/month=[0-9]*/day=[0-9]*"
+_WHOLE_DAY, _COMPACTED = "day", "compacted-"
 
 
 def folder_date() -> Column:
@@ -21,67 +26,142 @@ def folder_date() -> Column:
 
 
 class Bronze:
-    """The bronze sources of a lake. Every stored row is labelled with `_source` and `_ingested_at`."""
+    """The bronze sources of a lake. Every stored row is labelled with `_source` and `_ingested_at`.
+
+    A source that this class created has a record of what maintenance has done to it: the `first_kept`
+    day, and for each `compacted` load the loads that it replaced, by day. Reading follows that record,
+    so maintenance takes effect in one step, whenever the files that it retires are cleared away.
+    """
 
     def __init__(self, lake: Lake):
         self.lake = lake
 
-    def folder(self, source: str, day: date | None = None) -> Folder:
-        """The folder of a source, or of one of its days."""
+    def folder(self, source: str, day: date | None = None, load: str | None = None) -> Folder:
+        """The folder of a source, of one of its days, or of one of that day's loads."""
         folder = self.lake.root / f"bronze/{source}"
-        return folder / day.strftime(_DAY_FOLDER) if day else folder
+        folder = folder / day.strftime(_DAY_FOLDER) if day else folder
+        return folder / f"_load={load}" if load else folder
+
+    def create(self, source: str) -> None:
+        """Start a source and its record, unless a folder of that name exists."""
+        if not self.folder(source).exists():
+            self._record(source).put({"compacted": {}})
 
     def sources(self) -> list[str]:
-        """The names of the sources that have a folder."""
-        return (self.lake.root / "bronze").find("*")
+        """The sources that this class created. Other folders beside them are never touched."""
+        return [marker.partition("/")[0] for marker in (self.lake.root / "bronze").find("*/_current")]
+
+    def loads(self, source: str) -> dict[date, list[str]]:
+        """The loads that count, by day."""
+        record, by_day = self._record(source).get(), defaultdict(list)
+        replaced = _replaced(record)
+        for day, load in self._stored_loads(source):
+            unfinished = load.startswith(_COMPACTED) and load not in record.get("compacted", {})
+            if str(day) >= record.get("first_kept", "") and f"{day}/{load}" not in replaced and not unfinished:
+                by_day[day].append(load)
+        return dict(by_day)
 
     def days(self, source: str) -> list[date]:
-        """The dates for which a source has a folder."""
-        folders = self.folder(source).find("year=[0-9]*/month=[0-9]*/day=[0-9]*")
-        return [datetime.strptime(folder, _DAY_FOLDER).date() for folder in folders]
+        """The dates for which a source has rows."""
+        return list(self.loads(source))
+
+    def day_of(self, source: str, load: str) -> date | None:
+        """The day under which a load was stored, if it was. A retry must go there too, whatever its own date."""
+        return next((day for day, _ in self._stored_loads(source, load)), None)
 
     def write(self, source: str, rows: DataFrame, run_date: date, load: str | None = None) -> DataFrame:
         """Store one load in the folder of its run date and return its rows as stored.
 
         A load is named after what it was read from, so writing it again replaces it and spares
-        the day's other loads. Without a name it is the whole day. No rows, no files.
+        the day's other loads. Without a name it is the day's snapshot. No rows, no files.
         """
-        schema, target, subfolders = rows.schema, self.folder(source, run_date), []
-        rows = rows.withColumn("_run_date", F.lit(run_date.isoformat()))
-        if load:
-            rows, target, subfolders = rows.withColumn("_load", F.lit(load)), target / f"_load={load}", ["_load"]
-        writer = self._writer(self._labelled(source, rows, F.lit(run_date)), *subfolders)
+        load = load or _WHOLE_DAY
+        self.spread(source, rows.withColumn("_run_date", F.lit(run_date.isoformat())), F.lit(run_date), load)
+        return self._scan(self.folder(source, run_date, load), rows.schema)
+
+    def spread(self, source: str, rows: DataFrame, day: Column, load: str) -> None:
+        """Store one load in the folders of its rows' own dates. Writing it again replaces it."""
+        writer = self._writer(source, _labelled(source, rows, day), load)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder(source).path)
-        return self._scan(target, schema)
 
-    def append(self, source: str, rows: DataFrame, day: Column, *, many_days: bool = False) -> None:
-        """Add rows to the folders of their own dates.
+    def append(self, source: str, rows: DataFrame, day: Column) -> int:
+        """Add rows of many dates as a new load, and return how many are stored in it.
 
-        With `many_days` they are first gathered by day, as every task would otherwise write a small
-        file for every day. Spark splits a day that is too big for one task.
+        They are first gathered by day, as every task would otherwise write a small file for every
+        day. Spark splits a day that is too big for one task.
         """
-        labelled = self._labelled(source, rows, day)
-        if many_days:
-            labelled = labelled.hint("rebalance", *_DAY_PARTS)
-        self._writer(labelled).mode("append").parquet(self.folder(source).path)
+        gathered, load = _labelled(source, rows, day).hint("rebalance", *_DAY_PARTS), f"added-{uuid4().hex}"
+        self._writer(source, gathered, load).mode("append").parquet(self.folder(source).path)
+        return self._scan(self.folder(source), "_load string").where(F.col("_load") == load).count()
 
     def read(self, source: str, schema: StructType, run_date: date | None = None) -> DataFrame:
-        """The columns of `schema` with the bronze labels, for one run date or for all days."""
-        labelled = StructType([*schema]).add("_source", "string").add("_run_date", "string")
-        if run_date is None:
-            for part in _DAY_PARTS:
-                labelled = labelled.add(part, "integer")
-        return self._scan(self.folder(source, run_date), labelled).select(*labelled.fieldNames())
-
-    def _scan(self, folder: Folder, schema: StructType) -> DataFrame:
+        """The columns of `schema` with the bronze labels, for one run date or, with year, month and day, for all."""
+        shown = StructType([*schema]).add("_source", "string").add("_run_date", "string")
+        for part in () if run_date else _DAY_PARTS:
+            shown = shown.add(part, "integer")
+        rows = self._scan(self.folder(source, run_date), StructType([*shown]).add("_load", "string"))
+
+        record, day, load = self._record(source).get(), F.lit(run_date) if run_date else folder_date(), F.col("_load")
+        finished = ~load.startswith(_COMPACTED) | load.isin(list(record.get("compacted", {})))
+        counts = finished & ~F.concat_ws("/", day, load).isin(list(_replaced(record)))
+        kept = day >= date.fromisoformat(record["first_kept"]) if "first_kept" in record else F.lit(True)
+        return rows.where(kept & (load.isNull() | counts)).select(*shown.fieldNames())
+
+    def stream(self, source: str, schema: StructType) -> DataFrame:
+        """The source's rows as its files appear. Those of a replaced or compacted load come once more."""
+        self.create(source)
+        options = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
+        return self.lake.spark.readStream.schema(schema).options(**options).parquet(self.folder(source).path)
+
+    def expire(self, source: str, first_kept: date) -> None:
+        """Retire the days before `first_kept`. What has expired stays expired."""
+        record = self._record(source).get()
+        if str(first_kept) > record.get("first_kept", ""):
+            self._record(source).put(record | {"first_kept": first_kept})
+
+    def compact(self, source: str, spare: Collection[date] = ()) -> None:
+        """Copy the days that have several loads into one load, unchanged, and retire those. Snapshots stay apart."""
+        loads = {day: sorted(set(names) - {_WHOLE_DAY}) for day, names in self.loads(source).items()}
+        crowded = {day: names for day, names in loads.items() if len(names) > 1 and day not in spare}
+        if not crowded:
+            return
+        root, name = self.folder(source).path, _COMPACTED + uuid4().hex
+        paths = (self.folder(source, day, load).path for day, names in crowded.items() for load in names)
+        rows = self.lake.spark.read.options(basePath=root, mergeSchema="true").parquet(*paths)
+        self._writer(source, rows.hint("rebalance", *_DAY_PARTS), name).mode("append").parquet(root)
+        record = self._record(source).get()
+        replaced = {str(day): names for day, names in crowded.items()}
+        self._record(source).put(record | {"compacted": record["compacted"] | {name: replaced}})
+
+    def retired(self, source: str) -> list[Folder]:
+        """The folders that are still stored but no longer read: whole days, or single loads of a day."""
+        live = self.loads(source)
+        stale = [(day, load) for day, load in self._stored_loads(source) if load not in live.get(day, [])]
+        widest = dict.fromkeys((day, load if day in live else None) for day, load in stale)
+        return [self.folder(source, day, load) for day, load in widest]
+
+    def _record(self, source: str) -> Register:
+        return self.lake.register(f"bronze.{source}")
+
+    def _stored_loads(self, source: str, load: str = "*") -> list[tuple[date, str]]:
+        found = (path.split("/_load=") for path in self.folder(source).find(f"{_ANY_DAY}/_load={load}"))
+        return [(datetime.strptime(day, _DAY_FOLDER).date(), name) for day, name in found]
+
+    def _scan(self, folder: Folder, schema: StructType | str) -> DataFrame:
         spark = self.lake.spark
         return spark.read.schema(schema).parquet(folder.path) if folder.exists() else no_rows(spark, schema)
 
-    @staticmethod
-    def _labelled(source: str, rows: DataFrame, day: Column) -> DataFrame:
-        parts = {part: F.date_format(day, pattern) for part, pattern in _DAY_PARTS.items()}
-        return rows.withColumns({"_ingested_at": F.lit(wall_clock()), "_source": F.lit(source), **parts})
+    def _writer(self, source: str, rows: DataFrame, load: str) -> DataFrameWriter:
+        self.create(source)
+        writer = rows.withColumn("_load", F.lit(load)).write
+        return writer.option("compression", "snappy").partitionBy(*_DAY_PARTS, "_load")
+
+
+def _labelled(source: str, rows: DataFrame, day: Column) -> DataFrame:
+    parts = {part: F.date_format(day, pattern) for part, pattern in _DAY_PARTS.items()}
+    return rows.withColumns({"_ingested_at": F.lit(wall_clock()), "_source": F.lit(source), **parts})
+
 
-    @staticmethod
-    def _writer(rows: DataFrame, *subfolders: str) -> DataFrameWriter:
-        return rows.write.option("compression", "snappy").partitionBy(*_DAY_PARTS, *subfolders)
+def _replaced(record: dict) -> set[str]:
+    compactions = record.get("compacted", {}).values()
+    return {f"{day}/{load}" for by_day in compactions for day, loads in by_day.items() for load in loads}

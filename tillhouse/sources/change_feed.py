@@ -83,3 +83,10 @@ def change_log(messages: DataFrame, *topics: Topic, **columns: Column) -> DataFr
         "topic", "row_key", "lsn", "op", "message_id", *(column.alias(name) for name, column in columns.items())
     )
     return first_per_key(narrow, ["topic", "row_key", "lsn"], [F.desc("message_id")]).drop("message_id")
+
+
+def current_rows(messages: DataFrame, topic: Topic) -> DataFrame:
+    """The topic's table after all `messages`, each row with the `lsn` of its last change."""
+    changes = parse_messages(messages, topic).where("is_change").select(*topic.row(), "lsn", "message_id", "op")
+    last = first_per_key(changes, [topic.key], [F.desc("lsn"), F.desc("message_id")])
+    return last.where(F.col("op") != DELETE).select(*topic.columns, "lsn")

@@ -27,13 +27,16 @@ def read_table(
     key: str,
     schema: str,
     *,
+    where: str | None = None,
     connections: int = CONNECTIONS,
     properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The columns of `schema` from a table whose primary key is a UUID.
 
     Spark's own partitioning needs a number or a time, so each task gets a key range instead. Later
-    filters, such as the watermark, are pushed down to the database.
+    filters, such as the watermark, are pushed down to the database. A join is not, so it
+    has to be given in `where`, a condition in the database's own SQL.
     """
-    rows = spark.read.jdbc(url, table, predicates=key_ranges(key, connections), properties=dict(properties or {}))
+    ranges = [f"({keys}) AND {where}" if where else keys for keys in key_ranges(key, connections)]
+    rows = spark.read.jdbc(url, table, predicates=ranges, properties=dict(properties or {}))
     return conform(rows, schema)

@@ -1,6 +1,8 @@
 """Folder operations through Hadoop's file system API, so any storage that Spark reads will do."""
 
+import json
 import re
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -45,6 +47,11 @@ class Folder:
         system, location = self._locate()
         return system.getContentSummary(location).getFileCount()
 
+    def byte_count(self) -> int:
+        """The size of the files in this folder and below."""
+        system, location = self._locate()
+        return system.getContentSummary(location).getLength()
+
     def create(self) -> None:
         """Make the folder and any missing parents."""
         system, location = self._locate()
@@ -79,6 +86,32 @@ class Folder:
             stream.close()
         draft.move_to(self / name)
 
+    def text(self) -> str:
+        """The content of a small file."""
+        system, location = self._locate()
+        stream = system.open(location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+
+class Register:
+    """A small record, such as which version of a table is current. Each new value is a numbered file."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
+    def get(self) -> dict:
+        """The last value, or an empty one."""
+        names = self.folder.find("*.json")
+        return json.loads((self.folder / names[-1]).text()) if names else {}
+
+    def put(self, value: Mapping) -> None:
+        """Replace the value in one step."""
+        last = max((int(name.removesuffix(".json")) for name in self.folder.find("*.json")), default=-1)
+        self.folder.put_text(f"{last + 1:09}.json", json.dumps(value, default=str))
+
 
 class ScratchFolder(Folder):
     """A folder that this process made under a new name. Nothing else can ever be removed."""

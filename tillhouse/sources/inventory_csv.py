@@ -1,6 +1,7 @@
 """The daily inventory CSV files, read line by line so that no record is lost silently."""
 
-from datetime import date
+from contextlib import suppress
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tillhouse.functions.parsing import from_text, is_blank, text_struct, with_p
 from tillhouse.sources.schemas import STOCK_COUNT
 
 FILE_PATTERN = "inventory_*.csv"
+POSITION = "struct<part string, block_start bigint, line bigint>"
 _OPTIONS = {"quote": '"', "escape": '"', "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -17,6 +19,12 @@ def file_name(file_date: date) -> str:
     return FILE_PATTERN.replace("*", file_date.isoformat())
 
 
+def date_of(name: str) -> date | None:
+    """The date that a file's name holds, if it is a valid one."""
+    with suppress(ValueError):
+        return datetime.strptime(name, FILE_PATTERN.replace("*", "%Y-%m-%d")).date()
+
+
 def file_name_of(file_date: Column) -> Column:
     """The name of the file of each date in a column."""
     return F.format_string(FILE_PATTERN.replace("*", "%s"), file_date.cast("string"))
@@ -27,6 +35,12 @@ def file_date_of(path: Column) -> Column:
     return from_text(F.regexp_extract(path, r".*/inventory_([\d-]+)\.csv", 1), "date")
 
 
+def line_position() -> Column:
+    """Where a landed line stands in its file, as `POSITION`. Text has no line numbers, but a block is read in order."""
+    part = F.regexp_extract("file_path", r".*/inventory_[\d-]+\.csv(.*)", 1)
+    return F.struct(part.alias("part"), "block_start", F.monotonically_increasing_id().alias("line"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the `fields` of the column `line`, as text. Blank lines and headers are skipped wherever they stand."""
     line = F.regexp_replace("line", r"\r\z", "")

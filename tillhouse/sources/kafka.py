@@ -26,11 +26,21 @@ def as_event_lines(records: DataFrame) -> DataFrame:
     )
 
 
-def as_web_events(records: DataFrame) -> DataFrame:
-    """The readable clickstream messages that name their event, session and type, like the table web_events."""
-    events = event_json.parse_events(as_event_lines(records)).where(F.col("verdict") == event_json.GOOD)
-    identified = events.dropna(subset=["event_id", "session_id", "event_type"])
-    return identified.select(*WEB_EVENT, F.col("landed_at").alias("received_at"))
+def _judged_events(records: DataFrame) -> DataFrame:
+    parsed = event_json.parse_events(as_event_lines(records))
+    unnamed = F.expr("event_id IS NULL OR session_id IS NULL OR event_type IS NULL")
+    verdict = F.when((F.col("verdict") == event_json.GOOD) & unnamed, "unidentified").otherwise(F.col("verdict"))
+    return parsed.withColumn("verdict", verdict)
+
+
+def as_web_events(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clickstream messages like the table web_events, and apart from them, with a `reason`, those to set aside.
+
+    An event must be readable and name its id, session and type.
+    """
+    judged = _judged_events(records)
+    events = judged.where(F.col("verdict") == event_json.GOOD)
+    return events.select(*WEB_EVENT, F.col("landed_at").alias("received_at")), event_json.bad_lines(judged)
 
 
 def as_change_feed(records: DataFrame) -> DataFrame:

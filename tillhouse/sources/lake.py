@@ -1,15 +1,18 @@
 """The lake: the folder under which jobs keep their layers, state and results."""
 
 from collections import defaultdict
+from collections.abc import Iterable
 from datetime import datetime
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.clock import wall_clock
 from tillhouse.session import shared_folder
-from tillhouse.sources.files import Folder, ScratchFolder
+from tillhouse.sources.files import Folder, Register, ScratchFolder
 
 # The catalog has one entry per name for all lakes, so jobs in one process take turns at it.
 _catalog_entries: defaultdict[str, Lock] = defaultdict(Lock)
@@ -29,26 +32,61 @@ class Lake:
         """The folder of a table named `schema.table`."""
         return self.root / table.replace(".", "/")
 
+    def register(self, table: str) -> Register:
+        """What is on record about a table: its current `version`, and whatever its writer noted."""
+        return Register(self.folder(table) / "_current")
+
     def holds(self, table: str) -> bool:
         """Whether the table has been written to the end."""
-        return (self.folder(table) / "_SUCCESS").exists()
+        return bool(self.register(table).get())
 
     def read(self, table: str) -> DataFrame:
-        """A stored table, without the stamp of its run."""
-        return self.spark.read.parquet(self.folder(table).path).drop("_run_at")
+        """The current version of a stored table, without the stamp of its run."""
+        version = self.folder(table) / self.register(table).get()["version"]
+        return self.spark.read.parquet(version.path).drop("_run_at")
+
+    def replace(self, table: str, rows: DataFrame, run_at: datetime | None = None, **notes: object) -> DataFrame:
+        """Replace a catalog table in full, stamping rows with `_run_at`, and return the stored rows.
+
+        The rows go to a new version, which becomes current only when it is complete. A write that
+        fails, and whoever still reads the old version, are therefore harmless.
+        """
+        version = self.folder(table) / f"v{wall_clock():%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+        stamped = rows.withColumn("_run_at", F.lit(run_at or wall_clock()))
+        stamped.write.parquet(version.path)
+        with _catalog_entries[table]:
+            self.register(table).put({"version": version.name, **notes})
+            self._enter_in_catalog(table, version, stamped.schema)
+        return self.spark.read.schema(rows.schema).parquet(version.path)
+
+    def old_versions(self, table: str) -> list[Folder]:
+        """The table's versions other than the current one, unfinished ones included."""
+        current = self.register(table).get().get("version")
+        return [self.folder(table) / name for name in self.folder(table).find("v[0-9]*") if name != current]
 
-    def replace(self, table: str, rows: DataFrame, run_at: datetime | None = None) -> DataFrame:
-        """Replace a catalog table in full, stamping rows with `_run_at`, and return the stored rows."""
+    def discard(self, folders: Iterable[Folder]) -> list[Folder]:
+        """Remove folders that are no longer read, if this process made the lake, and return those that are left.
+
+        From a lake that was named by its path nothing is ever removed; that is for its owner to do.
+        """
+        if not isinstance(self.root, ScratchFolder):
+            return list(folders)
+        for folder in folders:
+            self.root.remove(folder)
+        return []
+
+    def _enter_in_catalog(self, table: str, version: Folder, schema: StructType) -> None:
         # The catalog would look for a relative path inside its own warehouse folder.
-        path = self.folder(table).full_path()
+        database = self.root / table.partition(".")[0]
         self.spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:schema) LOCATION :location",
-            {"schema": table.partition(".")[0], "location": path.rpartition("/")[0]},
+            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
+            {"name": database.name, "location": database.full_path()},
         )
-        stamped = rows.withColumn("_run_at", F.lit(run_at or wall_clock()))
-        with _catalog_entries[table]:
-            stamped.write.saveAsTable(table, format="parquet", mode="overwrite", path=path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        if self.spark.catalog.tableExists(table):
+            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"the catalog's own {table} is in the way, and dropping it could delete its data")
+            self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": table})
+        self.spark.catalog.createTable(table, version.full_path(), "parquet", schema.toNullable())
 
     def set_aside(self, source: str, rows: DataFrame, load: str) -> DataFrame:
         """Quarantine unusable input and return it as stored. The same load again replaces it."""

@@ -1,14 +1,17 @@
 """The landing zone, where upstream systems drop text files for pickup."""
 
 from collections.abc import Iterable
-from hashlib import sha256
+from datetime import date
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import checkpoint
 from tillhouse.sources.files import Folder
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.tables import Journal
 
 _LINE_SCHEMA = "value string"
 
@@ -22,58 +25,79 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
+class Claim(NamedTuple):
+    """Files that a pickup has taken: the name of their load, the run date that it belongs to, and where they lie."""
+
+    load: str
+    run_date: date
+    folder: Folder
+
+
 class Landing:
-    """The landed files of one source. A large file may be a folder of parts under the file's name.
+    """The landed files of one source, at `path` or inside the lake. A file may be a folder of parts under its name.
 
     A pickup first claims its files by moving them into a folder, and archives that folder with one
-    rename after the write. However it stops, the next pickup finds the same files under the same
-    load name, so no file is loaded twice or left out.
+    rename after the write. However it stops, the next pickup finds the same claim, so no file is
+    loaded twice or left out. A file that lands later is new, whatever its name.
     """
 
-    def __init__(self, lake: Lake, source: str):
+    def __init__(self, lake: Lake, source: str, path: str | None = None):
         self.spark = lake.spark
-        self.folder = lake.root / f"landing/{source}"
+        self.folder = Folder(lake.spark, path) if path else lake.root / f"landing/{source}"
         self.processed = self.folder / "processed"
 
     def stage(self, lines: DataFrame, file_name: Column) -> list[Folder]:
-        """Write a table of lines as files in `line_id` order, still hidden from pickups."""
-        staging = self.folder / f"_staging/{uuid4().hex}"
+        """Write a table of lines as files in `line_id` order, and return all that await delivery.
+
+        A file is known by its name and content, and one that was staged before is not written again.
+        """
+        staging = self.folder / "_staging"
+        sent = Journal(self.folder / "_sent", "file string, lines bigint, content bigint")
         named = lines.select(file_name.alias("file"), "line_id", "line")
-        ordered = named.repartitionByRange("file", "line_id").sortWithinPartitions("file", "line_id")
-        ordered.drop("line_id").write.partitionBy("file").text(staging.path)
-        return [staging / name for name in staging.find("file=*")]
+        content = F.count("*").alias("lines"), F.bit_xor(F.xxhash64("line_id", "line")).alias("content")
+        new = named.groupBy("file").agg(*content)
+        if takes := sent.parts():
+            new = checkpoint(new.join(sent.read(), new.columns, "left_anti"))
+            named = named.join(new, "file", "left_semi")
+        if not (takes and new.isEmpty()):
+            take = f"{len(takes):06}-{uuid4().hex[:8]}"
+            ordered = named.repartitionByRange("file", "line_id").sortWithinPartitions("file", "line_id")
+            ordered.drop("line_id").write.partitionBy("file").text((staging / take).path)
+            sent.append(new, take)
+            takes.append(take)
+        return [staging / path for path in staging.find("*/file=*") if path.partition("/")[0] in takes]
 
     def deliver(self, staged: Iterable[Folder]) -> None:
-        """Make staged files visible, except those that were landed or picked up before."""
-        taken = self.folder.find("*") + self.folder.find("_claimed/*/*") + self.processed.find("*/*")
-        known = {path.rpartition("/")[2] for path in taken}
+        """Make staged files visible. One whose namesake is still waiting becomes its later part."""
         for file in staged:
-            name = file.name.removeprefix("file=")
-            if name not in known:
-                file.move_to(self.folder / name)
-
-    def claim(self, pickup: str, pattern: str) -> str | None:
-        """Claim the files that match, unless an earlier claim is unfinished, and name the load."""
-        claimed = self._claimed(pickup)
-        if not claimed.find("*"):
+            take = file.path.split("/")[-2]
+            file.move_to(self.folder / file.name.removeprefix("file=") / take)
+
+    def claim(self, pickup: str, pattern: str, run_date: date) -> Claim | None:
+        """The pickup's unfinished claim, or else a new one of the files that match, if any do."""
+        claims = self.folder / f"_claimed/{pickup}"
+        if not claims.find("*/*"):
+            new = claims / f"{run_date}_{uuid4().hex[:12]}"
             for name in self.folder.find(pattern):
-                (self.folder / name).move_to(claimed / name)
-        names = claimed.find("*")
-        return sha256("\n".join(names).encode()).hexdigest()[:16] if names else None
+                (self.folder / name).move_to(new / name)
+        load = next((path.partition("/")[0] for path in claims.find("*/*")), None)
+        return load and Claim(load, date.fromisoformat(load.partition("_")[0]), claims / load)
+
+    def waiting(self, pattern: str) -> list[str]:
+        """The names of the matching files that are not archived yet, claimed or not."""
+        claimed = (path.rpartition("/")[2] for path in self.folder.find(f"_claimed/*/*/{pattern}"))
+        return sorted({*self.folder.find(pattern), *claimed})
 
-    def lines(self, pickup: str) -> DataFrame:
+    def lines(self, claim: Claim) -> DataFrame:
         """The lines of the claimed files."""
         reader = self.spark.read.schema(_LINE_SCHEMA).option("recursiveFileLookup", "true")
-        return _with_origin(reader.text(self._claimed(pickup).path, lineSep="\n"))
+        return _with_origin(reader.text(claim.folder.path, lineSep="\n"))
 
     def stream(self, pattern: str) -> DataFrame:
         """The lines of matching files as they land. The stream's checkpoint takes the place of claims."""
-        reader = self.spark.readStream.schema(_LINE_SCHEMA)
+        reader = self.spark.readStream.schema(_LINE_SCHEMA).option("recursiveFileLookup", "true")
         return _with_origin(reader.text((self.folder / pattern).path, lineSep="\n"))
 
-    def archive(self, pickup: str) -> None:
+    def archive(self, claim: Claim) -> None:
         """Move the claimed files to `processed`."""
-        self._claimed(pickup).move_to(self.processed / f"{pickup}-{uuid4().hex[:8]}")
-
-    def _claimed(self, pickup: str) -> Folder:
-        return self.folder / f"_claimed/{pickup}"
+        claim.folder.move_to(self.processed / claim.load)

@@ -7,7 +7,8 @@ SELECT line_id, file_name, landed_at,
        document ->> '$.user_id' AS user_id, document ->> '$.event_type' AS event_type,
        document ->> '$.product_id' AS product_id, document ->> '$.page_url' AS page_url,
        TRY_CAST(
-           regexp_extract(document ->> '$.timestamp', '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)$')
+           regexp_extract(regexp_replace(document ->> '$.timestamp', '(T\d\d:\d\d)([Z+-])', '\1:00\2'),
+                          '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)$')
            AS TIMESTAMPTZ
        ) AS event_time,
        document ->> '$.properties.device_type' AS device_type,

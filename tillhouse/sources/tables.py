@@ -6,6 +6,7 @@ same name is skipped.
 """
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
@@ -15,10 +16,12 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import as_struct, conform, no_rows, stack
 from tillhouse.operators.joins import matching
-from tillhouse.operators.picks import first_per_key
+from tillhouse.operators.picks import Order, first_per_key
 from tillhouse.sources.files import Folder
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Fewer commits than the first number never call for a snapshot, and as many as the second always do.
+_COMMITS_PER_SNAPSHOT = (8, 512)
 
 
 class Journal:
@@ -39,6 +42,10 @@ class Journal:
             writer = conform(rows, self.schema).write.option(_MARK_SUCCESS, "true")
             writer.mode("overwrite").parquet(target.path)
 
+    def byte_count(self, parts: Sequence[str]) -> int:
+        """The size of the named appends."""
+        return sum((self.folder / part).byte_count() for part in parts)
+
     def note(self, entry: Mapping) -> None:
         """Add one row without a Spark job, which works even when the executors are gone."""
         (self.folder / "notes").put_text(f"{uuid4().hex}.json", json.dumps(entry, default=str))
@@ -78,34 +85,16 @@ class VersionedTable:
         self._versions.append(rows, str(max(self.versions(), default=-1) + 1 if number is None else number))
 
 
-class KeyedTable:
-    """A table with one row per key that takes inserts, updates and deletes in numbered commits.
+class CommittedTable(ABC):
+    """A table with one row per key that is written in numbered commits and folded from them on reading."""
 
-    A commit stores only what it changes: each row that leaves with `_sign` -1 and each row that
-    arrives with `_sign` +1. Its cost follows the size of the change, and the same rows tell
-    dependent totals what to take back and what to add. Every `snapshot_every` commits the whole
-    table is written once more, so that readers never fold a long history. With `sorted_by` it is
-    written in that column's order, so that a filter on the column skips most of its files.
-    """
-
-    def __init__(
-        self,
-        folder: Folder,
-        key: Sequence[str],
-        schema: StructType | str,
-        *,
-        sorted_by: str | None = None,
-        snapshot_every: int = 32,
-    ):
+    def __init__(self, folder: Folder, key: Sequence[str], schema: StructType | str, stored: StructType):
         self.key = list(key)
         self.schema = as_struct(schema)
         self.columns = self.schema.fieldNames()
         self.values = [name for name in self.columns if name not in self.key]
-        self.sorted_by = sorted_by
-        self.snapshot_every = snapshot_every
-        signed = StructType([*self.schema]).add("_commit", "long").add("_sign", "integer")
-        self._commits = Journal(folder / "commits", signed)
-        self._snapshots = Journal(folder / "snapshots", signed)
+        self._commits = Journal(folder / "commits", stored)
+        self._snapshots = Journal(folder / "snapshots", stored)
 
     def commits(self) -> list[int]:
         """The numbers of the finished commits, ascending."""
@@ -115,6 +104,93 @@ class KeyedTable:
         """The number that follows the last finished commit."""
         return max(self.commits(), default=-1) + 1
 
+    def compact(self, *, force: bool = False) -> None:
+        """Write a snapshot for readers to start from, once the commits since the last one outweigh it.
+
+        So rewriting costs no more than the commits themselves did. It is safe beside a running writer.
+        """
+        snapshots, commits = self._live_parts(None)
+        least, most = _COMMITS_PER_SNAPSHOT
+        heavy = len(commits) >= least and self._commits.byte_count(commits) >= self._snapshots.byte_count(snapshots)
+        if commits and (force or heavy or len(commits) >= most):
+            self._snapshots.append(self._snapshot(int(commits[-1])), commits[-1])
+
+    @abstractmethod
+    def _snapshot(self, number: int) -> DataFrame:
+        """The stored rows that stand for all commits up to `number`."""
+
+    def _live_parts(self, upto: int | None) -> tuple[list[str], list[str]]:
+        """The last snapshot up to a commit, if there is one, and the commits after it."""
+        commits = [number for number in self.commits() if upto is None or number <= upto]
+        snapshots = sorted(set(map(int, self._snapshots.parts())) & set(commits))[-1:]
+        return list(map(str, snapshots)), [str(number) for number in commits if number > max(snapshots, default=-1)]
+
+    def _scan(self, snapshots: list[str], commits: list[str]) -> DataFrame:
+        rows = self._commits.read_parts(commits)
+        return rows.union(self._snapshots.read_parts(snapshots)) if snapshots else rows
+
+    def _difference(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        leaving = conform(old, self.schema).withColumn("_sign", F.lit(-1))
+        both = leaving.union(conform(new, self.schema).withColumn("_sign", F.lit(1)))
+        return both.groupBy(*self.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
+
+
+class NewestRows(CommittedTable):
+    """Per key, the row that comes first in `order`, as a rule its newest.
+
+    Such a table needs no stored row to take a new one. A commit appends its own newest rows and
+    reads nothing, so it costs the same however large the table is, and repeating it is harmless.
+    """
+
+    def __init__(self, folder: Folder, key: Sequence[str], schema: StructType | str, order: Order):
+        super().__init__(folder, key, schema, as_struct(schema))
+        self.order = order
+
+    def append(self, number: int, rows: DataFrame) -> None:
+        """Commit `rows`, in any order and with any repeats."""
+        self._commits.append(self._newest(rows), str(number))
+
+    def commit(self, number: int) -> DataFrame:
+        """The rows that one commit brought."""
+        return self._commits.read_parts([str(number)])
+
+    def history(self, upto: int | None = None) -> DataFrame:
+        """The rows of `read`, and among them the replaced ones since the last snapshot. It takes no shuffle."""
+        return self._scan(*self._live_parts(upto))
+
+    def read(self, upto: int | None = None, *, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it stood after commit `upto`, by default the last; with `keys`, only their rows."""
+        snapshots, commits = self._live_parts(upto)
+        rows = self._scan(snapshots, commits)
+        if keys is not None:
+            rows = matching(rows, keys.select(*self.key))
+        return self._newest(rows) if len(snapshots) + len(commits) > 1 else rows
+
+    def changes(self, number: int) -> DataFrame:
+        """The rows that a commit replaced, with `_sign` -1, and those that it made current, with `_sign` +1."""
+        old = self.read(number - 1, keys=self.commit(number))
+        return self._difference(old, self._newest(old.union(self.commit(number))))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.key, self.order)
+
+    def _snapshot(self, number: int) -> DataFrame:
+        return self.read(number)
+
+
+class KeyedTable(CommittedTable):
+    """A table whose new rows depend on its stored ones, such as running totals.
+
+    A commit stores only what it changes: each row that leaves with `_sign` -1 and each row that
+    arrives with `_sign` +1. The same rows tell dependent totals what to take back and what to add.
+    With `sorted_by`, snapshots are written in that column's order, so that a filter on it skips most files.
+    """
+
+    def __init__(self, folder: Folder, key: Sequence[str], schema: StructType | str, *, sorted_by: str | None = None):
+        signed = StructType([*as_struct(schema)]).add("_commit", "long").add("_sign", "integer")
+        super().__init__(folder, key, schema, signed)
+        self.sorted_by = sorted_by
+
     def changes(self, number: int) -> DataFrame:
         """The rows that a commit removed and added, with their `_sign`."""
         return self._commits.read_parts([str(number)]).drop("_commit")
@@ -128,14 +204,8 @@ class KeyedTable:
         Both narrow the scan before anything is shuffled; that is safe on any column, because a
         replaced row is withdrawn with its own values.
         """
-        commits = [number for number in self.commits() if upto is None or number <= upto]
-        snapshots = sorted(set(map(int, self._snapshots.parts())) & set(commits))[-1:]
-        commits = [number for number in commits if number > max(snapshots, default=-1)]
-        rows = self._commits.read_parts([str(number) for number in commits])
-        if snapshots:
-            rows = rows.union(self._snapshots.read_parts([str(snapshots[0])]))
-        elif not commits:
-            return rows.drop("_commit", "_sign")
+        snapshots, commits = self._live_parts(upto)
+        rows = self._scan(snapshots, commits)
         if where is not None:
             rows = rows.where(where)
         if like is not None:
@@ -154,9 +224,7 @@ class KeyedTable:
 
     def replace(self, number: int, old: DataFrame, new: DataFrame) -> None:
         """Swap stored rows `old` for `new`. Rows that are in both are not written."""
-        leaving = conform(old, self.schema).withColumn("_sign", F.lit(-1))
-        both = leaving.union(conform(new, self.schema).withColumn("_sign", F.lit(1)))
-        self._commit(number, both.groupBy(*self.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0"))
+        self._commit(number, self._difference(old, new))
 
     def merge_newest(self, number: int, rows: DataFrame, *version: Column | str) -> None:
         """Upsert: of the stored and the incoming rows of a key, the greatest `version` stays."""
@@ -189,8 +257,8 @@ class KeyedTable:
         self._commit(number, signed.select(*self.key, "row.*", "_sign"))
 
     def _commit(self, number: int, signed: DataFrame) -> None:
-        stamp = {"_commit": F.lit(number)}
-        self._commits.append(signed.withColumns(stamp), str(number))
-        if (number + 1) % self.snapshot_every == 0:
-            whole = self.read(number).withColumns(stamp | {"_sign": F.lit(1)})
-            self._snapshots.append(whole.orderBy(self.sorted_by) if self.sorted_by else whole, str(number))
+        self._commits.append(signed.withColumn("_commit", F.lit(number)), str(number))
+
+    def _snapshot(self, number: int) -> DataFrame:
+        whole = self.read(number).withColumns({"_commit": F.lit(number), "_sign": F.lit(1)})
+        return whole.orderBy(self.sorted_by) if self.sorted_by else whole

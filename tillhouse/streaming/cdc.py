@@ -4,14 +4,15 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.decimals import MONEY, money_sum
 from tillhouse.models import gold
 from tillhouse.models.incremental import adjusted_totals
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup
-from tillhouse.session import checkpoint, concurrently
+from tillhouse.operators.joins import lookup, matching
+from tillhouse.session import cached, checkpoint, concurrently
 from tillhouse.sources import change_feed
 from tillhouse.sources.change_feed import CUSTOMERS, DELETE, ORDER_ITEMS, ORDERS, Topic
 from tillhouse.sources.lake import Lake
@@ -30,14 +31,19 @@ def _line_total() -> Column:
 class Mirror(StreamJob):
     """Keeps a current copy of each topic's table. Per key, the change with the greatest log position wins.
 
-    A deleted key stays stored as a marker, so that a late older change cannot bring it back.
+    A deleted key stays stored as a marker, so that a late older change cannot bring it back. A
+    batch only appends, and reads nothing that is stored.
     """
 
     def __init__(self, lake: Lake, name: str, *topics: Topic):
         super().__init__(lake, name)
         self.topics = topics
         position = "lsn bigint, message_id bigint, deleted boolean"
-        self.tables = {t.table: self.table(t.table, [t.key], f"{ddl(t.columns)}, {position}") for t in topics}
+        last_first = [F.desc("lsn"), F.desc("message_id")]
+        self.tables = {
+            topic.table: self.newest_rows(topic.table, [topic.key], f"{ddl(topic.columns)}, {position}", last_first)
+            for topic in topics
+        }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         parsed = change_feed.parse_messages(stream, *self.topics).drop("before")
@@ -47,14 +53,14 @@ class Mirror(StreamJob):
         def merge(topic: Topic) -> None:
             changes = batch.where(F.col("is_change") & (F.col("topic") == topic.name))
             rows = changes.select(*topic.row(), "lsn", "message_id", (F.col("op") == DELETE).alias("deleted"))
-            self.tables[topic.table].merge_newest(number, rows, "lsn", "message_id")
+            self.tables[topic.table].append(number, rows)
 
         quarantine = partial(self.lake.set_aside, self.name, change_feed.unreadable_messages(batch), str(number))
         concurrently(self.spark, quarantine, *(partial(merge, topic) for topic in self.topics))
 
-    def current(self, topic: Topic, like: DataFrame | None = None) -> DataFrame:
-        """The live rows of a topic's table; with `like`, only those that equal one of its rows."""
-        return self.tables[topic.table].read(like=like).where("NOT deleted").select(*topic.columns, "lsn")
+    def current(self, topic: Topic, keys: DataFrame | None = None) -> DataFrame:
+        """The live rows of a topic's table; with `keys`, only those whose key is among them."""
+        return self.tables[topic.table].read(keys=keys).where("NOT deleted").select(*topic.columns, "lsn")
 
     def result(self) -> DataFrame:
         return self.current(self.topics[0])
@@ -79,7 +85,8 @@ class LiveCategorySales(Mirror):
     """Sales by category and customer segment, over all three topics and the catalog.
 
     What each order contributes to each category is stored. A batch works that out again for the
-    orders it touches, and the difference goes into the totals.
+    orders it touches, and the difference goes into the totals. When the job starts with another
+    catalog than last time, the orders of the products that changed count as touched.
     """
 
     _MEASURES = f"order_count bigint, units_sold bigint, revenue {MONEY}"
@@ -89,31 +96,60 @@ class LiveCategorySales(Mirror):
         self.categories = gold.categories(products)
         groups = "category string, segment string"
         self.by_order = self.table("by_order", ["order_id", "category"], f"order_id string, {groups}, {self._MEASURES}")
-        self.totals = self.table("totals", ["category", "segment"], f"{groups}, {self._MEASURES}")
+        self.totals = VersionedTable(self.folder / "totals", f"{groups}, {self._MEASURES}")
+        self.applied_categories = VersionedTable(self.folder / "categories", self.categories.schema)
+        self._follows_catalog = False
+
+    def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
+        if not self._follows_catalog:
+            self._follow_catalog()
+            self._follows_catalog = True
+        return super().start(stream, **trigger)
 
     def process(self, batch: DataFrame, number: int) -> None:
         super().process(batch, number)
-        touched = checkpoint(self._touched_orders(number))
-        self.by_order.replace(number, self.by_order.read(number - 1, like=touched), self._contributions(touched))
-        signed = {name: F.col(name) * F.col("_sign") for name in self.totals.values}
-        self.totals.merge_sums(number, self.by_order.changes(number).withColumns(signed), "order_count")
+        orders, items, customers = self.tables.values()
+        # An item may have left one order for another, so all orders that it is stored under are touched.
+        touched = [
+            orders.commit(number),
+            matching(items.history(number - 1), items.commit(number).select("item_id")),
+            items.commit(number),
+            matching(orders.history(number - 1), customers.commit(number).select("customer_id")),
+        ]
+        self._restate(stack(*(rows.select("order_id") for rows in touched)))
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def _touched_orders(self, number: int) -> DataFrame:
-        changed = {name: table.changes(number) for name, table in self.tables.items()}
-        segments = changed["customers"].groupBy("customer_id", "segment").agg(F.sum("_sign").alias("net"))
-        of_moved_customers = self.current(ORDERS, like=segments.where("net != 0").select("customer_id"))
-        touched = (changed["orders"], changed["order_items"], of_moved_customers)
-        return stack(*(rows.select("order_id") for rows in touched)).distinct()
+    def _follow_catalog(self) -> None:
+        if self.applied_categories.versions():
+            both = self.applied_categories.read().union(self.categories)
+            moved = checkpoint(both.groupBy(*both.columns).count().where("count = 1").select("product_id"))
+            if moved.isEmpty():
+                return
+            self._restate(matching(self.tables["order_items"].history(), moved).select("order_id"))
+        self.applied_categories.write(self.categories)
+
+    def _restate(self, orders: DataFrame) -> None:
+        """Bring the contributions of `orders`, and then the totals, in line with the mirrors. It is safe to repeat."""
+        with cached(orders.distinct()) as touched:
+            touched.count()
+            old, new = self.by_order.read(like=touched), self._contributions(touched)
+            self.by_order.replace(self.by_order.next_commit(), old, new)
+        measures = ("order_count", "units_sold", "revenue")
+        for number in range(max(self.totals.versions(), default=-1) + 1, self.by_order.next_commit()):
+            signed = stack(self.totals.read().withColumn("_sign", F.lit(1)), self.by_order.changes(number))
+            sums = (F.sum(F.col(name) * F.col("_sign")).alias(name) for name in measures)
+            self.totals.write(signed.groupBy("category", "segment").agg(*sums).where("order_count > 0"), number)
 
     def _contributions(self, touched: DataFrame) -> DataFrame:
         counts = (F.col("total_amount") > 0) & ~F.col("status").eqNullSafe("cancelled")
-        orders = self.current(ORDERS, like=touched).where(counts)
-        customers = self.current(CUSTOMERS, like=orders.select("customer_id")).select("customer_id", "segment")
+        orders = self.current(ORDERS, touched).where(counts)
+        buyers = matching(self.tables["orders"].history(), touched)
+        customers = self.current(CUSTOMERS, buyers).select("customer_id", "segment")
         orders = lookup(orders, customers, "customer_id", "left").select("order_id", "segment").fillna(UNKNOWN_SEGMENT)
-        items = self.current(ORDER_ITEMS, like=touched).where("quantity > 0 AND unit_price > 0")
+        items = self.current(ORDER_ITEMS, matching(self.tables["order_items"].history(), touched))
+        items = items.where("quantity > 0 AND unit_price > 0")
         per_category = (
             lookup(items, self.categories, "product_id")
             .groupBy("order_id", "category")

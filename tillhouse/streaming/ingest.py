@@ -5,10 +5,11 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.clock import wall_clock
 from tillhouse.functions.times import utc_date
 from tillhouse.models import silver
-from tillhouse.operators.frames import as_struct
-from tillhouse.operators.joins import matching
+from tillhouse.models.merged import MergedSilver
+from tillhouse.operators.frames import as_struct, stack
 from tillhouse.operators.picks import first_per_key
 from tillhouse.session import cached, concurrently
 from tillhouse.sources import event_json, inventory_csv
@@ -24,39 +25,52 @@ from tillhouse.streaming.replay import WAVES, replay
 class EventIngest(StreamJob):
     """Appends each event's first good line (by landed_at, line_id) to bronze, in the folder of its day.
 
-    Whatever bronze already holds is skipped, which covers redeliveries and a repeated batch alike.
-    A resent event may carry another time, so the ids of all days are searched.
+    Spark's state store remembers where each id first stood, without expiry, so a batch looks up only
+    its own ids and never reads bronze. Should an earlier line of an event come in a later batch,
+    it is appended too, and takes the other's place in the result.
     """
 
     SOURCE = "clickstream"
-    needs_arrival_order = True
-    _STORED = WEB_EVENT | {"line_id": "bigint"}
+    output_mode = "update"
+    _ARRIVAL = ["landed_at", "line_id"]
+    _STORED = WEB_EVENT | {"landed_at": "timestamp", "line_id": "bigint"}
 
     def __init__(self, lake: Lake):
         super().__init__(lake, "event_ingest")
         self.bronze = Bronze(lake)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        """The parsed lines, and among them for each event whose first line is in this batch a row with that `first`."""
         anonymous = (F.col("verdict") == event_json.GOOD) & F.col("event_id").isNull()
         parsed = event_json.parse_events(stream)
         parsed = parsed.withColumn("verdict", F.when(anonymous, "no_event_id").otherwise(F.col("verdict")))
-        return parsed.withColumn("line", F.when(F.col("verdict") != event_json.GOOD, F.col("line")))
+        is_good = F.col("verdict") == event_json.GOOD
+
+        # In a stream, the current time is that of the batch, and stays the same when the batch is repeated.
+        sightings = parsed.where(is_good).withColumn("batch", F.current_timestamp())
+        firsts = sightings.groupBy("event_id").agg(
+            F.min(F.struct(F.struct(*self._ARRIVAL).alias("first"), "batch")).alias("earliest"),
+            F.max("batch").alias("this_batch"),
+        )
+        new = firsts.where("earliest.batch = this_batch").select("event_id", "earliest.first")
+        return stack(parsed.withColumn("line", F.when(~is_good, F.col("line"))), new)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        good = batch.where(F.col("verdict") == event_json.GOOD)
-        known = matching(self._stored().select("event_id"), good.select("event_id"))
-        new = first_per_key(good, ["event_id"], ["landed_at", "line_id"]).join(known, "event_id", "left_anti")
+        # Spark saves its state only when a batch is read to the end.
+        batch.count()
+        lines, firsts = batch.where("first IS NULL").drop("first"), batch.where("first IS NOT NULL")
+        good = lines.where(F.col("verdict") == event_json.GOOD).withColumn("first", F.struct(*self._ARRIVAL))
+        new = first_per_key(good, ["event_id"], self._ARRIVAL).join(firsts, ["event_id", "first"], "left_semi")
         concurrently(
             self.spark,
-            lambda: self.bronze.append(self.SOURCE, new.select(*self._STORED), utc_date("event_time")),
-            lambda: self.lake.set_aside(self.SOURCE, event_json.bad_lines(batch), str(number)),
+            lambda: self.bronze.spread(self.SOURCE, new.select(*self._STORED), utc_date("event_time"), f"b{number}"),
+            lambda: self.lake.set_aside(self.SOURCE, event_json.bad_lines(lines), str(number)),
         )
 
     def result(self) -> DataFrame:
-        return self._stored().select(*event_json.flat_event(), utc_date("event_time").alias("event_date"), "line_id")
-
-    def _stored(self) -> DataFrame:
-        return self.bronze.read(self.SOURCE, as_struct(ddl(self._STORED)))
+        stored = self.bronze.read(self.SOURCE, as_struct(ddl(self._STORED)))
+        events = first_per_key(stored, ["event_id"], self._ARRIVAL)
+        return events.select(*event_json.flat_event(), utc_date("event_time").alias("event_date"), "line_id")
 
 
 class InventoryUpsert(StreamJob):
@@ -66,37 +80,33 @@ class InventoryUpsert(StreamJob):
     a file the later line.
     """
 
-    _POSITION = "struct<in_file boolean, part string, block_start bigint, line bigint>"
-
     def __init__(self, lake: Lake):
         super().__init__(lake, "inventory_upsert")
-        schema = f"{ddl(STOCK_COUNT)}, had_negative_quantity boolean, file_date date, position {self._POSITION}"
-        self.stock = self.table("stg_inventory", ["sku_id"], schema)
+        self.stock = MergedSilver(lake, "stg_inventory")
 
     def load(self, raw_inventory: DataFrame) -> None:
-        """Fill the table with the counts that were loaded earlier. Only the first call has an effect."""
-        self._merge(0, raw_inventory.withColumn("position", F.struct(F.lit(False), F.lit(""), F.lit(0), "line_id")))
+        """Fill the table with the counts that were loaded earlier, unless it has been filled."""
+        if not self.stock.newest.commits():
+            self.stock.merge(raw_inventory)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("file_date", inventory_csv.file_date_of(F.col("file_path")))
 
     def process(self, batch: DataFrame, number: int) -> None:
-        # Text files have no line numbers, but the lines of one block are read in order.
-        part = F.substring_index("file_path", "/", -1)
-        position = F.struct(F.lit(True), part, "block_start", F.monotonically_increasing_id())
-        with cached(inventory_csv.parse_lines(batch.withColumn("position", position))) as parsed:
+        with cached(inventory_csv.parse_lines(batch.withColumn("position", inventory_csv.line_position()))) as parsed:
             records, rejected = inventory_csv.split_records(parsed)
+            counts = inventory_csv.typed_counts(records).withColumn("_ingested_at", F.lit(wall_clock()))
             concurrently(
                 self.spark,
-                lambda: self._merge(number + 1, inventory_csv.typed_counts(records)),
+                lambda: self.stock.merge(counts),
                 lambda: self.lake.set_aside(self.name, rejected.drop("position"), str(number)),
             )
 
     def result(self) -> DataFrame:
-        return self.stock.read().drop("position")
+        return silver.clean_counts(self.stock.newest.read()).select(*STOCK_COUNT, "had_negative_quantity", "file_date")
 
-    def _merge(self, number: int, counts: DataFrame) -> None:
-        self.stock.merge_newest(number, silver.clean_counts(counts), "last_count_date", "file_date", "position")
+    def compact(self) -> None:
+        self.stock.newest.compact()
 
 
 def stream_event_ingest(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:

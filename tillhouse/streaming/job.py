@@ -12,16 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.picks import Order
 from tillhouse.session import cached
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.tables import KeyedTable
+from tillhouse.sources.tables import CommittedTable, KeyedTable, NewestRows
 
 
 class StreamJob(ABC):
     """A consumer whose checkpoint and tables lie together under `streams/<name>` in the lake."""
 
-    # Whether the result depends on earlier messages coming in earlier batches.
-    needs_arrival_order = False
     # The fields of the stream that `prepare` uses, such as "props.quantity"; None for all of them.
     reads: tuple[str, ...] | None = None
     # With "update", `prepare` may aggregate, and a batch then holds the groups that changed.
@@ -32,6 +31,7 @@ class StreamJob(ABC):
         self.lake = lake
         self.name = name
         self.folder = lake.root / f"streams/{name}"
+        self._tables: list[CommittedTable] = []
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -47,7 +47,18 @@ class StreamJob(ABC):
 
     def table(self, name: str, key: Sequence[str], schema: str, sorted_by: str | None = None) -> KeyedTable:
         """One of the job's own keyed tables."""
-        return KeyedTable(self.folder / name, key, schema, sorted_by=sorted_by)
+        self._tables.append(table := KeyedTable(self.folder / name, key, schema, sorted_by=sorted_by))
+        return table
+
+    def newest_rows(self, name: str, key: Sequence[str], schema: str, order: Order) -> NewestRows:
+        """One of the job's own tables of the newest row per key."""
+        self._tables.append(table := NewestRows(self.folder / name, key, schema, order))
+        return table
+
+    def compact(self) -> None:
+        """Snapshot the tables that need it. No batch does this, so schedule it beside a stream that never stops."""
+        for table in self._tables:
+            table.compact()
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Consume `stream` from the checkpoint on. `trigger` is passed to Spark, as in processingTime="1 minute"."""
@@ -61,5 +72,6 @@ class StreamJob(ABC):
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Consume what has arrived, then stop."""
+        """Consume what has arrived, then stop and compact."""
         self.start(stream, availableNow=True).awaitTermination()
+        self.compact()

@@ -104,7 +104,8 @@ class PurchaseMatching(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake, "purchase_matching")
-        self.orders = self.table("orders", ["order_id"], ddl({"order_id": "string"} | self._ORDER | self._ORDER_TIMES))
+        order = ddl({"order_id": "string"} | self._ORDER | self._ORDER_TIMES)
+        self.orders = self.newest_rows("orders", ["order_id"], order, silver.ORDERS.order())
         self.matches = self.table("matches", ["event_id"], ddl(self._PURCHASE | self._ORDER | {"outcome": "string"}))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -113,10 +114,10 @@ class PurchaseMatching(StreamJob):
         return relevant.withColumns(named).select(*self._PURCHASE, *self.orders.values)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.orders.merge_newest(number, batch.where("event_id IS NULL"), *silver.ORDERS.version_columns())
-        affected = self.matches.read(number - 1, like=self.orders.changes(number).select("order_id"))
+        self.orders.append(number, batch.where("event_id IS NULL"))
+        affected = self.matches.read(number - 1, like=self.orders.commit(number).select("order_id"))
         purchases = checkpoint(stack(batch.where("event_id IS NOT NULL"), affected).select(*self._PURCHASE).distinct())
-        orders = self.orders.read(number, like=purchases.select("order_id"))
+        orders = self.orders.read(number, keys=purchases)
         on_time = F.abs(elapsed("created_at", "event_time")) <= ORDER_TIME_TOLERANCE
         outcome = (
             F.when(F.col("ingested_at").isNull(), "no_order")

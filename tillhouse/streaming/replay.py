@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import as_struct, stack
-from tillhouse.session import concurrently
+from tillhouse.session import checkpoint, concurrently
 from tillhouse.sources.files import Folder
 from tillhouse.sources.raw import raw_path
 from tillhouse.sources.schemas import RAW_TABLES, ddl
@@ -26,12 +26,20 @@ ARRIVED_AT = {
     "change_feed": "received_at",
     "raw_orders": "ingested_at",
 }
+# The column that, with its arrival, tells a row from all but its own copies.
+_IDENTIFIED_BY = {
+    "web_events": "event_id",
+    "event_lines": "line_id",
+    "change_feed": "message_id",
+    "raw_orders": "order_id",
+}
 
 
 class Recording:
     """Rows cut into waves by arrival time, which are then delivered to a file stream one by one.
 
-    Rows that arrived no later than those already recorded in `folder` are not recorded again.
+    What is new is decided by the rows themselves, never by their time: each row that `folder` has
+    recorded before cancels one equal row, so a late arrival and a further copy both get through.
     """
 
     def __init__(self, folder: Folder, rows: DataFrame, arrived_at: str, waves: int):
@@ -56,8 +64,8 @@ class Recording:
         """Stage the new rows in one write, a take, which counts only once it has finished."""
         first_wave = 0
         if recorded := [self._inbox / name for name in self._inbox.find("*")] + self._waiting():
-            last_wave = rows.sparkSession.read.schema(self._schema).parquet(recorded[-1].path)
-            rows = rows.where(arrival > last_wave.agg(F.max(arrival)).first()[0])
+            earlier = rows.sparkSession.read.schema(self._schema).parquet(*(wave.path for wave in recorded))
+            rows = checkpoint(rows.exceptAll(earlier))
             first_wave = int(recorded[-1].name.removeprefix("wave=")) + 1
 
         cuts = rows.agg(F.percentile_approx(arrival, [i / waves for i in range(1, waves + 1)])).first()[0]
@@ -86,7 +94,7 @@ def _narrowed(schema: StructType, paths: Collection[str], prefix: str = "") -> S
 def _record(job: StreamJob, data_dir: str, table: str, waves: int) -> Recording:
     schema = as_struct(ddl(RAW_TABLES[table]))
     if job.reads:
-        schema = _narrowed(schema, {*job.reads, ARRIVED_AT[table]})
+        schema = _narrowed(schema, {*job.reads, ARRIVED_AT[table], _IDENTIFIED_BY[table]})
     rows = job.spark.read.schema(schema).parquet(raw_path(data_dir, table))
     return Recording(job.folder / f"replay/{table}", rows, ARRIVED_AT[table], waves)
 
@@ -100,16 +108,12 @@ def _stream_in_place(spark: SparkSession, data_dir: str, table: str, batches: in
 def replay(job: StreamJob, data_dir: str, *tables: str, waves: int = WAVES) -> DataFrame:
     """Run `job` over raw tables in about `waves` batches and return its result.
 
-    A table that is a folder of files is streamed where it lies. A single file, or the input of a
-    job that depends on the order of arrival, is first cut into waves, and the job resumes from its
-    checkpoint for each. Several tables reach the job as one stream, each with its own columns.
+    A table that is a folder of files is streamed where it lies, and its new files are what is new.
+    A single file cannot be streamed in parts, so it is first cut into waves, and the job resumes from
+    its checkpoint for each. Several tables reach the job as one stream, each with its own columns.
     """
     spark = job.spark
-
-    def must_be_cut(table: str) -> bool:
-        return job.needs_arrival_order or not Folder(spark, raw_path(data_dir, table)).is_folder()
-
-    cut = list(filter(must_be_cut, tables))
+    cut = [table for table in tables if not Folder(spark, raw_path(data_dir, table)).is_folder()]
     recordings = dict(zip(cut, concurrently(spark, *(partial(_record, job, data_dir, table, waves) for table in cut))))
     streams = (recordings[t].stream() if t in cut else _stream_in_place(spark, data_dir, t, waves) for t in tables)
     stream = stack(*streams)

@@ -10,19 +10,16 @@ from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.replay import replay
 
 SLOW_AFTER_MS = 60_000
-# How far apart in arrival time the partitions of the feed may be read.
-ARRIVAL_DISORDER = "1 day"
 
 
 class ReplicationLag(StreamJob):
     """Per topic and hour of arrival: messages, unreadable ones, and the time from commit to arrival.
 
-    Every delivery counts, repeats included; snapshot rows were not committed and have no lag. No
-    message is late for its own arrival, so this job can leave its sums to Spark's windowed state,
-    which a watermark keeps at a day's worth of hours.
+    Every delivery counts, repeats included; snapshot rows were not committed and have no lag. The
+    sums are left to Spark's windowed state. It has no watermark, since a partition that is read days
+    late is just what must show, and grows by only one row per topic and hour.
     """
 
-    needs_arrival_order = True
     output_mode = "update"
     reads = ("topic", "payload", "received_at")
 
@@ -36,7 +33,6 @@ class ReplicationLag(StreamJob):
         lag = F.when(is_change & (F.col("op") != SNAPSHOT), F.unix_millis("received_at") - F.col("ts_ms"))
         return (
             parse_messages(stream, *TOPICS)
-            .withWatermark("received_at", ARRIVAL_DISORDER)
             .groupBy("topic", F.window("received_at", "1 hour"))
             .agg(
                 F.count("*").alias("messages"),

@@ -10,6 +10,7 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.picks import top_per_key
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.schemas import RAW_TABLES, ddl
 from tillhouse.sources.tables import Journal, VersionedTable
 from tillhouse.streaming.deliveries import Delivery, EventCounter
 from tillhouse.streaming.replay import replay
@@ -169,22 +170,17 @@ class UserVisits(EventCounter):
 
 
 class DeliveryMonitor(EventCounter):
-    """Volume, redeliveries and lateness per hour of event time. Late events also go to a side table."""
-
-    reads = (*_ENVELOPE, "session_id", "event_type")
+    """Volume, redeliveries and lateness per hour of event time. Late events also go, whole, to a side table."""
 
     def __init__(self, lake: Lake):
         super().__init__(lake, "delivery_monitor")
         schema = "hour_start timestamp, messages bigint, event_count bigint, late_events bigint, max_delay_ms bigint"
         self.hours = VersionedTable(self.folder / "hours", schema)
-        self.late_events = Journal(
-            self.folder / "late_events",
-            "event_id string, session_id string, event_type string, event_time timestamp, received_at timestamp",
-        )
+        self.late_events = Journal(self.folder / "late_events", ddl(RAW_TABLES["web_events"]))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hour_start = F.timestamp_micros(period("event_time", HOUR) * HOUR)
-        return stream.select(*self.reads, hour_start.alias("hour_start"))
+        return stream.withColumn("hour_start", hour_start)
 
     def count(self, delivery: Delivery) -> None:
         delay = elapsed("event_time", "received_at")
