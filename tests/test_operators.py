@@ -9,6 +9,7 @@ import pytest
 from helpers import keyed, rows_of
 from pyspark.sql import functions as F
 
+from tillhouse.operators import graph
 from tillhouse.operators.cooccurrence import frequent_sets, shared_groups, top_partners
 from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.graph import connected_components, page_rank
@@ -132,7 +133,8 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     ],
     ids=["mixed", "two-cycle", "dead-end hub", "no edges"],
 )
-def test_page_rank_equals_the_solved_walk(spark, edges):
+def test_page_rank_equals_the_solved_walk(spark, edges, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_PER_SHARD", 2)
     size = 13
     weights = np.zeros((size, size))
     for source, target, weight in edges:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
-from tillhouse.session import checkpoint
+from tillhouse.session import cached, checkpoint
 
 _STEPS_PER_CHECKPOINT = 5
+# A node with more edges than this has them dealt into shards.
+EDGES_PER_SHARD = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -49,21 +51,33 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     Solving score = jump + damping * inflow gives the same scores, up to scale, for every positive
     `jump`. So several steps can run without a global sum, and `jump` is corrected between them.
     """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = lookup(edges, totals, "source").selectExpr("source", "target", "weight / total AS share")
-    # A link of no weight to itself keeps every node, and its last score, in each step's result.
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    links = checkpoint(stack(shares, loops).withColumnRenamed("source", "node"))
+    shards = F.ceil(F.count("*") / EDGES_PER_SHARD).alias("shards")
+    totals = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total"), shards)
+    shares = lookup(edges.withColumnRenamed("source", "node"), totals, "node").selectExpr(
+        "node", "target", "weight / total AS share", "pmod(hash(target), shards) AS shard"
+    )
+    # A link of no weight to itself keeps every node, with its last score and its shards, in each step's result.
+    loops = nodes.join(totals, "node", "left").selectExpr(
+        "node", "node AS target", "0d AS share", "0L AS shard", "coalesce(shards, 1) AS shards"
+    )
+    # The links are partitioned and sorted once, so a step shuffles only scores.
+    links = checkpoint(stack(shares, loops)).repartition("node", "shard").sortWithinPartitions("node", "shard")
+    with cached(links):
+        return _settled_scores(links, damping, tolerance)
 
-    scores, jump = nodes.select("node", F.lit(1.0).alias("score")), 1 - damping
+
+def _settled_scores(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    scores, jump = links.where("shards IS NOT NULL").select("node", F.lit(1.0).alias("score"), "shards"), 1 - damping
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
+            per_shard = scores.selectExpr("node", "score", "explode(sequence(0, shards - 1)) AS shard")
             scores = (
-                lookup(links, scores.select("node", "score"), "node")
+                links.join(per_shard, ["node", "shard"])
                 .groupBy(F.col("target").alias("node"))
                 .agg(
                     (jump + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
                     F.max(F.when(F.col("node") == F.col("target"), F.col("score"))).alias("last_score"),
+                    F.max("shards").alias("shards"),
                 )
             )
         scores = checkpoint(scores)
