@@ -24,6 +24,7 @@ from tillhouse.session import checkpoint
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 _BITS, _HASH_SEED = 64, 42
+_VOTES_AT_A_TIME = 2**15
 
 
 def near_duplicate_groups(
@@ -66,7 +67,10 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(_BITS, np.int64)
+    for start in range(0, len(hashes), _VOTES_AT_A_TIME):
+        bits = np.unpackbits(hashes[start : start + _VOTES_AT_A_TIME].view(np.uint8))
+        votes += bits.reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
 
 

@@ -19,6 +19,7 @@ from tillhouse.llm.secret_scan import BASE_RULES, FORMAT_RULES, scan_secrets
 from tillhouse.llm.tagger_examples import starter_examples
 from tillhouse.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, filter_urls
 from tillhouse.operators.frames import literal_rows
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.raw import read_as_landed
 
 URL_RULES = (
@@ -65,7 +66,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     found = scan_secrets(docs).groupBy("document").agg(in_order.alias("found"))
     spans = F.coalesce("found", F.array())
     base = F.filter(spans, lambda span: span["kind"].isin(base_kinds))
-    everything = docs.select(document_key()).join(found, "document", "left")
+    everything = lookup(docs.select(document_key()), found, "document", "left")
     return everything.select("document.doc_id", *_span_report(spans, base, base_kinds))
 
 

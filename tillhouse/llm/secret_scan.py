@@ -74,7 +74,7 @@ def scan_secrets(
         matches.append(_matches(candidates, proposed))
 
     so_far = Window.partitionBy("document", "kind").orderBy("number")
-    placed = stack(*matches).repartition("document").distinct()
+    placed = stack(*matches).distinct().repartition("document")
     placed = placed.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
     start = (F.col("end") - F.col("length")).alias("start")
     return placed.where("counts").select("document.doc_id", "document", "kind", start, "end", "secret")
