@@ -13,11 +13,12 @@ from shop_rows import feed
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.frames import literal_rows, stack
 from tillhouse.sources import kafka
+from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.change_feed import CUSTOMERS
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.raw import raw_path, read_raw
-from tillhouse.sources.tables import KeyedTable
+from tillhouse.sources.tables import Journal, KeyedTable
 from tillhouse.streaming import cdc, ingest, purchases, replication, traffic
 from tillhouse.streaming.replay import ARRIVED_AT, Recording, replay
 
@@ -161,6 +162,17 @@ def test_a_resumed_feed_takes_messages_that_are_days_behind(spark, lake, growing
     assert keyed(hours, "hour_start", "messages") == {at("2025-06-01"): 2, at("2025-05-20"): 1}
 
 
+@pytest.mark.parametrize(
+    "make, table", [(ingest.EventIngest, "event_lines"), (lambda lake: cdc.Mirror(lake, "mirror", CUSTOMERS), FEED)]
+)
+def test_a_batch_of_the_ingest_or_a_mirror_reads_nothing_that_is_stored(lake, awkward, make, table, monkeypatch):
+    job = make(lake)
+    job.result = lambda: None
+    for owner, method in ((Journal, "read_parts"), (Bronze, "read")):
+        monkeypatch.delattr(owner, method)
+    replay(job, awkward, table, waves=2)
+
+
 def test_category_sales_follow_a_moved_item_and_a_changed_catalog(spark, shop, lake):
     sold = {"item_id": "i", "order_id": "a", "product_id": "1", "quantity": 1, "unit_price": "5"}
     placed = (("c", lsn, None, {"order_id": name, "total_amount": "5"}) for lsn, name in enumerate("ab"))
