@@ -1,6 +1,8 @@
 """Streaming jobs under stops, redeliveries and other batch boundaries. The messages are made up."""
 
 import json
+import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from shop_rows import feed
 
 from tillhouse.models.warehouse import Warehouse
-from tillhouse.operators.frames import literal_rows, stack
+from tillhouse.operators.frames import literal_rows
 from tillhouse.sources import kafka
 from tillhouse.sources.bronze import Bronze
 from tillhouse.sources.change_feed import CUSTOMERS
@@ -20,7 +22,7 @@ from tillhouse.sources.landing import Landing
 from tillhouse.sources.raw import raw_path, read_raw
 from tillhouse.sources.tables import Journal, KeyedTable
 from tillhouse.streaming import cdc, ingest, purchases, replication, traffic
-from tillhouse.streaming.replay import ARRIVED_AT, Recording, replay
+from tillhouse.streaming.replay import ARRIVED_AT, replay
 
 EVENTS, FEED = "web_events", "change_feed"
 
@@ -46,26 +48,18 @@ def awkward(spark, tmp_path_factory):
 def stop_and_restart(spark, data, name):
     """Stop a consumer once it has written its last wave but before Spark knows, and let a new one finish."""
     lake, (make, feeds) = Lake(spark), CONSUMERS[name]
-    recordings = [Recording(lake.root / one, read_raw(spark, data, one), ARRIVED_AT[one], 2) for one in feeds]
-    assert [recording.remaining() for recording in recordings] == [2] * len(feeds)
-    stream = stack(*(recording.stream() for recording in recordings))
     job = make(lake, Warehouse(spark, data))
     process = job.process
 
     def stop_after_writing(batch, number):
         process(batch, number)
-        if not recordings[0].remaining():
+        if number == 1:
             raise OSError("stopped")
 
     job.process = stop_after_writing
     with pytest.raises(StreamingQueryException, match="stopped"):
-        for _ in range(2):
-            for recording in recordings:
-                recording.deliver_next()
-            job.catch_up(stream)
-    restarted = make(lake, Warehouse(spark, data))
-    restarted.catch_up(stream)
-    return restarted.result().toArrow()
+        replay(job, data, *feeds, waves=2)
+    return replay(make(lake, Warehouse(spark, data)), data, *feeds).toArrow()
 
 
 @pytest.fixture(scope="module")
@@ -111,8 +105,8 @@ def test_a_stop_between_two_tables_of_a_batch_loses_nothing(spark, lake, awkward
     assert_matches_sql(resumed.toArrow(), "stream_funnel_by_channel", awkward)
 
 
-def page_view(event_id, time, received):
-    times = {"event_time": f"2025-06-01T{time}", "received_at": f"2025-06-01T{received}"}
+def page_view(event_id, happened, received):
+    times = {"event_time": f"2025-06-01T{happened}", "received_at": f"2025-06-01T{received}"}
     return {"event_id": event_id, "session_id": "s", "user_id": "u", "event_type": "page_view", **times}
 
 
@@ -134,7 +128,10 @@ def growing(request, shop, tmp_path):
         if request.param == "one file":
             return shop(**{table: so_far})
         (folder := Path(raw_path(str(tmp_path), table))).mkdir(exist_ok=True)
-        pq.write_table(pq.read_table(raw_path(shop(**{table: rows}), table)), folder / f"{len(so_far)}.parquet")
+        file = folder / f"{len(so_far)}.parquet"
+        pq.write_table(pq.read_table(raw_path(shop(**{table: rows}), table)), file)
+        # A file that is copied in may keep an old time.
+        os.utime(file, (time.time() - 30 * 86_400 * len(so_far),) * 2)
         return str(tmp_path)
 
     return add

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.clock import wall_clock
 from tillhouse.operators.frames import no_rows
-from tillhouse.sources.files import Folder, Register
+from tillhouse.sources.files import EVERY_FILE, Folder, Register
 from tillhouse.sources.lake import Lake
 
 _DAY_FOLDER = "year=%Y/month=%m/day=%d"
@@ -110,7 +110,7 @@ class Bronze:
     def stream(self, source: str, schema: StructType) -> DataFrame:
         """The source's rows as its files appear. Those of a replaced or compacted load come once more."""
         self.create(source)
-        options = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
+        options = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true", **EVERY_FILE}
         return self.lake.spark.readStream.schema(schema).options(**options).parquet(self.folder(source).path)
 
     def expire(self, source: str, first_kept: date) -> None:

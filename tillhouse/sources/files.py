@@ -7,6 +7,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# By default a file stream passes over a new file whose time is a week before that of the newest.
+EVERY_FILE = {"maxFileAge": "36500d"}
+
 
 class Folder:
     """A place in shared storage, which need not exist yet."""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import checkpoint
-from tillhouse.sources.files import Folder
+from tillhouse.sources.files import EVERY_FILE, Folder
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Journal
 
@@ -95,7 +95,7 @@ class Landing:
 
     def stream(self, pattern: str) -> DataFrame:
         """The lines of matching files as they land. The stream's checkpoint takes the place of claims."""
-        reader = self.spark.readStream.schema(_LINE_SCHEMA).option("recursiveFileLookup", "true")
+        reader = self.spark.readStream.schema(_LINE_SCHEMA).options(recursiveFileLookup="true", **EVERY_FILE)
         return _with_origin(reader.text((self.folder / pattern).path, lineSep="\n"))
 
     def archive(self, claim: Claim) -> None:

@@ -5,14 +5,15 @@ Running a job again on the same lake resumes from its checkpoint and takes only
 
 from collections.abc import Collection
 from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import as_struct, stack
 from tillhouse.session import checkpoint, concurrently
-from tillhouse.sources.files import Folder
+from tillhouse.sources.files import EVERY_FILE, Folder
 from tillhouse.sources.raw import raw_path
 from tillhouse.sources.schemas import RAW_TABLES, ddl
 from tillhouse.streaming.job import StreamJob
@@ -35,50 +36,6 @@ _IDENTIFIED_BY = {
 }
 
 
-class Recording:
-    """Rows cut into waves by arrival time, which are then delivered to a file stream one by one.
-
-    What is new is decided by the rows themselves, never by their time: each row that `folder` has
-    recorded before cancels one equal row, so a late arrival and a further copy both get through.
-    """
-
-    def __init__(self, folder: Folder, rows: DataFrame, arrived_at: str, waves: int):
-        self._inbox, self._staging = folder / "inbox", folder / "staging"
-        self._schema = rows.schema
-        self._record(rows, F.unix_micros(arrived_at), waves)
-
-    def stream(self) -> DataFrame:
-        """The rows of the delivered waves."""
-        return self._inbox.spark.readStream.schema(self._schema).parquet((self._inbox / "*").path)
-
-    def remaining(self) -> int:
-        """The number of waves that are still to be delivered."""
-        return len(self._waiting())
-
-    def deliver_next(self) -> None:
-        """Let the stream see the next wave, if there is one."""
-        for wave in self._waiting()[:1]:
-            wave.move_to(self._inbox / wave.name.removeprefix("wave="))
-
-    def _record(self, rows: DataFrame, arrival: Column, waves: int) -> None:
-        """Stage the new rows in one write, a take, which counts only once it has finished."""
-        first_wave = 0
-        if recorded := [self._inbox / name for name in self._inbox.find("*")] + self._waiting():
-            earlier = rows.sparkSession.read.schema(self._schema).parquet(*(wave.path for wave in recorded))
-            rows = checkpoint(rows.exceptAll(earlier))
-            first_wave = int(recorded[-1].name.removeprefix("wave=")) + 1
-
-        cuts = rows.agg(F.percentile_approx(arrival, [i / waves for i in range(1, waves + 1)])).first()[0]
-        if cuts:
-            take = self._staging / f"{len(self._staging.find('*')):06}"
-            wave = sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(first_wave))
-            rows.withColumn("wave", F.format_string("%06d", wave)).write.partitionBy("wave").parquet(take.path)
-
-    def _waiting(self) -> list[Folder]:
-        takes = (self._staging / marker.partition("/")[0] for marker in self._staging.find("*/_SUCCESS"))
-        return [take / wave for take in takes for wave in take.find("wave=*")]
-
-
 def _narrowed(schema: StructType, paths: Collection[str], prefix: str = "") -> StructType:
     """The part of `schema` that dotted `paths` name."""
     kept = StructType()
@@ -91,34 +48,38 @@ def _narrowed(schema: StructType, paths: Collection[str], prefix: str = "") -> S
     return kept
 
 
-def _record(job: StreamJob, data_dir: str, table: str, waves: int) -> Recording:
-    schema = as_struct(ddl(RAW_TABLES[table]))
-    if job.reads:
-        schema = _narrowed(schema, {*job.reads, ARRIVED_AT[table], _IDENTIFIED_BY[table]})
-    rows = job.spark.read.schema(schema).parquet(raw_path(data_dir, table))
-    return Recording(job.folder / f"replay/{table}", rows, ARRIVED_AT[table], waves)
+def _add_in_waves(folder: Folder, rows: DataFrame, arrived_at: str, waves: int) -> None:
+    """Append the rows that `folder` lacks, as files in their order of arrival.
+
+    What is new is decided by the rows themselves, never by their time: each stored row cancels one
+    equal row, so a late arrival and a further copy both get through, and a stopped write is completed.
+    """
+    if folder.exists():
+        rows = checkpoint(rows.exceptAll(folder.spark.read.schema(rows.schema).parquet(folder.path)))
+    folder.create()
+    arrival = F.unix_micros(arrived_at)
+    cuts = rows.agg(F.percentile_approx(arrival, [wave / waves for wave in range(1, waves + 1)])).first()[0]
+    for after, until in pairwise(sorted({-(2**63), *cuts[:-1], 2**63 - 1}) if cuts else []):
+        rows.where((arrival > after) & (arrival <= until)).write.mode("append").parquet(folder.path)
 
 
-def _stream_in_place(spark: SparkSession, data_dir: str, table: str, batches: int) -> DataFrame:
-    folder = Folder(spark, raw_path(data_dir, table))
-    reader = spark.readStream.schema(ddl(RAW_TABLES[table]))
-    return reader.option("maxFilesPerTrigger", max(folder.file_count() // batches, 1)).parquet(folder.path)
+def _stream(job: StreamJob, data_dir: str, table: str, waves: int) -> DataFrame:
+    schema, folder = as_struct(ddl(RAW_TABLES[table])), Folder(job.spark, raw_path(data_dir, table))
+    if job.reads:
+        schema = _narrowed(schema, {*job.reads, ARRIVED_AT[table], _IDENTIFIED_BY[table]})
+    if not folder.is_folder():
+        rows, folder = job.spark.read.schema(schema).parquet(folder.path), job.folder / f"replay/{table}"
+        _add_in_waves(folder, rows, ARRIVED_AT[table], waves)
+    reader = job.spark.readStream.schema(schema).options(**EVERY_FILE)
+    return reader.option("maxFilesPerTrigger", max(folder.file_count() // waves, 1)).parquet(folder.path)
 
 
 def replay(job: StreamJob, data_dir: str, *tables: str, waves: int = WAVES) -> DataFrame:
     """Run `job` over raw tables in about `waves` batches and return its result.
 
     A table that is a folder of files is streamed where it lies, and its new files are what is new.
-    A single file cannot be streamed in parts, so it is first cut into waves, and the job resumes from
-    its checkpoint for each. Several tables reach the job as one stream, each with its own columns.
+    A single file cannot be streamed in parts, so its new rows are first copied to a folder of the
+    job's own. Several tables reach the job as one stream, each with its own columns.
     """
-    spark = job.spark
-    cut = [table for table in tables if not Folder(spark, raw_path(data_dir, table)).is_folder()]
-    recordings = dict(zip(cut, concurrently(spark, *(partial(_record, job, data_dir, table, waves) for table in cut))))
-    streams = (recordings[t].stream() if t in cut else _stream_in_place(spark, data_dir, t, waves) for t in tables)
-    stream = stack(*streams)
-    for _ in range(max([1, *(recording.remaining() for recording in recordings.values())])):
-        for recording in recordings.values():
-            recording.deliver_next()
-        job.catch_up(stream)
+    job.catch_up(stack(*concurrently(job.spark, *(partial(_stream, job, data_dir, table, waves) for table in tables))))
     return job.result()
