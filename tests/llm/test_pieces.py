@@ -12,6 +12,7 @@ from odd_corpus import ODD_ROWS, documents, in_order, tuples
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tillhouse.llm import transducer
 from tillhouse.llm.pieces import DEFAULT_MODEL, decoded_text, encode_documents, load_piece_model
 from tillhouse.llm.queries import piece_tokens
 from tillhouse.llm.transducer import BPE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, PieceModel, Transducer
@@ -39,21 +40,23 @@ def toy_model(model_type, squeeze_spaces, chance, rewrites=b""):
 
 def assert_agrees_with_library(content, texts, chance):
     ours, theirs = Transducer(PieceModel.parse(content)), SentencePieceProcessor(model_proto=content)
-    for text in texts:
+    for text, our_ids in zip(texts, ours.encode(texts), strict=True):
         ids = theirs.encode(text)
-        assert memoryview(ours.encode(text)).cast("i").tolist() == ids, repr(text)
+        assert our_ids.tolist() == ids, repr(text)
         assert ours.decode(ids) == theirs.decode(ids), repr(text)
     for _ in range(500):
         ids = chance.choices(range(min(theirs.vocab_size(), 400)), k=chance.randint(0, 6))
         assert ours.decode(ids) == theirs.decode(ids), ids
 
 
-def test_the_shortest_path_is_the_librarys_encoding(model_file):
+def test_the_shortest_path_is_the_librarys_encoding(model_file, monkeypatch):
+    monkeypatch.setattr(transducer, "_GATHERED_WORDS", 5000)
     chance = random.Random(10)
     pieces = [text for text, _, _ in PieceModel.parse(model_file).pieces]
     awkward = [*" \n\r\t\x00▁aae=-.0é😀\U0001fae8", "  ", " " * 7, "<s>", "<0x41>", "the", "ing"]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 12))) for parts in [pieces, awkward] * 3000]
     assert_agrees_with_library(model_file, texts + [letter * n for letter in " a=" for n in range(70)], chance)
+    assert_agrees_with_library(model_file, [""], chance)
 
 
 @pytest.mark.parametrize("model_type", [UNIGRAM, BPE])

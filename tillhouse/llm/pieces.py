@@ -34,13 +34,9 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = Transducer(model)
         for texts in batches:
-            packed, offsets, same = bytearray(), [0], []
-            for text in (scalar.as_py() for scalar in texts):
-                ids = transducer.encode(text.decode(errors="replace"))
-                same.append(transducer.decode(memoryview(ids).cast("i")).encode() == text)
-                packed += ids
-                offsets.append(len(packed) // 4)
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(packed, np.int32))
+            rows = list(transducer.encode(text.as_py().decode(errors="replace") for text in texts))
+            same = [transducer.decode(memoryview(ids)).encode() == text.as_py() for ids, text in zip(rows, texts)]
+            lists = pa.array(rows, pa.list_(pa.int32()))
             yield pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], ["token_ids", "round_trip"])
 
     encoded = docs.select("doc_id", encode(whole_text().cast("binary")).alias("encoded"))

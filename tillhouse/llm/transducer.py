@@ -1,6 +1,6 @@
 """A SentencePiece model compiled into a weighted finite-state transducer from text to piece ids.
 
-It is a cascade of four parts, composed lazily with each input:
+It is a cascade of four parts, composed with each input:
 
 - the normaliser writes spaces as a visible mark and puts one before the text;
 - the lexicon has a state for each prefix of a piece, and emits a piece at the cost of its negated score;
@@ -15,11 +15,17 @@ pair is the encoding of its own letters. So all other junctions cost infinity, a
 
 import re
 import struct
-from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import batched, count, islice, pairwise
 from math import inf
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
 SPACE_MARK = "▁"
 # Piece types and model types, as numbered in the model file.
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
@@ -27,7 +33,12 @@ UNIGRAM, BPE = 1, 2
 # How much more than the rarest piece an unknown character costs, and how the unknown id reads.
 _UNKNOWN_PENALTY, _UNKNOWN_SURFACE = 10.0, " ⁇ "
 
-_MEMO_ENTRIES, _MEMO_KEY_LENGTH = 200_000, 64
+# A state and a character, or two labels, are packed into one number as its high and low half.
+_HALF = 32
+_NO_LABEL = -1
+# Bounds on a task's memory: characters of distinct words, and words, gathered at a time; words solved
+# at a time; and junctions remembered.
+_GATHERED_CHARACTERS, _GATHERED_WORDS, _SOLVED_WORDS, _JUNCTIONS = 4_000_000, 4_000_000, 16_384, 250_000
 
 
 @dataclass(frozen=True)
@@ -74,43 +85,48 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             yield number, message[at : (at := at + length)]
 
 
-class _Memo(dict):
-    """Remembers the results of `compute` for a bounded number of short keys."""
-
-    def __init__(self, compute: Callable):
-        self.compute = compute
-
-    def __missing__(self, key):
-        value = self.compute(key)
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= _MEMO_KEY_LENGTH:
-            self[key] = value
-        return value
-
-
 class Transducer:
-    """The compiled cascade. Each task builds its own, and it keeps the paths of the words that it has met."""
+    """The compiled cascade. An arc's label is a piece id or, for the fallback, the number of ids plus a code point."""
 
     def __init__(self, model: PieceModel):
         self.model = model
         numbered = [(number, *piece) for number, piece in enumerate(model.pieces)]
+        ids = {text: number for number, text, _, kind in numbered if kind == NORMAL}
         self.costs = {text: -score for _, text, score, kind in numbered if kind == NORMAL}
-        self.ids = {text: number for number, text, _, kind in numbered if kind == NORMAL}
-        self.states = {text[:end]: inf for text in self.costs for end in range(1, len(text))} | self.costs
-        self.byte_ids = {int(text[1:-1], 16): number for number, text, _, kind in numbered if kind == BYTE}
+        fallback_cost = max(self.costs.values()) + _UNKNOWN_PENALTY
+        self.label_costs = np.array([*(-score for _, score, _ in model.pieces), fallback_cost])
+        by_byte = sorted((text, number) for number, text, _, kind in numbered if kind == BYTE)
+        self.byte_ids = np.array([number for _, number in by_byte])
         self.unknown_id = next(number for number, _, _, kind in numbered if kind == UNKNOWN)
-        self.fallback_cost = max(self.costs.values()) + _UNKNOWN_PENALTY
         self.surfaces = [_surface(text, kind) for text, _, kind in model.pieces]
 
-        # If no piece runs from a word into the next, all paths meet between words, and words can be solved apart.
-        by_word = SPACE_MARK in self.ids and not any(SPACE_MARK in text.lstrip(SPACE_MARK) for text in self.costs)
-        self.stretches = re.compile(f"{SPACE_MARK}*+[^{SPACE_MARK}]*+" if by_word else "(?s).+")
-        self.paths, self.merges, self.barred = _Memo(self._shortest_path), _Memo(self._merges), _Memo(self._barred)
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, packed as 32-bit integers."""
-        return b"".join(map(self.paths.__getitem__, self.stretches.findall(self._normalised(text))))
+        # State n of the lexicon is entered by the n-th of its `moves`, and emits `outputs[n]`. The start is the last.
+        prefixes = dict.fromkeys(text[:end] for text in ids for end in range(1, len(text) + 1))
+        states = dict(zip([*prefixes, ""], count()))
+        self.moves = pd.Index([states[prefix[:-1]] << _HALF | ord(prefix[-1]) for prefix in prefixes])
+        self.outputs = np.array([ids.get(prefix, _NO_LABEL) for prefix in states], np.int32)
+        self.is_barred = lru_cache(_JUNCTIONS)(self._barred)
+        self.merges = lru_cache(len(model.pieces))(self._merges)
+
+        # If no piece runs from a word into the next, all paths meet between words, and a word is solved only once.
+        by_word = SPACE_MARK in ids and not any(SPACE_MARK in text.lstrip(SPACE_MARK) for text in ids)
+        self.words = re.compile(f"{SPACE_MARK}*+[^{SPACE_MARK}]*+" if by_word else "(?s).*")
+
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text. The distinct words of many texts are solved together."""
+        texts = iter(texts)
+        while True:
+            numbers, gathered, characters, words = defaultdict(count().__next__), [], 0, 0
+            for text in texts:
+                known = len(numbers)
+                gathered.append(np.fromiter(map(numbers.__getitem__, self.words.findall(self._normalised(text))), "i"))
+                characters += sum(map(len, islice(reversed(numbers), len(numbers) - known)))
+                if characters > _GATHERED_CHARACTERS or (words := words + len(gathered[-1])) > _GATHERED_WORDS:
+                    break
+            if not gathered:
+                return
+            paths = pa.concat_arrays([self._solve(some) for some in batched(numbers, _SOLVED_WORDS)])
+            yield from (paths.take(word_numbers).flatten().to_numpy() for word_numbers in gathered)
 
     def decode(self, ids: Sequence[int]) -> str:
         """Run the cascade backwards. Control ids give nothing, and a byte that is not part of a character U+FFFD."""
@@ -134,39 +150,76 @@ class Transducer:
         marked = (" " + text if text and self.model.add_prefix else text).replace(" ", SPACE_MARK)
         return marked.rstrip(SPACE_MARK) if self.model.squeeze_spaces else marked
 
-    def _shortest_path(self, stretch: str) -> bytes:
-        """Relax the arcs of the composed lattice from left to right, and read the ids off the best path.
-
-        One state per place is enough: free junctions do not depend on the last piece, and under
-        merges only one path to a place has a finite cost.
+    def _solve(self, words: Sequence[str]) -> pa.ListArray:
+        """The ids on the shortest path of each word. Places count through all of them, laid end to end."""
+        bounds, n_ids = np.cumsum([0, *map(len, words)]), len(self.model.pieces)
+        opens_word = np.zeros(bounds[-1] + 1, bool)
+        opens_word[bounds] = True
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.int32)
+        starts, labels = self._shortest_path(*self._compose(codes, opens_word), len(codes))
+
+        unknown, sizes = labels >= n_ids, np.ones(len(labels), np.int64)
+        if len(self.byte_ids):
+            sizes[unknown] += np.searchsorted([0x7F, 0x7FF, 0xFFFF], labels[unknown] - n_ids)
+            spelt = (labels[unknown] - n_ids).astype("<i4").tobytes().decode("utf-32-le").encode()
+            fallback = self.byte_ids[np.frombuffer(spelt, np.uint8)]
+        else:
+            sizes[unknown & np.roll(unknown, 1) & ~opens_word[starts]], fallback = 0, self.unknown_id
+        ids = np.repeat(labels, sizes).astype(np.int32)
+        ids[ids >= n_ids] = fallback
+        return pa.ListArray.from_arrays(np.searchsorted(np.repeat(starts, sizes), bounds).astype(np.int32), ids)
+
+    def _compose(self, codes: np.ndarray, opens_word: np.ndarray) -> Iterator[np.ndarray]:
+        """The lattice's arcs as starts, ends and labels: the lexicon is walked from all places at once."""
+        starts, states, arcs = np.arange(len(codes), dtype=np.int32), np.full(len(codes), len(self.moves)), []
+        for length in count(1):
+            states = self.moves.get_indexer(states << _HALF | codes[starts + length - 1])
+            labels = self.outputs[states]
+            if length == 1:
+                labels = np.where(labels == _NO_LABEL, len(self.model.pieces) + codes, labels)
+            emits, goes_on = labels != _NO_LABEL, (states >= 0) & ~opens_word[starts + length]
+            arcs.append((starts[emits], starts[emits] + length, labels[emits]))
+            if not goes_on.any():
+                return map(np.concatenate, zip(*arcs))
+            starts, states = starts[goes_on], states[goes_on]
+
+    def _shortest_path(
+        self, starts: np.ndarray, ends: np.ndarray, labels: np.ndarray, size: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and labels of the arcs on the cheapest path from place 0 to `size`.
+
+        All paths meet at the places that no arc spans, so the stretches between them are relaxed side
+        by side. One state per place is enough: free junctions do not depend on the last piece, and
+        under merges only one path to a place has a finite cost.
         """
-        states, barred, by_merges = self.states, self.barred, self.model.by_merges
-        distance, last = [0.0] + [inf] * len(stretch), [""] * (len(stretch) + 1)
-        for start in range(len(stretch)):
-            so_far, before = distance[start], last[start]
-            for end in range(start + 1, len(stretch) + 1):
-                piece = stretch[start:end]
-                cost = states.get(piece)
-                if end == start + 1 and (cost is None or cost == inf):
-                    cost = self.fallback_cost
-                elif cost is None:
-                    break
-                if so_far + cost < distance[end] and not (by_merges and barred[before, piece]):
-                    distance[end], last[end] = so_far + cost, piece
-
-        ids, end = array("i"), len(stretch)
-        while end:
-            piece, end = last[end], end - len(last[end])
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            elif self.byte_ids:
-                ids.extend(self.byte_ids[byte] for byte in reversed(piece.encode()))
-            elif not ids or ids[-1] != self.unknown_id:
-                ids.append(self.unknown_id)
-        return ids[::-1].tobytes()
-
-    def _merges(self, piece: str) -> list[tuple[str, str, float]]:
+        places, reach = np.arange(size + 1), np.zeros(size + 1, np.int32)
+        np.maximum.at(reach, starts + 1, ends)
+        meets = np.maximum.accumulate(reach) <= places
+        steps = (places - np.maximum.accumulate(places * meets))[starts]
+        by_step = np.argsort(steps.astype(np.min_scalar_type(steps.max(initial=0))), kind="stable")
+
+        distance, last, came_from = np.full(size + 1, inf), np.full(size + 1, _NO_LABEL), np.zeros(size + 1, np.int32)
+        for step, (first, end) in enumerate(pairwise([0, *np.cumsum(np.bincount(steps)).tolist()])):
+            arcs = by_step[first:end]
+            totals = self.label_costs.take(labels[arcs], mode="clip") + (distance[starts[arcs]] if step else 0)
+            if self.model.by_merges:
+                junctions = (last[starts[arcs]] if step else np.int64(_NO_LABEL)) << _HALF | labels[arcs]
+                which, distinct = pd.factorize(junctions) if len(arcs) > 100 else (slice(None), junctions)
+                totals[np.fromiter(map(self.is_barred, distinct.tolist()), bool)[which]] = inf
+            better = totals < distance[ends[arcs]]
+            reached, arcs = ends[arcs[better]], arcs[better]
+            distance[reached], last[reached], came_from[reached] = totals[better], labels[arcs], starts[arcs]
+
+        on_path, at = np.zeros(size + 1, bool), places[meets][1:]
+        while len(at):
+            on_path[at], at = True, came_from[at]
+            at = at[~meets[at]]
+        return came_from[on_path], last[on_path]
+
+    def _merges(self, label: int) -> list[tuple[str, str, float]]:
         """How a piece is built: before each merge its first and last part and the merge's cost. Empty if it is not."""
+        pieces = self.model.pieces
+        piece = pieces[label][0] if label < len(pieces) else chr(label - len(pieces))
         parts, steps = list(piece), []
         while len(parts) > 1:
             cost, at = min((self.costs.get(parts[at] + parts[at + 1], inf), at) for at in range(len(parts) - 1))
@@ -176,14 +229,15 @@ class Transducer:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [*steps, (piece, piece, inf)]
 
-    def _barred(self, pair: tuple[str, str]) -> bool:
-        """Whether the merges never leave these two side by side: one is not built, or a merge across comes first.
+    def _barred(self, junction: int) -> bool:
+        """Whether the merges never leave two pieces side by side: one is not built, or a merge across comes first.
 
-        Ties go to the left. Before a stretch's first piece stands the empty one.
+        Ties go to the left. Before a stretch's first piece stands no label.
         """
-        if not pair[0]:
-            return not self.merges[pair[1]]
-        left, right = iter(self.merges[pair[0]]), iter(self.merges[pair[1]])
+        before, label = divmod(junction, 2**_HALF)
+        if before == _NO_LABEL:
+            return not self.merges(label)
+        left, right = iter(self.merges(before)), iter(self.merges(label))
         on_left, on_right = next(left, None), next(right, None)
         while on_left and on_right:
             (_, tail, left_cost), (head, _, right_cost) = on_left, on_right
