@@ -226,10 +226,6 @@ class KeyedTable(CommittedTable):
         """Swap stored rows `old` for `new`. Rows that are in both are not written."""
         self._commit(number, self._difference(old, new))
 
-    def merge_newest(self, number: int, rows: DataFrame, *version: Column | str) -> None:
-        """Upsert: of the stored and the incoming rows of a key, the greatest `version` stays."""
-        self.merge(number, rows, F.max_by(F.struct(*self.values), F.struct(*version)))
-
     def merge_sums(self, number: int, deltas: DataFrame, count: str) -> None:
         """Add `deltas` to stored totals. A key is deleted when its column `count` falls to 0."""
         self.merge(number, deltas, F.when(F.sum(count) != 0, F.struct(*map(F.sum, self.values))))
