@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from tillhouse.llm.documents import whole_text
 from tillhouse.llm.transducer import PieceModel, Transducer
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+# Ids take more room than their texts, so they leave a task in small parts.
+_ROWS_PER_RESULT = 256
 
 
 def load_piece_model(spark: SparkSession, path: str | None = None) -> PieceModel:
@@ -34,10 +37,11 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = Transducer(model)
         for texts in batches:
-            rows = list(transducer.encode(text.as_py().decode(errors="replace") for text in texts))
-            same = [transducer.decode(memoryview(ids)).encode() == text.as_py() for ids, text in zip(rows, texts)]
-            lists = pa.array(rows, pa.list_(pa.int32()))
-            yield pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], ["token_ids", "round_trip"])
+            rows = zip(transducer.encode(text.as_py().decode(errors="replace") for text in texts), texts)
+            for some in batched(rows, _ROWS_PER_RESULT):
+                lists = pa.array([ids for ids, _ in some], pa.list_(pa.int32()))
+                same = pa.array(transducer.decode(memoryview(ids)).encode() == text.as_py() for ids, text in some)
+                yield pa.StructArray.from_arrays([lists, same], ["token_ids", "round_trip"])
 
     encoded = docs.select("doc_id", encode(whole_text().cast("binary")).alias("encoded"))
     n_tokens = F.size("encoded.token_ids").cast("bigint").alias("n_tokens")

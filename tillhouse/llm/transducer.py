@@ -38,7 +38,7 @@ _HALF = 32
 _NO_LABEL = -1
 # Bounds on a task's memory: characters of distinct words, and words, gathered at a time; words solved
 # at a time; and junctions remembered.
-_GATHERED_CHARACTERS, _GATHERED_WORDS, _SOLVED_WORDS, _JUNCTIONS = 4_000_000, 4_000_000, 16_384, 250_000
+_GATHERED_CHARACTERS, _GATHERED_WORDS, _SOLVED_WORDS, _JUNCTIONS = 3_000_000, 3_000_000, 8192, 170_000
 
 
 @dataclass(frozen=True)
