@@ -10,7 +10,7 @@ import pytest
 from helpers import data_folder
 from odd_corpus import ODD_ROWS, documents, in_order, tuples
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tillhouse.llm import transducer
 from tillhouse.llm.pieces import DEFAULT_MODEL, decoded_text, encode_documents, load_piece_model
@@ -23,7 +23,7 @@ def model_file():
     return Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes()
 
 
-def toy_model(model_type, squeeze_spaces, chance, rewrites=b""):
+def toy_model(model_type, squeeze_spaces, chance):
     """The file of a model over three letters, with made-up scores and no byte fallback."""
 
     def nested(number, content):
@@ -35,7 +35,7 @@ def toy_model(model_type, squeeze_spaces, chance, rewrites=b""):
     for text, kind in pieces:
         score = -chance.randint(1, 6) if model_type == BPE else -chance.randint(1, 2**12) / 2**8
         content += nested(1, nested(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
-    return content + nested(2, bytes([24, model_type])) + nested(3, bytes([32, squeeze_spaces]) + nested(2, rewrites))
+    return content + nested(2, bytes([24, model_type])) + nested(3, bytes([32, squeeze_spaces]))
 
 
 def assert_agrees_with_library(content, texts, chance):
@@ -67,9 +67,19 @@ def test_other_kinds_of_model_agree_too(model_type, squeeze_spaces):
     assert_agrees_with_library(toy_model(model_type, squeeze_spaces, chance), texts, chance)
 
 
-def test_a_model_that_rewrites_characters_is_refused():
-    with pytest.raises(ValueError, match="identity normaliser"):
-        PieceModel.parse(toy_model(UNIGRAM, True, random.Random(0), rewrites=b"table"))
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+def test_a_model_that_rewrites_characters_agrees_too(model_file, rules):
+    chance = random.Random(12)
+    settings = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": True}
+    # Of two normalisers in one file, the later counts.
+    content = model_file + SentencePieceNormalizer(rule_name=rules, **settings).serialized_model_proto()
+    letters = "aeAÉß  \t\n\x00\x01\u00a0\u3000\u200b\u0301\u0308¨ﬁ①Ｗｶﾞ\u1112\u1161\u11ab▁😀"
+    assert_agrees_with_library(content, ["".join(chance.choices(letters, k=n % 12)) for n in range(3000)], chance)
+
+
+def test_a_model_of_whole_words_is_refused():
+    with pytest.raises(ValueError, match="unigram and BPE"):
+        PieceModel.parse(toy_model(3, True, random.Random(0)))
 
 
 def test_the_sample_corpus_gets_the_librarys_ids(spark, model_file):

@@ -2,7 +2,8 @@
 
 It is a cascade of four parts, composed with each input:
 
-- the normaliser writes spaces as a visible mark and puts one before the text;
+- the normaliser rewrites characters by the model's rules, if it has any, writes spaces as a visible
+  mark and puts one before the text;
 - the lexicon has a state for each prefix of a piece, and emits a piece at the cost of its negated score;
 - the fallback takes a character that is no piece to its UTF-8 bytes, or to the unknown id;
 - the junctions weigh each pair of adjacent pieces.
@@ -49,10 +50,11 @@ class PieceModel:
     by_merges: bool
     add_prefix: bool
     squeeze_spaces: bool
+    rewrites: bytes
 
     @classmethod
     def parse(cls, content: bytes) -> "PieceModel":
-        """Read a unigram or BPE model. One that rewrites characters or has user-defined pieces is refused."""
+        """Read a unigram or BPE model. One with user-defined pieces, or that marks the ends of words, is refused."""
         pieces, trainer, normaliser = [], {}, {}
         for number, value in _fields(content):
             if number == 1:
@@ -60,11 +62,12 @@ class PieceModel:
                 pieces.append((piece[1].decode(), *struct.unpack("<f", piece.get(2, bytes(4))), piece.get(3, NORMAL)))
             elif number in (2, 3):
                 (trainer if number == 2 else normaliser).update(_fields(value))
-        model_type, mark_is_suffix, rewrites = trainer.get(3, UNIGRAM), trainer.get(24), normaliser.get(2)
+        model_type, marks_starts = trainer.get(3, UNIGRAM), normaliser.get(5, True) and not trainer.get(24)
         plain_pieces = {kind for _, _, kind in pieces} <= {NORMAL, UNKNOWN, CONTROL, BYTE}
-        if model_type > BPE or mark_is_suffix or rewrites or not normaliser.get(5, True) or not plain_pieces:
-            raise ValueError("only unigram and BPE models with the identity normaliser and plain pieces are supported")
-        return cls(pieces, model_type == BPE, bool(normaliser.get(3, True)), bool(normaliser.get(4, True)))
+        if model_type > BPE or not marks_starts or not plain_pieces:
+            raise ValueError("only unigram and BPE models whose plain pieces mark the starts of words are supported")
+        add_prefix, squeeze_spaces = (bool(normaliser.get(number, True)) for number in (3, 4))
+        return cls(pieces, model_type == BPE, add_prefix, squeeze_spaces, normaliser.get(2, b""))
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -85,6 +88,35 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             yield number, message[at : (at := at + length)]
 
 
+class _Rewriter:
+    """A model's character rules, such as NFKC, which it stores as an automaton over bytes in a double array."""
+
+    def __init__(self, table: bytes):
+        end = 4 + int.from_bytes(table[:4], "little")
+        self.units, self.outputs = memoryview(table[4:end]).cast("I"), table[end:]
+
+    def rewrite(self, word: str) -> str:
+        """Apply, from left to right, the longest rule that fits."""
+        source, target, start = word.encode(), bytearray(), 0
+        while start < len(source):
+            end, output, state = start + 1, source[start : start + 1], self._base(0)
+            for place in range(start, len(source)):
+                arc = state ^ source[place]
+                if self.units[arc] & 0x800000FF != source[place]:
+                    break
+                state = self._base(arc)
+                if self.units[arc] & 0x100:
+                    first = self.units[state] & 0x7FFFFFFF
+                    end, output = place + 1, self.outputs[first : self.outputs.index(0, first)]
+            target += output
+            start = end
+        return target.decode()
+
+    def _base(self, arc: int) -> int:
+        unit = self.units[arc]
+        return arc ^ (unit >> 10 << (8 if unit & 0x200 else 0))
+
+
 class Transducer:
     """The compiled cascade. An arc's label is a piece id or, for the fallback, the number of ids plus a code point."""
 
@@ -105,6 +137,7 @@ class Transducer:
         states = dict(zip([*prefixes, ""], count()))
         self.moves = pd.Index([states[prefix[:-1]] << _HALF | ord(prefix[-1]) for prefix in prefixes])
         self.outputs = np.array([ids.get(prefix, _NO_LABEL) for prefix in states], np.int32)
+        self.rewrite = model.rewrites and lru_cache(_SOLVED_WORDS)(_Rewriter(model.rewrites).rewrite)
         self.is_barred = lru_cache(_JUNCTIONS)(self._barred)
         self.merges = lru_cache(len(model.pieces))(self._merges)
 
@@ -145,6 +178,9 @@ class Transducer:
             return re.sub(r"[\udc80-\udcff]", "�", raw.decode(errors="surrogateescape"))
 
     def _normalised(self, text: str) -> str:
+        if self.rewrite:
+            # None of the standard rules reads across a space.
+            text = " ".join(map(self.rewrite, text.split(" ")))
         if self.model.squeeze_spaces:
             text = re.sub(" +", " ", text.strip(" "))
         marked = (" " + text if text and self.model.add_prefix else text).replace(" ", SPACE_MARK)
