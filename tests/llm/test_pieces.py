@@ -50,7 +50,7 @@ def assert_agrees_with_library(content, texts, chance):
 
 
 def test_the_shortest_path_is_the_librarys_encoding(model_file, monkeypatch):
-    monkeypatch.setattr(transducer, "_GATHERED_WORDS", 5000)
+    monkeypatch.setattr(transducer, "_GATHERED_BYTES", 30_000)
     chance = random.Random(10)
     pieces = [text for text, _, _ in PieceModel.parse(model_file).pieces]
     awkward = [*" \n\r\t\x00▁aae=-.0é😀\U0001fae8", "  ", " " * 7, "<s>", "<0x41>", "the", "ing"]

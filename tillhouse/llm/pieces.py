@@ -40,7 +40,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
             rows = zip(transducer.encode(text.as_py().decode(errors="replace") for text in texts), texts)
             for some in batched(rows, _ROWS_PER_RESULT):
                 lists = pa.array([ids for ids, _ in some], pa.list_(pa.int32()))
-                same = pa.array(transducer.decode(memoryview(ids)).encode() == text.as_py() for ids, text in some)
+                same = pa.array(transducer.decode(ids).encode() == text.as_py() for ids, text in some)
                 yield pa.StructArray.from_arrays([lists, same], ["token_ids", "round_trip"])
 
     encoded = docs.select("doc_id", encode(whole_text().cast("binary")).alias("encoded"))
@@ -58,7 +58,7 @@ def decoded_text(token_ids: Column, model: PieceModel) -> Column:
         def text_of(row: pa.ListScalar) -> str:
             ids = row.values.fill_null(-1).to_numpy()
             known = (ids >= 0) & (ids < len(model.pieces))
-            return transducer.decode(np.where(known, ids, transducer.unknown_id).tolist())
+            return transducer.decode(np.where(known, ids, transducer.unknown_id))
 
         for rows in batches:
             yield pa.array([text_of(row) if row.is_valid else None for row in rows], pa.string())

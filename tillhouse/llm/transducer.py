@@ -16,16 +16,16 @@ pair is the encoding of its own letters. So all other junctions cost infinity, a
 
 import re
 import struct
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched, count, islice, pairwise
+from itertools import count, pairwise
 from math import inf
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACE_MARK = "▁"
 # Piece types and model types, as numbered in the model file.
@@ -37,9 +37,10 @@ _UNKNOWN_PENALTY, _UNKNOWN_SURFACE = 10.0, " ⁇ "
 # A state and a character, or two labels, are packed into one number as its high and low half.
 _HALF = 32
 _NO_LABEL = -1
-# Bounds on a task's memory: characters of distinct words, and words, gathered at a time; words solved
-# at a time; and junctions remembered.
-_GATHERED_CHARACTERS, _GATHERED_WORDS, _SOLVED_WORDS, _JUNCTIONS = 3_000_000, 3_000_000, 8192, 170_000
+# A byte that no UTF-8 text holds.
+_CUT = b"\xff"
+# Bounds on a task's memory: bytes of text gathered at a time, words solved at a time, and junctions remembered.
+_GATHERED_BYTES, _SOLVED_WORDS, _JUNCTIONS = 12_000_000, 4096, 2_000_003
 
 
 @dataclass(frozen=True)
@@ -130,7 +131,7 @@ class Transducer:
         by_byte = sorted((text, number) for number, text, _, kind in numbered if kind == BYTE)
         self.byte_ids = np.array([number for _, number in by_byte])
         self.unknown_id = next(number for number, _, _, kind in numbered if kind == UNKNOWN)
-        self.surfaces = [_surface(text, kind) for text, _, kind in model.pieces]
+        self.surfaces = pa.array(_surface(text, kind) for text, _, kind in model.pieces)
 
         # State n of the lexicon is entered by the n-th of its `moves`, and emits `outputs[n]`. The start is the last.
         prefixes = dict.fromkeys(text[:end] for text in ids for end in range(1, len(text) + 1))
@@ -138,32 +139,28 @@ class Transducer:
         self.moves = pd.Index([states[prefix[:-1]] << _HALF | ord(prefix[-1]) for prefix in prefixes])
         self.outputs = np.array([ids.get(prefix, _NO_LABEL) for prefix in states], np.int32)
         self.rewrite = model.rewrites and lru_cache(_SOLVED_WORDS)(_Rewriter(model.rewrites).rewrite)
-        self.is_barred = lru_cache(_JUNCTIONS)(self._barred)
+        self.known_junctions, self.verdicts = np.full(_JUNCTIONS, -1), np.zeros(_JUNCTIONS, bool)
         self.merges = lru_cache(len(model.pieces))(self._merges)
 
         # If no piece runs from a word into the next, all paths meet between words, and a word is solved only once.
-        by_word = SPACE_MARK in ids and not any(SPACE_MARK in text.lstrip(SPACE_MARK) for text in ids)
-        self.words = re.compile(f"{SPACE_MARK}*+[^{SPACE_MARK}]*+" if by_word else "(?s).*")
+        self.by_word = SPACE_MARK in ids and not any(SPACE_MARK in text.lstrip(SPACE_MARK) for text in ids)
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The ids of each text. The distinct words of many texts are solved together."""
-        texts = iter(texts)
-        while True:
-            numbers, gathered, characters, words = defaultdict(count().__next__), [], 0, 0
-            for text in texts:
-                known = len(numbers)
-                gathered.append(np.fromiter(map(numbers.__getitem__, self.words.findall(self._normalised(text))), "i"))
-                characters += sum(map(len, islice(reversed(numbers), len(numbers) - known)))
-                if characters > _GATHERED_CHARACTERS or (words := words + len(gathered[-1])) > _GATHERED_WORDS:
-                    break
-            if not gathered:
-                return
-            paths = pa.concat_arrays([self._solve(some) for some in batched(numbers, _SOLVED_WORDS)])
-            yield from (paths.take(word_numbers).flatten().to_numpy() for word_numbers in gathered)
+        mark, gathered, size = SPACE_MARK.encode(), [], 0
+        for text in texts:
+            marked = self._normalised(text).encode()
+            gathered.append(marked.replace(mark, _CUT + mark).replace(mark + _CUT, mark) if self.by_word else marked)
+            if (size := size + len(marked)) > _GATHERED_BYTES:
+                yield from self._encode_words(gathered)
+                gathered, size = [], 0
+        if gathered:
+            yield from self._encode_words(gathered)
 
     def decode(self, ids: Sequence[int]) -> str:
         """Run the cascade backwards. Control ids give nothing, and a byte that is not part of a character U+FFFD."""
-        raw = b"".join(map(self.surfaces.__getitem__, ids))
+        surfaces = self.surfaces.take(np.asarray(ids, np.int32))
+        raw = pc.binary_join(pa.ListArray.from_arrays([0, len(ids)], surfaces), b"")[0].as_py()
         for number in ids:
             text, _, kind = self.model.pieces[number]
             if kind == CONTROL:
@@ -186,6 +183,15 @@ class Transducer:
         marked = (" " + text if text and self.model.add_prefix else text).replace(" ", SPACE_MARK)
         return marked.rstrip(SPACE_MARK) if self.model.squeeze_spaces else marked
 
+    def _encode_words(self, cut_texts: list[bytes]) -> Iterator[np.ndarray]:
+        words = pc.split_pattern(pa.array(cut_texts, pa.binary()), _CUT)
+        bounds, words = words.offsets.to_pylist(), words.values.dictionary_encode()
+        distinct = words.dictionary.cast(pa.string())
+        parts = (distinct.slice(first, _SOLVED_WORDS) for first in range(0, len(distinct), _SOLVED_WORDS))
+        paths = pa.concat_arrays([self._solve(part.to_pylist()) for part in parts])
+        for first, end in pairwise(bounds):
+            yield paths.take(words.indices[first:end]).values.to_numpy()
+
     def _solve(self, words: Sequence[str]) -> pa.ListArray:
         """The ids on the shortest path of each word. Places count through all of them, laid end to end."""
         bounds, n_ids = np.cumsum([0, *map(len, words)]), len(self.model.pieces)
@@ -240,8 +246,7 @@ class Transducer:
             totals = self.label_costs.take(labels[arcs], mode="clip") + (distance[starts[arcs]] if step else 0)
             if self.model.by_merges:
                 junctions = (last[starts[arcs]] if step else np.int64(_NO_LABEL)) << _HALF | labels[arcs]
-                which, distinct = pd.factorize(junctions) if len(arcs) > 100 else (slice(None), junctions)
-                totals[np.fromiter(map(self.is_barred, distinct.tolist()), bool)[which]] = inf
+                totals[self._are_barred(junctions)] = inf
             better = totals < distance[ends[arcs]]
             reached, arcs = ends[arcs[better]], arcs[better]
             distance[reached], last[reached], came_from[reached] = totals[better], labels[arcs], starts[arcs]
@@ -252,6 +257,16 @@ class Transducer:
             at = at[~meets[at]]
         return came_from[on_path], last[on_path]
 
+    def _are_barred(self, junctions: np.ndarray) -> np.ndarray:
+        """Judge many junctions. Each slot of a table remembers the last one that was judged in it."""
+        slots = junctions % _JUNCTIONS
+        barred, unknown = self.verdicts[slots], self.known_junctions[slots] != junctions
+        if unknown.any():
+            which, distinct = pd.factorize(junctions[unknown])
+            verdicts, slots = np.fromiter(map(self._barred, distinct.tolist()), bool), distinct % _JUNCTIONS
+            barred[unknown], self.known_junctions[slots], self.verdicts[slots] = verdicts[which], distinct, verdicts
+        return barred
+
     def _merges(self, label: int) -> list[tuple[str, str, float]]:
         """How a piece is built: before each merge its first and last part and the merge's cost. Empty if it is not."""
         pieces = self.model.pieces
