@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from tillhouse.llm import transducer
 from tillhouse.llm.pieces import DEFAULT_MODEL, decoded_text, encode_documents, load_piece_model
 from tillhouse.llm.queries import piece_tokens
-from tillhouse.llm.transducer import BPE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, PieceModel, Transducer
+from tillhouse.llm.transducer import BPE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, PieceModel, Transducer
 
 
 @pytest.fixture(scope="module")
@@ -23,12 +23,23 @@ def model_file():
     return Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes()
 
 
-def toy_model(model_type, squeeze_spaces, chance):
-    """The file of a model over three letters, with made-up scores and no byte fallback."""
+def nested(number, content):
+    return bytes([number * 8 + 2, len(content)]) + content
+
+
+def user_pieces(texts):
+    """What adds user-defined pieces to a model file when it is appended."""
+    return b"".join(nested(1, nested(1, text.encode()) + bytes([24, USER_DEFINED])) for text in texts)
 
-    def nested(number, content):
-        return bytes([number * 8 + 2, len(content)]) + content
 
+def character_rules(name):
+    """What gives a model file other character rules when it is appended: of two normalisers, the later counts."""
+    settings = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": True}
+    return SentencePieceNormalizer(rule_name=name, **settings).serialized_model_proto()
+
+
+def toy_model(model_type, squeeze_spaces, chance):
+    """The file of a model over three letters, with made-up scores and no byte fallback."""
     words = {chance.choice(["", "▁"]) + "".join(chance.choices("abc", k=chance.randint(1, 4))) for _ in range(60)}
     pieces = [("<unk>", UNKNOWN), ("<s>", CONTROL), *((word, NORMAL) for word in sorted(words | {*"abc▁", "a▁"}))]
     content = b""
@@ -70,13 +81,27 @@ def test_other_kinds_of_model_agree_too(model_type, squeeze_spaces):
 @pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
 def test_a_model_that_rewrites_characters_agrees_too(model_file, rules):
     chance = random.Random(12)
-    settings = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": True}
-    # Of two normalisers in one file, the later counts.
-    content = model_file + SentencePieceNormalizer(rule_name=rules, **settings).serialized_model_proto()
+    content = model_file + character_rules(rules)
     letters = "aeAÉß  \t\n\x00\x01\u00a0\u3000\u200b\u0301\u0308¨ﬁ①Ｗｶﾞ\u1112\u1161\u11ab▁😀"
     assert_agrees_with_library(content, ["".join(chance.choices(letters, k=n % 12)) for n in range(3000)], chance)
 
 
+@pytest.mark.parametrize("rules", [None, "nfkc_cf"])
+def test_user_defined_pieces_are_neither_rewritten_nor_merged(model_file, rules):
+    chance, tags = random.Random(13), ["<Turn>", "<Turn><End>", "><End", "▁<b>", "\n", "\n\n", "ﬁ①", "heq"]
+    content = model_file + user_pieces(tags) + (character_rules(rules) if rules else b"")
+    parts = [*tags, *"<>t ﬁ①😀", "<b>", "<End>", "Turn", "the", "queen", "  "]
+    assert_agrees_with_library(content, ["".join(chance.choices(parts, k=n % 10)) for n in range(3000)], chance)
+
+
+@pytest.mark.parametrize("model_type", [UNIGRAM, BPE])
+def test_user_defined_pieces_compete_with_plain_ones_as_in_the_library(model_type):
+    chance = random.Random(14)
+    content = toy_model(model_type, False, chance) + user_pieces(["ay", "ybc", "c▁yé", "abcab"])
+    texts = ["".join(chance.choices([*"abcy x", "ab", "bc", " yé"], k=n % 14)) for n in range(2000)]
+    assert_agrees_with_library(content, texts, chance)
+
+
 def test_a_model_of_whole_words_is_refused():
     with pytest.raises(ValueError, match="unigram and BPE"):
         PieceModel.parse(toy_model(3, True, random.Random(0)))

@@ -12,6 +12,9 @@ The encoding is the shortest path in the tropical semiring: costs add along a pa
 path wins. A unigram model has free junctions. The scores of a BPE model are merge ranks, whose least
 sum is not what the merges give; but a sequence of pieces is the BPE encoding exactly if each adjacent
 pair is the encoding of its own letters. So all other junctions cost infinity, and the ids are SentencePiece's.
+
+User-defined pieces, such as markup tags, pass the normaliser unchanged. Under merges each is the only
+arc over its place; a unigram model gives them a bonus instead.
 """
 
 import re
@@ -29,10 +32,12 @@ import pyarrow.compute as pc
 
 SPACE_MARK = "▁"
 # Piece types and model types, as numbered in the model file.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 # How much more than the rarest piece an unknown character costs, and how the unknown id reads.
 _UNKNOWN_PENALTY, _UNKNOWN_SURFACE = 10.0, " ⁇ "
+# What a user-defined piece scores for each byte after its first.
+_USER_BONUS = 0.1
 
 # A state and a character, or two labels, are packed into one number as its high and low half.
 _HALF = 32
@@ -55,7 +60,7 @@ class PieceModel:
 
     @classmethod
     def parse(cls, content: bytes) -> "PieceModel":
-        """Read a unigram or BPE model. One with user-defined pieces, or that marks the ends of words, is refused."""
+        """Read a unigram or BPE model. One with unused pieces, or that marks the ends of words, is refused."""
         pieces, trainer, normaliser = [], {}, {}
         for number, value in _fields(content):
             if number == 1:
@@ -64,7 +69,7 @@ class PieceModel:
             elif number in (2, 3):
                 (trainer if number == 2 else normaliser).update(_fields(value))
         model_type, marks_starts = trainer.get(3, UNIGRAM), normaliser.get(5, True) and not trainer.get(24)
-        plain_pieces = {kind for _, _, kind in pieces} <= {NORMAL, UNKNOWN, CONTROL, BYTE}
+        plain_pieces = {kind for _, _, kind in pieces} <= {NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE}
         if model_type > BPE or not marks_starts or not plain_pieces:
             raise ValueError("only unigram and BPE models whose plain pieces mark the starts of words are supported")
         add_prefix, squeeze_spaces = (bool(normaliser.get(number, True)) for number in (3, 4))
@@ -92,12 +97,13 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
 class _Rewriter:
     """A model's character rules, such as NFKC, which it stores as an automaton over bytes in a double array."""
 
-    def __init__(self, table: bytes):
+    def __init__(self, table: bytes, exempt: re.Pattern[str] | None):
+        self.exempt = exempt and re.compile(exempt.pattern.encode())
         end = 4 + int.from_bytes(table[:4], "little")
         self.units, self.outputs = memoryview(table[4:end]).cast("I"), table[end:]
 
     def rewrite(self, word: str) -> str:
-        """Apply, from left to right, the longest rule that fits."""
+        """Apply, from left to right, the longest rule that fits. What is exempt is copied as it stands."""
         source, target, start = word.encode(), bytearray(), 0
         while start < len(source):
             end, output, state = start + 1, source[start : start + 1], self._base(0)
@@ -109,6 +115,8 @@ class _Rewriter:
                 if self.units[arc] & 0x100:
                     first = self.units[state] & 0x7FFFFFFF
                     end, output = place + 1, self.outputs[first : self.outputs.index(0, first)]
+            if self.exempt and (kept := self.exempt.match(source, start)):
+                end, output = kept.end(), kept[0]
             target += output
             start = end
         return target.decode()
@@ -124,10 +132,13 @@ class Transducer:
     def __init__(self, model: PieceModel):
         self.model = model
         numbered = [(number, *piece) for number, piece in enumerate(model.pieces)]
-        ids = {text: number for number, text, _, kind in numbered if kind == NORMAL}
+        ids = {text: number for number, text, _, kind in numbered if kind in (NORMAL, USER_DEFINED)}
         self.costs = {text: -score for _, text, score, kind in numbered if kind == NORMAL}
         fallback_cost = max(self.costs.values()) + _UNKNOWN_PENALTY
         self.label_costs = np.array([*(-score for _, score, _ in model.pieces), fallback_cost])
+        symbols = sorted((text for text, _, kind in model.pieces if kind == USER_DEFINED), key=len, reverse=True)
+        self.label_costs[[ids[text] for text in symbols]] = [_USER_BONUS * (1 - len(text.encode())) for text in symbols]
+        self.user_pieces = re.compile("|".join(map(re.escape, symbols))) if symbols else None
         by_byte = sorted((text, number) for number, text, _, kind in numbered if kind == BYTE)
         self.byte_ids = np.array([number for _, number in by_byte])
         self.unknown_id = next(number for number, _, _, kind in numbered if kind == UNKNOWN)
@@ -138,7 +149,7 @@ class Transducer:
         states = dict(zip([*prefixes, ""], count()))
         self.moves = pd.Index([states[prefix[:-1]] << _HALF | ord(prefix[-1]) for prefix in prefixes])
         self.outputs = np.array([ids.get(prefix, _NO_LABEL) for prefix in states], np.int32)
-        self.rewrite = model.rewrites and lru_cache(_SOLVED_WORDS)(_Rewriter(model.rewrites).rewrite)
+        self.rewrite = model.rewrites and lru_cache(_SOLVED_WORDS)(_Rewriter(model.rewrites, self.user_pieces).rewrite)
         self.known_junctions, self.verdicts = np.full(_JUNCTIONS, -1), np.zeros(_JUNCTIONS, bool)
         self.merges = lru_cache(len(model.pieces))(self._merges)
 
@@ -198,7 +209,10 @@ class Transducer:
         opens_word = np.zeros(bounds[-1] + 1, bool)
         opens_word[bounds] = True
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.int32)
-        starts, labels = self._shortest_path(*self._compose(codes, opens_word), len(codes))
+        arcs = self._compose(codes, opens_word)
+        if self.model.by_merges and self.user_pieces:
+            arcs = self._around_user_pieces(*arcs, words, bounds)
+        starts, labels = self._shortest_path(*arcs, len(codes))
 
         unknown, sizes = labels >= n_ids, np.ones(len(labels), np.int64)
         if len(self.byte_ids):
@@ -225,6 +239,19 @@ class Transducer:
                 return map(np.concatenate, zip(*arcs))
             starts, states = starts[goes_on], states[goes_on]
 
+    def _around_user_pieces(
+        self, starts: np.ndarray, ends: np.ndarray, labels: np.ndarray, words: Sequence[str], bounds: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Drop every other arc that overlaps a user-defined piece; these are taken leftmost, and then longest."""
+        covered, piece_ends = np.zeros(bounds[-1] + 1, bool), np.zeros(bounds[-1], np.int32)
+        for word, offset in zip(words, bounds.tolist()):
+            for piece in self.user_pieces.finditer(word):
+                start, end = offset + piece.start(), offset + piece.end()
+                covered[start + 1 : end + 1], piece_ends[start] = True, end
+        covered_before = np.cumsum(covered)
+        kept = (covered_before[starts] == covered_before[ends]) | (piece_ends[starts] == ends)
+        return (column[kept] for column in (starts, ends, labels))
+
     def _shortest_path(
         self, starts: np.ndarray, ends: np.ndarray, labels: np.ndarray, size: int
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -271,7 +298,8 @@ class Transducer:
         """How a piece is built: before each merge its first and last part and the merge's cost. Empty if it is not."""
         pieces = self.model.pieces
         piece = pieces[label][0] if label < len(pieces) else chr(label - len(pieces))
-        parts, steps = list(piece), []
+        is_given = label < len(pieces) and pieces[label][2] == USER_DEFINED
+        parts, steps = [piece] if is_given else list(piece), []
         while len(parts) > 1:
             cost, at = min((self.costs.get(parts[at] + parts[at + 1], inf), at) for at in range(len(parts) - 1))
             if cost == inf:
@@ -303,4 +331,4 @@ class Transducer:
 def _surface(text: str, kind: int) -> bytes:
     if kind == BYTE:
         return bytes([int(text[1:-1], 16)])
-    return {NORMAL: text.replace(SPACE_MARK, " "), UNKNOWN: _UNKNOWN_SURFACE, CONTROL: ""}[kind].encode()
+    return {UNKNOWN: _UNKNOWN_SURFACE, CONTROL: ""}.get(kind, text.replace(SPACE_MARK, " ")).encode()
