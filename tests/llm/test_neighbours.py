@@ -1,14 +1,16 @@
 """Nearest neighbours against brute force."""
 
 import math
+import re
 from collections import defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from helpers import data_folder
+from pyspark.errors import AnalysisException
 
-from tillhouse.llm.neighbours import build_index, probes_for_recall, search
+from tillhouse.llm.neighbours import build_index, load_index, probes_for_recall, save_index, search
 from tillhouse.llm.queries import nearest_neighbours
 from tillhouse.llm.routing import balanced_parts, neighbour_graph
 
@@ -70,6 +72,18 @@ def test_small_tiles_over_all_partitions_are_exact_with_a_third_of_the_rows_equa
     assert found == {query: brute_force(vectors, query) for query in range(0, 450, 5)}
 
 
+def test_a_stored_index_finds_the_same_and_scans_only_what_is_visited(spark, tmp_path, capsys):
+    rows = table(spark, enumerate(clustered(600, 6).tolist()))
+    index, queries = build_index(rows), rows.where("vec_id < 2")
+    save_index(index, str(tmp_path))
+    found = search(load_index(spark, str(tmp_path)), queries, 5, 2)
+    found.explain("formatted")
+    assert len(re.search(r"PushedFilters: .*In\(partition, \[(.*?)\]", capsys.readouterr().out)[1].split(",")) == 4
+    assert sorted(found.collect()) == sorted(search(index, queries, 5, 2).collect())
+    with pytest.raises(AnalysisException, match="already exists"):
+        save_index(index, str(tmp_path))
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e200, 1e200]), (3, [-1e-200, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
@@ -80,10 +94,12 @@ def test_unusable_vectors_take_no_part(spark):
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])]])
-def test_without_candidates_nothing_is_found(spark, rows):
+def test_without_candidates_nothing_is_found(spark, rows, tmp_path):
     index = build_index(table(spark, rows))
     assert probes_for_recall(index, table(spark, rows), 5) == (1, 1.0)
     assert search(index, table(spark, rows), 5, 1).collect() == []
+    save_index(index, str(tmp_path))
+    assert search(load_index(spark, str(tmp_path)), table(spark, rows), 5, 1).collect() == []
 
 
 def test_parts_are_even_and_cut_few_edges():

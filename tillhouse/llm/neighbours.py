@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.routing import Router, learn_router
@@ -65,6 +65,24 @@ def build_index(vectors: DataFrame, max_sample_rows: int = MAX_SAMPLE_ROWS) -> V
     return VectorIndex(rows, router, np.array([sizes.get(partition, 0) for partition in range(partitions)]))
 
 
+def save_index(index: VectorIndex, path: str) -> None:
+    """Write `index` to the new folder `path`. Its rows are sorted by partition, so a search skips those of the others.
+
+    The router is written last, so a folder whose writing was cut short cannot be loaded.
+    """
+    index.rows.orderBy("partition", "vec_id").write.parquet(f"{path}/rows")
+    router = {"weights": list(index.router.weights.T), "bias": index.router.biases}
+    partitions = pa.table({"partition": range(len(index.sizes)), "size": index.sizes, **router})
+    index.rows.sparkSession.createDataFrame(partitions).coalesce(1).write.parquet(f"{path}/router")
+
+
+def load_index(spark: SparkSession, path: str) -> VectorIndex:
+    """The index that `save_index` wrote. Only its router, one row per partition, is read at once."""
+    partitions = spark.read.parquet(f"{path}/router").toArrow().sort_by("partition")
+    router = Router(np.column_stack(partitions["weights"].to_numpy()), partitions["bias"].to_numpy())
+    return VectorIndex(spark.read.parquet(f"{path}/rows"), router, partitions["size"].to_numpy())
+
+
 def probes_for_recall(
     index: VectorIndex, queries: DataFrame, k: int, recall: float = 0.95, max_trials: int = MAX_TRIAL_QUERIES
 ) -> tuple[int, float]:
@@ -98,6 +116,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int, tile_row
 
     A partition's rows and the queries that visit it are each dealt into blocks of about `tile_rows`,
     and a task ranks one block against one block. So neither side need be small or evenly spread.
+    Partitions that no query visits are left at the scan.
     """
     router, sizes, length = index.router, index.sizes, len(index.router.weights)
 
@@ -123,7 +142,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int, tile_row
 
     counts = {"query_block": blocks(visitors.get(n, 0) for n in range(len(sizes))), "row_block": blocks(sizes)}
     asking = tiled(visits, "query_block", "row_block").groupBy("partition", *counts)
-    stored = tiled(index.rows, "row_block", "query_block").groupBy("partition", *counts)
+    candidates = index.rows.where(F.col("partition").isin(list(visitors)))
+    stored = tiled(candidates, "row_block", "query_block").groupBy("partition", *counts)
     found = _best(asking.cogroup(stored).applyInArrow(rank_tile, _HITS), k)
     return found.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
