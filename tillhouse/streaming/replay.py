@@ -59,7 +59,8 @@ def _add_in_waves(folder: Folder, rows: DataFrame, arrived_at: str, waves: int)
     folder.create()
     arrival = F.unix_micros(arrived_at)
     cuts = rows.agg(F.percentile_approx(arrival, [wave / waves for wave in range(1, waves + 1)])).first()[0]
-    for after, until in pairwise(sorted({-(2**63), *cuts[:-1], 2**63 - 1}) if cuts else []):
+    # Equal cuts count once and the last is left open, so that no wave, and no batch, is empty.
+    for after, until in pairwise([-(2**63), *sorted(set(cuts))[:-1], 2**63 - 1] if cuts else []):
         rows.where((arrival > after) & (arrival <= until)).write.mode("append").parquet(folder.path)
 
 
