@@ -10,7 +10,7 @@ import pytest
 from awkward_shop import AwkwardShop
 from helpers import assert_matches_sql, at, keyed, rows_of, run_ahead, write_shop
 from pyspark.errors import StreamingQueryException
-from shop_rows import feed
+from shop_rows import event, feed, order
 
 from tillhouse.models.warehouse import Warehouse
 from tillhouse.operators.frames import literal_rows
@@ -111,7 +111,7 @@ def page_view(event_id, happened, received):
 
 
 def test_running_a_job_again_takes_only_what_has_arrived_since(spark, shop, lake):
-    # So many arrive at once that the middle wave stays empty.
+    # So many arrive at once that there are fewer waves than asked for.
     earlier = [*(page_view(name, "10:00", "10:00") for name in "abcd"), page_view("e", "10:01", "10:01")]
     for events in (earlier, earlier, [*earlier, page_view("f", "10:05", "10:06")]):
         hours = traffic.stream_delivery_monitor(spark, shop(web_events=events), lake_dir=lake.root.path)
@@ -181,6 +181,52 @@ def test_category_sales_follow_a_moved_item_and_a_changed_catalog(spark, shop, l
         assert keyed(sales, "category", "revenue") == {category: 5}
 
 
+def test_only_a_change_of_segment_restates_a_customers_orders(spark, shop, lake, monkeypatch):
+    def counting(job, touched):
+        restated.append(touched.count())
+        return contributions(job, touched)
+
+    restated, contributions = [], cdc.LiveCategorySales._contributions
+    monkeypatch.setattr(cdc.LiveCategorySales, "_contributions", counting)
+    buyer = {"customer_id": "c", "segment": "consumer"}
+    sold = {"item_id": "i", "order_id": "a", "product_id": "1", "quantity": 1, "unit_price": "5"}
+    messages = feed("orders", ("c", 1, None, {"order_id": "a", "customer_id": "c", "total_amount": "5"}))
+    messages += feed("order_items", ("c", 2, None, sold))
+    changes = [("c", 3, None, buyer), ("u", 4, buyer, buyer | {"city": "Ulm"}), ("d", 5, buyer, None)]
+    for change, segment in zip(changes, ["consumer", "consumer", "unknown"]):
+        messages += feed("customers", change)
+        data = shop(change_feed=messages, raw_products=[{"product_id": "1", "price": 5, "category": "lamps"}])
+        assert keyed(cdc.cdc_category_sales(spark, data, lake_dir=lake.root.path), "segment", "revenue") == {segment: 5}
+    assert restated == [1, 0, 1]
+
+
+def test_revenue_is_taken_back_from_a_day_that_the_change_does_not_name(spark, shop):
+    def placed(order_id, year, total):
+        return {"order_id": order_id, "created_at": f"{year}-03-01T12:00:00Z", "total_amount": str(total)}
+
+    first = [("c", lsn, None, placed(name, 2019 + lsn, 10**lsn)) for lsn, name in enumerate(["moved", "gone", "kept"])]
+    later = feed("orders", ("u", 4, None, placed("moved", 2024, 7)), ("d", 5, {"order_id": "gone"}, None))
+    stale = feed("orders", ("u", 3, None, placed("gone", 2022, 3)))
+    waves = enumerate([feed("orders", *first), later * 2, stale * 3], 1)
+    messages = [message | {"received_at": f"2025-06-0{day}"} for day, wave in waves for message in wave]
+    revenue = cdc.cdc_daily_revenue(spark, shop(change_feed=messages))
+    assert {row.date.year: row.total_revenue for row in revenue.collect()} == {2021: 100, 2024: 7}
+
+
+def test_a_session_is_moved_by_an_event_of_long_before(spark, shop):
+    late = event("s", "session_start", "2024-01-01T10:00") | {"received_at": "2025-06-02"}
+    data = shop(web_events=[event("s", "add_to_cart", "2025-06-01T10:00"), late])
+    funnel = traffic.stream_funnel_by_channel(spark, data).collect()
+    assert [(row.date.year, row.sessions, row.add_to_carts) for row in funnel] == [(2024, 1, 1)]
+
+
+def test_a_purchase_finds_its_order_on_a_distant_day_whichever_comes_first(spark, shop):
+    bought = [event(name, "purchase_complete", f"2025-06-0{day}", order_id=name) for day, name in enumerate("ab", 1)]
+    placed = [order(name, 5, created=f"202{day}-01-01", landed=f"2025-05-0{day}") for day, name in enumerate("ba", 1)]
+    matches = purchases.stream_purchase_matching(spark, shop(web_events=bought, raw_orders=placed))
+    assert keyed(matches, "order_id", "outcome") == {"a": "time_mismatch", "b": "time_mismatch"}
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, lake, awkward, tmp_path):
     events, parts = pq.read_table(raw_path(awkward, EVENTS)), Path(raw_path(str(tmp_path), EVENTS))
     parts.mkdir()

@@ -86,10 +86,16 @@ class VersionedTable:
 
 
 class CommittedTable(ABC):
-    """A table with one row per key that is written in numbered commits and folded from them on reading."""
+    """A table with one row per key that is written in numbered commits and folded from them on reading.
 
-    def __init__(self, folder: Folder, key: Sequence[str], schema: StructType | str, stored: StructType):
+    With `sorted_by`, rows are written in that column's order, so that a filter on it skips most of them.
+    """
+
+    def __init__(
+        self, folder: Folder, key: Sequence[str], schema: StructType | str, stored: StructType, sorted_by: str | None
+    ):
         self.key = list(key)
+        self.sorted_by = sorted_by
         self.schema = as_struct(schema)
         self.columns = self.schema.fieldNames()
         self.values = [name for name in self.columns if name not in self.key]
@@ -104,6 +110,10 @@ class CommittedTable(ABC):
         """The number that follows the last finished commit."""
         return max(self.commits(), default=-1) + 1
 
+    def history(self, upto: int | None = None) -> DataFrame:
+        """The current rows, and among them the replaced ones since the last snapshot. It takes no shuffle."""
+        return self._scan(*self._live_parts(upto))
+
     def compact(self, *, force: bool = False) -> None:
         """Write a snapshot for readers to start from, once the commits since the last one outweigh it.
 
@@ -113,12 +123,16 @@ class CommittedTable(ABC):
         least, most = _COMMITS_PER_SNAPSHOT
         heavy = len(commits) >= least and self._commits.byte_count(commits) >= self._snapshots.byte_count(snapshots)
         if commits and (force or heavy or len(commits) >= most):
-            self._snapshots.append(self._snapshot(int(commits[-1])), commits[-1])
+            whole = self._snapshot(int(commits[-1]))
+            self._snapshots.append(whole.orderBy(self.sorted_by, *self.key) if self.sorted_by else whole, commits[-1])
 
     @abstractmethod
     def _snapshot(self, number: int) -> DataFrame:
         """The stored rows that stand for all commits up to `number`."""
 
+    def _commit(self, number: int, stored: DataFrame) -> None:
+        self._commits.append(stored.sortWithinPartitions(self.sorted_by) if self.sorted_by else stored, str(number))
+
     def _live_parts(self, upto: int | None) -> tuple[list[str], list[str]]:
         """The last snapshot up to a commit, if there is one, and the commits after it."""
         commits = [number for number in self.commits() if upto is None or number <= upto]
@@ -142,33 +156,38 @@ class NewestRows(CommittedTable):
     reads nothing, so it costs the same however large the table is, and repeating it is harmless.
     """
 
-    def __init__(self, folder: Folder, key: Sequence[str], schema: StructType | str, order: Order):
-        super().__init__(folder, key, schema, as_struct(schema))
+    def __init__(
+        self, folder: Folder, key: Sequence[str], schema: StructType | str, order: Order, sorted_by: str | None = None
+    ):
+        super().__init__(folder, key, schema, as_struct(schema), sorted_by)
         self.order = order
 
     def append(self, number: int, rows: DataFrame) -> None:
         """Commit `rows`, in any order and with any repeats."""
-        self._commits.append(self._newest(rows), str(number))
+        self._commit(number, self._newest(rows))
 
     def commit(self, number: int) -> DataFrame:
         """The rows that one commit brought."""
         return self._commits.read_parts([str(number)])
 
-    def history(self, upto: int | None = None) -> DataFrame:
-        """The rows of `read`, and among them the replaced ones since the last snapshot. It takes no shuffle."""
-        return self._scan(*self._live_parts(upto))
+    def read(
+        self, upto: int | None = None, *, keys: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The table as it stood after commit `upto`, by default the last; with `keys`, only their rows.
 
-    def read(self, upto: int | None = None, *, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it stood after commit `upto`, by default the last; with `keys`, only their rows."""
+        `where` narrows the scan. It must hold for every row that these keys have had, or a replaced one may show.
+        """
         snapshots, commits = self._live_parts(upto)
         rows = self._scan(snapshots, commits)
+        if where is not None:
+            rows = rows.where(where)
         if keys is not None:
             rows = matching(rows, keys.select(*self.key))
         return self._newest(rows) if len(snapshots) + len(commits) > 1 else rows
 
-    def changes(self, number: int) -> DataFrame:
+    def changes(self, number: int, where: Column | None = None) -> DataFrame:
         """The rows that a commit replaced, with `_sign` -1, and those that it made current, with `_sign` +1."""
-        old = self.read(number - 1, keys=self.commit(number))
+        old = self.read(number - 1, keys=self.commit(number), where=where)
         return self._difference(old, self._newest(old.union(self.commit(number))))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
@@ -183,13 +202,11 @@ class KeyedTable(CommittedTable):
 
     A commit stores only what it changes: each row that leaves with `_sign` -1 and each row that
     arrives with `_sign` +1. The same rows tell dependent totals what to take back and what to add.
-    With `sorted_by`, snapshots are written in that column's order, so that a filter on it skips most files.
     """
 
     def __init__(self, folder: Folder, key: Sequence[str], schema: StructType | str, *, sorted_by: str | None = None):
         signed = StructType([*as_struct(schema)]).add("_commit", "long").add("_sign", "integer")
-        super().__init__(folder, key, schema, signed)
-        self.sorted_by = sorted_by
+        super().__init__(folder, key, schema, signed, sorted_by)
 
     def changes(self, number: int) -> DataFrame:
         """The rows that a commit removed and added, with their `_sign`."""
@@ -218,17 +235,17 @@ class KeyedTable(CommittedTable):
         """Add the rows whose key is new and leave known keys alone. `rows` has one row per key."""
         self.merge(number, rows, F.max_by(F.struct(*self.values), "_stored"))
 
-    def upsert(self, number: int, rows: DataFrame) -> None:
+    def upsert(self, number: int, rows: DataFrame, where: Column | None = None) -> None:
         """Add new keys and overwrite known ones. `rows` has one row per key."""
-        self.merge(number, rows, F.min_by(F.struct(*self.values), "_stored"))
+        self.merge(number, rows, F.min_by(F.struct(*self.values), "_stored"), where)
 
     def replace(self, number: int, old: DataFrame, new: DataFrame) -> None:
         """Swap stored rows `old` for `new`. Rows that are in both are not written."""
         self._commit(number, self._difference(old, new))
 
-    def merge_sums(self, number: int, deltas: DataFrame, count: str) -> None:
+    def merge_sums(self, number: int, deltas: DataFrame, count: str, where: Column | None = None) -> None:
         """Add `deltas` to stored totals. A key is deleted when its column `count` falls to 0."""
-        self.merge(number, deltas, F.when(F.sum(count) != 0, F.struct(*map(F.sum, self.values))))
+        self.merge(number, deltas, F.when(F.sum(count) != 0, F.struct(*map(F.sum, self.values))), where)
 
     def merge(self, number: int, rows: DataFrame, fold: Column, where: Column | None = None) -> None:
         """Combine incoming rows with the stored rows of their keys.
@@ -252,9 +269,8 @@ class KeyedTable(CommittedTable):
         signed = outcome.select(*self.key, sides).where(F.col("row").isNotNull())
         self._commit(number, signed.select(*self.key, "row.*", "_sign"))
 
-    def _commit(self, number: int, signed: DataFrame) -> None:
-        self._commits.append(signed.withColumn("_commit", F.lit(number)), str(number))
+    def _commit(self, number: int, stored: DataFrame) -> None:
+        super()._commit(number, stored.withColumn("_commit", F.lit(number)))
 
     def _snapshot(self, number: int) -> DataFrame:
-        whole = self.read(number).withColumns({"_commit": F.lit(number), "_sign": F.lit(1)})
-        return whole.orderBy(self.sorted_by) if self.sorted_by else whole
+        return self.read(number).withColumns({"_commit": F.lit(number), "_sign": F.lit(1)})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.decimals import MONEY, money_sum
+from tillhouse.functions.parsing import from_text
 from tillhouse.models import gold
 from tillhouse.models.incremental import adjusted_totals
 from tillhouse.models.warehouse import Warehouse
@@ -18,6 +19,7 @@ from tillhouse.sources.change_feed import CUSTOMERS, DELETE, ORDER_ITEMS, ORDERS
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import ddl
 from tillhouse.sources.tables import VersionedTable
+from tillhouse.streaming.filing import FILED_ON, filed_by_day, one_of, rows_and_days
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.replay import replay
 
@@ -32,28 +34,31 @@ class Mirror(StreamJob):
     """Keeps a current copy of each topic's table. Per key, the change with the greatest log position wins.
 
     A deleted key stays stored as a marker, so that a late older change cannot bring it back. A
-    batch only appends, and reads nothing that is stored.
+    batch only appends, and reads nothing that is stored. `day` names a number that a subclass
+    adds to each message, to be stored with its row and to sort the table by.
     """
 
-    def __init__(self, lake: Lake, name: str, *topics: Topic):
+    def __init__(self, lake: Lake, name: str, *topics: Topic, day: str | None = None):
         super().__init__(lake, name)
         self.topics = topics
-        position = "lsn bigint, message_id bigint, deleted boolean"
+        self._carried = {"lsn": "bigint", "message_id": "bigint", "deleted": "boolean"}
+        if day:
+            self._carried[day] = "bigint"
         last_first = [F.desc("lsn"), F.desc("message_id")]
         self.tables = {
-            topic.table: self.newest_rows(topic.table, [topic.key], f"{ddl(topic.columns)}, {position}", last_first)
+            topic.table: self.newest_rows(topic.table, [topic.key], ddl(topic.columns | self._carried), last_first, day)
             for topic in topics
         }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         parsed = change_feed.parse_messages(stream, *self.topics).drop("before")
-        return parsed.withColumn("payload", F.when(~F.col("is_change"), F.col("payload")))
+        unreadable = F.when(~F.col("is_change"), F.col("payload"))
+        return parsed.withColumns({"payload": unreadable, "deleted": F.col("op") == DELETE})
 
     def process(self, batch: DataFrame, number: int) -> None:
         def merge(topic: Topic) -> None:
             changes = batch.where(F.col("is_change") & (F.col("topic") == topic.name))
-            rows = changes.select(*topic.row(), "lsn", "message_id", (F.col("op") == DELETE).alias("deleted"))
-            self.tables[topic.table].append(number, rows)
+            self.tables[topic.table].append(number, changes.select(*topic.row(), *self._carried))
 
         quarantine = partial(self.lake.set_aside, self.name, change_feed.unreadable_messages(batch), str(number))
         concurrently(self.spark, quarantine, *(partial(merge, topic) for topic in self.topics))
@@ -67,15 +72,26 @@ class Mirror(StreamJob):
 
 
 class LiveDailyRevenue(Mirror):
-    """Daily totals that take back an order's old amounts and add its new ones with every change."""
+    """Daily totals that take back an order's old amounts and add its new ones with every change.
+
+    Orders are filed by the day of their creation, so a batch looks for old amounts on the days of its own orders only.
+    """
+
+    output_mode = "update"
 
     def __init__(self, lake: Lake):
-        super().__init__(lake, "cdc_daily_revenue", ORDERS)
+        super().__init__(lake, "cdc_daily_revenue", ORDERS, day=FILED_ON)
         self.totals = VersionedTable(self.folder / "daily_revenue", gold.DAILY_TOTALS_SCHEMA)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        created_at = from_text(change_feed.after("created_at"), "timestamp")
+        return filed_by_day(super().prepare(stream), F.col("row_key"), created_at, "received_at")
+
     def process(self, batch: DataFrame, number: int) -> None:
-        super().process(batch, number)
-        self.totals.write(adjusted_totals(self.totals.read(number - 1), self.tables["orders"].changes(number)), number)
+        messages, days = rows_and_days(batch)
+        super().process(messages, number)
+        changes = self.tables["orders"].changes(number, one_of(FILED_ON, days))
+        self.totals.write(adjusted_totals(self.totals.read(number - 1), changes), number)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -85,8 +101,9 @@ class LiveCategorySales(Mirror):
     """Sales by category and customer segment, over all three topics and the catalog.
 
     What each order contributes to each category is stored. A batch works that out again for the
-    orders it touches, and the difference goes into the totals. When the job starts with another
-    catalog than last time, the orders of the products that changed count as touched.
+    orders it touches, and the difference goes into the totals. A customer's change touches their
+    orders only if it names another segment. When the job starts with another catalog than last
+    time, the orders of the products that changed count as touched.
     """
 
     _MEASURES = f"order_count bigint, units_sold bigint, revenue {MONEY}"
@@ -95,7 +112,8 @@ class LiveCategorySales(Mirror):
         super().__init__(lake, "cdc_category_sales", ORDERS, ORDER_ITEMS, CUSTOMERS)
         self.categories = gold.categories(products)
         groups = "category string, segment string"
-        self.by_order = self.table("by_order", ["order_id", "category"], f"order_id string, {groups}, {self._MEASURES}")
+        contribution = f"order_id string, customer_id string, {groups}, {self._MEASURES}"
+        self.by_order = self.table("by_order", ["order_id", "category"], contribution)
         self.totals = VersionedTable(self.folder / "totals", f"{groups}, {self._MEASURES}")
         self.applied_categories = VersionedTable(self.folder / "categories", self.categories.schema)
         self._follows_catalog = False
@@ -109,12 +127,13 @@ class LiveCategorySales(Mirror):
     def process(self, batch: DataFrame, number: int) -> None:
         super().process(batch, number)
         orders, items, customers = self.tables.values()
+        segments = customers.commit(number).fillna(UNKNOWN_SEGMENT).selectExpr("customer_id", "segment AS named")
         # An item may have left one order for another, so all orders that it is stored under are touched.
         touched = [
             orders.commit(number),
             matching(items.history(number - 1), items.commit(number).select("item_id")),
             items.commit(number),
-            matching(orders.history(number - 1), customers.commit(number).select("customer_id")),
+            lookup(self.by_order.history(), segments, "customer_id").where("segment != named"),
         ]
         self._restate(stack(*(rows.select("order_id") for rows in touched)))
 
@@ -147,7 +166,7 @@ class LiveCategorySales(Mirror):
         orders = self.current(ORDERS, touched).where(counts)
         buyers = matching(self.tables["orders"].history(), touched)
         customers = self.current(CUSTOMERS, buyers).select("customer_id", "segment")
-        orders = lookup(orders, customers, "customer_id", "left").select("order_id", "segment").fillna(UNKNOWN_SEGMENT)
+        orders = lookup(orders, customers, "customer_id", "left").fillna(UNKNOWN_SEGMENT, "segment")
         items = self.current(ORDER_ITEMS, matching(self.tables["order_items"].history(), touched))
         items = items.where("quantity > 0 AND unit_price > 0")
         per_category = (

@@ -50,9 +50,11 @@ class StreamJob(ABC):
         self._tables.append(table := KeyedTable(self.folder / name, key, schema, sorted_by=sorted_by))
         return table
 
-    def newest_rows(self, name: str, key: Sequence[str], schema: str, order: Order) -> NewestRows:
+    def newest_rows(
+        self, name: str, key: Sequence[str], schema: str, order: Order, sorted_by: str | None = None
+    ) -> NewestRows:
         """One of the job's own tables of the newest row per key."""
-        self._tables.append(table := NewestRows(self.folder / name, key, schema, order))
+        self._tables.append(table := NewestRows(self.folder / name, key, schema, order, sorted_by))
         return table
 
     def compact(self) -> None:

@@ -10,6 +10,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.session import checkpoint
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import ddl
+from tillhouse.streaming.filing import FILED_ON, filed_by_day, one_of, rows_and_days
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.replay import replay
 
@@ -23,7 +24,8 @@ class AbandonedCarts(StreamJob):
     Time is cut into periods of that hour. A cart is followed if the last purchase of its own period
     is not before it, or the first of the next period is near enough. So two instants per session
     and period stand for any number of purchases, and carts are never paired with them. Keeping
-    those instants is also unaffected by redelivery.
+    those instants is also unaffected by redelivery. Both tables are sorted by period, and a batch
+    reads only the periods that it bears on.
     """
 
     _FOLLOW_UPS = {"purchase": "purchase_complete", "checkout": "checkout_start"}
@@ -41,18 +43,20 @@ class AbandonedCarts(StreamJob):
     def __init__(self, lake: Lake):
         super().__init__(lake, "abandoned_carts")
         instants = ", ".join(f"last_{kind} timestamp, next_{kind} timestamp" for kind in self._FOLLOW_UPS)
-        self.slots = self.table("follow_ups", self._SLOT, f"session_id string, period bigint, {instants}")
-        self.carts = self.table("carts", ["event_id"], f"{ddl(self._CART)}, period bigint, reached_checkout boolean")
+        slot = f"session_id string, period bigint, {instants}"
+        cart = f"{ddl(self._CART)}, period bigint, reached_checkout boolean"
+        self.slots = self.table("follow_ups", self._SLOT, slot, sorted_by="period")
+        self.carts = self.table("carts", ["event_id"], cart, sorted_by="period")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         relevant = stream.where(F.col("event_type").isin("add_to_cart", *self._FOLLOW_UPS.values()))
         return relevant.select(*self.reads, period("event_time", CART_PATIENCE).alias("period"))
 
     def process(self, batch: DataFrame, number: int) -> None:
-        first, last = batch.agg(F.min("period"), F.max("period")).first()
-        if first is None:
+        periods = batch.agg(F.collect_set("period")).first()[0]
+        if not periods:
             return
-        in_reach = F.col("period").between(first - 1, last)
+        in_reach = one_of("period", {own - back for own in periods for back in (0, 1)})
         is_cart = F.col("event_type") == "add_to_cart"
         self._merge_follow_ups(batch.where(~is_cart), number, in_reach)
 
@@ -88,7 +92,8 @@ class PurchaseMatching(StreamJob):
     """Each purchase event beside the newest version of the order that it names.
 
     The stream holds clickstream events and landed order rows together. A purchase is judged when
-    it arrives and again whenever its order changes.
+    it arrives and again whenever its order changes. Both are filed by day, so a batch reads only the
+    days of the orders that it names and of their purchases.
     """
 
     _PURCHASE = {
@@ -101,23 +106,29 @@ class PurchaseMatching(StreamJob):
     _ORDER = {"status": "string", "total_amount": "decimal(12,2)"}
     _ORDER_TIMES = {"created_at": "timestamp", "updated_at": "timestamp", "ingested_at": "timestamp"}
     reads = (*_PURCHASE, "event_type", "props.order_id", "props.order_value", *_ORDER, *_ORDER_TIMES)
+    output_mode = "update"
 
     def __init__(self, lake: Lake):
         super().__init__(lake, "purchase_matching")
-        order = ddl({"order_id": "string"} | self._ORDER | self._ORDER_TIMES)
-        self.orders = self.newest_rows("orders", ["order_id"], order, silver.ORDERS.order())
-        self.matches = self.table("matches", ["event_id"], ddl(self._PURCHASE | self._ORDER | {"outcome": "string"}))
+        order = ddl({"order_id": "string", FILED_ON: "bigint"} | self._ORDER | self._ORDER_TIMES)
+        match = ddl(self._PURCHASE | self._ORDER | {"outcome": "string", FILED_ON: "bigint"})
+        self.orders = self.newest_rows("orders", ["order_id"], order, silver.ORDERS.order(), sorted_by=FILED_ON)
+        self.matches = self.table("matches", ["event_id"], match, sorted_by=FILED_ON)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         relevant = stream.where(F.col("event_id").isNull() | (F.col("event_type") == "purchase_complete"))
         named = {"order_id": F.coalesce("order_id", "props.order_id"), "order_value": F.col("props.order_value")}
-        return relevant.withColumns(named).select(*self._PURCHASE, *self.orders.values)
+        rows = relevant.withColumns(named).select(*self._PURCHASE, *self._ORDER, *self._ORDER_TIMES)
+        return filed_by_day(rows, F.coalesce("order_id", "event_id"), "event_time", "created_at", "ingested_at")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.orders.append(number, batch.where("event_id IS NULL"))
-        affected = self.matches.read(number - 1, like=self.orders.commit(number).select("order_id"))
-        purchases = checkpoint(stack(batch.where("event_id IS NOT NULL"), affected).select(*self._PURCHASE).distinct())
-        orders = self.orders.read(number, keys=purchases)
+        rows, days = rows_and_days(batch)
+        in_reach = one_of(FILED_ON, days)
+        self.orders.append(number, rows.where("event_id IS NULL"))
+        affected = self.matches.read(number - 1, like=self.orders.commit(number).select("order_id"), where=in_reach)
+        purchases = stack(rows.where("event_id IS NOT NULL"), affected).select(*self._PURCHASE, FILED_ON)
+        purchases = checkpoint(purchases.distinct())
+        orders = self.orders.read(number, keys=purchases, where=in_reach).drop(FILED_ON)
         on_time = F.abs(elapsed("created_at", "event_time")) <= ORDER_TIME_TOLERANCE
         outcome = (
             F.when(F.col("ingested_at").isNull(), "no_order")
@@ -125,10 +136,11 @@ class PurchaseMatching(StreamJob):
             .when(F.col("order_value") == F.col("total_amount"), "matched")
             .otherwise("amount_mismatch")
         )
-        self.matches.upsert(number, lookup(purchases, orders, "order_id", "left").withColumn("outcome", outcome))
+        judged = lookup(purchases, orders, "order_id", "left").withColumn("outcome", outcome)
+        self.matches.upsert(number, judged, in_reach)
 
     def result(self) -> DataFrame:
-        return self.matches.read()
+        return self.matches.read().drop(FILED_ON)
 
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.decimals import MONEY, money_sum, or_zero, percent
-from tillhouse.functions.times import HOUR, MINUTE, elapsed, period, utc_date
+from tillhouse.functions.times import HOUR, MINUTE, elapsed, period
 from tillhouse.models.gold import FUNNEL_COUNTS
 from tillhouse.operators.frames import stack
 from tillhouse.operators.picks import top_per_key
@@ -13,6 +13,7 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import RAW_TABLES, ddl
 from tillhouse.sources.tables import Journal, VersionedTable
 from tillhouse.streaming.deliveries import Delivery, EventCounter
+from tillhouse.streaming.filing import FILED_ON, filed_by_day, one_of, rows_and_days
 from tillhouse.streaming.replay import replay
 
 UNKNOWN = "unknown"
@@ -30,52 +31,58 @@ def _is(event_type: str) -> Column:
 class ChannelFunnel(EventCounter):
     """The funnel per day, traffic source and device. A session counts where its first event lies.
 
-    When a late event moves a session, the totals take it back from its old place.
+    When a late event moves a session, the totals take it back from its old place. Sessions and totals
+    are filed by day, so a batch reads only the days on which its own sessions had events.
     """
 
     _STEPS = {name: step for name, step in FUNNEL_COUNTS.items() if step != "page_view"}
     _CHANNEL = ("traffic_source", "device_type")
     reads = (*_ENVELOPE, "session_id", "event_type", "props.traffic_source", "props.device_type", "props.order_value")
+    output_mode = "update"
 
     def __init__(self, lake: Lake):
         super().__init__(lake, "funnel_by_channel")
         channel = ", ".join(f"{name} string" for name in self._CHANNEL)
         measures = ", ".join([*(f"{name} bigint" for name in self._STEPS), f"revenue {MONEY}"])
         opening = f"opening struct<event_time timestamp, event_id string, {channel}>"
-        self.sessions = self.table("sessions", ["session_id"], f"session_id string, {opening}, {measures}")
-        self.totals = self.table(
-            "totals", ["date", *self._CHANNEL], f"date date, {channel}, sessions bigint, {measures}"
-        )
+        session = f"session_id string, {FILED_ON} bigint, {opening}, {measures}"
+        total = f"{FILED_ON} bigint, {channel}, sessions bigint, {measures}"
+        self.sessions = self.table("sessions", ["session_id"], session, sorted_by=FILED_ON)
+        self.totals = self.table("totals", [FILED_ON, *self._CHANNEL], total, sorted_by=FILED_ON)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         channel = (F.coalesce(f"props.{name}", F.lit(UNKNOWN)).alias(name) for name in self._CHANNEL)
-        return stream.select(
+        events = stream.select(
             *_ENVELOPE,
             "session_id",
             F.struct("event_time", "event_id", *channel).alias("opening"),
             *(_is(step).alias(name) for name, step in self._STEPS.items()),
             F.when(_is("purchase_complete"), F.col("props.order_value")).alias("revenue"),
         )
+        return filed_by_day(events, F.col("session_id"), "event_time")
 
     def counted_once(self, batch: DataFrame) -> DataFrame:
         """A repeat changes neither a session's opening nor its steps. Only revenue would double."""
         return batch.where("revenue IS NOT NULL")
 
     def count(self, delivery: Delivery) -> None:
-        fold = F.struct(F.min("opening"), *map(F.max, self._STEPS), money_sum("revenue"))
-        self.sessions.merge(delivery.number, stack(delivery.events, delivery.messages.drop("revenue")), fold)
+        messages, days = rows_and_days(delivery.messages)
+        in_reach = one_of(FILED_ON, days)
+        fold = F.struct(F.min(FILED_ON), F.min("opening"), *map(F.max, self._STEPS), money_sum("revenue"))
+        self.sessions.merge(delivery.number, stack(delivery.events, messages.drop("revenue")), fold, in_reach)
         sign = F.col("_sign")
         deltas = self.sessions.changes(delivery.number).select(
-            utc_date("opening.event_time").alias("date"),
+            FILED_ON,
             "opening.traffic_source",
             "opening.device_type",
             sign.alias("sessions"),
             *((F.col(name) * sign).alias(name) for name in (*self._STEPS, "revenue")),
         )
-        self.totals.merge_sums(delivery.number, deltas, "sessions")
+        self.totals.merge_sums(delivery.number, deltas, "sessions", in_reach)
 
     def result(self) -> DataFrame:
-        return self.totals.read().withColumn("cvr_pct", percent(F.col("purchases"), F.col("sessions")))
+        totals = self.totals.read().select(F.date_from_unix_date(F.col(FILED_ON).cast("int")).alias("date"), "*")
+        return totals.drop(FILED_ON).withColumn("cvr_pct", percent(F.col("purchases"), F.col("sessions")))
 
 
 class TrendingProducts(EventCounter):
