@@ -170,6 +170,13 @@ def test_a_batch_of_the_ingest_or_a_mirror_reads_nothing_that_is_stored(lake, aw
     replay(job, awkward, table, waves=2)
 
 
+def test_the_batches_of_a_stateful_stream_keep_adaptive_execution(shop, lake):
+    job, adaptive = traffic.ChannelFunnel(lake), []
+    job.count = lambda delivery: adaptive.append(delivery.messages.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+    replay(job, shop(web_events=[page_view("a", "10:00", "10:00")]), EVENTS)
+    assert adaptive == ["true"]
+
+
 def test_category_sales_follow_a_moved_item_and_a_changed_catalog(spark, shop, lake):
     sold = {"item_id": "i", "order_id": "a", "product_id": "1", "quantity": 1, "unit_price": "5"}
     placed = (("c", lsn, None, {"order_id": name, "total_amount": "5"}) for lsn, name in enumerate("ab"))

@@ -164,8 +164,7 @@ class LiveCategorySales(Mirror):
     def _contributions(self, touched: DataFrame) -> DataFrame:
         counts = (F.col("total_amount") > 0) & ~F.col("status").eqNullSafe("cancelled")
         orders = self.current(ORDERS, touched).where(counts)
-        buyers = matching(self.tables["orders"].history(), touched)
-        customers = self.current(CUSTOMERS, buyers).select("customer_id", "segment")
+        customers = self.current(CUSTOMERS, orders).select("customer_id", "segment")
         orders = lookup(orders, customers, "customer_id", "left").fillna(UNKNOWN_SEGMENT, "segment")
         items = self.current(ORDER_ITEMS, matching(self.tables["order_items"].history(), touched))
         items = items.where("quantity > 0 AND unit_price > 0")

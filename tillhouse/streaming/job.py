@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.frames import no_rows
 from tillhouse.operators.picks import Order
 from tillhouse.session import cached
 from tillhouse.sources.lake import Lake
@@ -67,7 +68,8 @@ class StreamJob(ABC):
 
         def on_batch(batch: DataFrame, number: int) -> None:
             with cached(batch):
-                self.process(batch, number)
+                # A stateful stream's session has adaptive execution off. The union moves the batch to the job's own.
+                self.process(no_rows(self.spark, batch.schema).union(batch), number)
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
