@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -148,6 +149,29 @@ def test_page_rank_equals_the_solved_walk(spark, edges, monkeypatch):
     assert [scores[node] for node in range(size)] == pytest.approx(expected, rel=2e-6)
 
 
+def test_nodes_that_lead_only_to_each_other_do_not_prolong_page_rank(spark, monkeypatch):
+    checkpoints = Mock(wraps=graph.checkpoint)
+    monkeypatch.setattr(graph, "checkpoint", checkpoints)
+    edges = frame(spark, "source bigint, target bigint, weight int", [(0, 1, 1), (1, 0, 1), (2, 0, 1)])
+    scores = keyed(page_rank(spark.range(3).toDF("node"), edges), "node", "score")
+    assert scores == pytest.approx({0: 54 / 37, 1: 1029 / 740, 2: 0.15}, rel=1e-6)
+    assert checkpoints.call_count <= 5
+
+
+def test_page_rank_takes_its_number_of_tasks_from_the_graph(spark):
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set("spark.sql.shuffle.partitions", "100")
+    edges = frame(session, "source bigint, target bigint, weight int", [(0, 1, 1), (1, 0, 1)])
+    context.setLocalProperty("spark.jobGroup.id", "small graph")
+    try:
+        page_rank(session.range(2, numPartitions=1).toDF("node"), edges)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    ids = [stage for job in tracker.getJobIdsForGroup("small graph") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, ids) if stage) < 10
+
+
 @pytest.fixture(scope="module")
 def groups():
     """Narrow and wide groups, copies of a wide one, and two that hold nearly everything."""

@@ -1,5 +1,9 @@
 """Iterative graph algorithms as joins and aggregations, with the lineage cut as they go."""
 
+import math
+from itertools import pairwise
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +14,10 @@ from tillhouse.session import cached, checkpoint
 _STEPS_PER_CHECKPOINT = 5
 # A node with more edges than this has them dealt into shards.
 EDGES_PER_SHARD = 100_000
+# Every step runs a task per partition of the links. Tasks grow from the first size to the second as cores fill.
+_LINKS_PER_TASK = (100_000, 500_000)
+# Scores are extrapolated once the steps between two checkpoints leave more than this share of the greatest move.
+_SLOW = 0.2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -50,6 +58,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 
     Solving score = jump + damping * inflow gives the same scores, up to scale, for every positive
     `jump`. So several steps can run without a global sum, and `jump` is corrected between them.
+
+    Nodes that lead only to each other settle far more slowly than the rest, and a large graph nearly
+    always has some. Once progress slows, the walk goes on from the blend of its last steps that moves
+    least (reduced rank extrapolation). That has the same limit, and only a plain step ends the iteration.
     """
     shards = F.ceil(F.count("*") / EDGES_PER_SHARD).alias("shards")
     totals = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total"), shards)
@@ -60,30 +72,66 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     loops = nodes.join(totals, "node", "left").selectExpr(
         "node", "node AS target", "0d AS share", "0L AS shard", "coalesce(shards, 1) AS shards"
     )
-    # The links are partitioned and sorted once, so a step shuffles only scores.
-    links = checkpoint(stack(shares, loops)).repartition("node", "shard").sortWithinPartitions("node", "shard")
-    with cached(links):
+    links = checkpoint(stack(shares, loops))
+    # The links are partitioned once, so a step shuffles only scores.
+    with cached(links.repartition(_tasks_for(links), "node", "shard")) as links:
+        # Spark relies on the partitioning of a cache only after it is filled.
+        links.count()
         return _settled_scores(links, damping, tolerance)
 
 
+def _tasks_for(links: DataFrame) -> int:
+    count = links.count()
+    most, fewest = (math.ceil(count / size) for size in _LINKS_PER_TASK)
+    return max(min(links.sparkSession.sparkContext.defaultParallelism, most), fewest, 1)
+
+
+def _walked(links: DataFrame, scores: DataFrame, jump: float, damping: float) -> DataFrame:
+    """Take several steps: `score_0` is a node's score before them, and `score_n` the one after the n-th."""
+    scores = scores.withColumnRenamed("score", "score_0")
+    for step in range(_STEPS_PER_CHECKPOINT):
+        earlier = [f"score_{n}" for n in range(step + 1)]
+        per_shard = scores.selectExpr("node", *earlier, "explode(sequence(0, shards - 1)) AS shard")
+        scores = (
+            links.join(per_shard.hint("shuffle_hash"), ["node", "shard"])
+            .groupBy(F.col("target").alias("node"))
+            .agg(
+                *(F.expr(f"max(if(shards IS NULL, NULL, {name})) AS {name}") for name in earlier),
+                (jump + damping * F.sum(F.col("share") * F.col(earlier[-1]))).alias(f"score_{step + 1}"),
+                F.max("shards").alias("shards"),
+            )
+        )
+    return checkpoint(scores)
+
+
+def _calmest_blend(products: list[float]) -> list[float]:
+    """Given the inner products of the steps' moves, the weights of sum 1 under which those moves cancel best."""
+    gram = np.reshape(products, (_STEPS_PER_CHECKPOINT, _STEPS_PER_CHECKPOINT))
+    weights = np.linalg.solve(gram / gram.trace() + 1e-12 * np.eye(len(gram)), np.ones(len(gram)))
+    return (weights / weights.sum()).tolist()
+
+
 def _settled_scores(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     scores, jump = links.where("shards IS NOT NULL").select("node", F.lit(1.0).alias("score"), "shards"), 1 - damping
+    trail = [F.col(f"score_{step}") for step in range(_STEPS_PER_CHECKPOINT + 1)]
+    moves = [after - before for before, after in pairwise(trail)]
+    progress = (F.avg(trail[-1]), F.avg(moves[-1]), F.sum(F.abs(moves[-1])), F.max(F.abs(moves[-1] / trail[-2])))
+    products = F.array(*(F.sum(first * second) for first in moves for second in moves))
+    slow, last_greatest_move, plain_total_move = False, math.inf, math.inf
     while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            per_shard = scores.selectExpr("node", "score", "explode(sequence(0, shards - 1)) AS shard")
-            scores = (
-                links.join(per_shard, ["node", "shard"])
-                .groupBy(F.col("target").alias("node"))
-                .agg(
-                    (jump + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
-                    F.max(F.when(F.col("node") == F.col("target"), F.col("score"))).alias("last_score"),
-                    F.max("shards").alias("shards"),
-                )
-            )
-        scores = checkpoint(scores)
-        moved = F.abs(F.col("score") / F.col("last_score") - 1)
-        mean, last_mean, greatest_move = scores.agg(F.avg("score"), F.avg("last_score"), F.max(moved)).first()
+        walked = _walked(links, scores, jump, damping)
+        mean, gain, total_move, greatest_move = walked.agg(*progress).first()
         if mean is None or greatest_move <= tolerance:
-            return scores.select("node", (F.col("score") / (mean or 1.0)).alias("score"))
-        # Choose the jump that makes up for exactly what the last step lost.
-        jump += last_mean - mean
+            return walked.select("node", (trail[-1] / (mean or 1.0)).alias("score"))
+        slow = slow or greatest_move > _SLOW * last_greatest_move
+        score = trail[-1]
+        if not slow:
+            # Choose the jump that makes up for exactly what the last step lost.
+            jump -= gain
+        else:
+            if total_move <= plain_total_move:
+                weights = _calmest_blend(walked.agg(products).first()[0])
+                score = F.greatest(sum(weight * after for weight, after in zip(weights, trail[1:])), F.lit(jump))
+            # A plain step shrinks the total move by `damping` at least. Extrapolation pauses while it is behind that.
+            plain_total_move = min(plain_total_move, total_move) * damping**_STEPS_PER_CHECKPOINT
+        scores, last_greatest_move = walked.select("node", score.alias("score"), "shards"), greatest_move
