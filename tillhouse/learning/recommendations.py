@@ -12,20 +12,72 @@ from tillhouse.operators.cooccurrence import all_partners
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import numbered, with_preceding
-from tillhouse.operators.picks import top_per_key
+from tillhouse.operators.picks import first_per_key, top_per_key
 from tillhouse.session import checkpoint
 
 MIN_SHARED_ORDERS = 2
-# Ranked lists are joined in blocks of so many places, so nobody reads much further than they need.
-_PLACES_PER_BLOCK = 16
+# The first pass reads so many places of a partner list, and each further pass goes so many times as deep.
+_DEEPENING = 4
+# A customer with more purchases than this has their candidates dealt into shards.
+PURCHASES_PER_SHARD = 128
 
 
-def _heads(readers: DataFrame, lists: DataFrame, keys: list[str]) -> DataFrame:
-    """For each of `readers`, the entries of its list that have fewer than its `depth` entries `ahead` of them."""
-    blocks = F.sequence(F.lit(0), F.floor((F.col("depth") - 1) / _PLACES_PER_BLOCK))
-    entries = lists.withColumn("block", F.floor(F.col("ahead") / _PLACES_PER_BLOCK))
-    heads = lookup(readers.withColumn("block", F.explode(blocks)), entries, [*keys, "block"]).where("ahead < depth")
-    return heads.select("customer_id", "product_id", "score", "popularity")
+def _best_new(candidates: list[DataFrame], bought: DataFrame, limit: int) -> DataFrame:
+    """Each customer's `limit` best `candidates` (customer, purchases, product, score) that are not in `bought`."""
+    customer, best_first = ["customer", "purchases"], [F.desc("score"), "product"]
+    new = (
+        stack(*candidates, bought)
+        .withColumn("shard", F.pmod(F.hash("product"), F.ceil(F.col("purchases") / PURCHASES_PER_SHARD)))
+        .repartition("customer", "shard")
+        .groupBy(*customer, "shard", "product")
+        .agg(F.max("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("is_new"))
+        .where("is_new")
+    )
+    leaders = top_per_key(new, ["customer", "shard"], best_first, limit).select(*customer, "product", "score")
+    return top_per_key(leaders, ["customer"], best_first, limit)
+
+
+def _leads(readers: DataFrame, lists: DataFrame, limit: int) -> DataFrame:
+    """Each customer's list with the best score at place `limit`, and a `depth` past which it has nothing for them."""
+    tails = lists.where(F.col("ahead") >= limit - 1).groupBy("item")
+    tails = tails.agg(F.max("score").alias("score"), (F.max("ahead") + 1).alias("length"))
+    leads = first_per_key(lookup(readers, tails, "item"), ["customer"], [F.desc("score"), "item"])
+    return leads.select(*readers.columns, F.least("length", F.col("purchases") + limit).alias("depth"))
+
+
+def _best_partners(bought: DataFrame, lists: DataFrame, limit: int) -> DataFrame:
+    """Each customer's `limit` best new products in the `lists` (item, product, score, ahead) of their purchases.
+
+    The lists are read in ever deeper passes. A customer leaves a list when its next entry is no better
+    than the last of their `limit` best so far, because no later entry can be. To set that bar early,
+    their most promising list is read at once.
+    """
+    readers = bought.withColumnRenamed("product", "item")
+    leads = checkpoint(_leads(readers, lists, limit))
+    led = lookup(leads.withColumn("ahead", F.expr("explode(sequence(0, depth - 1))")), lists, ["item", "ahead"])
+    place = F.struct((-F.col("score")).alias("behind"), "product")
+    settled, carried, start, stop = [], led, 0, _DEEPENING
+    while True:
+        entries = lookup(readers, lists.where(F.col("ahead").between(start, stop - 1)), "item")
+        entries = entries.where(F.col("ahead") < F.col("purchases") + limit)
+        best = checkpoint(_best_new([entries, carried], bought, limit))
+        bars = best.where(F.col("row_no") == limit).select("customer", place.alias("bar"))
+        upcoming = lists.where(F.col("ahead") == stop).select("item", place.alias("next"))
+        readers = lookup(lookup(readers, upcoming, "item"), bars, "customer", "left").where("bar IS NULL OR next < bar")
+        readers = checkpoint(lookup(readers.drop("bar", "next"), leads, ["customer", "item"], "left_anti"))
+        if readers.isEmpty():
+            return stack(*settled, best)
+        reading = readers.select("customer").distinct()
+        settled.append(lookup(best, reading, "customer", "left_anti"))
+        carried = lookup(best, reading, "customer", "left_semi")
+        bought = lookup(bought, reading, "customer", "left_semi")
+        start, stop = stop, stop * _DEEPENING
+
+
+def _best_sellers(customers: DataFrame, products: int, limit: int) -> DataFrame:
+    """Enough of the most popular of all `products` that each customer finds `limit` new ones among them."""
+    places = F.sequence(F.lit(1), F.least(F.col("purchases") + limit, F.lit(products)))
+    return customers.select("customer", "purchases", F.explode(places).alias("product"), F.lit(0.0).alias("score"))
 
 
 def recommend(sold: DataFrame, limit: int) -> DataFrame:
@@ -33,31 +85,32 @@ def recommend(sold: DataFrame, limit: int) -> DataFrame:
 
     A product's score is its best confidence over the customer's purchases: the share of a purchase's
     orders that also held it, where they shared `MIN_SHARED_ORDERS`, and otherwise 0. Ties go to the
-    product with more buyers. No partner is cut off: one that stands behind `limit` plus the number of
-    the customer's purchases in a list has `limit` better ones before it, so reading further changes nothing.
+    product with more buyers. No partner is cut off: a list is read for as long as it can change the result.
     """
     purchases = checkpoint(sold.select("customer_id", "order_id", "product_id").distinct())
     members = purchases.selectExpr("order_id AS group", "product_id AS item")
-    bought = checkpoint(purchases.select("customer_id", "product_id").distinct())
-    customers = bought.groupBy("customer_id").agg((F.count("*") + limit).alias("depth"))
-    ranking = numbered(bought.groupBy("product_id").count(), [F.desc("count"), "product_id"])
-    ranking = ranking.selectExpr("product_id", "row_no AS popularity")
-
-    partners = with_confidence(all_partners(members, MIN_SHARED_ORDERS), members)
-    partners = lookup(partners.selectExpr("item", "partner product_id", "confidence score"), ranking, "product_id")
-    best_first = [F.desc("score"), "popularity"]
-    partners = with_preceding(partners, ["item"], best_first, sums={"ahead": F.lit(1)})
-    owned = lookup(bought.withColumnRenamed("product_id", "item"), customers, "customer_id")
-    owned = lookup(owned, partners.groupBy("item").count(), "item").withColumn("depth", F.least("depth", "count"))
-
-    popular = _heads(customers, ranking.selectExpr("*", "popularity - 1 AS ahead", "0d AS score"), [])
-    candidates = (
-        stack(_heads(owned, partners, ["item"]), popular, bought.withColumn("owned", F.lit(True)))
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.max("popularity").alias("popularity"), F.count("owned").alias("owned"))
-        .where("owned = 0")
-    )
-    offers = top_per_key(candidates, ["customer_id"], best_first, limit)
+    # Candidates far outnumber purchases, so they carry numbers for ids. A product's is its place by buyers.
+    customers = purchases.select("customer_id").distinct()
+    customers = checkpoint(customers.withColumn("customer", F.monotonically_increasing_id()))
+    owned = checkpoint(lookup(purchases, customers, "customer_id").select("customer", "product_id").distinct())
+    ranking = numbered(owned.groupBy("product_id").count(), [F.desc("count"), "product_id"])
+    ranking = checkpoint(ranking.selectExpr("product_id", "row_no AS product"))
+    counts = checkpoint(owned.groupBy("customer").agg(F.count("*").alias("purchases")))
+    bought = checkpoint(lookup(lookup(owned, ranking, "product_id"), counts, "customer").drop("product_id"))
+
+    lists = with_confidence(all_partners(members, MIN_SHARED_ORDERS), members)
+    lists = lookup(lists, ranking.toDF("item", "number"), "item")
+    lists = lookup(lists, ranking.toDF("partner", "product"), "partner")
+    lists = lists.selectExpr("number AS item", "product", "confidence AS score")
+    lists = checkpoint(with_preceding(lists, ["item"], [F.desc("score"), "product"], sums={"ahead": F.lit(1)}))
+
+    best = checkpoint(_best_partners(bought, lists, limit))
+    short = lookup(counts, best.where(F.col("row_no") == limit), "customer", "left_anti")
+    few = lookup(best, short, "customer", "left_semi")
+    fillers = _best_sellers(short, ranking.count(), limit)
+    filled = _best_new([few, fillers], lookup(bought, short, "customer", "left_semi"), limit)
+    offers = stack(lookup(best, short, "customer", "left_anti"), filled)
+    offers = lookup(lookup(offers, ranking, "product"), customers, "customer")
     return offers.select("customer_id", "row_no", "product_id", "score")
 
 
